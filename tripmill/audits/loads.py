@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import CENTS_TOTAL
+from tripmill.functions.times import utc_date, year_month
 from tripmill.model.fields import POSITION, TRIP_COLUMNS
 from tripmill.model.staging import standardize
 from tripmill.operators.sequences import find_gaps
 from tripmill.sources.landing import Delivery
+from tripmill.sources.scratch import materialize
 
 RECONCILED_LAYERS = ("bronze_trips", "stage_trips", "rejected_trips", "silver_trips", "fact_trips")
 
@@ -52,6 +54,29 @@ def rows_per_month(bronze: DataFrame) -> DataFrame:
     return bronze.groupBy("source_month").agg(F.count("*").alias("row_count")).orderBy("source_month")
 
 
+def delivery_delays(bronze: DataFrame) -> DataFrame:
+    """Per month: its loads, the rows that came after the first, and the days (UTC) from its end.
+
+    A month that is missing between the earliest and the latest one appears with no loads.
+    """
+    loads = bronze.groupBy("source_month", "loaded_at").count()
+    months = loads.groupBy("source_month").agg(
+        F.count("*").alias("loads"),
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.max("loaded_at").alias("last_loaded_at"),
+        (F.sum("count") - F.min_by("count", "loaded_at")).alias("rows_after_first_load"),
+    )
+    months = materialize(months)
+    first_day = F.regexp_extract("source_month", r"\A\d{4}-\d\d\z", 0).try_cast("date")
+    span = F.sequence(F.min(first_day), F.max(first_day), F.expr("INTERVAL 1 MONTH"))
+    expected = months.select(F.explode(span).alias("day")).select(year_month(F.col("day")).alias("source_month"))
+    delays = {
+        f"days_to_{end}_load": F.date_diff(utc_date(F.col(f"{end}_loaded_at")), F.last_day(first_day))
+        for end in ("first", "last")
+    }
+    return months.join(expected, "source_month", "full").fillna(0).withColumns(delays)
+
+
 def missing_positions(bronze: DataFrame) -> DataFrame:
     """The stretches of each file that Bronze lacks, up to the highest position it holds."""
     gaps = find_gaps(bronze, "source_file", "file_row_number")

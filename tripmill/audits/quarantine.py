@@ -1,12 +1,13 @@
 """Audits of rejected records: why they were set aside, and what they mean for the clean trips."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import ratio, sum_if, total
 from tripmill.functions.times import year_month
 from tripmill.model.fields import POSITION, ROUTE
 from tripmill.model.staging import REJECT_REASONS, quality_rules
+from tripmill.operators.conform import evaluate_once
 from tripmill.operators.dedup import top_per_group
 from tripmill.operators.joins import attach_summary
 from tripmill.operators.rules import ISSUE, broken_rules, quarantine_rows, valid_rows
@@ -15,9 +16,13 @@ from tripmill.sources.scratch import materialize
 _LATE = "pickup_outside_source_month"
 
 
+def _broken() -> Column:
+    return broken_rules(quality_rules()).alias("broken")
+
+
 def rule_effects(staged: DataFrame) -> DataFrame:
     """Per month and rule: the records it rejects, those that break it, and those that break only it."""
-    patterns = staged.groupBy("source_month", broken_rules(quality_rules()).alias("broken")).count()
+    patterns = staged.groupBy("source_month", _broken()).count()
     per_rule = patterns.withColumn(ISSUE, F.explode(F.lit(list(REJECT_REASONS))))
     place = F.find_in_set(ISSUE, "broken")
     rejected = sum_if(place == 1, "count")
@@ -31,17 +36,18 @@ def rule_effects(staged: DataFrame) -> DataFrame:
 
 def late_rows(staged: DataFrame) -> DataFrame:
     """Per file month and pickup month: the records rejected as late, and the trips lost that way."""
-    relevant = staged.where(F.isnull(ISSUE) | (F.col(ISSUE) == _LATE))
-    is_late = F.isnotnull(ISSUE)
-    copies = relevant.groupBy(
+    month = year_month(F.col("pickup_datetime")).alias("pickup_month")
+    judged = evaluate_once(staged.select("trip_id", "source_month", month, "total_amount", _broken()))
+    is_late = F.find_in_set(F.lit(_LATE), "broken") == 1
+    copies = judged.where(is_late | (F.col("broken") == "")).groupBy(
         "trip_id",
         "source_month",
-        F.when(is_late, year_month(F.col("pickup_datetime"))).alias("pickup_month"),
-        F.when(is_late, F.col("total_amount")).alias("total_amount"),
-        F.when(is_late, broken_rules(quality_rules()) == _LATE).alias("only_late"),
-    ).count()
+        *(F.when(is_late, F.col(name)).alias(name) for name in ("pickup_month", "total_amount")),
+        (F.col("broken") == _LATE).alias("only_late"),
+    )
     # Copies are folded by now, so a trip has at most one row per source month in this window.
-    marked = copies.withColumn("in_silver", F.bool_or(F.isnull("pickup_month")).over(Window.partitionBy("trip_id")))
+    in_silver = F.bool_or(F.isnull("pickup_month")).over(Window.partitionBy("trip_id"))
+    marked = copies.count().withColumn("in_silver", in_silver)
 
     only_late = F.col("only_late")
     recoverable = only_late & ~F.col("in_silver")

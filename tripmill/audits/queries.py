@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.audits import constraints, duplicates, loads, near_duplicates, plausibility, quarantine, raw_records
+from tripmill.audits.zones import compare_editions
 from tripmill.lake import Export, Lake, open_tables, register_layers
+from tripmill.model.silver import ZONE_FILE_COLUMNS
 from tripmill.plans.build import build_trip_tables
 from tripmill.plans.ingest import landed_rows
+from tripmill.sources.csv_files import parse_lookup_lines
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +21,11 @@ def load_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.missing_positions(open_tables(spark, data_dir).scan("bronze_trips"))
 
 
+def load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each month took to arrive and to settle, and which months never came."""
+    return loads.delivery_delays(open_tables(spark, data_dir).scan("bronze_trips"))
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether Bronze, Silver and Gold agree on each month's records and revenue.
 
@@ -37,6 +45,13 @@ def republished_row_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.changed_rows(export["bronze_trips"], landed_rows(export["landed_trips"]))
 
 
+def zone_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What loading an export's new zone file would change, and for how many trips."""
+    export = Export(spark, data_dir)
+    edition = parse_lookup_lines(export["zone_file_lines"], ZONE_FILE_COLUMNS)
+    return compare_editions(export["silver_zones"], edition, export["silver_trips"])
+
+
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value kinds in each file, which reveal new, renamed and retyped columns."""
     return raw_records.key_usage(open_tables(spark, data_dir)["bronze_trips"])

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 
 
 def wrap_raw_record(*columns: Column | str) -> Column:
@@ -24,9 +25,15 @@ def wrap_raw_record(*columns: Column | str) -> Column:
 
 
 def _parse_as(raw: Column, data_type: str) -> Column:
-    # The parser stops after the first value; inside brackets it notices text that trails it.
-    document = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
-    return F.try_variant_get(document, "$[0]", data_type)
+    """Parse text that is exactly one well-formed JSON value; null for any other text.
+
+    Left alone, Spark keeps what it could read of a damaged record and ignores whatever trails a
+    sound one. An envelope around the text makes both show.
+    """
+    envelope = F.concat(F.lit('{"items":['), raw, F.lit("]}"))
+    parsed = F.from_json(envelope, f"items array<{data_type}>, damaged string", _STRICT_JSON)
+    sound = F.filter(F.array(parsed), lambda found: found["damaged"].isNull() & (F.size(found["items"]) == 1))
+    return F.get(sound, 0)["items"][0]
 
 
 def pick_values(raw: Column, keys: Sequence[str]) -> Column:

@@ -87,6 +87,11 @@ def year_month(time: Column) -> Column:
     return F.substring(time.cast("date").cast("string"), 1, 7)
 
 
+def utc_date(instant: Column) -> Column:
+    """The date on which an instant falls in UTC."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
+
+
 def date_key(time: Column) -> Column:
     """The date as the number YYYYMMDD."""
     day = time.cast("date")

@@ -1,6 +1,6 @@
 """Staging: type, standardize, key and classify Bronze records, one row out per row in."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from tripmill.model.fields import (
 )
 from tripmill.operators import conform
 from tripmill.operators.rules import ISSUE, classify_rows
+from tripmill.session import built_once
 
 # The limits of a plausible trip.
 ZONE_RANGE = (1, 265)
@@ -56,7 +57,8 @@ _RULES: dict[str, Callable[[], Column]] = {
 REJECT_REASONS = tuple(_RULES)
 
 
-def quality_rules() -> dict[str, Column]:
+@built_once
+def quality_rules() -> Mapping[str, Column]:
     """Each reject reason with the condition on staged columns that breaks its rule."""
     return {reason: condition() for reason, condition in _RULES.items()}
 
@@ -91,7 +93,7 @@ def standardize(bronze: DataFrame) -> DataFrame:
     position in a file, so equal bad records stay apart.
     """
     typed = with_duration(flag_invalid_numbers(type_fields(bronze)))
-    typed = conform.evaluate_once(typed.drop(*(field.failed for field in TRIP_FIELDS)))
+    typed = conform.evaluate_once(typed, stored=[name for name in bronze.columns if name != "raw_record"])
     trips = conform.fill_defaults(conform.sentinel_to_null(typed, SENTINELS), DEFAULTS)
     trips = conform.content_key(trips, TRIP_KEY, "trip_id")
     return conform.content_key(trips, POSITION, "source_record_id")

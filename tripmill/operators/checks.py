@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.session import small_frame
+
 
 def check_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once per listed column that is null in it, named in `column_name`."""
@@ -109,12 +111,8 @@ def run_checks(tables: Mapping[str, DataFrame], suite: Sequence[Expectation]) ->
     """
     groups = ({i: expected for i, expected in enumerate(suite) if expected.unique == keys} for keys in (True, False))
     found = reduce(DataFrame.union, (_failures(tables, group) for group in groups if group))
-    declared = F.array(
-        *(F.lit([str(i), e.table, e.column, kind]) for i, e in enumerate(suite) for kind in e.kinds())
-    )
-    names = ("index", "table_name", "column_name", "kind")
-    checks = found.sparkSession.range(1, numPartitions=1).select(F.explode(declared).alias("check"))
-    checks = checks.select(*(F.col("check")[i].alias(name) for i, name in enumerate(names)))
-    counted = checks.join(found.unpivot("index", None, "kind", "failures"), ["index", "kind"], "left")
+    rows = [(i, expected.table, expected.column, kind) for i, expected in enumerate(suite) for kind in expected.kinds()]
+    declared = small_frame(found.sparkSession, rows, "index int, table_name string, column_name string, kind string")
+    counted = declared.join(found.unpivot("index", None, "kind", "failures"), ["index", "kind"], "left")
     failures = F.coalesce("failures", F.lit(0))
-    return counted.select(*names[1:], failures.alias("failures"), (failures == 0).alias("passed"))
+    return counted.select(*declared.columns[1:], failures.alias("failures"), (failures == 0).alias("passed"))

@@ -3,10 +3,9 @@
 Every step is a projection: nothing shuffles, and all of it works on streams too.
 """
 
-import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from tripmill.functions.numbers import WHOLE, safe_decimal, token_to_decimal
 from tripmill.functions.records import pick_values, to_token, unquote
 from tripmill.functions.text import digest, flag_to_boolean, normalize_label
 from tripmill.functions.times import parse_timestamp, timestamp_text, token_to_epoch
+from tripmill.session import built_once
 
 
 @dataclass(frozen=True)
@@ -37,20 +37,27 @@ class Field:
         return f"{self.name}_failed"
 
 
+@built_once
+def _tokens(raw: str, *fields: Field) -> dict[str, Column]:
+    positions = count()
+    return {
+        field.token: F.coalesce(*(to_token(F.col(f"{raw}._{next(positions)}")) for _ in field.raw_keys))
+        for field in fields
+    }
+
+
 def extract_fields(df: DataFrame, raw: str, fields: Sequence[Field]) -> DataFrame:
     """Replace the JSON column `raw` by one token column per field.
 
     The first spelling that is present wins even if its value will not convert, so a bad value
     cannot hide behind an older key. Unlisted keys are ignored.
     """
-    keys = [key for field in fields for key in field.raw_keys]
-    token_of = {key: to_token(F.col(f"{raw}._{position}")) for position, key in enumerate(keys)}
-    tokens = {field.token: F.coalesce(*(token_of[key] for key in field.raw_keys)) for field in fields}
-    return df.withColumn(raw, pick_values(F.col(raw), keys)).withColumns(tokens).drop(raw)
+    values = pick_values(F.col(raw), [key for field in fields for key in field.raw_keys])
+    return df.withColumn(raw, values).withColumns(_tokens(raw, *fields)).drop(raw)
 
 
-def convert_fields(df: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Replace each field's token by its typed value and by a flag for a failed conversion."""
+@built_once
+def _conversions(*fields: Field) -> tuple[dict[str, Column], dict[str, Column]]:
     epochs, typed = {}, {}
     for field in fields:
         token = F.col(field.token)
@@ -63,22 +70,34 @@ def convert_fields(df: DataFrame, fields: Sequence[Field]) -> DataFrame:
         else:
             typed[field.name] = flag_to_boolean(unquote(token))
         typed[field.failed] = token.isNotNull() & typed[field.name].isNull()
+    return epochs, typed
+
+
+def convert_fields(df: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Replace each field's token by its typed value and by a flag for a failed conversion."""
+    epochs, typed = _conversions(*fields)
     return df.withColumns(epochs).withColumns(typed).drop(*epochs, *(field.token for field in fields))
 
 
 def flag_failed_casts(df: DataFrame, fields: Sequence[Field], name: str) -> DataFrame:
-    """Add `name`: whether any of the fields was present but did not convert."""
-    return df.withColumn(name, reduce(operator.or_, (F.col(field.failed) for field in fields)))
+    """Fold the fields' failure flags into `name`: whether any was present but did not convert."""
+    flags = [field.failed for field in fields]
+    return df.withColumn(name, F.expr(" OR ".join(f"`{flag}`" for flag in flags))).drop(*flags)
 
 
-def evaluate_once(df: DataFrame) -> DataFrame:
+def evaluate_once(df: DataFrame, stored: Sequence[str] = ()) -> DataFrame:
     """Keep later filters from recomputing expensive columns.
 
     Catalyst pushes a filter below a projection by pasting in the projected expressions, which
     would parse a record again for every field that the filter mentions. It does not push one
-    below a generator, and this generator yields exactly one row per row.
+    below a generator, and this generator yields exactly one row per row. Filters on the `stored`
+    columns bypass it and still reach the scan.
+
+    The generator takes in those columns too: only then does the generated code start a new
+    method here, and the JVM leaves methods of over 8,000 bytes uncompiled, at half the speed.
     """
-    return df.select(F.inline(F.array(F.struct("*"))))
+    names = ["_unused" if name in stored else name for name in df.columns]
+    return df.select(*stored, F.inline(F.array(F.struct("*"))).alias(*names)).drop("_unused")
 
 
 def sentinel_to_null(df: DataFrame, sentinels: Mapping[str, object]) -> DataFrame:
@@ -88,21 +107,21 @@ def sentinel_to_null(df: DataFrame, sentinels: Mapping[str, object]) -> DataFram
 
 def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Fill each column's nulls with its default, keeping the column's exact type."""
-    schema = df.schema
-    return df.withColumns(
-        {name: F.coalesce(name, F.lit(value).cast(schema[name].dataType)) for name, value in defaults.items()}
+    types = dict(df.dtypes)
+    return df.withColumns({name: F.coalesce(name, F.lit(value).cast(types[name])) for name, value in defaults.items()})
+
+
+@built_once
+def _digest_of(*columns: tuple[str, str]) -> Column:
+    return digest(
+        [timestamp_text(F.col(name)) if kind == "timestamp_ntz" else F.col(name).cast("string") for name, kind in columns]
     )
 
 
 def content_key(df: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
     """Add `name`: a digest of the columns' values that is equal exactly for equal values."""
-    schema = df.schema
-
-    def as_text(column: str) -> Column:
-        is_time = isinstance(schema[column].dataType, TimestampNTZType)
-        return timestamp_text(F.col(column)) if is_time else F.col(column).cast("string")
-
-    return df.withColumn(name, digest([as_text(column) for column in columns]))
+    types = dict(df.dtypes)
+    return df.withColumn(name, _digest_of(*((column, types[column]) for column in columns)))
 
 
 def normalize_labels(df: DataFrame, columns: Sequence[str], missing: Sequence[str], default: str) -> DataFrame:

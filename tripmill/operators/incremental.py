@@ -5,6 +5,7 @@ match; it lets a merge read a few partitions instead of the table. Merges return
 keys they inserted.
 """
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from tripmill.sources.scratch import materialized
 from tripmill.sources.table import SLICE, Table
 
+log = logging.getLogger(__name__)
+
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
@@ -107,4 +110,6 @@ def load_increment(table: Table, source: DataFrame, mark: datetime | None, shape
     """Take the source rows loaded at or after `mark`, shape them and merge them into the table."""
     batch = source.where(at_or_after(mark))
     sizes = rows_by_partition(table, batch)
-    return Increment(mark, sum(sizes.values()), merge(table, shape(batch), in_partitions(table, sizes)))
+    increment = Increment(mark, sum(sizes.values()), merge(table, shape(batch), in_partitions(table, sizes)))
+    log.info("%s: %d new keys in %d rows since %s", table.path, increment.rows_inserted, increment.batch_rows, mark)
+    return increment

@@ -8,7 +8,7 @@ are not revisited: after a change to a key, a rule or a dictionary, run a full r
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
@@ -21,7 +21,6 @@ from tripmill.model.suite import SUITE
 from tripmill.operators.checks import run_checks
 from tripmill.operators.incremental import (
     Increment,
-    Shape,
     append_new_rows,
     at_or_after,
     high_water_mark,
@@ -35,9 +34,7 @@ from tripmill.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
 
-# Silver only inserts, so that a trip's first load wins across builds as it does within one.
-_MERGES = {"silver_trips": append_new_rows, "rejected_trips": merge_upsert, "fact_trips": merge_upsert}
-TRIP_TABLES = tuple(_MERGES)
+TRIP_TABLES = ("silver_trips", "rejected_trips", "fact_trips")
 
 
 @dataclass(frozen=True)
@@ -52,24 +49,18 @@ class BuildReport:
         return [check for check in self.checks if not check.passed]
 
 
-def _require_unique_ids(codes: Codes) -> None:
-    """Refuse dictionaries with a null or repeated id. The latter would multiply fact rows."""
-    names = {entry.name for entry in DICTIONARIES}
-    faults = run_checks(codes, [expected for expected in SUITE if expected.table in names]).where("NOT passed").collect()
+def publish_dictionaries(lake: Lake, codes: Codes) -> None:
+    """Replace the stored dictionaries and their Gold dimensions.
+
+    A null or repeated id is refused before anything is replaced, as it would multiply fact rows.
+    """
+    rows = {entry.name: codes[entry.name].select(entry.key, *entry.labels) for entry in DICTIONARIES}
+    faults = run_checks(rows, [expected for expected in SUITE if expected.table in rows]).where("NOT passed").collect()
     if faults:
         raise ValueError("; ".join(f"{fault.table_name}.{fault.column_name} fails {fault.kind}" for fault in faults))
-
-
-def _store_dictionaries(lake: Lake, codes: Codes) -> None:
     for entry in DICTIONARIES:
-        lake.table(entry.name).replace(codes[entry.name])
-        lake.table(entry.dimension).replace(codes[entry.name].select(entry.key, *entry.labels))
-
-
-def publish_dictionaries(lake: Lake, codes: Codes) -> None:
-    """Replace the stored dictionaries and their Gold dimensions, unless an id is null or repeated."""
-    _require_unique_ids(codes)
-    _store_dictionaries(lake, codes)
+        lake.table(entry.name).replace(rows[entry.name])
+        lake.table(entry.dimension).replace(rows[entry.name])
 
 
 def publish_zones(lake: Lake, raw_zones: DataFrame) -> None:
@@ -84,30 +75,39 @@ def publish_calendar(lake: Lake, first_day: date = calendar.FIRST_DAY, last_day:
     lake.table("dim_time").replace(calendar.dim_time(lake.spark))
 
 
-def build_trip_tables(lake: Lake, bronze: DataFrame, codes: Codes, full_refresh: bool = False) -> dict[str, Increment]:
-    """Bring Silver trips, the quarantine and the fact up to date, or rebuild them from nothing."""
-    marks = dict.fromkeys(TRIP_TABLES)
-    if not full_refresh:
-        lookups = (partial(high_water_mark, lake.table(name)) for name in TRIP_TABLES)
-        marks = dict(zip(TRIP_TABLES, run_together(lake.spark, *lookups), strict=True))
-
-    def load(name: str, source: DataFrame, shape: Shape = lambda batch: batch) -> Increment:
-        merge = replace_rows if full_refresh else _MERGES[name]
-        increment = load_increment(lake.table(name), source, marks[name], shape, merge)
-        log.info("%s: %s", name, increment)
-        return increment
-
-    # Parsing is the dearest step, so the records that either Silver table needs are staged once.
-    silver_marks = (marks["silver_trips"], marks["rejected_trips"])
-    oldest = None if None in silver_marks else min(silver_marks)
-    with materialized(stage(bronze.where(at_or_after(oldest)))) as staged:
-        trips = load("silver_trips", valid_rows(staged), silver.clean_trips)
-        rejected, fact = run_together(
-            lake.spark,
-            partial(load, "rejected_trips", quarantine_rows(staged)),
-            partial(load, "fact_trips", lake["silver_trips"], partial(gold.trip_facts, codes=codes)),
+def _mark(lake: Lake, name: str, full_refresh: bool) -> datetime | None:
+    return None if full_refresh else high_water_mark(lake.table(name))
+
+
+def build_silver(lake: Lake, bronze: DataFrame, full_refresh: bool = False) -> dict[str, Increment]:
+    """Bring Silver trips and the quarantine up to date, or rebuild them from nothing.
+
+    Trips are only ever inserted, so that a first load wins across builds as it does within one.
+    """
+    routes = {
+        "silver_trips": (valid_rows, silver.clean_trips, append_new_rows),
+        "rejected_trips": (quarantine_rows, quarantine_rows, merge_upsert),
+    }
+    marks = run_together(lake.spark, *(partial(_mark, lake, name, full_refresh) for name in routes))
+    # Parsing is the dearest step, so the records that either table needs are staged just once.
+    with materialized(stage(bronze.where(at_or_after(None if None in marks else min(marks))))) as staged:
+        loads = (
+            partial(load_increment, lake.table(name), pick(staged), mark, shape, replace_rows if full_refresh else merge)
+            for (name, (pick, shape, merge)), mark in zip(routes.items(), marks, strict=True)
         )
-    return {"silver_trips": trips, "rejected_trips": rejected, "fact_trips": fact}
+        return dict(zip(routes, run_together(lake.spark, *loads), strict=True))
+
+
+def build_fact(lake: Lake, codes: Codes, full_refresh: bool = False) -> Increment:
+    """Bring the fact up to date with the stored Silver trips, or rebuild it from nothing."""
+    mark, merge = _mark(lake, "fact_trips", full_refresh), replace_rows if full_refresh else merge_upsert
+    shape = partial(gold.trip_facts, codes=codes)
+    return load_increment(lake.table("fact_trips"), lake["silver_trips"], mark, shape, merge)
+
+
+def build_trip_tables(lake: Lake, bronze: DataFrame, codes: Codes, full_refresh: bool = False) -> dict[str, Increment]:
+    """Build the three trip tables alone, without dimensions or checks."""
+    return build_silver(lake, bronze, full_refresh) | {"fact_trips": build_fact(lake, codes, full_refresh)}
 
 
 def check_lake(lake: Lake) -> list[Row]:
@@ -133,13 +133,12 @@ def build(
     `sources` supplies `bronze_trips`, `zone_lookup` and the three dictionaries; a lake that has
     been built before can be its own source. `first_day` and `last_day` bound the date dimension.
     """
-    codes = {entry.name: sources[entry.name] for entry in DICTIONARIES}
-    _require_unique_ids(codes)
     increments, *_ = run_together(
         lake.spark,
-        partial(build_trip_tables, lake, sources["bronze_trips"], codes, full_refresh),
-        partial(_store_dictionaries, lake, codes),
+        partial(build_silver, lake, sources["bronze_trips"], full_refresh),
+        partial(publish_dictionaries, lake, sources),
         partial(publish_zones, lake, sources["zone_lookup"]),
         partial(publish_calendar, lake, first_day, last_day),
     )
+    increments["fact_trips"] = build_fact(lake, lake, full_refresh)
     return BuildReport(increments, check_lake(lake))

@@ -43,6 +43,14 @@ def by_hour_of_week(trips: DataFrame) -> DataFrame:
     )
 
 
+def by_member(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Every row of a dimension that serves both roles, with the pickups and drop-offs pointing to it."""
+    ends = fact.select(F.posexplode(F.array(f"pickup_{key}", f"dropoff_{key}")).alias("end", key))
+    counts = {"pickups": F.count_if(F.col("end") == 0), "dropoffs": F.count_if(F.col("end") == 1)}
+    used = ends.groupBy(key).agg(*(count.alias(name) for name, count in counts.items()))
+    return dimension.join(used, key, "left").fillna(0, list(counts))
+
+
 def busiest_zones(trips: DataFrame, dim_zone: DataFrame, per_month: int = 10) -> DataFrame:
     """The zones with most pickups in each month, ties going to the smaller id."""
     zones = trips.groupBy(pickup_month(), zone("pickup_location_id", "location_id")).agg(*trips_and_revenue())

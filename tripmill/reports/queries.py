@@ -44,6 +44,18 @@ def demand_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.by_hour_of_week(open_tables(spark, data_dir)["silver_trips"])
 
 
+def calendar_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole date dimension with each day's pickups and drop-offs, which shows days never loaded."""
+    tables = open_tables(spark, data_dir)
+    return demand.by_member(tables["fact_trips"], tables["dim_date"], "date_key")
+
+
+def clock_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole time dimension with each minute's pickups and drop-offs, which shows stuck clocks."""
+    tables = open_tables(spark, data_dir)
+    return demand.by_member(tables["fact_trips"], tables["dim_time"], "time_key")
+
+
 def top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest pickup zones of each month."""
     tables = open_tables(spark, data_dir)

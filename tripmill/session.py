@@ -2,20 +2,22 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache, wraps
+from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+T = TypeVar("T")
+
 REQUIRED_SETTINGS = {
     # The legacy INT96 encoding has no statistics, so `loaded_at >= mark` could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Nanosecond timestamps in delivered files are read as epochs instead of being refused.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
-    # A key repeated inside a raw record keeps its last value instead of voiding the record.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -38,10 +40,22 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.session.timeZone": "UTC",
         # Recording a Python call site for every column expression slows down wide plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One build generates more classes than the default keeps, and would compile them anew.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     return configure(builder.config(map=defaults | (settings or {})).getOrCreate())
 
 
+def built_once(build: Callable[..., T]) -> Callable[..., T]:
+    """Keep the column expressions that `build` returns for as long as the Spark context lives.
+
+    Each node of an expression costs several calls into the JVM, which adds up to most of a
+    second for a wide projection. Expressions hold no data and can serve any DataFrame.
+    """
+    remembered = lru_cache(maxsize=32)(lambda _context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: remembered(SparkContext.getOrCreate(), *arguments))
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Submit independent Spark jobs at once and return their results in order.
 

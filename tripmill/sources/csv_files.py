@@ -3,22 +3,35 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def scan_lookup_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a CSV file by position, as text, skipping one header line whatever it says.
+def parse_lookup_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Split `line_text` into text columns by position, skipping the line of lowest `line_number`.
 
     Missing and empty fields are null, further fields are ignored and blank lines are skipped.
     """
+    header = lines.agg(F.min("line_number").alias("line_number"))
+    body = lines.join(header, "line_number", "left_anti").where(F.col("line_text").rlike(r"\S"))
     schema = ", ".join(f"`{name}` string" for name in columns)
-    return spark.read.csv(path, schema=schema, header=True, escape='"', mode="PERMISSIVE")
+    return body.select(F.from_csv("line_text", schema, {"escape": '"'}).alias("fields")).select("fields.*")
+
+
+def scan_lookup_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Read a small CSV file as `parse_lookup_lines` does.
+
+    The file is split into lines here because Spark's own reader would take the first line that
+    is not blank for the header, and lose a row if the header is blank.
+    """
+    text = spark.read.text(path, wholetext=True)
+    return parse_lookup_lines(text.select(F.posexplode(F.split("value", r"\r?\n")).alias("line_number", "line_text")), columns)
 
 
 def load_seed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a hand-kept CSV file under declared names and types.
 
-    Reading fails on a header that differs from the schema and on any line that breaks it.
+    An empty field is null and `""` is the empty text. Reading fails on a header that differs
+    from the schema and on any line that breaks it.
     """
-    return spark.read.csv(
-        path, schema=schema, header=True, enforceSchema=False, escape='"', multiLine=True, mode="FAILFAST"
-    )
+    reader = spark.read.schema(schema).options(header=True, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(path, escape='"', multiLine=True, nullValue="\0")
