@@ -31,13 +31,12 @@ def run(spark, capsys):
 
 
 def test_two_deliveries_from_files_to_answers(run, lake, landing, tmp_path):
-    status, output = run("run", lake.root, landing, "--end", "2025-01", "--dictionaries", landing)
-    assert status == 0
-    assert "added 3 of 3 rows\n57 of 57 checks passed" in output
+    first = run("run", lake.root, landing, "--end", "2025-01", "--dictionaries", landing)
+    assert first == (0, "57 of 57 checks passed\n")
 
-    status, output = run("run", lake.root, landing, "--end", "2025-02-14")
-    assert status == cli.CHECKS_FAILED
-    assert "added 1 of 4 rows\n56 of 57 checks passed" in output
+    assert run("ingest", lake.root, landing, "--end", "2025-02-14") == (0, "added 1 of 4 rows\n")
+    for command in ("build", "check"):
+        assert run(command, lake.root) == (cli.CHECKS_FAILED, "56 of 57 checks passed\n")
 
     _, output = run("sql", lake.root, "SELECT sum(total_amount) FROM fact_trips JOIN stage_trips USING (total_amount)")
     assert "208.80" in output

@@ -54,7 +54,7 @@ def test_a_missing_month_fails_after_the_others_are_loaded(lake, landing, load_m
 
 
 def test_rows_are_kept_whole_and_identified_by_position(lake, landing, load_months):
-    rows = [{"a.b": None, "Note": 'say "é"', "meter": {"serial": [n]}} for n in (1, 1, 2)]
+    rows = [{"a.b": None, "Note": 'say "é"', "note": 0.1, "meter": {"serial": [n]}} for n in (1, 1, 2)]
     write_month(landing, "2025-01", rows)
     assert load_months().rows_added == 3
     write_month(landing, "2025-01", [rows[2], *rows])

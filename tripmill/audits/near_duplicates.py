@@ -14,7 +14,7 @@ from tripmill.functions.numbers import quotient
 from tripmill.functions.times import MICROS_PER_SECOND, clock_micros
 from tripmill.model.fields import ROUTE
 from tripmill.operators.graphs import connected_components
-from tripmill.operators.joins import attach_summary
+from tripmill.operators.joins import attach_summary, broadcast_if_small
 from tripmill.sources.scratch import materialize
 
 _RIDE = (*ROUTE, "trip_distance_miles", "fare_amount", "vendor_id")
@@ -85,7 +85,7 @@ def _linked_corners(pairs: DataFrame, points: DataFrame, width: int) -> DataFram
     is_far = F.col("shift") > 0
     sweep = Window.partitionBy("source", "target").orderBy(F.col("x") - F.col("shift"))
     linked = F.min(F.when(is_far, F.least(*ends))).over(sweep) <= F.when(~is_far, F.greatest(*ends))
-    swept = pickups.join(members, _CELL).withColumn("linked", linked)
+    swept = pickups.join(broadcast_if_small(members), _CELL).withColumn("linked", linked)
     return swept.where("linked").select("source", "target").distinct()
 
 

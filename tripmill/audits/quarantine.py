@@ -9,8 +9,8 @@ from tripmill.model.fields import POSITION, ROUTE
 from tripmill.model.staging import REJECT_REASONS, quality_rules
 from tripmill.operators.conform import evaluate_once
 from tripmill.operators.dedup import top_per_group
-from tripmill.operators.joins import attach_summary
-from tripmill.operators.rules import ISSUE, broken_rules, quarantine_rows, valid_rows
+from tripmill.operators.joins import attach_summary, broadcast_if_small
+from tripmill.operators.rules import ISSUE, broken_rules
 from tripmill.sources.scratch import materialize
 
 _LATE = "pickup_outside_source_month"
@@ -66,21 +66,26 @@ def match_refunds(staged: DataFrame) -> DataFrame:
 
     Trips are summarized per ride before they meet a refund, so no pairs are ever listed.
     """
-    ride = ["vendor_id", "pickup_datetime", "dropoff_datetime", *ROUTE, "amount"]
-    is_refund = (F.col(ISSUE) == "negative_amount") & (F.col("total_amount") < 0)
-    candidates = staged.where(F.isnull(ISSUE) | is_refund).withColumn("amount", F.abs("total_amount"))
-    own_id = F.when(is_refund, F.col("source_record_id")).otherwise(F.col("trip_id"))
-    candidates = materialize(candidates.select(*ride, ISSUE, own_id.alias("id")))
-
-    trips = valid_rows(candidates).distinct()
-    mirrors = trips.groupBy(*ride).agg(F.count("*").alias("matches"), F.min("id").alias("matched_trip_id"))
-    refunds = quarantine_rows(candidates)
-    return attach_summary(refunds, mirrors, ride, spread_by=["id"]).select(
-        F.col("id").alias("source_record_id"),
-        (-F.col("amount")).alias("refund_amount"),
-        F.coalesce("matches", F.lit(0)).alias("matches"),
-        "matched_trip_id",
+    ride = ["vendor_id", "pickup_datetime", "dropoff_datetime", *ROUTE]
+    records = evaluate_once(staged.select(*ride, "total_amount", ISSUE, "trip_id", "source_record_id"))
+    is_trip, is_refund = F.isnull(ISSUE), (F.col(ISSUE) == "negative_amount") & (F.col("total_amount") < 0)
+    candidates = records.where(is_trip | is_refund).select(
+        *ride,
+        (-F.abs("total_amount")).alias("refund_amount"),
+        F.when(is_trip, F.col("trip_id")).alias("trip_id"),
+        F.when(is_refund, F.col("source_record_id")).alias("source_record_id"),
     )
+    candidates, keys = materialize(candidates), [*ride, "refund_amount"]
+
+    rides = candidates.select(*keys, "trip_id").distinct().groupBy(*keys)
+    mirrors = rides.agg(
+        F.count("trip_id").alias("matches"),
+        F.min("trip_id").alias("matched_trip_id"),
+        F.bool_or(F.isnull("trip_id")).alias("is_refunded"),
+    )
+    refunds = candidates.where(F.isnotnull("source_record_id"))
+    matched = attach_summary(refunds, mirrors.where("is_refunded"), keys, spread_by=["source_record_id"])
+    return matched.select("source_record_id", "refund_amount", "matches", "matched_trip_id")
 
 
 def sample_rejected(rejected: DataFrame, bronze: DataFrame, per_stratum: int = 20) -> DataFrame:
@@ -93,5 +98,5 @@ def sample_rejected(rejected: DataFrame, bronze: DataFrame, per_stratum: int = 2
     sizes = records.groupBy(*stratum).agg(F.count("*").alias("stratum_rows"))
     drawn = top_per_group(records, stratum, ["source_record_id"], per_stratum, "sample_rank").join(sizes, stratum)
     # Once stored, the sample has a known size, and Spark need not shuffle Bronze to join it.
-    with_text = materialize(drawn).join(bronze.select(*POSITION, "raw_record"), list(POSITION))
+    with_text = bronze.select(*POSITION, "raw_record").join(broadcast_if_small(materialize(drawn)), list(POSITION))
     return with_text.select("source_record_id", *stratum, "sample_rank", "stratum_rows", *POSITION, "raw_record")

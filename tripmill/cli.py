@@ -7,6 +7,7 @@ import sys
 from collections import ChainMap
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -15,10 +16,11 @@ from tripmill.lake import LAYER_OF, Lake, open_tables, register_layers
 from tripmill.learning import queries as learning
 from tripmill.model import calendar
 from tripmill.model import queries as model
-from tripmill.model.dictionaries import read_dictionary_files
+from tripmill.model.dictionaries import Codes, read_dictionary_files
 from tripmill.plans import ingest
 from tripmill.plans import queries as trials
 from tripmill.plans.build import build, check_lake
+from tripmill.plans.delivery import process_delivery
 from tripmill.reports import queries as reports
 from tripmill.session import build_session
 from tripmill.streaming import layers, monitors
@@ -27,12 +29,18 @@ from tripmill.streaming.feed import Feed
 CHECKS_FAILED = 1
 REFUSED = 2
 
-QUERIES = {
-    name: query
-    for module in (model, trials, audits, reports, learning)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def queries_in(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions that the modules define, by name."""
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = queries_in(model, trials, audits, reports, learning)
 STREAMS = {
     "bronze": layers.stream_into_bronze,
     "silver": layers.stream_into_silver,
@@ -63,18 +71,31 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"added {report.rows_added} of {report.rows_read} rows")
 
 
+def _new_codes(spark: SparkSession, options: argparse.Namespace) -> Codes:
+    return read_dictionary_files(spark, options.dictionaries) if options.dictionaries else {}
+
+
+def _build_options(options: argparse.Namespace) -> dict[str, object]:
+    return {name: getattr(options, name) for name in ("full_refresh", "first_day", "last_day")}
+
+
 def _build(spark: SparkSession, options: argparse.Namespace) -> int:
     """Bring Silver and Gold up to date and check them."""
     lake = Lake(spark, options.lake)
-    codes = read_dictionary_files(spark, options.dictionaries) if options.dictionaries else {}
-    report = build(lake, ChainMap(codes, lake), options.full_refresh, options.first_day, options.last_day)
-    return _verdict(report.checks)
+    return _verdict(build(lake, ChainMap(_new_codes(spark, options), lake), **_build_options(options)).checks)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Ingest, then build."""
-    _ingest(spark, options)
-    return _build(spark, options)
+    report = process_delivery(
+        Lake(spark, options.lake),
+        ingest.monthly_files(spark, options.landing),
+        _new_codes(spark, options),
+        zone_landing=options.landing,
+        months=(options.start, options.end),
+        **_build_options(options),
+    )
+    return _verdict(report.checks)
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tripmill.learning.features import with_features
 from tripmill.model.fields import CHARGES, ROUTE
 from tripmill.model.measures import unexplained_amount
+from tripmill.operators.joins import broadcast_if_small
+from tripmill.operators.quantiles import binned_percentile
 from tripmill.sources.scratch import materialize
 
-_RANK_ACCURACY = 200
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 # With this many peers a deviation counts by half.
@@ -53,16 +54,17 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
         for name, signal in signals.items()
     )
     rows = materialize(with_features(trips).select("trip_id", *readings))
-    quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], _RANK_ACCURACY)
+    quartiles = binned_percentile(F.col("value"), [0.25, 0.5, 0.75])
     by_peers = rows.select(F.inline(F.array(*signals))).groupBy("peers")
-    norms = materialize(by_peers.agg(quartiles.alias("quartiles"), F.count("*").alias("size")))
+    norms = broadcast_if_small(materialize(by_peers.agg(quartiles.alias("quartiles"), F.count("*").alias("size"))))
 
     lower, median, upper = (F.col("quartiles")[i] for i in range(3))
     trust = F.col("size") / (F.col("size") + _PRIOR_PEERS)
     for name, signal in signals.items():
         spread = F.greatest((upper - lower) / _NORMAL_IQR, F.lit(signal.min_spread))
         deviation = trust * (F.col(name).value - median) / spread
-        rows = rows.join(norms, F.col(name).peers == F.col("peers"), "left").withColumn(name, deviation).drop(*norms.columns)
+        compared = rows.join(norms, F.col(name).peers == F.col("peers"), "left")
+        rows = compared.withColumn(name, deviation).drop(*norms.columns)
 
     strongest = F.greatest(*(F.struct(F.abs(name).alias("size"), F.lit(name).alias("signal")) for name in signals))
     return rows.select(

@@ -2,7 +2,8 @@
 
 It is gradient boosting under absolute loss, with lookup tables for learners: each stage stores
 the median residual of every cell of some categorical columns. Fitting a stage is one grouped
-aggregation of sketches over all rows, and predicting is one join per stage.
+aggregation over all rows, and predicting is one join per stage. The target should be on a
+logarithmic scale, on which medians to the third decimal place take bounded memory.
 """
 
 from collections.abc import Sequence
@@ -11,9 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.operators.joins import broadcast_if_small
+from tripmill.operators.quantiles import binned_percentile
 from tripmill.sources.scratch import materialize
 
-_RANK_ACCURACY = 200
 # A cell with this many rows is trusted by half; a cell never seen adds nothing.
 _PRIOR_ROWS = 3
 
@@ -28,11 +30,11 @@ class MedianBoosting:
     @classmethod
     def fit(cls, rows: DataFrame, target: str, stages: Sequence[Sequence[str]]) -> "MedianBoosting | None":
         """Fit one stage per list of columns, in order. None if there is nothing to learn from."""
-        base = rows.agg(F.percentile_approx(target, 0.5, _RANK_ACCURACY)).first()[0]
+        base = rows.agg(binned_percentile(F.col(target), 0.5)).first()[0]
         if base is None:
             return None
         model = cls(base)
-        residual = F.percentile_approx(F.col(target) - F.col("prediction"), 0.5, _RANK_ACCURACY)
+        residual = binned_percentile(F.col(target) - F.col("prediction"), 0.5)
         trust = F.count("*") / (F.count("*") + _PRIOR_ROWS)
         for columns in stages:
             cells = model.predict(rows).groupBy(*columns).agg((residual * trust).alias("effect"))
@@ -44,5 +46,6 @@ class MedianBoosting:
         rows = rows.withColumn("prediction", F.lit(self.base))
         corrected = F.col("prediction") + F.coalesce("effect", F.lit(0.0))
         for cells in self.effects:
-            rows = rows.join(cells, cells.columns[:-1], "left").withColumn("prediction", corrected).drop("effect")
+            matched = rows.join(broadcast_if_small(cells), cells.columns[:-1], "left")
+            rows = matched.withColumn("prediction", corrected).drop("effect")
         return rows

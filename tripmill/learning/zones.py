@@ -34,7 +34,9 @@ def cluster_zones(trips: DataFrame, clusters: int = 4) -> DataFrame:
     hourly = F.array(*(F.count_if(F.col("hour") == hour) for hour in _HOURS))
     pickups = trips.select(zone("pickup_location_id", "location_id"), F.hour("pickup_datetime").alias("hour"))
     counted = pickups.groupBy("location_id").agg(F.count("*").alias("trips"), hourly.alias("hourly"))
-    zones = materialize(counted.withColumn("profile", F.transform("hourly", lambda count: count / F.col("trips"))))
+    profiles = counted.withColumn("profile", F.transform("hourly", lambda count: count / F.col("trips")))
+    # In a fixed order, the same seed picks the same starting centres on every run.
+    zones = materialize(profiles.orderBy("location_id"))
 
     members = Window.partitionBy("cluster")
     offsets = (F.col("profile")[hour] - F.avg(F.col("profile")[hour]).over(members) for hour in _HOURS)

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.operators.joins import broadcast_if_small
 from tripmill.session import small_frame
 
 
@@ -31,7 +32,7 @@ def check_relationships(df: DataFrame, parents: Mapping[str, DataFrame]) -> Data
     columns, findings = df.columns, []
     for name, parent in parents.items():
         found = f"_parent_of_{name}"
-        df = df.join(parent.toDF(found).distinct(), F.col(name) == F.col(found), "left")
+        df = df.join(broadcast_if_small(parent.toDF(found).distinct()), F.col(name) == F.col(found), "left")
         orphan = F.when(F.isnull(found), F.col(name))
         findings.append(F.struct(F.lit(name).alias("column_name"), orphan.alias("missing_key")))
     return df.select(*columns, F.inline(F.array(*findings))).where(F.isnotnull("missing_key"))

@@ -9,7 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.sources.scratch import checkpoint
+from tripmill.operators.joins import broadcast_if_small
+from tripmill.sources.scratch import materialize
 
 # At this many nodes the cost matrix that `cheapest_paths` broadcasts takes 32 MB.
 MAX_PATH_NODES = 2048
@@ -17,7 +18,7 @@ MAX_PATH_NODES = 2048
 
 def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their labels, keeping those that have none."""
-    labelled = df.join(labels.toDF(column, "_label"), column, "left")
+    labelled = df.join(broadcast_if_small(labels.toDF(column, "_label")), column, "left")
     return labelled.withColumn(column, F.coalesce("_label", column)).select(*df.columns)
 
 
@@ -32,12 +33,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = (F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))
     passes = []
     for seed in count():
-        edges = checkpoint(edges.where(F.col("source") != F.col("target")).select(*ends).distinct())
+        edges = materialize(edges.where(F.col("source") != F.col("target")).select(*ends).distinct())
         if edges.isEmpty():
             break
         ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("source", "target")]
         offers = edges.select(F.explode(F.array("source", "target")).alias("node"), F.least(*ranked).alias("offer"))
-        labels = checkpoint(offers.groupBy("node").agg(F.min("offer")["node"].alias("component")))
+        labels = materialize(offers.groupBy("node").agg(F.min("offer")["node"].alias("component")))
         passes.append(labels)
         edges = _relabel(_relabel(edges, "source", labels), "target", labels)
     components = passes.pop() if passes else edges.toDF("node", "component")
@@ -68,16 +69,16 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     A node divides its score among its edges by `weight`, or among all nodes if it has no edge.
     Iteration ends once several steps together move less than `tolerance` of the whole score.
     """
-    steps_per_checkpoint = 6
-    walk = checkpoint(_random_walk(nodes, edges, damping))
+    steps_per_pass = 6
+    walk = materialize(_random_walk(nodes, edges, damping))
     scores = walk.groupBy(F.col("target").alias("node")).agg(F.sum("chance").alias("score"))
     moved, mass = math.inf, 1.0
     while moved > tolerance * mass:
         stepped = scores
-        for _ in range(steps_per_checkpoint):
+        for _ in range(steps_per_pass):
             flows = walk.join(stepped, F.col("source").eqNullSafe(F.col("node")))
             stepped = flows.groupBy(F.col("target").alias("node")).agg(F.expr("sum(score * chance) AS score"))
-        stepped = checkpoint(stepped)
+        stepped = materialize(stepped)
         compared = stepped.join(scores.toDF("node", "earlier"), "node")
         moved, mass = compared.agg(F.expr("sum(abs(score - earlier))"), F.sum("score")).fillna(0.0).first()
         scores = stepped

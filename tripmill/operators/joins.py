@@ -1,8 +1,4 @@
-"""Joins to dimensions and to per-key summaries.
-
-Dimensions are not hinted for broadcast. Spark broadcasts one once it has checked its size
-against `spark.sql.autoBroadcastJoinThreshold`, and beyond that shuffles with skew handling.
-"""
+"""Joins to dimensions and to per-key summaries. Nothing is broadcast before its size is checked."""
 
 import operator
 from collections.abc import Sequence
@@ -14,14 +10,24 @@ from pyspark.sql import functions as F
 
 from tripmill.sources.scratch import materialize
 
+MAX_BROADCAST_BYTES = 16 << 20
 MAX_BROADCAST_ROWS = 250_000
 
 
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Hint a broadcast if the files behind `df` are small. This runs no job.
+
+    A larger side gets a shuffle join, in which adaptive execution splits skewed partitions.
+    """
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return F.broadcast(df) if size <= max_bytes else df
+
+
 def resolve_dimension_key(df: DataFrame, dimension: DataFrame, key: str, unknown: int = -1) -> DataFrame:
     """Keep the codes that the dimension lists, and point null or unlisted ones to `unknown`."""
     members = dimension.select(F.col(key).alias("_member"))
     code = F.col(key).try_cast(dimension.schema[key].dataType)
-    matched = df.join(members, code == F.col("_member"), "left")
+    matched = df.join(broadcast_if_small(members), code == F.col("_member"), "left")
     return matched.withColumn(key, F.coalesce("_member", F.lit(unknown))).drop("_member")
 
 
@@ -40,7 +46,8 @@ def join_dimensions(fact: DataFrame, roles: Sequence[Role]) -> DataFrame:
     for role in roles:
         names = [name for name in role.dimension.columns if name != role.key]
         attributes = role.dimension.select(role.key, *names).toDF("_member", *(role.prefix + name for name in names))
-        fact = fact.join(attributes, F.col(role.foreign_key) == F.col("_member"), "left").drop("_member")
+        matches = F.col(role.foreign_key) == F.col("_member")
+        fact = fact.join(broadcast_if_small(attributes), matches, "left").drop("_member")
     return fact
 
 

@@ -60,3 +60,12 @@ def order_statistics(counts: DataFrame, keys: Sequence[str], value: str, wanted:
     ranked = banded.join(needed, [*keys, "_band"]).withColumn("_reached", reached)
     picks = (F.min(F.when(F.col("_reached") >= offset, F.col(value))).alias(name) for name, offset in offsets.items())
     return ranked.groupBy(*keys, "size").agg(*picks)
+
+
+def binned_percentile(value: Column, fraction: float | Sequence[float]) -> Column:
+    """An aggregate: percentiles of values of a narrow range, such as logarithms, to 0.001.
+
+    It keeps one counter per bin. Unlike a sketch it does not depend on the order of the rows,
+    so a model fitted with it comes out the same on any cluster and after any retry.
+    """
+    return F.percentile(F.rint(value * 1000) / 1000, fraction)

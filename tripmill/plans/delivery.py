@@ -3,7 +3,7 @@
 from collections import ChainMap
 from datetime import date, datetime
 
-from tripmill.lake import Lake
+from tripmill.lake import LAYERS, Lake
 from tripmill.model.dictionaries import Codes
 from tripmill.plans.build import BuildReport, build
 from tripmill.plans.ingest import ingest_all, ingest_months, ingest_zones
@@ -17,12 +17,14 @@ def process_delivery(
     zone_landing: str | None = None,
     months: tuple[date, date] | None = None,
     loaded_at: datetime | None = None,
+    **build_options: object,
 ) -> BuildReport:
     """Ingest a delivery, bring Silver and Gold up to date and check them.
 
     It serves the first run, which creates all layers, as well as every later one, and running
     it twice changes nothing. Without `months` all delivered months are loaded. Without
-    `zone_landing`, the folder that holds a new zone file, the stored zone list stays.
+    `zone_landing`, the folder that holds a new zone file, the stored zone list stays, and so do
+    the dictionaries that `codes` leaves out. Further options are those of `build`.
     """
     if months:
         ingest_months(lake, trips, *months, loaded_at)
@@ -30,4 +32,5 @@ def process_delivery(
         ingest_all(lake, trips, loaded_at)
     if zone_landing:
         ingest_zones(lake, zone_landing, loaded_at)
-    return build(lake, ChainMap({name: lake[name] for name in ("bronze_trips", "zone_lookup")}, codes))
+    bronze = {name: lake[name] for name in LAYERS["bronze"]}
+    return build(lake, ChainMap(bronze, codes, lake), **build_options)

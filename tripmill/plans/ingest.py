@@ -103,7 +103,7 @@ def ingest_months(
 def serve_requests(lake: Lake, delivery: Delivery, requests: DataFrame) -> DataFrame:
     """Run load requests in the order they were made and report each. A failure stops no other."""
     outcomes = []
-    for request in requests.orderBy("requested_at", "request_id").toLocalIterator():
+    for request in requests.orderBy("requested_at", "request_id").collect():
         start, end = request.start_month or DEFAULT_START, request.end_month or DEFAULT_END
         try:
             status, report = "ok", ingest_months(lake, delivery, start, end)

@@ -13,21 +13,24 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-REQUIRED_SETTINGS = {
-    # The legacy INT96 encoding has no statistics, so `loaded_at >= mark` could skip nothing.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Nanosecond timestamps in delivered files are read as epochs instead of being refused.
-    "spark.sql.legacy.parquet.nanosAsLong": "true",
-}
-
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session that somebody else created."""
-    for name, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(name, value)
+    """Make the one change that the library needs in a session that somebody else created.
+
+    Spark's default encoding of instants has no statistics, so a mark could skip no file.
+    """
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     return spark
 
 
+def side_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session on the same cluster with the same settings but for a few, leaving `spark` as it is."""
+    side = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items() - side.conf.getAll.items():
+        side.conf.set(name, value)
+    return side
+
+
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session that shows instants in UTC.
 

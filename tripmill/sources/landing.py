@@ -10,11 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.records import wrap_raw_record
-from tripmill.session import configure
+from tripmill.session import side_session
 from tripmill.sources.files import Location
 
 ORIGIN = ("source_month", "source_file", "file_row_number")
 
+_TOLERANT_READING = {
+    # A file may hold two columns whose names differ only in case.
+    "spark.sql.caseSensitive": "true",
+    # Nanosecond timestamps are read as epochs instead of being refused.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
+}
+
 
 class BackwardRangeError(ValueError):
     """A range of months ends before it starts."""
@@ -50,8 +57,8 @@ class Delivery(Protocol):
 class MonthlyFiles:
     """A landing folder with one Parquet file per month, at `<root>/<YYYY-MM>/<file_name>`.
 
-    `{month}` in the file name stands for the month.
-    A month too large for one file may be a folder of part files under the same name.
+    `{month}` in the file name stands for the month. A month too large for one file may be a
+    folder of part files under the same name.
     """
 
     spark: SparkSession
@@ -66,7 +73,8 @@ class MonthlyFiles:
         if not months:
             raise FileNotFoundError(f"{self.root} holds no monthly file")
         # Names and types drift between files, so each month is wrapped before any union.
-        return reduce(DataFrame.union, (self._month(month) for month in months))
+        session = side_session(self.spark, _TOLERANT_READING)
+        return reduce(DataFrame.union, (self._month(session, month) for month in months))
 
     def footprint(self, months: Sequence[str]) -> Column:
         return F.col("source_month").isin(list(months))
@@ -75,13 +83,13 @@ class MonthlyFiles:
         # Relative to the root, so that moving the landing folder does not reload everything.
         return f"{month}/{self.file_name.format(month=month)}"
 
-    def _month(self, month: str) -> DataFrame:
+    def _month(self, session: SparkSession, month: str) -> DataFrame:
         name = self._name(month)
         path = f"{self.root}/{name}"
         source_file = F.lit(name)
         if Location(self.spark, path).is_folder():
             source_file = F.concat_ws("/", source_file, "_metadata.file_name")
-        rows = configure(self.spark).read.parquet(path)
+        rows = session.read.parquet(path)
         return rows.select(
             wrap_raw_record("*").alias("raw_record"),
             F.lit(month).alias("source_month"),

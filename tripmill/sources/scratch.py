@@ -16,14 +16,12 @@ from tripmill.sources.files import TemporaryFolder
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="tripmill-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(root)
-    return root
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return root
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tripmill-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
@@ -49,9 +47,3 @@ def materialized(df: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(df, folder)
     finally:
         folder.remove()
-
-
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Cut the lineage of an iteration's state, which is cheaper than writing it as Parquet."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()

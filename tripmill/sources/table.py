@@ -79,7 +79,7 @@ class Table:
             # Spark files an empty string under the partition that it reads back as null.
             rows = rows.withColumn(self.partition_by, F.coalesce(self.partition_by, F.lit("")))
             slice_id = F.concat_ws("/", "write", self.partition_by)
-        return rows.select(*version.schema.names, slice_id.alias(SLICE))
+        return rows.withColumn(SLICE, slice_id).selectExpr(*(f"`{name}`" for name in version.schema.names), SLICE)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table, whatever rows and columns it held."""

@@ -6,19 +6,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Feed:
     """Where files arrive, where one job saves its progress, and how it cuts batches.
 
     `progress` must be a shared folder that no other job uses. Without an `interval` such as
-    "1 minute", the job works off what has arrived and then stops.
+    "1 minute", the job works off what has arrived and then stops. `partitions` overrides the
+    session's shuffle partitions for this job; a monitor keeps a state store in each of them.
     """
 
     inbox: str
     progress: str
     files_per_batch: int | None = None
     interval: str | None = None
+    partitions: int | None = None
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The rows of all files in the inbox and its subfolders, under a declared schema."""
@@ -31,4 +35,11 @@ class Feed:
         """Start or resume the job, passing each batch's new or changed rows to `store`."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", self.progress).trigger(**trigger)
-        return writer.foreachBatch(lambda batch, _number: store(batch)).start()
+        # A starting stream copies the session's settings, so they can be put back at once.
+        settings = stream.sparkSession.conf
+        usual = settings.get(_PARTITIONS)
+        settings.set(_PARTITIONS, self.partitions or usual)
+        try:
+            return writer.foreachBatch(lambda batch, _number: store(batch)).start()
+        finally:
+            settings.set(_PARTITIONS, usual)
