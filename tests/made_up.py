@@ -79,10 +79,10 @@ def bronze(spark: SparkSession, *loads: Sequence[tuple]) -> DataFrame:
 
 def lookups(spark: SparkSession) -> dict[str, DataFrame]:
     """The smallest dictionaries and zone list under which the valid trip passes all checks."""
-    codes = {
-        entry.name: small_frame(spark, [(code, *[f"code {code}"] * len(entry.labels)) for code in (-1, 1, 2, 99)], entry.schema)
-        for entry in DICTIONARIES
-    }
+    codes = {}
+    for entry in DICTIONARIES:
+        members = [(code, *[f"code {code}"] * len(entry.labels)) for code in (-1, 1, 2, 99)]
+        codes[entry.name] = small_frame(spark, members, entry.schema)
     return codes | {"zone_lookup": raw_zones(spark, [(str(zone), "East", "Field", "Air", T1) for zone in (132, 236)])}
 
 
@@ -166,9 +166,12 @@ def _awkward_bronze() -> list[tuple]:
 
 def write_awkward_export(base: Path, folder: Path) -> str:
     stored, landed = read_rows(base, "bronze_trips"), read_rows(base, "landed_trips")
-    in_clock_gap = {"tpep_pickup_datetime": datetime(2026, 3, 8, 2, 30), "tpep_dropoff_datetime": datetime(2026, 3, 8, 3)}
-    ordinary = {key.lower(): value for key, value in TRIP.items()} | in_clock_gap
-    ordinary |= {"source_month": "2026-03", "source_file": file_of("2026-03")}
+    ordinary = {key.lower(): value for key, value in TRIP.items()} | {
+        "tpep_pickup_datetime": datetime(2026, 3, 8, 2, 30),
+        "tpep_dropoff_datetime": datetime(2026, 3, 8, 3),
+        "source_month": "2026-03",
+        "source_file": file_of("2026-03"),
+    }
     changes = [
         *({"total_amount": amount} for amount in (1.005, -0.0, 1e-7, 1e300, float("inf"), float("nan"), None)),
         {"tpep_pickup_datetime": datetime(2026, 3, 8, 2, 44, 59, 999999), "store_and_fwd_flag": 'é"\\'},

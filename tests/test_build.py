@@ -53,7 +53,7 @@ def test_a_build_stopped_in_any_write_can_be_run_again(lake, refreshed, monkeypa
 
         with monkeypatch.context() as patch, pytest.raises(InterruptedError, match=name):
             patch.setattr(Table, "_publish", stop_once_the_files_are_written)
-            build_from(lake, FIRST_LOAD, SECOND_LOAD[:1] if name == "silver_trips" else SECOND_LOAD)
+            build_from(lake, FIRST_LOAD, SECOND_LOAD)
         assert lake[name].count() == 2
         assert lake.table(name).unused_folders()
     build_from(lake, FIRST_LOAD, SECOND_LOAD)
@@ -61,7 +61,7 @@ def test_a_build_stopped_in_any_write_can_be_run_again(lake, refreshed, monkeypa
         assert_same_table(lake[name], refreshed[name])
 
 
-def test_a_full_refresh_discards_whatever_was_stored(spark, lake, refreshed):
+def test_a_full_refresh_discards_whatever_was_stored(lake, refreshed):
     build_from(lake, load([record(**in_month("2024-06")), BAD], "2024-06", T3))
     build_from(lake, FIRST_LOAD, SECOND_LOAD, full_refresh=True)
     for name in TRIP_TABLES:
@@ -81,6 +81,6 @@ def test_a_failing_check_is_reported_and_removes_no_row(spark, lake, caplog):
 @pytest.mark.parametrize("name", ["silver_trips", "fact_trips"])
 def test_trips_are_laid_out_by_pickup_day(city_lake, name):
     files = Path(city_lake.table(name).path).rglob("*.parquet")
-    runs = sorted([time.date() for time in pq.ParquetFile(file).read()["pickup_datetime"].to_pylist()] for file in files)
+    runs = sorted(pq.ParquetFile(file).read()["pickup_datetime"].cast("date32").to_pylist() for file in files)
     assert all(days == sorted(days) for days in runs)
     assert all(earlier[-1] <= later[0] for earlier, later in pairwise(runs))

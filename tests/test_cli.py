@@ -50,7 +50,10 @@ def test_two_deliveries_from_files_to_answers(run, lake, landing, tmp_path):
 
 @pytest.mark.parametrize(
     ("months", "message"),
-    [(["--start", "2025-02", "--end", "2025-01"], "before it starts"), (["--start", "2026-07"], "no file was delivered")],
+    [
+        (["--start", "2025-02", "--end", "2025-01"], "before it starts"),
+        (["--start", "2026-07"], "no file was delivered"),
+    ],
 )
 def test_unusable_ranges_are_refused(run, lake, landing, months, message):
     status, output = run("ingest", lake.root, landing, *months)

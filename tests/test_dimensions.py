@@ -71,7 +71,9 @@ def test_a_dictionary_with_a_bad_id_is_refused(spark, lake, tmp_path, line, chec
     assert not list(lake)
 
 
-@pytest.mark.parametrize("text", ["vendor_id,vendor_name\nx,One", "vendor_id,vendor_name\n1,One,more", "id,name\n1,One"])
+@pytest.mark.parametrize(
+    "text", ["vendor_id,vendor_name\nx,One", "vendor_id,vendor_name\n1,One,more", "id,name\n1,One"]
+)
 def test_a_dictionary_that_breaks_its_schema_is_refused(spark, lake, tmp_path, text):
     with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
         publish_dictionaries(lake, dictionary_files(spark, tmp_path, text))

@@ -46,7 +46,8 @@ def test_components_of_chains_stars_and_noise(spark):
 @pytest.mark.parametrize("weights", [{}, {(0, 1): 9, (1, 0): 1, (2, 0): 1, (2, 3): 3}], ids=["no edges", "trap"])
 def test_page_rank_reaches_the_fixed_point(spark, weights):
     nodes = small_frame(spark, [(node,) for node in range(5)], "node int")
-    edges = small_frame(spark, [(*edge, weight) for edge, weight in weights.items()], "source int, target int, weight int")
+    weighted = [(*edge, weight) for edge, weight in weights.items()]
+    edges = small_frame(spark, weighted, "source int, target int, weight int")
     assert dict(rows_of(page_rank(nodes, edges))) == pytest.approx(solved_page_rank(range(5), weights), abs=1e-9)
 
 
@@ -67,7 +68,15 @@ def test_no_trips_give_no_ranks(spark, empty_lake):
 def test_cheapest_paths_prefer_fewer_hops_and_allow_free_edges(spark):
     edges = [(0, 1, 0), (1, 0, 0), (1, 2, 5), (0, 2, 5), (2, 3, 1), (0, 3, 9), (0, 3, 8)]
     paths = cheapest_paths(small_frame(spark, edges, "source int, target int, cost int"), node_count=5)
-    assert rows_of(paths) == [(0, 1, 0, 1), (0, 2, 5, 1), (0, 3, 6, 2), (1, 0, 0, 1), (1, 2, 5, 1), (1, 3, 6, 2), (2, 3, 1, 1)]
+    assert rows_of(paths) == [
+        (0, 1, 0, 1),
+        (0, 2, 5, 1),
+        (0, 3, 6, 2),
+        (1, 0, 0, 1),
+        (1, 2, 5, 1),
+        (1, 3, 6, 2),
+        (2, 3, 1, 1),
+    ]
 
 
 def test_cheapest_paths_follow_chains_of_any_length(spark):

@@ -67,7 +67,10 @@ def test_rows_are_kept_whole_and_identified_by_position(lake, landing, load_mont
 
 
 def test_files_may_differ_in_names_and_types(lake, landing, load_months):
-    times = {"tpep_pickup_datetime": datetime(2025, 3, 9, 2, 30, 0, 1), "tpep_dropoff_datetime": datetime(2025, 3, 9, 4)}
+    times = {
+        "tpep_pickup_datetime": datetime(2025, 3, 9, 2, 30, 0, 1),
+        "tpep_dropoff_datetime": datetime(2025, 3, 9, 4),
+    }
     respelled = {"passenger_count": 1.0, "airport_fee": "1.75"}
     older = {key: value for key, value in trip(**times, **respelled).items() if key != "Airport_fee"}
     units = {"2025-01": pa.timestamp("us"), "2025-02": pa.timestamp("ns"), "2025-03": pa.timestamp("us", "UTC")}
@@ -93,7 +96,8 @@ def test_a_month_may_come_in_parts(lake, landing, load_months):
 def test_the_zone_file_is_read_by_position_and_replaces_the_list(lake, landing):
     write_text(landing / ingest.ZONE_FILE, "header", "9,Old,Old,Old")
     ingest.ingest_zones(lake, str(landing), T1)
-    lines = ["Id,Where", '007, East ,"A, ""B"" \\",é', "", "2,,C", "3,a,b,c,ignored", "Id,Where", "#4,N/A,null,\\N", "2,,C"]
+    lines = ["Id,Where", '007, East ,"A, ""B"" \\",é', "", "2,,C", "3,a,b,c,ignored"]
+    lines += ["Id,Where", "#4,N/A,null,\\N", "2,,C"]
     write_text(landing / ingest.ZONE_FILE, *lines)
     ingest.ingest_zones(lake, str(landing), T2)
     zones = [

@@ -46,7 +46,8 @@ def test_medians_ignore_absurd_values_and_unseen_cells_get_the_overall_one(spark
 
 def test_the_tip_model_ranks_generous_payments_higher(spark, city_lake):
     scored = queries.tip_model(spark, city_lake.root)
-    assert_scores_each(scored, city_lake["silver_trips"].where(f"{IS_LATER} AND payment_type_id = 1 AND fare_amount > 0"))
+    by_card = city_lake["silver_trips"].where("payment_type_id = 1 AND fare_amount > 0")
+    assert_scores_each(scored, by_card.where(IS_LATER))
     generous, chance = as_floats(scored, "is_generous", "probability")
     assert ((chance > 0) & (chance < 1)).all()
     assert (chance[generous == 1, None] > chance[generous == 0]).mean() > 0.68
@@ -74,7 +75,9 @@ def test_predictions_do_not_depend_on_later_outcomes(awkward_lake, model, outcom
     assert [row[2] for row in blind] == pytest.approx([row[2] for row in seeing])
 
 
-@pytest.mark.parametrize("model", [queries.fare_model, queries.duration_model, queries.tip_model, queries.demand_forecast])
+@pytest.mark.parametrize(
+    "model", [queries.fare_model, queries.duration_model, queries.tip_model, queries.demand_forecast]
+)
 def test_nothing_to_learn_from_gives_no_rows(spark, awkward_lake, model):
     assert model(spark, awkward_lake.root, date(2000, 1, 1)).collect() == []
 

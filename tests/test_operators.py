@@ -77,8 +77,8 @@ def test_peaks_match_a_plain_scan(spark, dice):
 def test_a_summary_is_attached_alike_by_broadcast_and_by_salting(spark, dice, max_broadcast_rows):
     rows = [(number, skewed_key(dice) or None) for number in range(600)]
     summary = {key: f"about {key}" for key in (None, *range(1, 100), 999)}
-    frames = small_frame(spark, rows, "id int, key int"), small_frame(spark, list(summary.items()), "key int, note string")
-    joined = attach_summary(*frames, ["key"], ["id"], max_broadcast_rows)
+    notes = small_frame(spark, list(summary.items()), "key int, note string")
+    joined = attach_summary(small_frame(spark, rows, "id int, key int"), notes, ["key"], ["id"], max_broadcast_rows)
     assert rows_of(joined) == [(number, key, summary.get(key)) for number, key in rows]
 
 

@@ -1,5 +1,6 @@
 """Stored tables, merges into them, and scratch space."""
 
+from datetime import datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +9,15 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.made_up import T1, T2
-from tripmill.operators.incremental import append_new_rows, at_or_after, high_water_mark, merge_upsert
+from tripmill.operators.incremental import (
+    append_new_positions,
+    append_new_rows,
+    at_or_after,
+    high_water_mark,
+    hours_of,
+    in_hours,
+    merge_upsert,
+)
 from tripmill.session import small_frame
 from tripmill.sources.files import Location
 from tripmill.sources.scratch import checkpoint_root, materialized
@@ -95,6 +104,34 @@ def test_appending_new_rows_leaves_stored_ones_alone(table, frame):
     assert rows_of(table.read()) == [(1, "a", "old"), (2, "a", "new")]
 
 
+def test_new_positions_are_found_before_between_and_after_stored_ones(spark, tmp_path):
+    files = Table(spark, str(tmp_path), key=("file", "position"))
+    stored = [("whole", 2), ("whole", 3), ("gaps", 2), ("gaps", 4), ("wide", -(2**63)), ("wide", 2**63 - 1)]
+    delivered = {(file, position) for file in ("whole", "gaps", "wide", "new") for position in range(1, 6)}
+    for age, rows in (("old", stored), ("new", delivered)):
+        batch = small_frame(spark, [(*row, age) for row in rows], "file string, position bigint, age string")
+        added = append_new_positions(files, batch, F.lit(True))
+    assert rows_of(files.read()) == sorted((*row, "old" if row in stored else "new") for row in {*stored, *delivered})
+    assert added == len(delivered - set(stored))
+
+
+@pytest.mark.parametrize(("max_ranges", "covered"), [(9, [0, 2, 3, 20]), (2, [0, 1, 2, 3, 20]), (1, range(21))])
+def test_an_hourly_scope_covers_its_batch_and_skips_the_widest_gaps(spark, max_ranges, covered):
+    def ends_of(hours):
+        offsets = (timedelta(hours=hour + end, microseconds=-end) for hour in hours for end in (0, 1))
+        return small_frame(spark, [(datetime(2025, 3, 9) + offset,) for offset in offsets], "time timestamp_ntz")
+
+    scope = in_hours("time", hours_of(ends_of([20, 0, 2, 3]), "time"), max_ranges)
+    assert rows_of(ends_of(range(-3, 30)).where(scope)) == rows_of(ends_of(covered))
+
+
+def test_retiring_a_slice_that_another_writer_removed_is_refused(table, frame):
+    slices = table.append(frame((1, "a", "old")))
+    table.replace(frame((1, "a", "theirs")))
+    with pytest.raises(RuntimeError, match="another writer"):
+        table.append(frame((1, "a", "ours")), retire=slices)
+
+
 def test_an_upsert_rewrites_only_the_slices_it_changes(table, frame):
     table.replace(frame((1, "a", "x"), (2, "a", "x"), (3, "b", None), (4, "c", "x")))
     (unchanged,) = (id_ for id_ in table.slices() if id_.endswith("/b"))

@@ -15,7 +15,8 @@ def compare_editions(stored: DataFrame, edition: DataFrame, trips: DataFrame) ->
     ended in the zone. `trips` counts those.
     """
     proposed = clean_zones(edition.withColumns({"source_file": F.lit(""), "loaded_at": F.current_timestamp()}))
-    old, new = (zones.select("location_id", F.struct(*ZONE_LABELS).alias(age)) for age, zones in (("old", stored), ("new", proposed)))
+    old = stored.select("location_id", F.struct(*ZONE_LABELS).alias("old"))
+    new = proposed.select("location_id", F.struct(*ZONE_LABELS).alias("new"))
     changed = old.join(new, "location_id", "full").where("old IS DISTINCT FROM new")
     visits = trips.select(F.explode(F.array_distinct(F.array(*map(zone, ROUTE)))).alias("location_id"))
     change = (

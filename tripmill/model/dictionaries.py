@@ -27,7 +27,9 @@ class Dictionary:
 
 DICTIONARIES = (
     Dictionary("vendor_codes", "dim_vendor", "vendor_id", ("vendor_name",)),
-    Dictionary("payment_types", "dim_payment_type", "payment_type_id", ("payment_type_name", "payment_type_description")),
+    Dictionary(
+        "payment_types", "dim_payment_type", "payment_type_id", ("payment_type_name", "payment_type_description")
+    ),
     Dictionary("rate_codes", "dim_rate_code", "rate_code_id", ("rate_code_name", "rate_code_description")),
 )
 

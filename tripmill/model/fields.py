@@ -51,7 +51,9 @@ LINEAGE = ("source_month", *POSITION, "loaded_at")
 # Among copies of a trip, the one that sorts first by these columns is kept.
 LOAD_ORDER = ("loaded_at", *POSITION)
 
-BRONZE_SCHEMA = "raw_record string, source_month string, source_file string, file_row_number bigint, loaded_at timestamp"
+BRONZE_SCHEMA = """
+    raw_record string, source_month string, source_file string, file_row_number bigint, loaded_at timestamp
+"""
 LANDED_SCHEMA = """
     source_month string, source_file string, file_row_number bigint,
     vendorid bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz,

@@ -113,9 +113,10 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
 
 @built_once
 def _digest_of(*columns: tuple[str, str]) -> Column:
-    return digest(
-        [timestamp_text(F.col(name)) if kind == "timestamp_ntz" else F.col(name).cast("string") for name, kind in columns]
-    )
+    def as_text(name: str, kind: str) -> Column:
+        return timestamp_text(F.col(name)) if kind == "timestamp_ntz" else F.col(name).cast("string")
+
+    return digest([as_text(name, kind) for name, kind in columns])
 
 
 def content_key(df: DataFrame, columns: Sequence[str], name: str) -> DataFrame:

@@ -9,10 +9,13 @@ import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.functions.times import floor_time
+from tripmill.operators.joins import broadcast_if_small
 from tripmill.sources.scratch import materialized
 from tripmill.sources.table import SLICE, Table
 
@@ -51,6 +54,34 @@ def append_new_rows(table: Table, batch: DataFrame, scope: Column | None = None)
     return table.read_slices(table.append(batch)).count()
 
 
+def _unseen_positions(batch: DataFrame, stored: DataFrame, extents: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Like `unseen_rows` for a key of file and position, given each stored file's extent."""
+    file, position = key
+    located = batch.join(broadcast_if_small(extents), file, "left")
+    inside = F.coalesce(F.col(position).between(F.col("_first"), F.col("_last")), F.lit(False))
+    unseen, with_gaps = located.where(~inside), extents.where("_has_gaps")
+    if not with_gaps.isEmpty():
+        stored = stored.join(broadcast_if_small(with_gaps), file, "left_semi")
+        unseen = unseen.union(unseen_rows(located.where(inside & F.col("_has_gaps")), stored, key))
+    return unseen.select(*batch.columns)
+
+
+def append_new_positions(table: Table, batch: DataFrame, scope: Column) -> int:
+    """`append_new_rows` for a table keyed by file and position, nearly always without a shuffle.
+
+    A stored file is reduced to its first and last position. Rows outside that extent are new,
+    and rows inside it are known unless the file has gaps. Only then are positions joined.
+    """
+    if not table.exists():
+        return append_new_rows(table, batch)
+    file, position = table.key
+    first, last = F.min(position), F.max(position)
+    stored = table.read().where(scope)
+    summary = (first.alias("_first"), last.alias("_last"), (first + (F.count("*") - 1) < last).alias("_has_gaps"))
+    with materialized(stored.groupBy(file).agg(*summary)) as extents:
+        return table.read_slices(table.append(_unseen_positions(batch, stored, extents, table.key))).count()
+
+
 def merge_upsert(table: Table, batch: DataFrame, scope: Column | None = None, first_by: Sequence[str] = ()) -> int:
     """Insert new keys and overwrite every column of matched ones. Nothing is deleted.
 
@@ -87,6 +118,25 @@ def in_partitions(table: Table, partitions: Iterable[str]) -> Column:
     return F.col(table.partition_by).isin(list(partitions))
 
 
+def hours_of(batch: DataFrame, time: str) -> list[datetime]:
+    """The wall-clock hours in which the batch has rows, in order. The calendar bounds their number."""
+    return sorted(hour for (hour,) in batch.select(floor_time(F.col(time), 60)).distinct().collect())
+
+
+def in_hours(time: str, hours: Sequence[datetime], max_ranges: int = 32) -> Column:
+    """The scope of a merge into a table that is clustered by a time which its key determines.
+
+    The hours are covered by a few ranges, split where they lie furthest apart, so that a late
+    row does not make a small batch read everything that was stored since.
+    """
+    widest_gaps = sorted(range(1, len(hours)), key=lambda i: hours[i - 1] - hours[i])[: max_ranges - 1]
+    scope = F.lit(False)
+    for start, end in pairwise(sorted({0, *widest_gaps, len(hours)})):
+        bounds = (hours[start], hours[end - 1] + timedelta(hours=1, microseconds=-1))
+        scope |= F.col(time).between(*(F.lit(bound.isoformat()).cast("timestamp_ntz") for bound in bounds))
+    return scope
+
+
 @dataclass(frozen=True)
 class Increment:
     """What one load did to one table."""
@@ -106,7 +156,9 @@ def replace_rows(table: Table, batch: DataFrame, scope: Column | None = None) ->
     return table.read().count()
 
 
-def load_increment(table: Table, source: DataFrame, mark: datetime | None, shape: Shape, merge: Merge) -> Increment:
+def load_increment(
+    table: Table, source: DataFrame, mark: datetime | None, merge: Merge, shape: Shape = lambda batch: batch
+) -> Increment:
     """Take the source rows loaded at or after `mark`, shape them and merge them into the table."""
     batch = source.where(at_or_after(mark))
     sizes = rows_by_partition(table, batch)

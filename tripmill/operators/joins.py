@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripmill.sources.scratch import materialize
 
-MAX_BROADCAST_BYTES = 16 << 20
+MAX_BROADCAST_BYTES = 8 << 20
 MAX_BROADCAST_ROWS = 250_000
 
 

@@ -31,6 +31,7 @@ from tripmill.operators.incremental import (
 from tripmill.operators.rules import quarantine_rows, valid_rows
 from tripmill.session import run_together
 from tripmill.sources.scratch import materialized
+from tripmill.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -75,8 +76,8 @@ def publish_calendar(lake: Lake, first_day: date = calendar.FIRST_DAY, last_day:
     lake.table("dim_time").replace(calendar.dim_time(lake.spark))
 
 
-def _mark(lake: Lake, name: str, full_refresh: bool) -> datetime | None:
-    return None if full_refresh else high_water_mark(lake.table(name))
+def _mark(table: Table, full_refresh: bool) -> datetime | None:
+    return None if full_refresh else high_water_mark(table)
 
 
 def build_silver(lake: Lake, bronze: DataFrame, full_refresh: bool = False) -> dict[str, Increment]:
@@ -84,25 +85,25 @@ def build_silver(lake: Lake, bronze: DataFrame, full_refresh: bool = False) -> d
 
     Trips are only ever inserted, so that a first load wins across builds as it does within one.
     """
-    routes = {
-        "silver_trips": (valid_rows, silver.clean_trips, append_new_rows),
-        "rejected_trips": (quarantine_rows, quarantine_rows, merge_upsert),
-    }
-    marks = run_together(lake.spark, *(partial(_mark, lake, name, full_refresh) for name in routes))
+    trips, rejected = lake.table("silver_trips"), lake.table("rejected_trips")
+    insert, upsert = (replace_rows, replace_rows) if full_refresh else (append_new_rows, merge_upsert)
+    marks = run_together(lake.spark, *(partial(_mark, table, full_refresh) for table in (trips, rejected)))
     # Parsing is the dearest step, so the records that either table needs are staged just once.
-    with materialized(stage(bronze.where(at_or_after(None if None in marks else min(marks))))) as staged:
-        loads = (
-            partial(load_increment, lake.table(name), pick(staged), mark, shape, replace_rows if full_refresh else merge)
-            for (name, (pick, shape, merge)), mark in zip(routes.items(), marks, strict=True)
+    needed = bronze.where(at_or_after(None if None in marks else min(marks)))
+    with materialized(stage(needed)) as staged:
+        increments = run_together(
+            lake.spark,
+            partial(load_increment, trips, valid_rows(staged), marks[0], insert, silver.clean_trips),
+            partial(load_increment, rejected, quarantine_rows(staged), marks[1], upsert),
         )
-        return dict(zip(routes, run_together(lake.spark, *loads), strict=True))
+    return dict(zip(("silver_trips", "rejected_trips"), increments, strict=True))
 
 
 def build_fact(lake: Lake, codes: Codes, full_refresh: bool = False) -> Increment:
     """Bring the fact up to date with the stored Silver trips, or rebuild it from nothing."""
-    mark, merge = _mark(lake, "fact_trips", full_refresh), replace_rows if full_refresh else merge_upsert
+    fact, upsert = lake.table("fact_trips"), replace_rows if full_refresh else merge_upsert
     shape = partial(gold.trip_facts, codes=codes)
-    return load_increment(lake.table("fact_trips"), lake["silver_trips"], mark, shape, merge)
+    return load_increment(fact, lake["silver_trips"], _mark(fact, full_refresh), upsert, shape)
 
 
 def build_trip_tables(lake: Lake, bronze: DataFrame, codes: Codes, full_refresh: bool = False) -> dict[str, Increment]:

@@ -62,15 +62,14 @@ def monthly_figures(tables: Tables) -> DataFrame:
 def delivery_effect(before: Tables, after: Tables) -> DataFrame:
     """Per source month: the Bronze rows a delivery added, and trips and rejects before and after."""
     counted = {
-        "rows_before": before["bronze_trips"],
-        "rows_after": after["bronze_trips"],
-        "trips_before": before["fact_trips"],
-        "trips_after": after["fact_trips"],
-        "rejected_before": before["rejected_trips"],
-        "rejected_after": after["rejected_trips"],
+        "rows_before": before["bronze_trips"].select("source_month"),
+        "rows_after": after["bronze_trips"].select("source_month"),
+        "trips_before": before["fact_trips"].select("source_month"),
+        "trips_after": after["fact_trips"].select("source_month", "total_amount"),
+        "rejected_before": before["rejected_trips"].select("source_month"),
+        "rejected_after": after["rejected_trips"].select("source_month"),
     }
-    amounts = {"trips_after": ["total_amount"]}
-    rows = _stack([df.select("source_month", F.lit(name).alias("of"), *amounts.get(name, [])) for name, df in counted.items()])
+    rows = _stack([df.withColumn("of", F.lit(name)) for name, df in counted.items()])
     counts = {name: F.count_if(F.col("of") == name) for name in counted}
     return rows.groupBy("source_month").agg(
         (counts.pop("rows_after") - counts.pop("rows_before")).alias("rows_added"),
@@ -129,6 +128,7 @@ def code_members(tables: Tables) -> DataFrame:
 
     def members(entry: Dictionary) -> DataFrame:
         names = dict(zip((entry.key, *entry.labels), ("code", "code_name", "code_description"), strict=False))
-        return tables[entry.dimension].select(F.lit(entry.dimension).alias("dimension"), *names).withColumnsRenamed(names)
+        rows = tables[entry.dimension].withColumnsRenamed(names)
+        return rows.select(F.lit(entry.dimension).alias("dimension"), *names.values())
 
     return _stack([members(entry) for entry in DICTIONARIES])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripmill.lake import Lake
 from tripmill.model.fields import TRIP_FIELDS
 from tripmill.model.silver import ZONE_FILE_COLUMNS
-from tripmill.operators.incremental import append_new_rows
+from tripmill.operators.incremental import append_new_positions
 from tripmill.session import small_frame
 from tripmill.sources.csv_files import scan_lookup_csv
 from tripmill.sources.landing import BackwardRangeError, Delivery, LandedRows, MonthlyFiles, month_label, month_range
@@ -68,7 +68,7 @@ def _stamp(rows: DataFrame, loaded_at: datetime | None) -> DataFrame:
 
 def _append_months(lake: Lake, delivery: Delivery, months: Sequence[str], loaded_at: datetime | None) -> int:
     records = _stamp(delivery.records(months), loaded_at)
-    added = append_new_rows(lake.table("bronze_trips"), records, delivery.footprint(months))
+    added = append_new_positions(lake.table("bronze_trips"), records, delivery.footprint(months))
     log.info("added %d rows of %d months to Bronze", added, len(months))
     return added
 

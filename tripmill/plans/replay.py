@@ -24,7 +24,9 @@ from tripmill.sources.table import Table
 # What reports show as the mark of an empty table.
 NO_MARK = datetime(1900, 1, 1, tzinfo=timezone.utc)
 
-_BUILD_LOG = "build_number int, table_name string, mark timestamp, batch_rows bigint, rows_inserted bigint, rows_after bigint"
+_BUILD_LOG = """
+    build_number int, table_name string, mark timestamp, batch_rows bigint, rows_inserted bigint, rows_after bigint
+"""
 
 
 def as_of(rows: DataFrame, cutoff: datetime | None) -> DataFrame:
@@ -38,7 +40,8 @@ def replay_builds(lake: Lake, sources: Tables, cutoffs: Sequence[datetime | None
     for number, cutoff in enumerate(cutoffs, start=1):
         report = build(lake, ChainMap({"bronze_trips": as_of(sources["bronze_trips"], cutoff)}, sources))
         for name, step in report.increments.items():
-            entries.append((number, name, step.mark or NO_MARK, step.batch_rows, step.rows_inserted, lake[name].count()))
+            counts = (step.batch_rows, step.rows_inserted, lake[name].count())
+            entries.append((number, name, step.mark or NO_MARK, *counts))
     return small_frame(lake.spark, entries, _BUILD_LOG)
 
 
@@ -46,7 +49,7 @@ def _load_numbered(table: Table, number: int, source: DataFrame, shape: Shape, m
     def numbered(batch: DataFrame) -> DataFrame:
         return shape(batch).withColumn("build_number", F.lit(number))
 
-    load_increment(table, source, high_water_mark(table), numbered, merge)
+    load_increment(table, source, high_water_mark(table), merge, numbered)
 
 
 def replay_silver(lake: Lake, snapshots: Iterable[DataFrame], merge: Merge) -> DataFrame:

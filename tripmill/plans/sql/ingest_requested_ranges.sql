@@ -17,7 +17,8 @@ reads AS (
 ),
 outcomes AS (
     SELECT request_id, first_month, last_month, len(months)::INT AS months_requested,
-        count(DISTINCT source_month) AS found, count(source_month) AS rows_read, count(*) FILTER (is_added) AS rows_added
+        count(DISTINCT source_month) AS found, count(source_month) AS rows_read,
+        count(*) FILTER (is_added) AS rows_added
     FROM requests LEFT JOIN reads USING (turn)
     GROUP BY ALL
 )

@@ -31,7 +31,8 @@ def fastest_paths(trips: DataFrame) -> DataFrame:
     """The quickest chain of observed routes between any two zones, each at its median duration."""
     seconds = F.round(F.col("trip_duration_minutes") * 60).cast("long")
     rides = _as_edges(trips).where(F.col("source") != F.col("target")).withColumn("seconds", seconds)
-    legs = materialize(order_statistics(value_counts(rides, _EDGE, "seconds"), _EDGE, "seconds", {"cost": LOWER_MEDIAN}))
+    durations = value_counts(rides, _EDGE, "seconds")
+    legs = materialize(order_statistics(durations, _EDGE, "seconds", {"cost": LOWER_MEDIAN}))
     paths = cheapest_paths(legs, node_count=ZONE_RANGE[1] + 1)
     direct = legs.select(*_EDGE, F.col("cost").alias("direct_seconds"))
     names = {"source": "from_location_id", "target": "to_location_id", "cost": "best_seconds", "hops": "legs"}

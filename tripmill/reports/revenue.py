@@ -1,6 +1,6 @@
 """Reports on money."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import CENTS_TOTAL, ratio, sum_if, total
@@ -50,13 +50,14 @@ def cube(fact: DataFrame) -> DataFrame:
 
 def by_charge(trips: DataFrame) -> DataFrame:
     """Each month's takings split into the nine charges, with each one's share of the revenue."""
-    charges = (
-        F.struct(
-            F.lit(name).alias("charge"), F.count_if(F.col(name) != 0).alias("trips_charged"), total(name).alias("amount")
-        )
-        for name in CHARGES
+
+    def figures(charge: str) -> Column:
+        charged = F.count_if(F.col(charge) != 0)
+        return F.struct(F.lit(charge).alias("charge"), charged.alias("trips_charged"), total(charge).alias("amount"))
+
+    months = trips.groupBy(pickup_month()).agg(
+        F.array(*map(figures, CHARGES)).alias("charges"), total("total_amount").alias("revenue")
     )
-    months = trips.groupBy(pickup_month()).agg(F.array(*charges).alias("charges"), total("total_amount").alias("revenue"))
     unpivoted = months.select("year_month", F.inline("charges"), "revenue")
     return unpivoted.withColumn("share_of_revenue", ratio("amount", "revenue")).drop("revenue")
 

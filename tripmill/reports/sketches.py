@@ -72,8 +72,8 @@ def trip_quantiles(trips: DataFrame, dim_zone: DataFrame) -> DataFrame:
 
 def heavy_routes(trips: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """The routes whose estimated share of all trips is at least `min_share`."""
-    counters = (F.lit(_ROUTE_COUNTERS), F.lit(_ROUTE_COUNTERS))
-    summary = trips.agg(F.count("*").alias("all_trips"), F.call_function("approx_top_k", _route(), *counters).alias("top"))
+    top = F.call_function("approx_top_k", _route(), F.lit(_ROUTE_COUNTERS), F.lit(_ROUTE_COUNTERS))
+    summary = trips.agg(F.count("*").alias("all_trips"), top.alias("top"))
     routes = summary.select("all_trips", F.inline("top")).where(F.col("count") >= min_share * F.col("all_trips"))
     return routes.select(
         quotient(F.col("item"), _ZONE_SLOTS).alias("pickup_location_id"),

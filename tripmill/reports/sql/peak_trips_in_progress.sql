@@ -4,7 +4,8 @@ WITH spans AS (
     FROM silver_trips
 ),
 moves AS (
-    SELECT midnight, unnest([greatest(pickup_datetime, midnight), dropoff_datetime]) AS moment, unnest([1, -1]) AS change
+    SELECT midnight, unnest([greatest(pickup_datetime, midnight), dropoff_datetime]) AS moment,
+        unnest([1, -1]) AS change
     FROM spans
 ),
 levels AS (SELECT *, sum(change) OVER (PARTITION BY midnight ORDER BY moment) AS under_way FROM moves)

@@ -23,8 +23,8 @@ def scan_lookup_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> D
     The file is split into lines here because Spark's own reader would take the first line that
     is not blank for the header, and lose a row if the header is blank.
     """
-    text = spark.read.text(path, wholetext=True)
-    return parse_lookup_lines(text.select(F.posexplode(F.split("value", r"\r?\n")).alias("line_number", "line_text")), columns)
+    lines = F.posexplode(F.split("value", r"\r?\n")).alias("line_number", "line_text")
+    return parse_lookup_lines(spark.read.text(path, wholetext=True).select(lines), columns)
 
 
 def load_seed(spark: SparkSession, path: str, schema: str) -> DataFrame:

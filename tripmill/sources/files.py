@@ -4,6 +4,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Zstandard halves the size of tables full of hex keys, as fast as Snappy. Nothing here waits
+# for a _SUCCESS file.
+PARQUET_OPTIONS = {"compression": "zstd", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Location:
     """A file or folder on a local disk, HDFS or an object store."""
@@ -30,6 +34,11 @@ class Location:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_match(self) -> "Location | None":
+        """Of the files that this path matches as a glob pattern, the one whose name sorts last."""
+        matches = self._files.globStatus(self._path)
+        return Location(self._spark, matches[-1].getPath().toString()) if matches else None
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmill.sources.files import TemporaryFolder
+from tripmill.sources.files import PARQUET_OPTIONS, TemporaryFolder
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -30,7 +30,7 @@ def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
 
 
 def _write_and_read(df: DataFrame, folder: TemporaryFolder) -> DataFrame:
-    df.write.mode("append").parquet(folder.path)
+    df.write.mode("append").options(**PARQUET_OPTIONS).parquet(folder.path)
     return df.sparkSession.read.schema(df.schema).parquet(folder.path)
 
 

@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmill.sources.files import Location
+from tripmill.sources.files import PARQUET_OPTIONS, Location
 
 # A slice is what one write put into one partition. It is the unit that an update rewrites.
 SLICE = "_slice"
+_VERSIONS = "_versions/[0-9]*.json"
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -53,7 +54,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._at("_versions").children())
+        return self._at(_VERSIONS).last_match() is not None
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame."""
@@ -96,6 +97,8 @@ class Table:
         expected = {column.name: column.dataType.simpleString() for column in schema}
         if dict(rows.dtypes) != expected:
             raise ValueError(f"{self.path} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
+        if not version.folders.keys() >= set(retire):
+            raise RuntimeError(f"another writer has changed {self.path}")
         kept = {id_: folder for id_, folder in version.folders.items() if id_ not in retire}
         added = self._write(rows)
         self._publish(_Version(version.number + 1, schema, kept | added))
@@ -123,7 +126,7 @@ class Table:
         if self.cluster_by:
             order = [*partitions, *self.cluster_by]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        rows.write.partitionBy(*partitions).parquet(f"{self.path}/write={write}")
+        rows.write.options(**PARQUET_OPTIONS).partitionBy(*partitions).parquet(f"{self.path}/write={write}")
         return self._slices_of(write)
 
     def _slices_of(self, write: str) -> dict[str, str]:
@@ -137,10 +140,10 @@ class Table:
         return slices
 
     def _latest(self) -> _Version:
-        names = self._at("_versions").children()
-        if not names:
+        newest = self._at(_VERSIONS).last_match()
+        if newest is None:
             return _Version()
-        stored = json.loads(self._at(f"_versions/{names[-1]}").read_text())
+        stored = json.loads(newest.read_text())
         return _Version(stored["number"], StructType.fromJson(stored["schema"]), stored["folders"])
 
     def _publish(self, version: _Version) -> None:

@@ -1,7 +1,7 @@
 """Streams into Bronze, Silver and Gold.
 
 Copies are recognized against the stored tables and not in stream state, which would have to
-hold every key ever seen.
+hold every key ever seen. Copies share their pickup time, so a batch reads only its own hours.
 """
 
 from functools import partial
@@ -17,19 +17,30 @@ from tripmill.model.gold import trip_facts
 from tripmill.model.measures import trips_and_revenue
 from tripmill.model.silver import clean_trips
 from tripmill.model.staging import stage
-from tripmill.operators.incremental import append_new_rows, in_partitions, merge_upsert, rows_by_partition
-from tripmill.operators.rules import quarantine_rows
+from tripmill.operators.incremental import (
+    append_new_rows,
+    hours_of,
+    in_hours,
+    in_partitions,
+    merge_upsert,
+    rows_by_partition,
+)
+from tripmill.operators.rules import quarantine_rows, valid_rows
 from tripmill.plans.ingest import ingest_all, landed_rows
 from tripmill.session import run_together
+from tripmill.sources.landing import month_label
 from tripmill.sources.scratch import materialized
 from tripmill.streaming.feed import Feed
 
+_PICKUP = "pickup_datetime"
+
 
 def stream_into_bronze(lake: Lake, feed: Feed) -> StreamingQuery:
     """Append arriving landed trips to Bronze, each position once, however often it is delivered."""
 
     def store(batch: DataFrame) -> None:
-        ingest_all(lake, landed_rows(batch.dropDuplicates(list(POSITION))))
+        with materialized(batch.dropDuplicates(list(POSITION))) as rows:
+            ingest_all(lake, landed_rows(rows))
 
     return feed.start(feed.read(lake.spark, LANDED_SCHEMA), store)
 
@@ -44,9 +55,10 @@ def stream_into_silver(lake: Lake, feed: Feed) -> StreamingQuery:
     def store(batch: DataFrame) -> None:
         with materialized(batch) as staged:
             months = in_partitions(trips, rows_by_partition(trips, staged))
+            hours = in_hours(_PICKUP, hours_of(valid_rows(staged), _PICKUP))
             run_together(
                 lake.spark,
-                partial(merge_upsert, trips, clean_trips(staged), months, first_by=LOAD_ORDER),
+                partial(merge_upsert, trips, clean_trips(staged), months & hours, first_by=LOAD_ORDER),
                 partial(append_new_rows, rejected, quarantine_rows(staged).distinct(), months),
             )
 
@@ -64,11 +76,11 @@ def stream_into_gold(lake: Lake, feed: Feed, codes: Codes) -> StreamingQuery:
 
     def store(staged: DataFrame) -> None:
         with materialized(trip_facts(clean_trips(staged), codes)) as facts:
-            days = facts.select("source_month", "pickup_date_key").distinct().collect()
-            on_those_days = in_partitions(fact, {day.source_month for day in days})
-            on_those_days &= F.col("pickup_date_key").isin([day.pickup_date_key for day in days])
-            merge_upsert(fact, facts, on_those_days, first_by=("loaded_at", "source_file"))
-        recounted = fact.read().where(on_those_days).groupBy(*summary.key).agg(*trips_and_revenue())
+            hours = hours_of(facts, _PICKUP)
+            months = in_partitions(fact, {month_label(hour) for hour in hours})
+            merge_upsert(fact, facts, months & in_hours(_PICKUP, hours), first_by=("loaded_at", "source_file"))
+        days = F.col("pickup_date_key").isin(list({int(f"{hour:%Y%m%d}") for hour in hours}))
+        recounted = fact.read().where(months & days).groupBy(*summary.key).agg(*trips_and_revenue())
         named = recounted.join(names, "payment_type_id", "left")
         merge_upsert(summary, named.select(*summary.key, "payment_type_name", "trips", "revenue"))
 
