@@ -1,5 +1,6 @@
 """Streams must end like batch jobs, whatever the order, the stops and the repeated batches."""
 
+import os
 from datetime import datetime, timedelta
 from functools import partial
 from itertools import count
@@ -37,11 +38,15 @@ class CrashingFeed(Feed):
 
 @pytest.fixture
 def deliver(tmp_path):
-    """Put rows into the inbox as one more file, and run a job until it has caught up."""
+    """Put rows into the inbox as one more file, dated before the last, and run a job until it has caught up."""
     numbers = count()
 
     def run(job, rows, kind=Feed):
-        rows.coalesce(1).write.parquet(str(tmp_path / "inbox" / str(next(numbers))))
+        number = next(numbers)
+        rows.coalesce(1).write.parquet(str(tmp_path / "inbox" / str(number)))
+        written = (datetime(2026, 1, 1) - timedelta(days=30 * number)).timestamp()
+        for file in (tmp_path / "inbox" / str(number)).iterdir():
+            os.utime(file, (written, written))
         job(kind(str(tmp_path / "inbox"), str(tmp_path / "progress"), files_per_batch=1)).awaitTermination()
 
     return run

@@ -82,6 +82,12 @@ def test_a_version_is_never_overwritten(spark, tmp_path):
     assert version.read_text() == "first"
 
 
+def test_the_newest_of_many_versions_is_read(table, frame):
+    for number in range(11):
+        table.replace(frame((number, "a", None)))
+    assert rows_of(table.read()) == [(10, "a", None)]
+
+
 def test_rows_of_another_shape_are_refused(table, frame):
     table.replace(frame())
     with pytest.raises(ValueError, match="holds struct"):

@@ -5,7 +5,8 @@ one Parquet table each, from which the refined tables are derived on the fly. Bo
 names to DataFrames, so every report runs on either.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from tripmill.model.fields import POSITION
 from tripmill.model.staging import stage
 from tripmill.model.suite import PRIMARY_KEYS
 from tripmill.operators.rules import ISSUE, quarantine_rows
-from tripmill.session import configure
+from tripmill.session import configure, run_together
 from tripmill.sources.files import Location
 from tripmill.sources.scratch import scratch_folder
 from tripmill.sources.table import Table
@@ -76,6 +77,10 @@ class Lake(Tables):
         """The current rows of a stored table."""
         return self.table(name).read()
 
+    def snapshot(self, names: Collection[str]) -> Tables:
+        """Some tables as they are now. Later writes do not change them."""
+        return dict(zip(names, run_together(self.spark, *(partial(self.scan, name) for name in names)), strict=True))
+
     def __getitem__(self, name: str) -> DataFrame:
         return stage(self.scan("bronze_trips")) if name == "stage_trips" else self.scan(name)
 

@@ -44,7 +44,7 @@ def _regress(trips: DataFrame, split: date, target: str, stages: Sequence[Sequen
     features = sorted({name for stage in stages for name in stage})
     earlier, later = _split(trips, split, [target, *features])
     model = MedianBoosting.fit(earlier.withColumn("log_target", F.log1p(target)), "log_target", stages)
-    scored = model.predict(later) if model else later.limit(0).withColumn("prediction", F.lit(0.0))
+    scored = model.predict(later) if model else later.where(F.lit(False)).withColumn("prediction", F.lit(0.0))
     return scored.select("trip_id", target, F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("prediction"))
 
 

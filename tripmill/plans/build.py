@@ -113,7 +113,7 @@ def build_trip_tables(lake: Lake, bronze: DataFrame, codes: Codes, full_refresh:
 
 def check_lake(lake: Lake) -> list[Row]:
     """Run every check on the stored tables, keep the outcome in `check_results` and log failures."""
-    tables = {name: lake[name] for name in {expected.table for expected in SUITE}}
+    tables = lake.snapshot({expected.table for expected in SUITE})
     lake.table("check_results").replace(run_checks(tables, SUITE))
     checks = lake["check_results"].collect()
     for check in checks:

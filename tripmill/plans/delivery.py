@@ -32,5 +32,4 @@ def process_delivery(
         ingest_all(lake, trips, loaded_at)
     if zone_landing:
         ingest_zones(lake, zone_landing, loaded_at)
-    bronze = {name: lake[name] for name in LAYERS["bronze"]}
-    return build(lake, ChainMap(bronze, codes, lake), **build_options)
+    return build(lake, ChainMap(lake.snapshot(LAYERS["bronze"]), codes, lake), **build_options)

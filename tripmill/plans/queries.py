@@ -12,7 +12,7 @@ from tripmill.model.fields import POSITION
 from tripmill.model.staging import with_raw_total
 from tripmill.operators.incremental import high_water_mark, merge_upsert
 from tripmill.plans import figures, ingest, replay
-from tripmill.plans.build import build, build_trip_tables, publish_zones
+from tripmill.plans.build import build, publish_zones
 from tripmill.plans.delivery import process_delivery
 from tripmill.session import run_together
 from tripmill.sources.scratch import materialized
@@ -122,9 +122,9 @@ def monthly_delivery_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         lambda: lake.table("bronze_trips").replace(export.scan("bronze_trips")),
         lambda: lake.table("zone_lookup").replace(export.scan("zone_lookup")),
-        lambda: build_trip_tables(lake, export["bronze_trips"], export, full_refresh=True),
+        lambda: build(lake, export, full_refresh=True),
     )
-    before = {name: lake[name] for name in ("bronze_trips", "rejected_trips", "fact_trips")}
+    before = lake.snapshot(["bronze_trips", "rejected_trips", "fact_trips"])
     last_load = high_water_mark(lake.table("bronze_trips")) or TRIAL_LOAD_TIME
     landed = ingest.landed_rows(export.scan("landed_trips"))
     process_delivery(lake, landed, export, loaded_at=last_load + timedelta(days=1))

@@ -26,7 +26,8 @@ class Feed:
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The rows of all files in the inbox and its subfolders, under a declared schema."""
-        reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        # By default Spark would ignore a file that is a week older than the newest it has seen.
+        reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.inbox)
