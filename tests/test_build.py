@@ -41,21 +41,22 @@ def test_tied_late_and_repeated_rows_end_as_in_a_full_refresh(lake, refreshed):
         assert_same_table(lake[name], refreshed[name])
 
 
-def test_a_build_stopped_in_any_write_can_be_run_again(lake, refreshed, monkeypatch):
-    build_from(lake, FIRST_LOAD)
+@pytest.mark.parametrize("stopped", TRIP_TABLES)
+def test_a_build_stopped_in_any_write_can_be_run_again(lake, refreshed, monkeypatch, stopped):
     publish = Table._publish
-    for name in TRIP_TABLES:
 
-        def stop_once_the_files_are_written(table, version, name=name):
-            if table.path.endswith(name):
-                raise InterruptedError(name)
-            publish(table, version)
+    def stop_once_the_files_are_written(table, version):
+        if table.path.endswith(stopped):
+            raise InterruptedError
+        publish(table, version)
+
+    build_from(lake, FIRST_LOAD)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_publish", stop_once_the_files_are_written)
+        build_from(lake, FIRST_LOAD, SECOND_LOAD)
+    assert lake[stopped].count() == 2
+    assert lake.table(stopped).unused_folders()
 
-        with monkeypatch.context() as patch, pytest.raises(InterruptedError, match=name):
-            patch.setattr(Table, "_publish", stop_once_the_files_are_written)
-            build_from(lake, FIRST_LOAD, SECOND_LOAD)
-        assert lake[name].count() == 2
-        assert lake.table(name).unused_folders()
     build_from(lake, FIRST_LOAD, SECOND_LOAD)
     for name in TRIP_TABLES:
         assert_same_table(lake[name], refreshed[name])

@@ -60,3 +60,9 @@ def test_unusable_ranges_are_refused(run, lake, landing, months, message):
     assert status == cli.REFUSED
     assert message in output
     assert not list(lake)
+
+
+def test_a_faulty_statement_is_refused_in_one_line(run, empty_lake):
+    status, output = run("sql", empty_lake.root, "SELECT nope FROM fact_trips")
+    assert status == cli.REFUSED
+    assert output.splitlines()[-1].startswith("tripmill: [UNRESOLVED_COLUMN")

@@ -12,6 +12,7 @@ from tests.made_up import T1, T2, as_bronze_row, file_of, read_rows, trip, write
 from tripmill.audits.queries import republished_row_changes
 from tripmill.model.fields import TRIP_COLUMNS
 from tripmill.model.staging import stage
+from tripmill.operators.incremental import at_or_after, high_water_mark
 from tripmill.plans import ingest
 from tripmill.plans.queries import TRIAL_LOAD_TIME, ingest_resume, monthly_delivery_cycle
 from tripmill.sources.landing import BackwardRangeError, month_range
@@ -83,6 +84,14 @@ def test_files_may_differ_in_names_and_types(lake, landing, load_months):
     assert staged == [(times["tpep_pickup_datetime"], staged[0][1])] * 3
 
 
+def test_after_a_backfill_only_its_last_month_lies_at_the_mark(lake, landing, load_months):
+    for month in month_range(JANUARY, MARCH):
+        write_month(landing, month, [trip(), trip()])
+    load_months(JANUARY, MARCH, at=None)
+    next_batch = lake["bronze_trips"].where(at_or_after(high_water_mark(lake.table("bronze_trips"))))
+    assert rows_of(next_batch.select("source_month")) == [("2025-03",)] * 2
+
+
 def test_a_month_may_come_in_parts(lake, landing, load_months):
     folder = landing / file_of("2025-01")
     folder.mkdir(parents=True)

@@ -63,7 +63,7 @@ def test_replacing_disturbs_no_reader_and_removes_no_file(table, frame):
     earlier, files = table.read(), data_files(table)
     table.replace(frame((2, "b", "new")))
     assert (rows_of(earlier), rows_of(table.read())) == ([(1, "a", "old")], [(2, "b", "new")])
-    assert table.unused_folders() == [str(file.parent) for file in files]
+    assert table.unused_folders() == [str(file.parents[1]) for file in files]
 
 
 def test_a_failed_write_changes_nothing(table, frame):
@@ -104,6 +104,15 @@ def test_compacting_rewrites_only_scattered_partitions(table, frame):
     assert untouched < set(table.slices())
 
 
+def test_leftovers_of_killed_writes_and_of_updates_are_listed(table, frame):
+    table.replace(frame((1, "a", "old"), (2, "b", "old")))
+    (outdated,) = Path(table.path).glob("*/part=a")
+    merge_upsert(table, frame((1, "a", "new")))
+    killed = Path(table.path, "write=killed")
+    (killed / "_temporary").mkdir(parents=True)
+    assert table.unused_folders() == [str(outdated), str(killed)]
+
+
 def test_appending_new_rows_leaves_stored_ones_alone(table, frame):
     assert append_new_rows(table, frame((1, "a", "old"))) == 1
     assert append_new_rows(table, frame((1, "b", "new"), (2, "a", "new"))) == 1

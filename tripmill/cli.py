@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from types import ModuleType
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tripmill.audits import queries as audits
@@ -26,8 +27,9 @@ from tripmill.session import build_session
 from tripmill.streaming import layers, monitors
 from tripmill.streaming.feed import Feed
 
-CHECKS_FAILED = 1
+# Exit statuses. Python itself ends with 1 after an unexpected error.
 REFUSED = 2
+CHECKS_FAILED = 3
 
 
 def queries_in(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -116,7 +118,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a layer or a monitor current from a folder of arriving files."""
-    feed = Feed(options.inbox, options.progress, options.files_per_batch, options.interval)
+    feed = Feed(options.inbox, options.progress, options.files_per_batch, options.interval, options.partitions)
     STREAMS[options.job](Lake(spark, options.lake), feed).awaitTermination()
 
 
@@ -161,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("inbox", help="the folder in which Parquet files arrive")
     streaming.add_argument("progress", help="a shared folder in which this job saves its progress")
     streaming.add_argument("--files-per-batch", type=int)
+    streaming.add_argument("--partitions", type=int, help="shuffle partitions; a monitor needs only a few")
     streaming.add_argument("--interval", help="keep running, e.g. '1 minute'; default: stop when caught up")
     compacting.add_argument("table", choices=LAYER_OF, metavar="table")
     return parser
@@ -173,6 +176,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("tripmill").setLevel(logging.INFO)
     try:
         return options.handler(spark or build_session(), options) or 0
-    except (ValueError, FileNotFoundError) as refusal:
-        print(f"tripmill: {refusal}", file=sys.stderr)
+    except (ValueError, FileNotFoundError, AnalysisException) as refusal:
+        print("tripmill:", str(refusal).partition("\n")[0], file=sys.stderr)
         return REFUSED

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,8 +107,8 @@ def cheapest_paths(edges: DataFrame, node_count: int) -> DataFrame:
     matrix[sources, targets] = costs * node_count + 1
     shared = spark.sparkContext.broadcast(matrix)
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for origin in (origin for batch in batches for origin in batch["id"]):
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for origin in (origin for batch in batches for origin in batch["id"].to_pylist()):
             best = np.full(node_count, unreachable)
             best[origin] = 0
             frontier = np.array([origin])
@@ -118,6 +118,7 @@ def cheapest_paths(edges: DataFrame, node_count: int) -> DataFrame:
                 best[frontier] = offered[frontier]
             reached = np.flatnonzero((best > 0) & (best < unreachable))
             cost, hops = np.divmod(best[reached], node_count)
-            yield pd.DataFrame({"source": origin, "target": reached, "cost": cost, "hops": hops})
+            columns = (np.full_like(reached, origin), reached, cost, hops.astype(np.int32))
+            yield pa.record_batch(list(columns), names=["source", "target", "cost", "hops"])
 
-    return spark.range(node_count).mapInPandas(search, "source bigint, target bigint, cost bigint, hops int")
+    return spark.range(node_count).mapInArrow(search, "source bigint, target bigint, cost bigint, hops int")

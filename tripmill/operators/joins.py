@@ -12,6 +12,7 @@ from tripmill.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 8 << 20
 MAX_BROADCAST_ROWS = 250_000
+_SALTS = 1 << 16
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -75,7 +76,6 @@ def attach_summary(
     summary = materialize(summary)
     if summary.count() <= max_broadcast_rows:
         return _join_null_safe(rows, F.broadcast(summary), keys, "left")
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)))
     copies = _join_null_safe(salted.select(*keys, "_salt").distinct(), summary, keys, "inner")
     return _join_null_safe(salted, copies, [*keys, "_salt"], "left").drop("_salt")

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmill.operators.joins import broadcast_if_small
+from tripmill.sources.scratch import materialize
+
 
 def find_gaps(df: DataFrame, key: str, position: str, block_bits: int = 16) -> DataFrame:
     """The runs `gap_start` to `gap_end` that each key lacks between 1 and its highest position.
@@ -12,13 +15,12 @@ def find_gaps(df: DataFrame, key: str, position: str, block_bits: int = 16) -> D
     only the rows of the others are sorted.
     """
     rows = df.where(F.col(position) >= 1).select(key, position, F.shiftright(position, block_bits).alias("_block"))
-    blocks = rows.groupBy(key, "_block").agg(
-        F.min(position).alias("_first"), F.max(position).alias("_last"), F.count("*").alias("_rows")
-    )
+    extent = (F.min(position).alias("_first"), F.max(position).alias("_last"), F.count("*").alias("_rows"))
+    blocks = materialize(rows.groupBy(key, "_block").agg(*extent))
     last_before = F.lag("_last", default=0).over(Window.partitionBy(key).orderBy("_block"))
     between = blocks.select(key, last_before.alias("_before"), F.col("_first").alias("_after"))
 
-    ragged = blocks.where(F.col("_rows") <= F.col("_last") - F.col("_first"))
+    ragged = broadcast_if_small(materialize(blocks.where(F.col("_rows") <= F.col("_last") - F.col("_first"))))
     previous = F.lag(position).over(Window.partitionBy(key, "_block").orderBy(position))
     within = rows.join(ragged, [key, "_block"], "left_semi").select(key, previous, position)
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.lake import Lake
@@ -62,20 +62,28 @@ def landed_rows(rows: DataFrame) -> LandedRows:
     return LandedRows(rows, {field.raw_keys[0].lower(): field.raw_keys[0] for field in TRIP_FIELDS})
 
 
-def _stamp(rows: DataFrame, loaded_at: datetime | None) -> DataFrame:
-    return rows.withColumn("loaded_at", F.lit(loaded_at or datetime.now(timezone.utc)))
+def _load_times(months: Sequence[str], loaded_at: datetime | None) -> Column:
+    """The given time, or else the present, a microsecond later for each further month.
+
+    Every build reads the rows of the latest load time again. After a backfill that should be
+    one month and not all of them.
+    """
+    if loaded_at:
+        return F.lit(loaded_at)
+    turn = F.array_position(F.lit(list(months)).cast("array<string>"), F.col("source_month"))
+    return F.lit(datetime.now(timezone.utc)) + F.expr("INTERVAL 1 MICROSECOND") * turn
 
 
-def _append_months(lake: Lake, delivery: Delivery, months: Sequence[str], loaded_at: datetime | None) -> int:
-    records = _stamp(delivery.records(months), loaded_at)
-    added = append_new_positions(lake.table("bronze_trips"), records, delivery.footprint(months))
-    log.info("added %d rows of %d months to Bronze", added, len(months))
+def _append(lake: Lake, records: DataFrame, footprint: Column, loaded_at: Column) -> int:
+    added = append_new_positions(lake.table("bronze_trips"), records.withColumn("loaded_at", loaded_at), footprint)
+    log.info("added %d rows to Bronze", added)
     return added
 
 
 def ingest_all(lake: Lake, delivery: Delivery, loaded_at: datetime | None = None) -> int:
     """Append every unseen row of a delivery to Bronze. Returns how many there were."""
-    return _append_months(lake, delivery, delivery.months(), loaded_at)
+    months = delivery.months()
+    return _append(lake, delivery.records(months), delivery.footprint(months), _load_times(months, loaded_at))
 
 
 def ingest_months(
@@ -92,8 +100,11 @@ def ingest_months(
     """
     months = month_range(start, end)
     present = sorted(set(months) & set(delivery.months()))
-    read = delivery.records(present).count() if present else 0
-    added = _append_months(lake, delivery, present, loaded_at) if present else 0
+    read = added = 0
+    if present:
+        records = delivery.records(present)
+        read = records.count()
+        added = _append(lake, records, delivery.footprint(present), _load_times(present, loaded_at))
     report = IngestReport(months, sorted(set(months) - set(present)), read, added)
     if report.missing:
         raise MissingMonthsError(report)
@@ -119,4 +130,5 @@ def serve_requests(lake: Lake, delivery: Delivery, requests: DataFrame) -> DataF
 def ingest_zones(lake: Lake, landing: str, loaded_at: datetime | None = None) -> None:
     """Replace the Bronze zone list by the landing folder's CSV file, read by position as text."""
     zones = scan_lookup_csv(lake.spark, f"{landing}/{ZONE_FILE}", ZONE_FILE_COLUMNS)
-    lake.table("zone_lookup").replace(_stamp(zones.withColumn("source_file", F.lit(ZONE_FILE)), loaded_at))
+    lineage = {"source_file": F.lit(ZONE_FILE), "loaded_at": F.lit(loaded_at or datetime.now(timezone.utc))}
+    lake.table("zone_lookup").replace(zones.withColumns(lineage))

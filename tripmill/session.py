@@ -1,4 +1,4 @@
-"""Spark sessions and the few settings the library relies on."""
+"""Spark sessions, and small helpers for working with them."""
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -13,6 +13,13 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+_INITIAL_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Make the one change that the library needs in a session that somebody else created.
@@ -34,7 +41,8 @@ def side_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session that shows instants in UTC.
 
-    Leave `master` out under spark-submit, so that the cluster's own sizing applies.
+    Leave `master` out under spark-submit. On a cluster whose shuffles nobody has sized, they
+    start wide enough for a full refresh, and adaptive execution merges them for smaller jobs.
     """
     builder = SparkSession.builder.appName("tripmill")
     if master:
@@ -46,7 +54,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         # One build generates more classes than the default keeps, and would compile them anew.
         "spark.sql.codegen.cache.maxEntries": "2000",
     }
-    return configure(builder.config(map=defaults | (settings or {})).getOrCreate())
+    spark = builder.config(map=defaults | (settings or {})).getOrCreate()
+    if not is_local(spark) and spark.conf.getAll.keys().isdisjoint({"spark.sql.shuffle.partitions", _INITIAL_WIDTH}):
+        spark.conf.set(_INITIAL_WIDTH, 16_384)
+    return configure(spark)
 
 
 def built_once(build: Callable[..., T]) -> Callable[..., T]:

@@ -116,8 +116,8 @@ class LandedRows:
     def months(self) -> list[str]:
         return sorted(self._file_ranges)
 
-    def records(self, months: Sequence[str] | None = None) -> DataFrame:
-        rows = self.rows if months is None else self.rows.where(F.col("source_month").isin(list(months)))
+    def records(self, months: Sequence[str]) -> DataFrame:
+        rows = self.rows.where(F.col("source_month").isin(list(months)))
         values = [F.col(name).alias(self.spellings.get(name, name)) for name in rows.columns if name not in ORIGIN]
         return rows.select(wrap_raw_record(*values).alias("raw_record"), *ORIGIN)
 

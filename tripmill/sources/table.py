@@ -115,10 +115,12 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders left by replaced or failed writes, for a retention policy to clear."""
-        used = set(self._latest().folders.values())
-        writes = [name.removeprefix("write=") for name in self._at(".").children() if name.startswith("write=")]
-        folders = (folder for write in writes for folder in self._slices_of(write).values())
-        return [f"{self.path}/{folder}" for folder in folders if folder not in used]
+        used, unused = set(self._latest().folders.values()), []
+        for write in Location(self.spark, self.path).children():
+            if write.startswith("write="):
+                folders = set(self._slices_of(write.removeprefix("write=")).values())
+                unused += sorted(folders - used) if folders & used else [write]
+        return [f"{self.path}/{folder}" for folder in unused]
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         write = uuid.uuid4().hex
