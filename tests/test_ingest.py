@@ -95,11 +95,11 @@ def test_after_a_backfill_only_its_last_month_lies_at_the_mark(lake, landing, lo
 def test_a_month_may_come_in_parts(lake, landing, load_months):
     folder = landing / file_of("2025-01")
     folder.mkdir(parents=True)
-    for part in ("a.parquet", "b.parquet"):
-        pq.write_table(pa.Table.from_pylist([trip()]), folder / part)
+    for part, numbers in {"c": [4], "a": [1, 2, 3], "b": []}.items():
+        pq.write_table(pa.table({"n": pa.array(numbers, pa.int64())}), folder / f"{part}.parquet", row_group_size=2)
     load_months()
-    positions = rows_of(lake["bronze_trips"].select("source_file", "file_row_number"))
-    assert positions == [(f"{file_of('2025-01')}/{part}.parquet", 1) for part in "ab"]
+    stored = rows_of(lake["bronze_trips"].select("source_file", "file_row_number", "raw_record"))
+    assert stored == [(file_of("2025-01"), n, f'{{"n":{n}}}') for n in (1, 2, 3, 4)]
 
 
 def test_the_zone_file_is_read_by_position_and_replaces_the_list(lake, landing):

@@ -120,7 +120,7 @@ def test_appending_new_rows_leaves_stored_ones_alone(table, frame):
 
 
 def test_new_positions_are_found_before_between_and_after_stored_ones(spark, tmp_path):
-    files = Table(spark, str(tmp_path), key=("file", "position"))
+    files = Table(spark, str(tmp_path), key=("file", "position"), partition_by="file")
     stored = [("whole", 2), ("whole", 3), ("gaps", 2), ("gaps", 4), ("wide", -(2**63)), ("wide", 2**63 - 1)]
     delivered = {(file, position) for file in ("whole", "gaps", "wide", "new") for position in range(1, 6)}
     for age, rows in (("old", stored), ("new", delivered)):
@@ -130,6 +130,17 @@ def test_new_positions_are_found_before_between_and_after_stored_ones(spark, tmp
     assert added == len(delivered - set(stored))
 
 
+def test_rows_of_partitions_without_news_are_never_computed(spark, tmp_path):
+    files = Table(spark, str(tmp_path), key=("file", "id"), partition_by="file")
+
+    def rows(file, content):
+        return spark.range(3).select(F.lit(file).alias("file"), "id", F.expr(content).alias("content"))
+
+    append_new_positions(files, rows("old", "'a'"), F.lit(True))
+    delivery = rows("old", "if(id < 0, 'a', raise_error('computed again'))").union(rows("new", "'b'"))
+    assert append_new_positions(files, delivery, F.lit(True)) == 3
+
+
 @pytest.mark.parametrize(("max_ranges", "covered"), [(9, [0, 2, 3, 20]), (2, [0, 1, 2, 3, 20]), (1, range(21))])
 def test_an_hourly_scope_covers_its_batch_and_skips_the_widest_gaps(spark, max_ranges, covered):
     def ends_of(hours):

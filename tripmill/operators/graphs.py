@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.operators.joins import broadcast_if_small
+from tripmill.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from tripmill.sources.scratch import materialize
 
 # At this many nodes the cost matrix that `cheapest_paths` broadcasts takes 32 MB.
@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _random_walk(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+def _random_walk(nodes: DataFrame, node_count: int, edges: DataFrame, damping: float) -> DataFrame:
     """PageRank as a walk with one more state, the null node, through which every jump passes.
 
     With it a step is a single join, where jumps would otherwise need a global sum. The null node
@@ -58,7 +58,7 @@ def _random_walk(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFram
     follow = edges.join(leaving, "source").select("source", "target", damping * F.col("weight") / F.col("leaving"))
     jump_chance = F.when(F.isnull("leaving"), 1.0).otherwise(1 - damping)
     jump = nodes.join(leaving, F.col("node") == F.col("source"), "left").select("node", hub, jump_chance)
-    share = F.lit(0.5 / max(nodes.count(), 1))
+    share = F.lit(0.5 / max(node_count, 1))
     land = nodes.select(hub, F.explode(F.array("node", hub)), share)
     return follow.union(jump).union(land).toDF("source", "target", "chance")
 
@@ -69,13 +69,17 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     A node divides its score among its edges by `weight`, or among all nodes if it has no edge.
     Iteration ends once several steps together move less than `tolerance` of the whole score.
     """
-    steps_per_pass = 6
-    walk = materialize(_random_walk(nodes, edges, damping))
+    steps_per_pass, node_count = 6, nodes.count()
+    walk = materialize(_random_walk(nodes, node_count, edges, damping))
+    # With few nodes the scores travel to the edges, which then stay where their sums are formed.
+    few_nodes = node_count < MAX_BROADCAST_ROWS
+    walk = walk.repartition("target") if few_nodes else walk
     scores = walk.groupBy(F.col("target").alias("node")).agg(F.sum("chance").alias("score"))
     moved, mass = math.inf, 1.0
     while moved > tolerance * mass:
         stepped = scores
         for _ in range(steps_per_pass):
+            stepped = F.broadcast(stepped) if few_nodes else stepped
             flows = walk.join(stepped, F.col("source").eqNullSafe(F.col("node")))
             stepped = flows.groupBy(F.col("target").alias("node")).agg(F.expr("sum(score * chance) AS score"))
         stepped = materialize(stepped)

@@ -67,10 +67,11 @@ def _unseen_positions(batch: DataFrame, stored: DataFrame, extents: DataFrame, k
 
 
 def append_new_positions(table: Table, batch: DataFrame, scope: Column) -> int:
-    """`append_new_rows` for a table keyed by file and position, nearly always without a shuffle.
+    """`append_new_rows` for a partitioned table keyed by file and position, mostly without a shuffle.
 
     A stored file is reduced to its first and last position. Rows outside that extent are new,
-    and rows inside it are known unless the file has gaps. Only then are positions joined.
+    and rows inside it are known unless the file has gaps. Only then are positions joined. A
+    first pass over the keys alone finds the partitions with new rows; no others are read in full.
     """
     if not table.exists():
         return append_new_rows(table, batch)
@@ -79,7 +80,10 @@ def append_new_positions(table: Table, batch: DataFrame, scope: Column) -> int:
     stored = table.read().where(scope)
     summary = (first.alias("_first"), last.alias("_last"), (first + (F.count("*") - 1) < last).alias("_has_gaps"))
     with materialized(stored.groupBy(file).agg(*summary)) as extents:
-        return table.read_slices(table.append(_unseen_positions(batch, stored, extents, table.key))).count()
+        unseen = _unseen_positions(batch, stored, extents, table.key)
+        if sizes := rows_by_partition(table, unseen):
+            table.append(unseen.where(in_partitions(table, sizes)))
+    return sum(sizes.values())
 
 
 def merge_upsert(table: Table, batch: DataFrame, scope: Column | None = None, first_by: Sequence[str] = ()) -> int:

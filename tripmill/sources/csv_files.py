@@ -14,7 +14,8 @@ def parse_lookup_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     header = lines.agg(F.min("line_number").alias("line_number"))
     body = lines.join(header, "line_number", "left_anti").where(F.col("line_text").rlike(r"\S"))
     schema = ", ".join(f"`{name}` string" for name in columns)
-    return body.select(F.from_csv("line_text", schema, {"escape": '"'}).alias("fields")).select("fields.*")
+    fields = F.from_csv("line_text", schema, {"escape": '"', "maxColumns": "1000000"})
+    return body.select(fields.alias("fields")).select("fields.*")
 
 
 def scan_lookup_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

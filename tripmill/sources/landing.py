@@ -4,13 +4,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property, reduce
+from itertools import accumulate
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.records import wrap_raw_record
-from tripmill.session import side_session
+from tripmill.operators.joins import broadcast_if_small
+from tripmill.session import side_session, small_frame
 from tripmill.sources.files import Location
 
 ORIGIN = ("source_month", "source_file", "file_row_number")
@@ -58,7 +60,7 @@ class MonthlyFiles:
     """A landing folder with one Parquet file per month, at `<root>/<YYYY-MM>/<file_name>`.
 
     `{month}` in the file name stands for the month. A month too large for one file may be a
-    folder of part files under the same name.
+    folder of part files under the same name, which count as one file in the order of their names.
     """
 
     spark: SparkSession
@@ -86,16 +88,24 @@ class MonthlyFiles:
     def _month(self, session: SparkSession, month: str) -> DataFrame:
         name = self._name(month)
         path = f"{self.root}/{name}"
-        source_file = F.lit(name)
-        if Location(self.spark, path).is_folder():
-            source_file = F.concat_ws("/", source_file, "_metadata.file_name")
-        rows = session.read.parquet(path)
-        return rows.select(
-            wrap_raw_record("*").alias("raw_record"),
-            F.lit(month).alias("source_month"),
-            source_file.alias("source_file"),
-            (F.col("_metadata.row_index") + 1).alias("file_row_number"),
+        rows = session.read.parquet(path).select(
+            wrap_raw_record("*").alias("raw_record"), "_metadata.file_name", "_metadata.row_index"
         )
+        position = F.col("row_index") + 1
+        if Location(self.spark, path).is_folder():
+            rows, position = _with_rows_before(rows), position + F.col("rows_before")
+        return rows.select("raw_record", F.lit(month), F.lit(name), position).toDF("raw_record", *ORIGIN)
+
+
+def _with_rows_before(rows: DataFrame) -> DataFrame:
+    """Add `rows_before`: how many rows the parts hold whose names sort before the row's own.
+
+    There is one count per part, so they take no more room than Spark's listing of the folder.
+    """
+    sizes = dict(sorted(rows.groupBy("file_name").count().collect()))
+    offsets = list(zip(sizes, accumulate(sizes.values(), initial=0), strict=False))
+    before = small_frame(rows.sparkSession, offsets, "file_name string, rows_before bigint")
+    return rows.join(broadcast_if_small(before), "file_name")
 
 
 @dataclass(frozen=True)
