@@ -24,12 +24,15 @@ log = logging.getLogger(__name__)
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
+def instant_of(df: DataFrame, aggregate: Column) -> datetime | None:
+    """Compute an aggregate of instants. Going through the epoch keeps this machine's zone out of it."""
+    micros = df.agg(F.unix_micros(aggregate)).first()[0]
+    return None if micros is None else _EPOCH + timedelta(microseconds=micros)
+
+
 def high_water_mark(table: Table, column: str = "loaded_at") -> datetime | None:
     """The latest instant in a stored column; None if the table is missing or empty."""
-    if not table.exists():
-        return None
-    micros = table.read().agg(F.unix_micros(F.max(column))).first()[0]
-    return None if micros is None else _EPOCH + timedelta(microseconds=micros)
+    return instant_of(table.read(), F.max(column)) if table.exists() else None
 
 
 def at_or_after(mark: datetime | None, column: str = "loaded_at") -> Column:

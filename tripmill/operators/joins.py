@@ -26,7 +26,8 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> D
 
 def resolve_dimension_key(df: DataFrame, dimension: DataFrame, key: str, unknown: int = -1) -> DataFrame:
     """Keep the codes that the dimension lists, and point null or unlisted ones to `unknown`."""
-    members = dimension.select(F.col(key).alias("_member"))
+    # Distinct members cannot repeat a row, so Spark also drops the join if nobody reads the key.
+    members = dimension.select(F.col(key).alias("_member")).distinct()
     code = F.col(key).try_cast(dimension.schema[key].dataType)
     matched = df.join(broadcast_if_small(members), code == F.col("_member"), "left")
     return matched.withColumn(key, F.coalesce("_member", F.lit(unknown))).drop("_member")

@@ -53,7 +53,7 @@ class BuildReport:
 def publish_dictionaries(lake: Lake, codes: Codes) -> None:
     """Replace the stored dictionaries and their Gold dimensions.
 
-    A null or repeated id is refused before anything is replaced, as it would multiply fact rows.
+    A null or repeated id is refused before anything is replaced, as it would corrupt every report.
     """
     rows = {entry.name: codes[entry.name].select(entry.key, *entry.labels) for entry in DICTIONARIES}
     faults = run_checks(rows, [expected for expected in SUITE if expected.table in rows]).where("NOT passed").collect()

@@ -7,7 +7,7 @@ from functools import cached_property, reduce
 from itertools import accumulate
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.records import wrap_raw_record
@@ -15,7 +15,8 @@ from tripmill.operators.joins import broadcast_if_small
 from tripmill.session import side_session, small_frame
 from tripmill.sources.files import Location
 
-ORIGIN = ("source_month", "source_file", "file_row_number")
+_POSITION = ("source_file", "file_row_number")
+ORIGIN = ("source_month", *_POSITION)
 
 _TOLERANT_READING = {
     # A file may hold two columns whose names differ only in case.
@@ -94,7 +95,8 @@ class MonthlyFiles:
         position = F.col("row_index") + 1
         if Location(self.spark, path).is_folder():
             rows, position = _with_rows_before(rows), position + F.col("rows_before")
-        return rows.select("raw_record", F.lit(month), F.lit(name), position).toDF("raw_record", *ORIGIN)
+        origin = {"source_month": F.lit(month), "source_file": F.lit(name), "file_row_number": position}
+        return rows.withColumns(origin).select("raw_record", *ORIGIN)
 
 
 def _with_rows_before(rows: DataFrame) -> DataFrame:
@@ -119,12 +121,13 @@ class LandedRows:
     spellings: Mapping[str, str] = field(default_factory=dict)
 
     @cached_property
-    def _file_ranges(self) -> dict[str, tuple[str, str]]:
-        ranges = self.rows.groupBy("source_month").agg(F.min("source_file"), F.max("source_file"))
-        return {month: (first, last) for month, first, last in ranges.collect()}
+    def _extremes(self) -> dict[str, Row]:
+        """Per month, the least and the greatest file name and position."""
+        extremes = (F.array(F.min(name), F.max(name)).alias(name) for name in _POSITION)
+        return {row.source_month: row for row in self.rows.groupBy("source_month").agg(*extremes).collect()}
 
     def months(self) -> list[str]:
-        return sorted(self._file_ranges)
+        return sorted(self._extremes)
 
     def records(self, months: Sequence[str]) -> DataFrame:
         rows = self.rows.where(F.col("source_month").isin(list(months)))
@@ -132,6 +135,9 @@ class LandedRows:
         return rows.select(wrap_raw_record(*values).alias("raw_record"), *ORIGIN)
 
     def footprint(self, months: Sequence[str]) -> Column:
-        # Nothing ties such a file to one month, so stored rows are narrowed by name instead.
-        names = [name for month in months for name in self._file_ranges[month]]
-        return F.col("source_file").between(min(names), max(names)) if names else F.lit(False)
+        # Nothing ties such a file to one month, so stored rows are narrowed by their key instead.
+        footprint = F.lit(bool(months))
+        for name in _POSITION:
+            if values := [value for month in months for value in self._extremes[month][name]]:
+                footprint &= F.col(name).between(min(values), max(values))
+        return footprint

@@ -1,7 +1,8 @@
 """Streams into Bronze, Silver and Gold.
 
 Copies are recognized against the stored tables and not in stream state, which would have to
-hold every key ever seen. Copies share their pickup time, so a batch reads only its own hours.
+hold every key ever seen. Copies of a trip share their pickup time and a repeated record keeps its
+load time, so a batch reads only a small part of each table.
 """
 
 from functools import partial
@@ -19,9 +20,11 @@ from tripmill.model.silver import clean_trips
 from tripmill.model.staging import stage
 from tripmill.operators.incremental import (
     append_new_rows,
+    at_or_after,
     hours_of,
     in_hours,
     in_partitions,
+    instant_of,
     merge_upsert,
     rows_by_partition,
 )
@@ -56,10 +59,11 @@ def stream_into_silver(lake: Lake, feed: Feed) -> StreamingQuery:
         with materialized(batch) as staged:
             months = in_partitions(trips, rows_by_partition(trips, staged))
             hours = in_hours(_PICKUP, hours_of(valid_rows(staged), _PICKUP))
+            loads = at_or_after(instant_of(staged, F.min("loaded_at")))
             run_together(
                 lake.spark,
                 partial(merge_upsert, trips, clean_trips(staged), months & hours, first_by=LOAD_ORDER),
-                partial(append_new_rows, rejected, quarantine_rows(staged).distinct(), months),
+                partial(append_new_rows, rejected, quarantine_rows(staged).distinct(), months & loads),
             )
 
     return feed.start(stage(feed.read(lake.spark, BRONZE_SCHEMA)), store)
