@@ -1,7 +1,5 @@
 """The rows behind the checks: what exactly lacks a value, a parent or an accepted code."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from tripmill.lake import Tables
 from tripmill.model.dictionaries import DICTIONARIES, Codes
 from tripmill.model.fields import POSITION, ROUTE
 from tripmill.model.gold import FOREIGN_KEYS
-from tripmill.operators.checks import check_not_null, check_relationships
+from tripmill.operators.checks import check_accepted_values, check_not_null, check_relationships
 from tripmill.operators.rules import ISSUE
 
 REQUIRED_COLUMNS = ("pickup_datetime", "dropoff_datetime", *ROUTE, "trip_distance_miles", "fare_amount", "total_amount")
@@ -29,13 +27,10 @@ def orphaned_keys(tables: Tables) -> DataFrame:
 
 def unlisted_codes(trips: DataFrame, codes: Codes) -> DataFrame:
     """The codes in Silver that no dictionary lists, which the fact hides under the unknown member."""
-    used = trips.unpivot("source_month", [entry.key for entry in DICTIONARIES], "column_name", "code")
-    monthly = used.where(F.isnotnull("code")).groupBy("column_name", "code", "source_month").count()
-    members = (codes[entry.name].select(F.lit(entry.key), entry.key) for entry in DICTIONARIES)
-    listed = reduce(DataFrame.union, members).toDF("column_name", "code")
-    unlisted = monthly.join(listed, ["column_name", "code"], "left_anti")
-    return unlisted.groupBy("column_name", "code").agg(
-        F.sum("count").alias("trips"),
+    accepted = {entry.key: codes[entry.name].select(entry.key) for entry in DICTIONARIES}
+    unlisted = check_accepted_values(trips, accepted, by=["source_month"])
+    return unlisted.groupBy("column_name", F.col("value").alias("code")).agg(
+        F.sum("occurrences").alias("trips"),
         F.min("source_month").alias("first_month"),
         F.max("source_month").alias("last_month"),
     )

@@ -1,6 +1,6 @@
 """Data checks. The single checks return what offends, so an empty result is a pass."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -38,10 +38,15 @@ def check_relationships(df: DataFrame, parents: Mapping[str, DataFrame]) -> Data
     return df.select(*columns, F.inline(F.array(*findings))).where(F.isnotnull("missing_key"))
 
 
-def check_accepted_values(df: DataFrame, column: str, values: Collection[object]) -> DataFrame:
-    """The non-null values outside a list, with their `occurrences`."""
-    unlisted = df.where(F.isnotnull(column) & ~F.col(column).isin(list(values)))
-    return unlisted.groupBy(column).agg(F.count("*").alias("occurrences"))
+def check_accepted_values(df: DataFrame, accepted: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
+    """Each `column_name` and non-null `value` that is not accepted, with its `occurrences` per `by`.
+
+    `accepted` maps columns of one type to one-column DataFrames of the values they may take.
+    """
+    cells = df.unpivot(list(by), list(accepted), "column_name", "value").where(F.isnotnull("value"))
+    counted = cells.groupBy("column_name", "value", *by).agg(F.count("*").alias("occurrences"))
+    listed = reduce(DataFrame.union, (values.select(F.lit(name), "*") for name, values in accepted.items()))
+    return counted.join(listed.toDF("column_name", "value"), ["column_name", "value"], "left_anti")
 
 
 @dataclass(frozen=True)
