@@ -34,7 +34,9 @@ def side_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     """A session on the same cluster with the same settings but for a few, leaving `spark` as it is."""
     side = spark.newSession()
     for name, value in (spark.conf.getAll | settings).items() - side.conf.getAll.items():
-        side.conf.set(name, value)
+        # A builder that joined a running session may have left settings that no session can change.
+        if side.conf.isModifiable(name) or not name.startswith("spark."):
+            side.conf.set(name, value)
     return side
 
 
