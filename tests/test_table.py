@@ -76,9 +76,9 @@ def test_a_failed_write_changes_nothing(table, frame):
 
 def test_a_version_is_never_overwritten(spark, tmp_path):
     version = Location(spark, str(tmp_path / "1.json"))
-    version.publish_text("first")
+    version.publish(b"first")
     with pytest.raises(FileExistsError):
-        version.publish_text("second")
+        version.publish(b"second")
     assert version.read_text() == "first"
 
 

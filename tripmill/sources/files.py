@@ -17,6 +17,10 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full address, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -46,12 +50,12 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
+    def publish(self, content: bytes) -> None:
         """Create the file so that readers see all of it or nothing. It must not exist yet."""
         draft = Location(self._spark, f"{self._path.getParent().toString()}/_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)

@@ -150,7 +150,7 @@ class Table:
 
     def _publish(self, version: _Version) -> None:
         stored = {"number": version.number, "schema": version.schema.jsonValue(), "folders": version.folders}
-        self._at(f"_versions/{version.number:010d}.json").publish_text(json.dumps(stored))
+        self._at(f"_versions/{version.number:010d}.json").publish(json.dumps(stored).encode())
 
     def _at(self, relative: str) -> Location:
         return Location(self.spark, f"{self.path}/{relative}")
