@@ -4,28 +4,38 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tripmill.functions.records import is_string, unquote
+from tripmill.functions.records import NUMBER_MARK, is_quoted
 
 WHOLE = DecimalType(38, 0)
 CENTS = DecimalType(12, 2)
 CENTS_TOTAL = DecimalType(22, 2)
 
-# Exponents stop at four digits: rounding 1e-999999999 would stall a task for minutes.
-_NUMBER = r"\A *([+-]?\d+(?:\.\d+)?(?:[eE][+-]?0*\d{1,4})?) *\z"
+_NUMBER = r" *[+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d+)? *"
 
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def decimal_text(number: Column) -> Column:
+    """A number, quoted or not, as text that is safe to cast: "0" if it is too small for any decimal, null if too large.
+
+    Rounding 1e-999999999 digit by digit would stall a task. A double tells the magnitude at once,
+    and supplies no digit of the result.
+    """
+    digits = F.btrim(number, F.lit(f'" {NUMBER_MARK}'))
+    magnitude = F.abs(digits.try_cast("double"))
+    return F.when(magnitude < 1e-40, "0").when(magnitude < 1e40, digits)
+
+
 def safe_decimal(text: Column, data_type: DecimalType) -> Column:
     """Read text as a decimal, halves away from zero; null if it is no number or too large."""
-    return F.regexp_extract(text, _NUMBER, 1).try_cast(data_type)
+    return F.when(text.rlike(rf"\A{_NUMBER}\z"), decimal_text(text)).try_cast(data_type)
 
 
 def token_to_decimal(token: Column, data_type: DecimalType) -> Column:
-    """Like `safe_decimal` for a JSON number or string. Only strings pay for the pattern match."""
-    text = F.when(is_string(token), F.regexp_extract(unquote(token), _NUMBER, 1)).otherwise(token)
+    """Like `safe_decimal` for a JSON number or string. Ordinary numbers do not pay for the pattern match."""
+    text = F.when(~is_quoted(token), token).when(token.rlike(rf'\A"{NUMBER_MARK}?{_NUMBER}"\z'), decimal_text(token))
     return text.try_cast(data_type)
 
 

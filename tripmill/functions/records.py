@@ -4,13 +4,29 @@ Values are read out as *tokens*, that is as their own JSON text. A token keeps t
 of a number and tells the number 12 from the string "12", which the converters depend on.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A variant would hold a number with an exponent or over 38 digits as a double. Such a number is
+# carried as a string behind this mark, a code point that Unicode reserves for internal use.
+NUMBER_MARK = "\ufdd0"
+
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
+_ANY_SIZE = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
+# A name that no record can know, and so cannot imitate.
+_SEAL = f"seal_{uuid.uuid4().hex[:12]}"
+# Variants are built by recursion, which deeper values would take past the end of the stack.
+_VARIANT_DEPTH = 256
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_MAY_HOLD_INEXACT_NUMBER = r"\d(?:[eE]|[\d.]{37})"
+_INEXACT_NUMBER = (
+    r"(?<![\w.+-])(?=-?(?:[\d.]{38}|[\d.]++[eE]))-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*+[,\]}])"
+)
 
 
 def wrap_raw_record(*columns: Column | str) -> Column:
@@ -24,16 +40,46 @@ def wrap_raw_record(*columns: Column | str) -> Column:
     return F.to_json(F.struct(*columns), options)
 
 
-def _parse_as(raw: Column, data_type: str) -> Column:
-    """Parse text that is exactly one well-formed JSON value; null for any other text.
+def _with_exact_numbers(raw: Column) -> Column:
+    """Quote and mark the numbers that would lose digits. The search steps over strings."""
+    marked = F.regexp_replace(raw, rf'\G((?:{_STRING}|(?!{_INEXACT_NUMBER})[^"])*+)({_INEXACT_NUMBER})', f'$1"{NUMBER_MARK}$2"')
+    return F.when(raw.rlike(_MAY_HOLD_INEXACT_NUMBER), marked).otherwise(raw)
+
+
+def _cut_to_depth(raw: Column, depth: int) -> Column:
+    """The same JSON text, with arrays and objects emptied that lie inside `depth` others."""
+
+    def advance(state: Column, piece: Column) -> Column:
+        inside = state["depth"] + piece.isin("[", "{").cast("int") - piece.isin("]", "}").cast("int")
+        text = F.when(F.least(inside, state["depth"]) <= depth, F.concat(state["text"], piece)).otherwise(state["text"])
+        return F.struct(inside.alias("depth"), text.alias("text"))
+
+    pieces = F.regexp_extract_all(raw, F.lit(rf'[\[\]{{}}]|(?:{_STRING}|[^"\[\]{{}}]++)++'), 0)
+    return F.aggregate(pieces, F.struct(F.lit(0).alias("depth"), F.lit("").alias("text")), advance)["text"]
+
+
+def _parse_as(raw: Column, data_type: str, depth: int, seal_of: Callable[[Column], Column]) -> Column:
+    """Parse text that is exactly one well-formed JSON value of any size; null for any other text.
 
     Left alone, Spark keeps what it could read of a damaged record and ignores whatever trails a
-    sound one. An envelope around the text makes both show.
+    sound one. So the text goes into a list, whose second and last item must be a seal. A text with
+    very many brackets is read only to `depth`, and passed whole beside the list to be validated.
     """
-    envelope = F.concat(F.lit('{"items":['), raw, F.lit("]}"))
-    parsed = F.from_json(envelope, f"items array<{data_type}>, damaged string", _STRICT_JSON)
-    sound = F.filter(F.array(parsed), lambda found: found["damaged"].isNull() & (F.size(found["items"]) == 1))
-    return F.get(sound, 0)["items"][0]
+
+    def envelope(text: Column) -> Column:
+        opening, closing = F.lit(f'{{"{_SEAL}":['), f',{{"{_SEAL}":0}}]'
+        brackets = sum(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(bracket))) for bracket in "[{")
+        shallow = F.concat(opening, text, F.lit(closing + "}"))
+        deep = F.concat(opening, _cut_to_depth(text, depth), F.lit(closing + ',"whole":'), text, F.lit("}"))
+        return F.when(brackets <= _VARIANT_DEPTH, shallow).otherwise(deep)
+
+    def is_sound(found: Column) -> Column:
+        return found["damaged"].isNull() & (F.size(found[_SEAL]) == 2) & seal_of(F.get(found[_SEAL], 1)).isNotNull()
+
+    schema = f"{_SEAL} array<{data_type}>, damaged string"
+    # Lists of one item let each step use the result of the one before without computing it again.
+    parsed = F.transform(F.array(raw), lambda text: F.from_json(envelope(text), schema, _STRICT_JSON | _ANY_SIZE))
+    return F.get(F.filter(parsed, is_sound), 0)[_SEAL][0]
 
 
 def pick_values(raw: Column, keys: Sequence[str]) -> Column:
@@ -42,14 +88,20 @@ def pick_values(raw: Column, keys: Sequence[str]) -> Column:
     Keys match case-sensitively. Fields are numbered because Spark could not tell apart two
     names that differ only in case. Text that is no JSON object gives null.
     """
-    by_key = ", ".join(f"`{key.replace('`', '``')}` variant" for key in keys)
-    by_position = ", ".join(f"_{position} variant" for position in range(len(keys)))
-    return _parse_as(raw, f"struct<{by_key}>").cast(f"struct<{by_position}>")
+    by_key = ", ".join(f"`{key.replace('`', '``')}` variant" for key in (*keys, _SEAL))
+    by_position = ", ".join(f"_{position} variant" for position in range(len(keys) + 1))
+    values = _parse_as(_with_exact_numbers(raw), f"struct<{by_key}>", 1, lambda item: item[_SEAL])
+    return values.cast(f"struct<{by_position}>")
 
 
 def all_values(raw: Column) -> Column:
     """Map every top-level key of a record to its variant; null if the text is no JSON object."""
-    return _parse_as(raw, "map<string, variant>")
+    return _parse_as(_with_exact_numbers(raw), "map<string, variant>", 1, lambda item: item[_SEAL])
+
+
+def as_variant(raw: Column) -> Column:
+    """A whole record as Spark's own variant, for free exploration; null if the text is no JSON."""
+    return _parse_as(raw, "variant", _VARIANT_DEPTH, lambda item: F.try_variant_get(item, f"$.{_SEAL}", "int"))
 
 
 def to_token(value: Column) -> Column:
@@ -57,8 +109,8 @@ def to_token(value: Column) -> Column:
     return F.nullif(F.to_json(value), F.lit("null"))
 
 
-def is_string(token: Column) -> Column:
-    """Whether a token is a JSON string."""
+def is_quoted(token: Column) -> Column:
+    """Whether a token is a JSON string or a marked number."""
     return token.startswith('"')
 
 
@@ -69,6 +121,6 @@ def unquote(token: Column) -> Column:
 
 def value_kind(value: Column) -> Column:
     """Name the JSON kind of a variant: null, boolean, number, string, array or object."""
-    kinds = ("number", "string", "null", "boolean", "boolean", "array", "object")
-    position = F.instr(F.lit('"ntf[{'), F.substring(F.to_json(value), 1, 1))
-    return F.lit(list(kinds))[position]
+    kinds, token = ("number", "string", "null", "boolean", "boolean", "array", "object"), F.to_json(value)
+    position = F.instr(F.lit('"ntf[{'), F.substring(token, 1, 1))
+    return F.lit(list(kinds))[position * (~token.startswith(f'"{NUMBER_MARK}')).cast("int")]

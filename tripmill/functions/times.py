@@ -7,13 +7,14 @@ time zone and move times that fall into a daylight-saving gap. Nothing here uses
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripmill.functions.records import is_string, unquote
+from tripmill.functions.numbers import decimal_text
+from tripmill.functions.records import NUMBER_MARK, is_quoted, unquote
 
 MICROS_PER_SECOND = 1_000_000
 
 # Epoch microseconds of 0001-01-01 00:00:00 and of 9999-12-31 23:59:59.999999.
 _MICROS_RANGE = (-62_135_596_800_000_000, 253_402_300_799_999_999)
-_QUOTED_DIGITS = r'\A"\d+"\z'
+_QUOTED_EPOCH = rf'\A"(?:\d+|{NUMBER_MARK}[-+.\deE]+)"\z'
 _QUOTED_TIME = r'\A"(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?"\z'
 
 
@@ -36,7 +37,7 @@ def epoch_to_timestamp(epoch: Column) -> Column:
 
 def token_to_epoch(token: Column) -> Column:
     """The whole number in a JSON number or in a string of digits; null for any other token."""
-    digits = F.when(~is_string(token), token).when(token.rlike(_QUOTED_DIGITS), unquote(token))
+    digits = F.when(~is_quoted(token), token).when(token.rlike(_QUOTED_EPOCH), decimal_text(token))
     return digits.try_cast("decimal(21,0)")
 
 

@@ -22,11 +22,13 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Make the one change that the library needs in a session that somebody else created.
+    """Make the two changes that the library needs in a session that somebody else created.
 
-    Spark's default encoding of instants has no statistics, so a mark could skip no file.
+    Spark's default encoding of instants has no statistics, so a mark could skip no file. And a
+    key that is repeated inside one value would make the whole record unreadable.
     """
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
