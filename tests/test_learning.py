@@ -1,10 +1,11 @@
 """Models are judged on trips that they have not seen."""
 
 from collections import Counter
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
@@ -101,6 +102,25 @@ def test_the_forecast_beats_repeating_the_last_week(spark, city_lake):
     assert [row[3] for row in rows_of(blind)] == pytest.approx(predicted)
 
 
+def test_all_history_counts_for_the_forecast_and_a_long_gap_does_not_zero_it(spark):
+    def level(*days_back: range) -> float:
+        times = [(1, datetime(2026, 1, 1, 12) - timedelta(days=back)) for days in days_back for back in days]
+        trips = small_frame(spark, times, "pickup_location_id bigint, pickup_datetime timestamp_ntz")
+        return zones.forecast_demand(trips, SPLIT_DAY).agg(F.avg("predicted_trips")).first()[0]
+
+    assert level(range(1, 800)) == pytest.approx(1)
+    assert level(range(1, 800), range(400, 800)) > 1.1
+    assert 0.6 < level(range(1, 154), range(359, 366)) < 1
+
+
+def test_the_tip_model_is_fitted_until_it_converges(city_lake, monkeypatch):
+    fitted, fit = [], LogisticRegression.fit
+    monkeypatch.setattr(LogisticRegression, "fit", lambda learner, rows: fitted.append(fit(learner, rows)) or fitted[0])
+    trip_models.predict_generous_tips(city_lake["silver_trips"], SPLIT_DAY)
+    *_, before_last, last = fitted[0].summary.objectiveHistory
+    assert fitted[0].summary.totalIterations < fitted[0].getMaxIter() and before_last - last < 1e-6
+
+
 @pytest.mark.parametrize(
     ("condition", "clusters"),
     [

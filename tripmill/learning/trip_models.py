@@ -30,6 +30,8 @@ _DURATION_STAGES = (("distance_band",), ("is_weekend", "hour"), (*ROUTE, "has_di
 _TIP_FEATURES = ("vendor_id", "rate_code_id", *ROUTE, "hour", "is_weekend", "distance_class", "fare_band")
 # The ridge penalty of the tip model, as a number of rows: it fades as evidence grows.
 _TIP_PRIOR_ROWS = 5
+# The penalty gives the loss a single minimum, so the tolerance alone ends the fit.
+_UNTIL_CONVERGED = {"tol": 1e-6, "maxIter": 2**31 - 1}
 
 
 def _split(trips: DataFrame, split: date, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -74,7 +76,7 @@ def predict_generous_tips(trips: DataFrame, split: date) -> DataFrame:
         features = list(_TIP_FEATURES)
         hasher = FeatureHasher(numFeatures=1 << 14, inputCols=features, categoricalCols=features, outputCol="features")
         examples = hasher.transform(earlier).withColumn("label", F.col("is_generous").cast("double"))
-        learner = LogisticRegression(regParam=_TIP_PRIOR_ROWS / payments, standardization=False, maxIter=20)
+        learner = LogisticRegression(regParam=_TIP_PRIOR_ROWS / payments, standardization=False, **_UNTIL_CONVERGED)
         scored = learner.fit(examples).transform(hasher.transform(later))
         scored = scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
     return scored.select("trip_id", "is_generous", "probability")

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.model.measures import pickup_day, zone
@@ -12,8 +12,8 @@ from tripmill.sources.scratch import materialize
 
 _HOURS = range(24)
 _CLUSTERING_SEEDS = range(50)
-_LEVEL_DAYS = 52 * 7
-_SHARE_FADING_DAYS = 180
+# A day this old counts half as much as the latest.
+_FADING_DAYS = 180
 
 
 def _assign_clusters(zones: DataFrame, clusters: int) -> DataFrame:
@@ -49,30 +49,33 @@ def cluster_zones(trips: DataFrame, clusters: int = 4) -> DataFrame:
     )
 
 
+def _recency(start: date) -> Column:
+    return 1 / (1 + F.date_diff(F.lit(start), "date_day") / _FADING_DAYS)
+
+
 def _city_levels(history: DataFrame, start: date) -> DataFrame:
-    """Per weekday, the median of the last year's daily pickups, days without any included.
+    """Per weekday, the mean of the daily pickups over all history, days without any included.
 
-    A median is not carried away by a holiday month or by a delivery that is missing.
+    A level changes faster than the zones' shares do, so its weights fade twice over.
     """
     city = history.groupBy("date_day").agg(F.sum("pickups").alias("pickups"))
-    first = F.greatest(F.min("date_day"), F.lit(start - timedelta(days=_LEVEL_DAYS)))
-    days = city.select(F.explode(F.sequence(first, F.lit(start - timedelta(days=1)))).alias("date_day"))
-    series = days.join(city, "date_day", "left").fillna({"pickups": 0})
-    return series.groupBy(F.weekday("date_day").alias("weekday")).agg(F.median("pickups").alias("level"))
+    days = city.select(F.explode(F.sequence(F.min("date_day"), F.lit(start - timedelta(days=1)))).alias("date_day"))
+    series, weight = days.join(city, "date_day", "left").fillna({"pickups": 0}), _recency(start) ** 2
+    level = F.sum(weight * F.col("pickups")) / F.sum(weight)
+    return series.groupBy(F.weekday("date_day").alias("weekday")).agg(level.alias("level"))
 
 
 def forecast_demand(trips: DataFrame, start: date, days: int = 28) -> DataFrame:
     """Forecast each known zone's daily pickups from `start` on, beside what really happened.
 
     A single zone's daily count is mostly noise. The forecast is therefore the whole city's level
-    for the weekday, times the zone's share of all pickups so far, in which recent ones weigh more.
+    for the weekday, times the zone's share of all pickups so far. In both, recent days weigh more.
     """
     keys = [zone("pickup_location_id", "location_id"), pickup_day()]
     daily = materialize(trips.groupBy(*keys).agg(F.count("*").alias("pickups")))
     history = daily.where(F.col("date_day") < F.lit(start))
 
-    fading = 1 + F.date_diff(F.lit(start), "date_day") / _SHARE_FADING_DAYS
-    zones = history.groupBy("location_id").agg(F.sum(F.col("pickups") / fading).alias("weight"))
+    zones = history.groupBy("location_id").agg(F.sum(F.col("pickups") * _recency(start)).alias("weight"))
     horizon = F.sequence(F.lit(start), F.lit(start + timedelta(days=days - 1)))
     slots = zones.withColumn("date_day", F.explode(horizon)).withColumn("weekday", F.weekday("date_day"))
     share = F.col("weight") / F.sum("weight").over(Window.partitionBy("date_day"))
