@@ -9,7 +9,7 @@ from tripmill.model.fields import POSITION, ROUTE
 from tripmill.model.staging import REJECT_REASONS, quality_rules
 from tripmill.operators.conform import evaluate_once
 from tripmill.operators.dedup import top_per_group
-from tripmill.operators.joins import attach_summary, broadcast_if_small
+from tripmill.operators.joins import attach_summary, broadcast_if_small, keep_sharing_key
 from tripmill.operators.rules import ISSUE, broken_rules
 from tripmill.sources.scratch import materialize
 
@@ -39,7 +39,8 @@ def late_rows(staged: DataFrame) -> DataFrame:
     month = year_month(F.col("pickup_datetime")).alias("pickup_month")
     judged = evaluate_once(staged.select("trip_id", "source_month", month, "total_amount", _broken()))
     is_late = F.find_in_set(F.lit(_LATE), "broken") == 1
-    copies = judged.where(is_late | (F.col("broken") == "")).groupBy(
+    judged = materialize(judged.where(is_late | (F.col("broken") == "")))
+    copies = keep_sharing_key(judged, is_late, ["trip_id"]).groupBy(
         "trip_id",
         "source_month",
         *(F.when(is_late, F.col(name)).alias(name) for name in ("pickup_month", "total_amount")),
@@ -77,7 +78,7 @@ def match_refunds(staged: DataFrame) -> DataFrame:
     )
     candidates, keys = materialize(candidates), [*ride, "refund_amount"]
 
-    rides = candidates.select(*keys, "trip_id").distinct().groupBy(*keys)
+    rides = keep_sharing_key(candidates, F.isnull("trip_id"), keys).select(*keys, "trip_id").distinct().groupBy(*keys)
     mirrors = rides.agg(
         F.count("trip_id").alias("matches"),
         F.min("trip_id").alias("matched_trip_id"),

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from contextlib import ExitStack
 from itertools import count
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
-from tripmill.sources.scratch import materialize
+from tripmill.sources.scratch import Passes, materialize, materialized
 
 # At this many nodes the cost matrix that `cheapest_paths` broadcasts takes 32 MB.
 MAX_PATH_NODES = 2048
@@ -31,20 +32,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (Łącki, Mirrokni and Włodarczyk, "Connected components at scale via local contractions").
     """
     ends = (F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))
-    passes = []
-    for seed in count():
-        edges = materialize(edges.where(F.col("source") != F.col("target")).select(*ends).distinct())
-        if edges.isEmpty():
-            break
-        ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("source", "target")]
-        offers = edges.select(F.explode(F.array("source", "target")).alias("node"), F.least(*ranked).alias("offer"))
-        labels = materialize(offers.groupBy("node").agg(F.min("offer")["node"].alias("component")))
-        passes.append(labels)
-        edges = _relabel(_relabel(edges, "source", labels), "target", labels)
-    components = passes.pop() if passes else edges.toDF("node", "component")
-    for labels in reversed(passes):
-        components = _relabel(labels, "component", components)
-    return components
+    contracted, passes = Passes(), []
+    with ExitStack() as stored:
+        for seed in count():
+            edges = contracted.store(edges.where(F.col("source") != F.col("target")).select(*ends).distinct())
+            if edges.isEmpty():
+                break
+            ranked = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in edges.columns]
+            offers = edges.select(F.explode(F.array(edges.columns)).alias("node"), F.least(*ranked).alias("offer"))
+            labels = offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+            passes.append(stored.enter_context(materialized(labels)))
+            edges = _relabel(_relabel(edges, "source", passes[-1]), "target", passes[-1])
+        components = passes.pop() if passes else edges.toDF("node", "component")
+        for labels in reversed(passes):
+            components = _relabel(labels, "component", components)
+        return contracted.store(components)
 
 
 def _random_walk(nodes: DataFrame, node_count: int, edges: DataFrame, damping: float) -> DataFrame:
@@ -75,14 +77,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     few_nodes = node_count < MAX_BROADCAST_ROWS
     walk = walk.repartition("target") if few_nodes else walk
     scores = walk.groupBy(F.col("target").alias("node")).agg(F.sum("chance").alias("score"))
-    moved, mass = math.inf, 1.0
+    moved, mass, passes = math.inf, 1.0, Passes()
     while moved > tolerance * mass:
         stepped = scores
         for _ in range(steps_per_pass):
             stepped = F.broadcast(stepped) if few_nodes else stepped
             flows = walk.join(stepped, F.col("source").eqNullSafe(F.col("node")))
             stepped = flows.groupBy(F.col("target").alias("node")).agg(F.expr("sum(score * chance) AS score"))
-        stepped = materialize(stepped)
+        stepped = passes.store(stepped)
         compared = stepped.join(scores.toDF("node", "earlier"), "node")
         moved, mass = compared.agg(F.expr("sum(abs(score - earlier))"), F.sum("score")).fillna(0.0).first()
         scores = stepped

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 8 << 20
 MAX_BROADCAST_ROWS = 250_000
+MAX_BROADCAST_HASHES = 4_000_000
 _SALTS = 1 << 16
 
 
@@ -59,6 +60,21 @@ def _join_null_safe(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
     return rows.join(lookup.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
+def keep_sharing_key(
+    rows: DataFrame, rare: Column, keys: Sequence[str], max_broadcast_rows: int = MAX_BROADCAST_HASHES
+) -> DataFrame:
+    """Drop, without a shuffle, most rows whose key no `rare` row has. Null matches null.
+
+    It spares a later grouping the bulk of a table. Hashes of the rare keys are counted and
+    broadcast; if they are too many, all rows stay. `rows` is read twice.
+    """
+    hashed = F.xxhash64(*keys)
+    wanted = materialize(rows.where(rare).select(hashed.alias("_wanted")).distinct())
+    if wanted.count() > max_broadcast_rows:
+        return rows
+    return rows.join(F.broadcast(wanted), hashed == F.col("_wanted"), "left_semi")
+
+
 def attach_summary(
     rows: DataFrame,
     summary: DataFrame,

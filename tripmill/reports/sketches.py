@@ -8,13 +8,12 @@ from tripmill.model.gold import with_borough
 from tripmill.model.measures import pickup_month, zone
 from tripmill.model.staging import ZONE_RANGE
 from tripmill.operators.rules import valid_rows
+from tripmill.sources.scratch import materialize
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _RANK_ACCURACY = 1000
-# With this many counters a route's count is off by less than 0.0004 of all trips.
-_ROUTE_COUNTERS = 10_000
 _ZONE_SLOTS = ZONE_RANGE[1] + 1
 
 
@@ -71,13 +70,16 @@ def trip_quantiles(trips: DataFrame, dim_zone: DataFrame) -> DataFrame:
 
 
 def heavy_routes(trips: DataFrame, min_share: float = 0.0015) -> DataFrame:
-    """The routes whose estimated share of all trips is at least `min_share`."""
-    top = F.call_function("approx_top_k", _route(), F.lit(_ROUTE_COUNTERS), F.lit(_ROUTE_COUNTERS))
-    summary = trips.agg(F.count("*").alias("all_trips"), top.alias("top"))
-    routes = summary.select("all_trips", F.inline("top")).where(F.col("count") >= min_share * F.col("all_trips"))
-    return routes.select(
-        quotient(F.col("item"), _ZONE_SLOTS).alias("pickup_location_id"),
-        (F.col("item") % _ZONE_SLOTS).alias("dropoff_location_id"),
+    """The routes whose share of all trips is at least `min_share`.
+
+    The zones allow at most 70,225 routes, so a counter for each is itself a summary of fixed
+    size. It is exact, and the shuffle merges it route by route instead of in one task.
+    """
+    counts = materialize(trips.groupBy(_route().alias("route")).count())
+    all_trips = counts.agg(F.sum("count")).first()[0] or 0
+    return counts.where(F.col("count") >= min_share * all_trips).select(
+        quotient(F.col("route"), _ZONE_SLOTS).alias("pickup_location_id"),
+        (F.col("route") % _ZONE_SLOTS).alias("dropoff_location_id"),
         F.col("count").alias("trips_estimate"),
-        "all_trips",
+        F.lit(all_trips).cast("long").alias("all_trips"),
     )

@@ -48,3 +48,18 @@ def materialized(df: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(df, folder)
     finally:
         folder.remove()
+
+
+class Passes:
+    """Stores the passes of an iteration, each of which reads only the one before, and frees the spent ones."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Like `materialize`, but the result of the previous call is gone afterwards."""
+        spent, self._folder = self._folder, scratch_folder(df.sparkSession, "pass")
+        stored = _write_and_read(df, self._folder)
+        if spent:
+            spent.remove()
+        return stored
