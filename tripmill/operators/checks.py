@@ -1,6 +1,6 @@
 """Data checks. The single checks return what offends, so an empty result is a pass."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tripmill.operators.joins import broadcast_if_small
 from tripmill.session import small_frame
 
+_CHECK = ("table_name", "column_name", "kind")
+
 
 def check_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row once per listed column that is null in it, named in `column_name`."""
@@ -70,55 +72,46 @@ class Expectation:
         return [kind for kind, wanted in declared.items() if wanted]
 
 
-def _value_counts(tables: Mapping[str, DataFrame], suite: Mapping[int, Expectation]) -> DataFrame:
-    """Count each value of each expectation's column, as text, in one scan per table."""
-    cells: dict[str, list[Column]] = {}
-    for index, expected in suite.items():
-        value = F.col(expected.column).cast("string")
-        if expected.kinds() == ["not_null"]:
-            value = F.when(F.isnotnull(expected.column), "")
-        cells.setdefault(expected.table, []).append(F.struct(F.lit(index).alias("index"), value.alias("value")))
-    unpivoted = (tables[name].select(F.inline(F.array(*columns))) for name, columns in cells.items())
-    return reduce(DataFrame.union, unpivoted).groupBy("index", "value").agg(F.count("*").alias("rows"))
-
-
-def _failures(tables: Mapping[str, DataFrame], suite: Mapping[int, Expectation]) -> DataFrame:
-    """Reduce value counts to one row per expectation, with a column for each kind of failure."""
-    counts = _value_counts(tables, suite)
-    parents = [
-        tables[expected.parent[0]].select(F.lit(index), F.col(expected.parent[1]).cast("string"), F.lit(True))
-        for index, expected in suite.items()
-        if expected.parent
-    ]
-    orphan = F.lit(False)
-    if parents:
-        members = reduce(DataFrame.union, parents).toDF("index", "value", "has_parent").distinct()
-        counts, orphan = counts.join(members, ["index", "value"], "left"), F.isnull("has_parent")
-    unlisted = F.lit(False)
-    for index, expected in suite.items():
+def _offences(tables: Mapping[str, DataFrame], name: str, suite: Sequence[Expectation]) -> Iterator[DataFrame]:
+    """One row per failure in a table, with the table, the column and the kind of check."""
+    rows, own = tables[name], [expected for expected in suite if expected.table == name]
+
+    def labelled(found: DataFrame, kind: str, column: str | None = None) -> DataFrame:
+        return found.select(F.lit(name), F.lit(column) if column else "column_name", F.lit(kind))
+
+    if required := [expected.column for expected in own if expected.not_null]:
+        incomplete = rows.where(" OR ".join(f"`{column}` IS NULL" for column in required))
+        yield labelled(check_not_null(incomplete, required), "not_null")
+    if parents := {each.column: tables[each.parent[0]].select(each.parent[1]) for each in own if each.parent}:
+        yield labelled(check_relationships(rows, parents), "relationships")
+    for expected in own:
         if expected.accepted:
-            unlisted |= (F.col("index") == index) & ~F.col("value").isin(*expected.accepted)
-    present = F.isnotnull("value")
-    return counts.groupBy("index").agg(
-        F.sum(F.when(~present, F.col("rows"))).alias("not_null"),
-        F.count_if(present & (F.col("rows") > 1)).alias("unique"),
-        F.sum(F.when(present & orphan, F.col("rows"))).alias("relationships"),
-        F.count_if(unlisted).alias("accepted_values"),
-    )
+            unlisted = rows.select(expected.column).where(~F.col(expected.column).isin(*expected.accepted))
+            yield labelled(unlisted.distinct(), "accepted_values", expected.column)
+
+
+def _repeated_keys(tables: Mapping[str, DataFrame], suite: Sequence[Expectation]) -> Iterator[DataFrame]:
+    """One row per value that repeats in a unique column. All such columns share one shuffle."""
+    keys = [
+        tables[each.table].select(*map(F.lit, (each.table, each.column, "unique")), F.col(each.column).cast("string"))
+        for each in suite
+        if each.unique
+    ]
+    if keys:
+        counted = reduce(DataFrame.union, keys).toDF(*_CHECK, "value").groupBy(*_CHECK, "value").count()
+        yield counted.where("count > 1 AND value IS NOT NULL").select(*_CHECK)
 
 
 def run_checks(tables: Mapping[str, DataFrame], suite: Sequence[Expectation]) -> DataFrame:
     """One row per declared check, with its number of failures. No check stops another.
 
     Failures are null rows, values that repeat, rows without a parent, or different unlisted
-    values. All four follow from per-value counts, so the whole suite takes two aggregations.
-    Key columns get one to themselves: their values would crowd out the partial sums that shrink
-    every other column to a few rows before the shuffle.
+    values. Only unique columns are shuffled. Of the other checks just the offending rows leave
+    the scan, and Parquet's null counts let it skip complete files.
     """
-    groups = ({i: expected for i, expected in enumerate(suite) if expected.unique == keys} for keys in (True, False))
-    found = reduce(DataFrame.union, (_failures(tables, group) for group in groups if group))
-    rows = [(i, expected.table, expected.column, kind) for i, expected in enumerate(suite) for kind in expected.kinds()]
-    declared = small_frame(found.sparkSession, rows, "index int, table_name string, column_name string, kind string")
-    counted = declared.join(found.unpivot("index", None, "kind", "failures"), ["index", "kind"], "left")
-    failures = F.coalesce("failures", F.lit(0))
-    return counted.select(*declared.columns[1:], failures.alias("failures"), (failures == 0).alias("passed"))
+    rows = [(expected.table, expected.column, kind, 0) for expected in suite for kind in expected.kinds()]
+    found = [part for name in dict.fromkeys(row[0] for row in rows) for part in _offences(tables, name, suite)]
+    found = reduce(DataFrame.union, [*found, *_repeated_keys(tables, suite)]).select("*", F.lit(1))
+    declared = small_frame(found.sparkSession, rows, "table_name string, column_name string, kind string, one int")
+    failures = F.sum("one")
+    return declared.union(found).groupBy(*_CHECK).agg(failures.alias("failures"), (failures == 0).alias("passed"))
