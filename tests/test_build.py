@@ -9,7 +9,10 @@ import pytest
 from tests.comparing import assert_same_table, rows_of
 from tests.made_up import T1, T2, T3, between, bronze, in_month, load, lookups, record
 from tripmill.lake import Lake
-from tripmill.plans.build import TRIP_TABLES, build, build_trip_tables
+from tripmill.model.staging import stage
+from tripmill.plans.build import TRIP_TABLES, build, build_fact, build_trip_tables
+from tripmill.plans.replay import replay_fact
+from tripmill.sources.scratch import materialized
 from tripmill.sources.table import Table
 
 BAD = record(fare_amount=-1)
@@ -55,7 +58,7 @@ def test_a_build_stopped_in_any_write_can_be_run_again(lake, refreshed, monkeypa
         patch.setattr(Table, "_publish", stop_once_the_files_are_written)
         build_from(lake, FIRST_LOAD, SECOND_LOAD)
     assert lake[stopped].count() == 2
-    assert lake.table(stopped).unused_folders()
+    assert lake.table(stopped).unused_paths()
 
     build_from(lake, FIRST_LOAD, SECOND_LOAD)
     for name in TRIP_TABLES:
@@ -69,6 +72,29 @@ def test_a_full_refresh_discards_whatever_was_stored(lake, refreshed):
         assert_same_table(lake[name], refreshed[name])
 
 
+def test_an_empty_quarantine_sends_no_old_trip_to_scratch(lake, monkeypatch):
+    loads = [load([record(tip_amount=row)], at=at, first_row=row) for row, at in enumerate((T1, T2, T3))]
+    build_from(lake, *loads[:2])
+    staged = []
+    monkeypatch.setattr("tripmill.plans.build.materialized", lambda rows: staged.append(rows) or materialized(rows))
+    assert build_from(lake, *loads) == [(T2, 2, 1), (None, 0, 0), (T2, 2, 1)]
+    assert rows_of(staged[0].select("loaded_at")) == [(T2,), (T3,)]
+
+
+def test_the_fact_is_rebuilt_without_shuffling_a_trip(lake, monkeypatch):
+    build_from(lake, FIRST_LOAD)
+    monkeypatch.setattr(type(lake["fact_trips"]), "repartitionByRange", None)
+    assert build_fact(lake, lookups(lake.spark), full_refresh=True).rows_inserted == 2
+
+
+def test_a_new_dictionary_member_reaches_only_facts_from_the_mark_on(spark, lake):
+    loads = [load([record(tip_amount=row)], at=at, first_row=row) for row, at in enumerate((T1, T2, T3))]
+    codes = lookups(spark)
+    older = codes | {"vendor_codes": codes["vendor_codes"].where("vendor_id != 2")}
+    fact = replay_fact(lake, [(stage(bronze(spark, *loads[:2])), older), (stage(bronze(spark, *loads)), codes)])
+    assert rows_of(fact.select("loaded_at", "vendor_id", "build_number")) == [(T1, -1, 1), (T2, 2, 2), (T3, 2, 2)]
+
+
 def test_a_failing_check_is_reported_and_removes_no_row(spark, lake, caplog):
     past_the_calendar = load([record(**between("2026-12-31 23:55:00", "2027-01-01 00:05:00"))], "2026-12")
     report = build(lake, lookups(spark) | {"bronze_trips": bronze(spark, FIRST_LOAD, past_the_calendar)})

@@ -2,20 +2,33 @@
 
 import json
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import SqlAnswers, assert_same_table, records_of, rows_of
-from tests.made_up import T1, T2, as_bronze_row, file_of, read_rows, trip, write_export, write_month, write_text
+from tests.made_up import (
+    T1,
+    T2,
+    as_bronze_row,
+    bronze,
+    file_of,
+    load,
+    read_rows,
+    trip,
+    write_export,
+    write_month,
+    write_text,
+)
 from tripmill.audits.queries import republished_row_changes
 from tripmill.model.fields import TRIP_COLUMNS
 from tripmill.model.staging import stage
 from tripmill.operators.incremental import at_or_after, high_water_mark
 from tripmill.plans import ingest
 from tripmill.plans.queries import TRIAL_LOAD_TIME, ingest_resume, monthly_delivery_cycle
-from tripmill.sources.landing import BackwardRangeError, month_range
+from tripmill.sources.landing import BackwardRangeError, LostPartError, month_range
 
 JANUARY, MARCH = date(2025, 1, 31), date(2025, 3, 1)
 
@@ -26,9 +39,9 @@ def landing(tmp_path):
 
 
 @pytest.fixture
-def load_months(spark, lake, landing):
+def load_months(lake, landing):
     def run(start=JANUARY, end=JANUARY, at=T1):
-        return ingest.ingest_months(lake, ingest.monthly_files(spark, str(landing)), start, end, at)
+        return ingest.ingest_months(lake, ingest.monthly_files(lake, str(landing)), start, end, at)
 
     return run
 
@@ -102,6 +115,30 @@ def test_a_month_may_come_in_parts(lake, landing, load_months):
     assert stored == [(file_of("2025-01"), n, f'{{"n":{n}}}') for n in (1, 2, 3, 4)]
 
 
+def test_parts_may_arrive_in_any_order_and_grow_but_not_shrink(lake, landing, load_months):
+    folder = landing / file_of("2025-01")
+    folder.mkdir(parents=True)
+
+    def deliver(**parts) -> int:
+        for part, numbers in parts.items():
+            pq.write_table(pa.table({"n": numbers}), folder / f"{part}.parquet")
+        return load_months().rows_added
+
+    assert [deliver(b=[0, 1], d=[20, 21]), deliver(c=[10, 11]), deliver(a=[9], b=[0, 1, 2]), deliver()] == [4, 2, 2, 0]
+    with pytest.raises(LostPartError, match="c.parquet"):
+        deliver(c=[10])
+    stored = rows_of(lake["bronze_trips"].select("file_row_number", "raw_record"))
+    assert stored == [(at, f'{{"n":{n}}}') for at, n in enumerate([0, 1, 20, 21, 10, 11, 9, 2], start=1)]
+
+
+def test_an_ingest_opens_no_unrelated_slice(spark, lake):
+    lake.table("bronze_trips").replace(bronze(spark, load(["{}"]), load(["{}"], "2025-02")))
+    for file in Path(lake.root).rglob("source_month=2025-01/*.parquet"):
+        file.write_text("corrupted on purpose, so that opening it fails")
+    delivered = bronze(spark, load(["{}", "{}"], "2025-02")).drop("loaded_at")
+    assert ingest.ingest_all(lake, ingest.landed_rows(delivered)) == 1
+
+
 def test_the_zone_file_is_read_by_position_and_replaces_the_list(lake, landing):
     write_text(landing / ingest.ZONE_FILE, "header", "9,Old,Old,Old")
     ingest.ingest_zones(lake, str(landing), T1)

@@ -17,10 +17,11 @@ from tripmill.operators.incremental import (
     hours_of,
     in_hours,
     merge_upsert,
+    since,
 )
 from tripmill.session import small_frame
 from tripmill.sources.files import Location
-from tripmill.sources.scratch import checkpoint_root, materialized
+from tripmill.sources.scratch import Passes, checkpoint_root, materialized
 from tripmill.sources.table import Table
 
 
@@ -63,7 +64,7 @@ def test_replacing_disturbs_no_reader_and_removes_no_file(table, frame):
     earlier, files = table.read(), data_files(table)
     table.replace(frame((2, "b", "new")))
     assert (rows_of(earlier), rows_of(table.read())) == ([(1, "a", "old")], [(2, "b", "new")])
-    assert table.unused_folders() == [str(file.parents[1]) for file in files]
+    assert table.unused_paths() == [str(file.parents[1]) for file in files]
 
 
 def test_a_failed_write_changes_nothing(table, frame):
@@ -110,7 +111,7 @@ def test_leftovers_of_killed_writes_and_of_updates_are_listed(table, frame):
     merge_upsert(table, frame((1, "a", "new")))
     killed = Path(table.path, "write=killed")
     (killed / "_temporary").mkdir(parents=True)
-    assert table.unused_folders() == [str(outdated), str(killed)]
+    assert table.unused_paths() == [str(outdated), str(killed)]
 
 
 def test_appending_new_rows_leaves_stored_ones_alone(table, frame):
@@ -171,6 +172,57 @@ def test_an_upsert_rewrites_only_the_slices_it_changes(table, frame):
     assert data_files(table) == files
 
 
+def test_an_upsert_rewrites_only_the_file_it_changes(table, frame):
+    rows = [(number, "ab"[number // 50], "old") for number in range(80)]
+    table.replace(frame(*rows))
+    table.append(frame((80, "a", "old")))
+    table.compact(file_bytes=250)
+    assert table.free_unused() == []
+    files = set(table.read().inputFiles())
+    assert len(files) > 4
+    for value in ("new", "newer"):
+        merge_upsert(table, frame((7, "a", value)))
+        assert len(files - set(table.read().inputFiles())) == len(set(table.read().inputFiles()) - files) == 1
+    assert rows_of(table.read()) == [*rows[:7], (7, "a", "newer"), *rows[8:], (80, "a", "old")]
+    table.free_unused()
+    assert table.read_storage().count() == 81
+
+
+@pytest.mark.parametrize("partition_by", ["part", None])
+def test_a_batch_with_nothing_new_leaves_no_trace(spark, tmp_path, frame, partition_by):
+    table = Table(spark, str(tmp_path), key=("id",), partition_by=partition_by)
+    append_new_rows(table, frame((1, "a", "old")))
+    stored = set(tmp_path.rglob("*"))
+    assert append_new_rows(table, frame((1, "a", "new"))) == merge_upsert(table, frame((1, "a", "old"))) == 0
+    assert set(tmp_path.rglob("*")) == stored
+
+
+def test_only_what_this_process_wrote_is_freed(table, frame):
+    table.replace(frame((1, "a", "old")))
+    table.replace(frame((1, "a", "new")))
+    foreign = Path(table.path, "write=earlier", "part=a")
+    foreign.mkdir(parents=True)
+    assert table.free_unused() == [str(foreign.parent)]
+    assert foreign.exists() and len(data_files(table)) == 1
+
+
+def test_a_tracked_mark_opens_no_data_file_and_old_slices_are_skipped(spark, tmp_path, monkeypatch):
+    loads = Table(spark, str(tmp_path), tracked=("loaded_at",))
+    for time in (T2, T1):
+        loads.append(small_frame(spark, [(time,)], "loaded_at timestamp"))
+    assert [since(loads, mark).count() for mark in (None, T1, T2, T2 + timedelta(microseconds=1))] == [2, 2, 1, 0]
+    monkeypatch.delattr(Table, "_scan")
+    assert high_water_mark(loads) == T2
+
+
+def test_spent_passes_are_freed(spark):
+    passes = Passes()
+    first = passes.store(spark.range(3))
+    files = first.inputFiles()
+    assert passes.store(first.where("id > 0")).count() == 2
+    assert not any(Location(spark, file).exists() for file in files)
+
+
 def test_an_ordered_upsert_keeps_the_row_that_sorts_first(table, frame):
     merge_upsert(table, frame((1, "a", "m"), (2, "a", "m")), first_by=["value"])
     merge_upsert(table, frame((1, "a", "a"), (2, "a", "z")), first_by=["value"])

@@ -42,7 +42,8 @@ def wrap_raw_record(*columns: Column | str) -> Column:
 
 def _with_exact_numbers(raw: Column) -> Column:
     """Quote and mark the numbers that would lose digits. The search steps over strings."""
-    marked = F.regexp_replace(raw, rf'\G((?:{_STRING}|(?!{_INEXACT_NUMBER})[^"])*+)({_INEXACT_NUMBER})', f'$1"{NUMBER_MARK}$2"')
+    up_to_the_next = rf'\G((?:{_STRING}|(?!{_INEXACT_NUMBER})[^"])*+)({_INEXACT_NUMBER})'
+    marked = F.regexp_replace(raw, up_to_the_next, f'$1"{NUMBER_MARK}$2"')
     return F.when(raw.rlike(_MAY_HOLD_INEXACT_NUMBER), marked).otherwise(raw)
 
 

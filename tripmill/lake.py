@@ -11,15 +11,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.model import calendar, gold, silver
+from tripmill.model.descriptions import DESCRIPTIONS
 from tripmill.model.dictionaries import DICTIONARIES
 from tripmill.model.fields import POSITION
-from tripmill.model.staging import stage
+from tripmill.model.staging import open_records, stage
 from tripmill.model.suite import PRIMARY_KEYS
 from tripmill.operators.rules import ISSUE, quarantine_rows
 from tripmill.session import configure, run_together
 from tripmill.sources.files import Location
 from tripmill.sources.scratch import scratch_folder
-from tripmill.sources.table import Table
+from tripmill.sources.table import Description, Table
 
 Tables = Mapping[str, DataFrame]
 
@@ -27,13 +28,17 @@ LAYERS = {
     "bronze": ("bronze_trips", "zone_lookup"),
     "silver": ("silver_trips", "rejected_trips", "silver_zones", *(entry.name for entry in DICTIONARIES)),
     "gold": ("fact_trips", "dim_date", "dim_time", "dim_zone", *(entry.dimension for entry in DICTIONARIES)),
-    "summaries": ("check_results", "daily_revenue", "load_issues", "zone_pickups", "monthly_sketches"),
+    "summaries": (
+        *("check_results", "delivered_parts", "load_issues"),
+        *("hourly_revenue", "daily_revenue", "zone_pickups", "monthly_sketches"),
+    ),
 }
 LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
 
 _KEYS = {
     **{name: (key,) for name, key in PRIMARY_KEYS.items()},
     "bronze_trips": POSITION,
+    "hourly_revenue": ("pickup_date_key", "pickup_hour", "payment_type_id"),
     "daily_revenue": ("pickup_date_key", "payment_type_id"),
     "load_issues": ("source_file", "loaded_at", "outcome"),
     "zone_pickups": ("location_id", "quarter_start"),
@@ -47,12 +52,22 @@ _CLUSTERING = {
     "silver_trips": ("pickup_datetime", "trip_id"),
     "rejected_trips": (ISSUE, "source_record_id"),
     "fact_trips": ("pickup_date_key", "pickup_time_key", "trip_id"),
+    "hourly_revenue": (),
     "zone_pickups": (),
 }
+# The columns by which marks, ingests and builds skip slices without opening them.
+_TRACKED = {
+    "bronze_trips": ("loaded_at", "source_file"),
+    **dict.fromkeys(("silver_trips", "rejected_trips", "fact_trips"), ("loaded_at",)),
+}
+_BRONZE_VIEWS = {"bronze_records": open_records, "stage_trips": stage}
+
+# If a session sets this, an export's trip records are dealt out to so many tasks before they are parsed.
+PARSE_TASKS = "tripmill.parseTasks"
 
 
 class Lake(Tables):
-    """The stored layers under `<root>/<layer>/<table>`, plus the staging view over Bronze."""
+    """The stored layers under `<root>/<layer>/<table>`, plus two views over Bronze."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
@@ -71,6 +86,8 @@ class Lake(Tables):
             key=_KEYS.get(name, ()),
             partition_by="source_month" if name in _CLUSTERING else None,
             cluster_by=_CLUSTERING.get(name, ()),
+            tracked=_TRACKED.get(name, ()),
+            description=DESCRIPTIONS.get(name, Description()),
         )
 
     def scan(self, name: str) -> DataFrame:
@@ -82,21 +99,21 @@ class Lake(Tables):
         return dict(zip(names, run_together(self.spark, *(partial(self.scan, name) for name in names)), strict=True))
 
     def __getitem__(self, name: str) -> DataFrame:
-        return stage(self.scan("bronze_trips")) if name == "stage_trips" else self.scan(name)
+        return _BRONZE_VIEWS[name](self.scan("bronze_trips")) if name in _BRONZE_VIEWS else self.scan(name)
 
     def __contains__(self, name: object) -> bool:
-        stored = "bronze_trips" if name == "stage_trips" else name
+        stored = "bronze_trips" if name in _BRONZE_VIEWS else name
         return stored in LAYER_OF and self.table(stored).exists()
 
     def __iter__(self) -> Iterator[str]:
-        return (name for name in (*LAYER_OF, "stage_trips") if name in self)
+        return (name for name in (*LAYER_OF, *_BRONZE_VIEWS) if name in self)
 
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
 
 _DERIVATIONS: dict[str, Callable[["Export"], DataFrame]] = {
-    "stage_trips": lambda tables: stage(tables["bronze_trips"]),
+    **{name: lambda tables, view=view: view(tables["bronze_trips"]) for name, view in _BRONZE_VIEWS.items()},
     "silver_trips": lambda tables: silver.clean_trips(tables["stage_trips"]),
     "rejected_trips": lambda tables: quarantine_rows(tables["stage_trips"]),
     "silver_zones": lambda tables: silver.clean_zones(tables["zone_lookup"]),
@@ -107,9 +124,6 @@ _DERIVATIONS: dict[str, Callable[["Export"], DataFrame]] = {
     **{entry.dimension: lambda tables, name=entry.name: tables[name] for entry in DICTIONARIES},
 }
 
-# Spark sizes scan tasks by bytes, but parsing a megabyte of compressed records takes seconds.
-_SPREAD_BELOW_BYTES_PER_CORE = 8 << 20
-
 
 class Export(Tables):
     """Raw inputs at `<folder>/<table>.parquet`, and lazy views of everything built from them."""
@@ -124,10 +138,9 @@ class Export(Tables):
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
     def _for_parsing(self, name: str) -> DataFrame:
-        """Trip records, spread over all cores if too few to fill them. Large inputs never shuffle."""
-        cores = self.spark.sparkContext.defaultParallelism
-        is_small = Location(self.spark, f"{self.folder}/{name}.parquet").size() < cores * _SPREAD_BELOW_BYTES_PER_CORE
-        return self.scan(name).repartition(cores, *POSITION) if is_small else self.scan(name)
+        """Trip records as they are stored, unless the session asks to deal out an export of few row groups."""
+        tasks = self.spark.conf.get(PARSE_TASKS, None)
+        return self.scan(name).repartition(int(tasks), *POSITION) if tasks else self.scan(name)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._views:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.functions.records import as_variant
 from tripmill.functions.times import duration_minutes, year_month
 from tripmill.model.fields import (
     DEFAULTS,
@@ -63,6 +64,11 @@ def quality_rules() -> Mapping[str, Column]:
     return {reason: condition() for reason, condition in _RULES.items()}
 
 
+def open_records(bronze: DataFrame) -> DataFrame:
+    """Each raw record as the variant `record`, in which SQL can reach any key, with its lineage."""
+    return bronze.select(as_variant(F.col("raw_record")).alias("record"), *LINEAGE)
+
+
 def type_fields(bronze: DataFrame, fields: Sequence[conform.Field] = TRIP_FIELDS) -> DataFrame:
     """Replace `raw_record` by the fields' typed values and failure flags. No default is filled yet."""
     return conform.convert_fields(conform.extract_fields(bronze, "raw_record", fields), fields)

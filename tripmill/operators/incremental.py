@@ -1,13 +1,13 @@
 """Incremental loading: high-water marks and merges by key.
 
 A batch must hold each key once. `scope` is a filter that keeps every stored row the batch could
-match; it lets a merge read a few partitions instead of the table. Merges return the number of
-keys they inserted.
+match. Together with `Table.within` it lets a merge read a few files instead of the table. Merges
+return the number of keys they inserted.
 """
 
 import logging
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta, timezone
 from itertools import pairwise
 
@@ -17,22 +17,35 @@ from pyspark.sql import functions as F
 from tripmill.functions.times import floor_time
 from tripmill.operators.joins import broadcast_if_small
 from tripmill.sources.scratch import materialized
-from tripmill.sources.table import SLICE, Table
+from tripmill.sources.table import FILE, SLICE, Table
 
 log = logging.getLogger(__name__)
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
+def _from_micros(micros: int | None) -> datetime | None:
+    return None if micros is None else _EPOCH + timedelta(microseconds=micros)
+
+
 def instant_of(df: DataFrame, aggregate: Column) -> datetime | None:
     """Compute an aggregate of instants. Going through the epoch keeps this machine's zone out of it."""
-    micros = df.agg(F.unix_micros(aggregate)).first()[0]
-    return None if micros is None else _EPOCH + timedelta(microseconds=micros)
+    return _from_micros(df.agg(F.unix_micros(aggregate)).first()[0])
 
 
 def high_water_mark(table: Table, column: str = "loaded_at") -> datetime | None:
-    """The latest instant in a stored column; None if the table is missing or empty."""
-    return instant_of(table.read(), F.max(column)) if table.exists() else None
+    """The latest instant in a stored column; None if the table is missing or empty.
+
+    If the table tracks the column, no data file is read, and the mark is the latest instant that
+    its slices were written with.
+    """
+    maxima = table.tracked_maxima(column)
+    return instant_of(table.read(), F.max(column)) if maxima is None else _from_micros(max(maxima, default=None))
+
+
+def since(table: Table, mark: datetime | None, column: str = "loaded_at") -> DataFrame:
+    """The rows of the slices that reach up to `mark`. Older slices are not even listed."""
+    return table.within(**{column: (mark and (mark - _EPOCH) // timedelta(microseconds=1), None)}).read()
 
 
 def at_or_after(mark: datetime | None, column: str = "loaded_at") -> Column:
@@ -95,24 +108,29 @@ def merge_upsert(table: Table, batch: DataFrame, scope: Column | None = None, fi
     With `first_by`, a batch row overwrites only a stored row that sorts after it by those
     columns, so the outcome does not depend on the order in which batches arrive.
 
-    Only slices in which a row really changes are rewritten. Repeating a batch writes nothing,
+    Only files in which a row really changes are rewritten. Repeating a batch writes nothing,
     and a batch of new keys is a plain append.
     """
     if not table.exists():
         return append_new_rows(table, batch)
     keys, compared = list(table.key), list(first_by or batch.columns)
     stored = table.read_slices()
-    stored = (stored if scope is None else stored.where(scope)).select(*keys, SLICE, F.struct(*compared).alias("_old"))
+    stored = stored if scope is None else stored.where(scope)
     new, old = F.struct(*compared), F.col("_old")
     overwrites = new < old if first_by else new != old
-    paired = batch.join(stored, keys, "left")
-    with materialized(paired.where(F.isnull(SLICE) | overwrites).select(*batch.columns, SLICE)) as changes:
-        rows_by_slice = dict(changes.groupBy(SLICE).count().collect())
-        stale = rows_by_slice.keys() - {None}
-        rows = changes.unionByName(unseen_rows(table.read_slices(stale), changes, keys)) if stale else changes
-        if rows_by_slice:
-            table.append(rows.drop(SLICE), retire=stale)
-    return rows_by_slice.get(None, 0)
+    paired = batch.join(stored.select(*keys, SLICE, FILE, new.alias("_old")), keys, "left")
+    with materialized(paired.where(F.isnull(SLICE) | overwrites).select(*batch.columns, SLICE, FILE)) as changes:
+        rows_by_file = {(id_, name): rows for id_, name, rows in changes.groupBy(SLICE, FILE).count().collect()}
+        rows = changes
+        if stale := rows_by_file.keys() - {(None, None)}:
+            slices, names = map(set, zip(*stale, strict=True))
+            # The first filter spares the scan all other files. One name may occur in several slices.
+            neighbours = table.read_slices(slices).where(F.col(FILE).isin(names))
+            neighbours = neighbours.where(F.concat_ws("/", SLICE, FILE).isin(list(map("/".join, stale))))
+            rows = changes.unionByName(unseen_rows(neighbours, changes, keys))
+        if rows_by_file:
+            replace(table, presorted=False).append(rows.drop(SLICE, FILE), retire_files=stale)
+    return rows_by_file.get((None, None), 0)
 
 
 def rows_by_partition(table: Table, batch: DataFrame) -> dict[str, int]:
@@ -154,11 +172,11 @@ class Increment:
 
 
 Shape = Callable[[DataFrame], DataFrame]
-Merge = Callable[[Table, DataFrame, Column], int]
+Merge = Callable[[Table, DataFrame], int]
 
 
-def replace_rows(table: Table, batch: DataFrame, scope: Column | None = None) -> int:
-    """The merge of a full refresh: whatever was stored, in or out of scope, is discarded."""
+def replace_rows(table: Table, batch: DataFrame) -> int:
+    """The merge of a full refresh: whatever was stored, in any partition, is discarded."""
     table.replace(batch)
     return table.read().count()
 
@@ -169,6 +187,6 @@ def load_increment(
     """Take the source rows loaded at or after `mark`, shape them and merge them into the table."""
     batch = source.where(at_or_after(mark))
     sizes = rows_by_partition(table, batch)
-    increment = Increment(mark, sum(sizes.values()), merge(table, shape(batch), in_partitions(table, sizes)))
+    increment = Increment(mark, sum(sizes.values()), merge(table.within(sizes), shape(batch)))
     log.info("%s: %d new keys in %d rows since %s", table.path, increment.rows_inserted, increment.batch_rows, mark)
     return increment

@@ -6,12 +6,14 @@ are not revisited: after a change to a key, a rule or a dictionary, run a full r
 """
 
 import logging
+from collections import ChainMap
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from tripmill.lake import Lake, Tables
 from tripmill.model import calendar, gold, silver
@@ -27,8 +29,9 @@ from tripmill.operators.incremental import (
     load_increment,
     merge_upsert,
     replace_rows,
+    since,
 )
-from tripmill.operators.rules import quarantine_rows, valid_rows
+from tripmill.operators.rules import ISSUE, quarantine_rows, valid_rows
 from tripmill.session import run_together
 from tripmill.sources.scratch import materialized
 from tripmill.sources.table import Table
@@ -80,17 +83,22 @@ def _mark(table: Table, full_refresh: bool) -> datetime | None:
     return None if full_refresh else high_water_mark(table)
 
 
-def build_silver(lake: Lake, bronze: DataFrame, full_refresh: bool = False) -> dict[str, Increment]:
+def build_silver(lake: Lake, bronze: DataFrame | None, full_refresh: bool = False) -> dict[str, Increment]:
     """Bring Silver trips and the quarantine up to date, or rebuild them from nothing.
 
     Trips are only ever inserted, so that a first load wins across builds as it does within one.
+    Without `bronze` the lake's own is read, and only those slices of it that reach a mark.
     """
     trips, rejected = lake.table("silver_trips"), lake.table("rejected_trips")
     insert, upsert = (replace_rows, replace_rows) if full_refresh else (append_new_rows, merge_upsert)
-    marks = run_together(lake.spark, *(partial(_mark, table, full_refresh) for table in (trips, rejected)))
+    marks = [_mark(table, full_refresh) for table in (trips, rejected)]
     # Parsing is the dearest step, so the records that either table needs are staged just once.
-    needed = bronze.where(at_or_after(None if None in marks else min(marks)))
-    with materialized(stage(needed)) as staged:
+    oldest = None if None in marks else min(marks)
+    bronze = since(lake.table("bronze_trips"), oldest) if bronze is None else bronze
+    needed = stage(bronze.where(at_or_after(oldest)))
+    if marks[0] != marks[1]:
+        needed = needed.where(F.when(F.isnull(ISSUE), at_or_after(marks[0])).otherwise(at_or_after(marks[1])))
+    with materialized(needed) as staged:
         increments = run_together(
             lake.spark,
             partial(load_increment, trips, valid_rows(staged), marks[0], insert, silver.clean_trips),
@@ -100,13 +108,18 @@ def build_silver(lake: Lake, bronze: DataFrame, full_refresh: bool = False) -> d
 
 
 def build_fact(lake: Lake, codes: Codes, full_refresh: bool = False) -> Increment:
-    """Bring the fact up to date with the stored Silver trips, or rebuild it from nothing."""
-    fact, upsert = lake.table("fact_trips"), replace_rows if full_refresh else merge_upsert
-    shape = partial(gold.trip_facts, codes=codes)
-    return load_increment(fact, lake["silver_trips"], _mark(fact, full_refresh), upsert, shape)
+    """Bring the fact up to date with the stored Silver trips, or rebuild it from nothing.
+
+    Silver's files are already ranges of pickup times, so a rebuild shuffles no trip.
+    """
+    fact, upsert = replace(lake.table("fact_trips"), presorted=True), replace_rows if full_refresh else merge_upsert
+    mark, shape = _mark(fact, full_refresh), partial(gold.trip_facts, codes=codes)
+    return load_increment(fact, since(lake.table("silver_trips"), mark), mark, upsert, shape)
 
 
-def build_trip_tables(lake: Lake, bronze: DataFrame, codes: Codes, full_refresh: bool = False) -> dict[str, Increment]:
+def build_trip_tables(
+    lake: Lake, bronze: DataFrame | None, codes: Codes, full_refresh: bool = False
+) -> dict[str, Increment]:
     """Build the three trip tables alone, without dimensions or checks."""
     return build_silver(lake, bronze, full_refresh) | {"fact_trips": build_fact(lake, codes, full_refresh)}
 
@@ -131,14 +144,15 @@ def build(
 ) -> BuildReport:
     """Build every Silver and Gold table and check them. A failing check removes no rows.
 
-    `sources` supplies `bronze_trips`, `zone_lookup` and the three dictionaries; a lake that has
-    been built before can be its own source. `first_day` and `last_day` bound the date dimension.
+    `sources` may supply `bronze_trips`, `zone_lookup` and the three dictionaries; what it lacks
+    is taken from the lake. `first_day` and `last_day` bound the date dimension.
     """
+    bronze, lookups = sources["bronze_trips"] if "bronze_trips" in sources else None, ChainMap(sources, lake)
     increments, *_ = run_together(
         lake.spark,
-        partial(build_silver, lake, sources["bronze_trips"], full_refresh),
-        partial(publish_dictionaries, lake, sources),
-        partial(publish_zones, lake, sources["zone_lookup"]),
+        partial(build_silver, lake, bronze, full_refresh),
+        partial(publish_dictionaries, lake, lookups),
+        partial(publish_zones, lake, lookups["zone_lookup"]),
         partial(publish_calendar, lake, first_day, last_day),
     )
     increments["fact_trips"] = build_fact(lake, lake, full_refresh)

@@ -1,13 +1,26 @@
 """The whole job: from a delivery to checked Gold."""
 
-from collections import ChainMap
 from datetime import date, datetime
 
-from tripmill.lake import LAYERS, Lake
-from tripmill.model.dictionaries import Codes
+from tripmill.lake import Lake
+from tripmill.model.dictionaries import DICTIONARIES, Codes
 from tripmill.plans.build import BuildReport, build
-from tripmill.plans.ingest import ingest_all, ingest_months, ingest_zones
-from tripmill.sources.landing import Delivery
+from tripmill.plans.ingest import IngestReport, ingest_all, ingest_months, ingest_zones
+from tripmill.sources.landing import Delivery, month_range
+
+
+def ingest_range(
+    lake: Lake, trips: Delivery, zone_landing: str | None, start: date, end: date, loaded_at: datetime | None = None
+) -> IngestReport:
+    """Replace the zone list, then load a range of months.
+
+    A backward range is refused before anything is written. The zones come first, so that the
+    months that did arrive can be built even if a missing one raises.
+    """
+    month_range(start, end)
+    if zone_landing:
+        ingest_zones(lake, zone_landing, loaded_at)
+    return ingest_months(lake, trips, start, end, loaded_at)
 
 
 def process_delivery(
@@ -27,9 +40,10 @@ def process_delivery(
     the dictionaries that `codes` leaves out. Further options are those of `build`.
     """
     if months:
-        ingest_months(lake, trips, *months, loaded_at)
+        ingest_range(lake, trips, zone_landing, *months, loaded_at)
     else:
+        if zone_landing:
+            ingest_zones(lake, zone_landing, loaded_at)
         ingest_all(lake, trips, loaded_at)
-    if zone_landing:
-        ingest_zones(lake, zone_landing, loaded_at)
-    return build(lake, ChainMap(lake.snapshot(LAYERS["bronze"]), codes, lake), **build_options)
+    given = {entry.name: codes[entry.name] for entry in DICTIONARIES if entry.name in codes}
+    return build(lake, given, **build_options)

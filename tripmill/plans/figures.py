@@ -17,9 +17,10 @@ from tripmill.model.staging import with_raw_total
 from tripmill.model.suite import PRIMARY_KEYS
 from tripmill.operators.rules import ISSUE
 from tripmill.plans.build import TRIP_TABLES, BuildReport
-from tripmill.sources.table import SLICE
+from tripmill.sources.table import FILE, SLICE
 
 BUILT_TABLES = ("silver_trips", "rejected_trips", "silver_zones", *LAYERS["gold"])
+_TABLE_MONTH = ["table_name", "source_month"]
 
 
 def _stack(parts: Sequence[DataFrame]) -> DataFrame:
@@ -43,15 +44,17 @@ def table_figures(tables: Tables, report: BuildReport) -> DataFrame:
     return _stack([figures(name) for name in BUILT_TABLES])
 
 
-def monthly_figures(tables: Tables) -> DataFrame:
-    """Per trip table and source month: rows, different keys, revenue and the latest load."""
-
+def _keyed_trips(tables: Tables) -> DataFrame:
     def keyed(name: str) -> DataFrame:
         labels = (F.lit(name).alias("table_name"), F.col(PRIMARY_KEYS[name]).alias("key"))
         return tables[name].select(*labels, "source_month", "total_amount", "loaded_at")
 
-    rows = _stack([keyed(name) for name in TRIP_TABLES])
-    return rows.groupBy("table_name", "source_month").agg(
+    return _stack([keyed(name) for name in TRIP_TABLES])
+
+
+def monthly_figures(tables: Tables) -> DataFrame:
+    """Per trip table and source month: rows, different keys, revenue and the latest load."""
+    return _keyed_trips(tables).groupBy(_TABLE_MONTH).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("key").alias("distinct_keys"),
         total("total_amount").alias("total_amount"),
@@ -59,6 +62,41 @@ def monthly_figures(tables: Tables) -> DataFrame:
     )
 
 
+def restatement_effect(before: Tables, after: Tables) -> DataFrame:
+    """Per trip table and source month: rows and revenue before and after, and the keys that went and came."""
+    sides = {"before": before, "after": after}
+    rows = _stack([_keyed_trips(tables).withColumn("side", F.lit(side)) for side, tables in sides.items()])
+    keys = rows.groupBy(*_TABLE_MONTH, "key").agg(
+        *(F.count_if(F.col("side") == side).alias(side) for side in sides),
+        *(total(F.when(F.col("side") == side, F.col("total_amount"))).alias(f"total_{side}") for side in sides),
+        F.max(F.when(F.col("side") == "after", F.col("loaded_at"))).alias("loaded_at"),
+    )
+    return keys.groupBy(_TABLE_MONTH).agg(
+        *(F.sum(side).alias(f"rows_{side}") for side in sides),
+        F.count_if(F.col("after") == 0).alias("keys_removed"),
+        F.count_if(F.col("before") == 0).alias("keys_added"),
+        *(total(f"total_{side}").alias(f"total_{side}") for side in sides),
+        F.max("loaded_at").alias("last_loaded_at"),
+    )
+
+
+def storage_figures(lake: Lake) -> DataFrame:
+    """Per trip table and source month: the data `files` in storage, used or not, their `bytes` and `rows`."""
+    file = ("_metadata.file_path", "_metadata.file_size")
+    stored = (lake.table(name).read_storage().withColumn("table_name", F.lit(name)) for name in TRIP_TABLES)
+    files = _stack([rows.select(*_TABLE_MONTH, *file) for rows in stored])
+    files = files.groupBy(files.columns).count()
+    sizes = (F.count("*").alias("files"), F.sum("file_size").alias("bytes"), F.sum("count").alias("rows"))
+    return files.groupBy(_TABLE_MONTH).agg(*sizes)
+
+
+def compaction_effect(storage_before: DataFrame, lake: Lake) -> DataFrame:
+    """The `monthly_figures` of a compacted lake, beside its `storage_figures` from before and from now."""
+    before = storage_before.select(*_TABLE_MONTH, F.col("files").alias("files_before"))
+    after = storage_figures(lake).toDF(*_TABLE_MONTH, "files_after", "bytes_after", "rows_in_files")
+    return monthly_figures(lake).join(before, _TABLE_MONTH).join(after, _TABLE_MONTH)
+
+
 def delivery_effect(before: Tables, after: Tables) -> DataFrame:
     """Per source month: the Bronze rows a delivery added, and trips and rejects before and after."""
     counted = {
@@ -87,7 +125,7 @@ def borough_figures(tables: Tables) -> DataFrame:
 def flag_new_rows(lake: Lake, earlier_slices: Sequence[str]) -> DataFrame:
     """Bronze with `is_new`: whether a row was added since the table consisted of those slices."""
     rows = lake.table("bronze_trips").read_slices()
-    return rows.withColumn("is_new", ~F.col(SLICE).isin(list(earlier_slices))).drop(SLICE)
+    return rows.withColumn("is_new", ~F.col(SLICE).isin(list(earlier_slices))).drop(SLICE, FILE)
 
 
 def file_growth(bronze: DataFrame) -> DataFrame:

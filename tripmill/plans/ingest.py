@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.lake import Lake
@@ -52,9 +52,9 @@ class MissingMonthsError(FileNotFoundError):
         self.report = report
 
 
-def monthly_files(spark: SparkSession, landing: str) -> MonthlyFiles:
-    """The monthly trip files in a landing folder."""
-    return MonthlyFiles(spark, landing, TRIP_FILE)
+def monthly_files(lake: Lake, landing: str) -> MonthlyFiles:
+    """The monthly trip files in a landing folder. The lake remembers how the parts of a month are numbered."""
+    return MonthlyFiles(lake.spark, landing, TRIP_FILE, lake.table("delivered_parts"))
 
 
 def landed_rows(rows: DataFrame) -> LandedRows:
@@ -74,8 +74,10 @@ def _load_times(months: Sequence[str], loaded_at: datetime | None) -> Column:
     return F.lit(datetime.now(timezone.utc)) + F.expr("INTERVAL 1 MICROSECOND") * turn
 
 
-def _append(lake: Lake, records: DataFrame, footprint: Column, loaded_at: Column) -> int:
-    added = append_new_positions(lake.table("bronze_trips"), records.withColumn("loaded_at", loaded_at), footprint)
+def _append(lake: Lake, delivery: Delivery, months: Sequence[str], records: DataFrame, at: datetime | None) -> int:
+    bronze = lake.table("bronze_trips").within(**delivery.reach(months))
+    stamped = records.withColumn("loaded_at", _load_times(months, at))
+    added = append_new_positions(bronze, stamped, delivery.footprint(months))
     log.info("added %d rows to Bronze", added)
     return added
 
@@ -83,7 +85,7 @@ def _append(lake: Lake, records: DataFrame, footprint: Column, loaded_at: Column
 def ingest_all(lake: Lake, delivery: Delivery, loaded_at: datetime | None = None) -> int:
     """Append every unseen row of a delivery to Bronze. Returns how many there were."""
     months = delivery.months()
-    return _append(lake, delivery.records(months), delivery.footprint(months), _load_times(months, loaded_at))
+    return _append(lake, delivery, months, delivery.records(months), loaded_at)
 
 
 def ingest_months(
@@ -104,7 +106,7 @@ def ingest_months(
     if present:
         records = delivery.records(present)
         read = records.count()
-        added = _append(lake, records, delivery.footprint(present), _load_times(present, loaded_at))
+        added = _append(lake, delivery, present, records, loaded_at)
     report = IngestReport(months, sorted(set(months) - set(present)), read, added)
     if report.missing:
         raise MissingMonthsError(report)
@@ -114,7 +116,7 @@ def ingest_months(
 def serve_requests(lake: Lake, delivery: Delivery, requests: DataFrame) -> DataFrame:
     """Run load requests in the order they were made and report each. A failure stops no other."""
     outcomes = []
-    for request in requests.orderBy("requested_at", "request_id").collect():
+    for request in requests.orderBy("requested_at", "request_id").toLocalIterator():
         start, end = request.start_month or DEFAULT_START, request.end_month or DEFAULT_END
         try:
             status, report = "ok", ingest_months(lake, delivery, start, end)

@@ -8,6 +8,9 @@ from pyspark.sql import SparkSession
 # for a _SUCCESS file.
 PARQUET_OPTIONS = {"compression": "zstd", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+# The folders that this process has made. Nothing outside them is ever removed.
+_own_folders: set[str] = set()
+
 
 class Location:
     """A file or folder on a local disk, HDFS or an object store."""
@@ -27,16 +30,15 @@ class Location:
     def is_folder(self) -> bool:
         return self._files.getFileStatus(self._path).isDirectory()
 
-    def size(self) -> int:
-        """Bytes in the file, or in all files below the folder."""
-        return self._files.getContentSummary(self._path).getLength()
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each entry of the folder by its name, in order and without hidden ones."""
+        entries = self._files.listStatus(self._path) if self.exists() else []
+        sizes = sorted((status.getPath().getName(), status.getLen()) for status in entries)
+        return {name: size for name, size in sizes if not name.startswith(("_", "."))}
 
     def children(self) -> list[str]:
         """The sorted names in the folder, without hidden ones; empty if there is no folder."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return list(self.sizes())
 
     def last_match(self) -> "Location | None":
         """Of the files that this path matches as a glob pattern, the one whose name sorts last."""
@@ -68,17 +70,35 @@ class Location:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not create {target._path.toString()}")
 
+    def remove_if_own(self) -> bool:
+        """Remove this if it is, or lies in, a `NewFolder` of this process. Returns whether it does."""
+        parts = self.uri().split("/")
+        if _own_folders.isdisjoint("/".join(parts[:length]) for length in range(len(parts) + 1)):
+            return False
+        self._files.delete(self._path, True)
+        _own_folders.discard("/".join(parts))
+        return True
 
-class TemporaryFolder(Location):
-    """A uniquely named folder that this process creates, and the only thing it ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = f"{parent.rstrip('/')}/tripmill-{label}-{uuid.uuid4().hex}"
+class NewFolder(Location):
+    """A folder with a unique name, for this process to fill."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         super().__init__(spark, self.path)
+        _own_folders.add(self.uri())
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that lasts until the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, parent, f"tripmill-{label}-")
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
     def remove(self) -> None:
         """Free the space now instead of when the application ends."""
         self._files.cancelDeleteOnExit(self._path)
-        self._files.delete(self._path, True)
+        self.remove_if_own()

@@ -1,10 +1,10 @@
 """Deliveries: rows that wait to be loaded, offered as raw records with their position."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property, reduce
-from itertools import accumulate
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -14,10 +14,14 @@ from tripmill.functions.records import wrap_raw_record
 from tripmill.operators.joins import broadcast_if_small
 from tripmill.session import side_session, small_frame
 from tripmill.sources.files import Location
+from tripmill.sources.table import Table
 
 _POSITION = ("source_file", "file_row_number")
 ORIGIN = ("source_month", *_POSITION)
 
+# Rows `first_row` up to `end_row` of a part, counted from 0, follow `rows_before` rows of their file.
+_STRETCHES = "source_file string, part string, first_row bigint, end_row bigint, rows_before bigint"
+
 _TOLERANT_READING = {
     # A file may hold two columns whose names differ only in case.
     "spark.sql.caseSensitive": "true",
@@ -30,6 +34,10 @@ class BackwardRangeError(ValueError):
     """A range of months ends before it starts."""
 
 
+class LostPartError(ValueError):
+    """A part that has been numbered before has shrunk or is gone."""
+
+
 def month_label(day: date) -> str:
     """The `YYYY-MM` of a date."""
     return day.isoformat()[:7]
@@ -55,18 +63,24 @@ class Delivery(Protocol):
     def footprint(self, months: Sequence[str]) -> Column:
         """A cheap filter that keeps every stored row whose position those records could repeat."""
 
+    def reach(self, months: Sequence[str]) -> dict[str, object]:
+        """Arguments for `Table.within` that keep every stored row of those records' files."""
+
 
 @dataclass(frozen=True)
 class MonthlyFiles:
     """A landing folder with one Parquet file per month, at `<root>/<YYYY-MM>/<file_name>`.
 
     `{month}` in the file name stands for the month. A month too large for one file may be a
-    folder of part files under the same name, which count as one file in the order of their names.
+    folder of part files under the same name, which count as one file. Parts are numbered in the
+    order in which they are first seen, and by name among those seen together. `ledger` keeps
+    that order, so a late part never shifts the rows of another.
     """
 
     spark: SparkSession
     root: str
     file_name: str
+    ledger: Table
 
     def months(self) -> list[str]:
         folders = Location(self.spark, self.root).children()
@@ -82,6 +96,9 @@ class MonthlyFiles:
     def footprint(self, months: Sequence[str]) -> Column:
         return F.col("source_month").isin(list(months))
 
+    def reach(self, months: Sequence[str]) -> dict[str, object]:
+        return {"partitions": months}
+
     def _name(self, month: str) -> str:
         # Relative to the root, so that moving the landing folder does not reload everything.
         return f"{month}/{self.file_name.format(month=month)}"
@@ -94,20 +111,32 @@ class MonthlyFiles:
         )
         position = F.col("row_index") + 1
         if Location(self.spark, path).is_folder():
-            rows, position = _with_rows_before(rows), position + F.col("rows_before")
+            stretches = small_frame(session, self._number_parts(name, rows), _STRETCHES)
+            inside = F.expr("file_name = part AND row_index >= first_row AND row_index < end_row")
+            rows = rows.join(broadcast_if_small(stretches), inside)
+            position += F.col("rows_before") - F.col("first_row")
         origin = {"source_month": F.lit(month), "source_file": F.lit(name), "file_row_number": position}
         return rows.withColumns(origin).select("raw_record", *ORIGIN)
 
-
-def _with_rows_before(rows: DataFrame) -> DataFrame:
-    """Add `rows_before`: how many rows the parts hold whose names sort before the row's own.
-
-    There is one count per part, so they take no more room than Spark's listing of the folder.
-    """
-    sizes = dict(sorted(rows.groupBy("file_name").count().collect()))
-    offsets = list(zip(sizes, accumulate(sizes.values(), initial=0), strict=False))
-    before = small_frame(rows.sparkSession, offsets, "file_name string, rows_before bigint")
-    return rows.join(broadcast_if_small(before), "file_name")
+    def _number_parts(self, name: str, rows: DataFrame) -> list[tuple]:
+        """The stretches of a folder, with new ones for rows that the ledger lacks.
+
+        They are recorded before any row is loaded, so a stopped load resumes with the same numbers.
+        There is about one per part, which takes no more room than Spark's listing of the folder.
+        """
+        known = self.ledger.read().where(F.col("source_file") == name).collect() if self.ledger.exists() else []
+        sizes, numbered, added = Counter(dict(rows.groupBy("file_name").count().collect())), Counter(), []
+        for stretch in known:
+            numbered[stretch.part] += stretch.end_row - stretch.first_row
+        if lost := numbered - sizes:
+            raise LostPartError(f"{name} no longer has all the rows of {', '.join(sorted(lost))}")
+        rows_before = numbered.total()
+        for part, unseen in sorted((sizes - numbered).items()):
+            added.append((name, part, numbered[part], sizes[part], rows_before))
+            rows_before += unseen
+        if added:
+            self.ledger.append(small_frame(self.spark, added, _STRETCHES).coalesce(1))
+        return [*known, *added]
 
 
 @dataclass(frozen=True)
@@ -141,3 +170,7 @@ class LandedRows:
             if values := [value for month in months for value in self._extremes[month][name]]:
                 footprint &= F.col(name).between(min(values), max(values))
         return footprint
+
+    def reach(self, months: Sequence[str]) -> dict[str, object]:
+        names = [name for month in months for name in self._extremes[month].source_file]
+        return {"source_file": (min(names), max(names))} if names else {"partitions": ()}

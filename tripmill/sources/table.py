@@ -8,32 +8,51 @@ and a small version file, created last, lists the folders that make up the table
     <table>/write=<id>/<partition column>=<value>/part-*.parquet
     <table>/_versions/<number>.json
 
-Nothing is changed in place or removed, so readers are never disturbed. One writer at a time.
+Nothing is changed in place, so writes never disturb readers. One writer at a time.
 """
 
 import json
-import uuid
-from collections.abc import Collection
-from dataclasses import dataclass, field
+import math
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
-from tripmill.sources.files import PARQUET_OPTIONS, Location
+from tripmill.sources.files import PARQUET_OPTIONS, Location, NewFolder
 
-# A slice is what one write put into one partition. It is the unit that an update rewrites.
-SLICE = "_slice"
+# A slice is what one write put into one partition.
+SLICE, FILE = "_slice", "_file"
+COMPACTED_FILE_BYTES = 256 << 20
 _VERSIONS = "_versions/[0-9]*.json"
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+@dataclass(frozen=True)
+class Description:
+    """What a table holds, and what each of its columns does."""
+
+    table: str | None = None
+    columns: Mapping[str, str] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class _Version:
+    """By slice: its folder, the `ranges` of its tracked columns, and its `files` if some have been retired."""
+
     number: int = 0
     schema: StructType | None = None
+    description: str | None = None
     folders: dict[str, str] = field(default_factory=dict)
+    ranges: dict[str, dict[str, list]] = field(default_factory=dict)
+    files: dict[str, list[str]] = field(default_factory=dict)
+
+
+def _partition_of(slice_id: str) -> str:
+    return slice_id.partition("/")[2]
 
 
 @dataclass(frozen=True)
@@ -43,7 +62,9 @@ class Table:
     `partition_by` names a string column without nulls that splits the table into folders.
     `cluster_by` spreads rows over files in ranges of those columns and sorts each file, so that
     Parquet statistics can skip most of a partition. End it with a unique column, which lets a
-    value that holds much of the table span many files.
+    value that holds much of the table span many files. With `presorted`, rows are taken to come
+    in such ranges and are not shuffled. Each slice's least and greatest value of the `tracked`
+    columns is kept in the version file, instants as microseconds.
     """
 
     spark: SparkSession
@@ -51,6 +72,10 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
+    tracked: tuple[str, ...] = ()
+    description: Description = Description()
+    presorted: bool = False
+    hidden: frozenset[str] = frozenset()
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -58,81 +83,162 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned DataFrame."""
-        return self.read_slices().drop(SLICE)
+        return self.read_slices().drop(SLICE, FILE)
 
     def slices(self) -> list[str]:
         """The ids of the slices that make up the table."""
-        return list(self._latest().folders)
+        return [id_ for id_ in self._latest().folders if id_ not in self.hidden]
 
     def read_slices(self, only: Collection[str] | None = None) -> DataFrame:
-        """The rows of all or some slices, each with its slice's id in the column `_slice`."""
+        """The rows of all or some slices, each with its slice's id in `_slice` and its file's name in `_file`."""
+        version = self._written()
+        ids = [id_ for id_ in version.folders if id_ not in self.hidden and (only is None or id_ in only)]
+        paths = [f"{version.folders[id_]}/{file}" for id_ in ids for file in version.files.get(id_, [""])]
+        return self._scan(version.schema, paths)
+
+    def read_storage(self) -> DataFrame:
+        """Every data file in the table's folder, used or not, with Spark's `_metadata` column."""
+        return self.spark.read.schema(self._written().schema.add("write", "string")).parquet(self.path)
+
+    def stored_description(self) -> Description:
+        """The description that was stored with the rows."""
+        version = self._written()
+        comments = {column.name: column.metadata.get("comment") for column in version.schema}
+        return Description(version.description, comments)
+
+    def within(self, partitions: Collection[str] | None = None, **ranges: tuple) -> "Table":
+        """The table without the slices that lie outside some partitions, or ranges of tracked columns.
+
+        Reads then neither list nor open those. Either end of a range may be None.
+        """
         version = self._latest()
-        if version.schema is None:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        schema = StructType(list(version.schema.fields)).add("write", "string")
-        paths = [f"{self.path}/{folder}" for id_, folder in version.folders.items() if only is None or id_ in only]
-        if paths:
-            rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-        else:
-            rows = self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        slice_id = F.col("write")
-        if self.partition_by:
-            # Spark files an empty string under the partition that it reads back as null.
-            rows = rows.withColumn(self.partition_by, F.coalesce(self.partition_by, F.lit("")))
-            slice_id = F.concat_ws("/", "write", self.partition_by)
-        return rows.withColumn(SLICE, slice_id).selectExpr(*(f"`{name}`" for name in version.schema.names), SLICE)
+
+        def may_match(id_: str) -> bool:
+            for name, (low, high) in ranges.items():
+                least, greatest = version.ranges.get(id_, {}).get(name, (None, None))
+                if any(None not in pair and pair[0] > pair[1] for pair in ((low, greatest), (least, high))):
+                    return False
+            return partitions is None or _partition_of(id_) in partitions
+
+        return replace(self, hidden=self.hidden | {id_ for id_ in version.folders if not may_match(id_)})
+
+    def tracked_maxima(self, column: str) -> list | None:
+        """Each slice's greatest value as it was written, without reading data; None if any is not on record."""
+        ranges = self._latest().ranges
+        known = [ranges.get(id_, {}).get(column) for id_ in self.slices()]
+        return None if None in known else [greatest for _, greatest in known if greatest is not None]
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table, whatever rows and columns it held."""
-        number = self._latest().number + 1
-        self._publish(_Version(number, rows.schema, self._write(rows)))
+        self._commit(_Version(self._latest().number, rows.schema), self._write(rows))
 
-    def append(self, rows: DataFrame, retire: Collection[str] = ()) -> set[str]:
-        """Add rows and drop the slices `retire`, in one step. Returns the ids of the new slices.
+    def append(
+        self, rows: DataFrame, retire: Collection[str] = (), retire_files: Iterable[tuple[str, str]] = ()
+    ) -> set[str]:
+        """Add rows and drop some slices, or files of slices, in one step. Returns the ids of the new slices.
 
-        A missing table is created. An existing one accepts only the columns and types it has.
+        A missing table is created. An existing one accepts only the columns and types it has,
+        and gets no new version if nothing changes.
         """
         version = self._latest()
         schema = version.schema or rows.schema
         expected = {column.name: column.dataType.simpleString() for column in schema}
         if dict(rows.dtypes) != expected:
             raise ValueError(f"{self.path} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
-        if not version.folders.keys() >= set(retire):
-            raise RuntimeError(f"another writer has changed {self.path}")
-        kept = {id_: folder for id_, folder in version.folders.items() if id_ not in retire}
+        kept = self._without(version, retire, retire_files)
         added = self._write(rows)
-        self._publish(_Version(version.number + 1, schema, kept | added))
+        if not self.partition_by and self._scan(schema, added.values()).isEmpty():
+            self._at(added.popitem()[1]).remove_if_own()
+        if added or kept != version or version.schema is None:
+            self._commit(replace(kept, schema=schema), added)
         return set(added)
 
-    def compact(self) -> None:
-        """Rewrite the partitions that many small writes have left in more than one slice."""
-        by_partition: dict[str, list[str]] = {}
+    def compact(self, file_bytes: int = COMPACTED_FILE_BYTES) -> None:
+        """Rewrite the partitions that are scattered over slices or small files, in files of about `file_bytes`.
+
+        Those that fit one file are rewritten together, and each larger one in a step of its own.
+        """
+        version, slices, single = self._latest(), defaultdict(list), []
         for id_ in self.slices():
-            by_partition.setdefault(id_.partition("/")[2], []).append(id_)
-        scattered = {id_ for slices in by_partition.values() if len(slices) > 1 for id_ in slices}
-        if scattered:
-            self.append(self.read_slices(scattered).drop(SLICE), retire=scattered)
-
-    def unused_folders(self) -> list[str]:
-        """Folders left by replaced or failed writes, for a retention policy to clear."""
-        used, unused = set(self._latest().folders.values()), []
+            slices[_partition_of(id_)].append(id_)
+        laid_out = replace(self, presorted=True)
+        for ids in slices.values():
+            sizes = [size for id_ in ids for size in self._files_of(version, id_).values()]
+            files = math.ceil(sum(sizes) / file_bytes)
+            if len(ids) == 1 and len(sizes) <= files:
+                continue
+            if files == 1:
+                single += ids
+            else:
+                rows = self.read_slices(ids).drop(SLICE, FILE)
+                rows = rows.repartitionByRange(files, *self.cluster_by) if self.cluster_by else rows.coalesce(files)
+                laid_out.append(rows, retire=ids)
+        if single:
+            rows = self.read_slices(single).drop(SLICE, FILE)
+            laid_out.append(rows.repartition(self.partition_by or 1), retire=single)
+
+    def unused_paths(self) -> list[str]:
+        """Folders and files left by replaced or failed writes."""
+        version, unused = self._latest(), []
         for write in Location(self.spark, self.path).children():
             if write.startswith("write="):
-                folders = set(self._slices_of(write.removeprefix("write=")).values())
+                folders, used = set(self._slices_of(write).values()), set(version.folders.values())
                 unused += sorted(folders - used) if folders & used else [write]
-        return [f"{self.path}/{folder}" for folder in unused]
+        for id_, files in version.files.items():
+            folder = version.folders[id_]
+            unused += [f"{folder}/{name}" for name in self._at(folder).children() if name not in files]
+        return [f"{self.path}/{path}" for path in unused]
+
+    def free_unused(self) -> list[str]:
+        """Remove the unused paths that this process wrote, and return the others for their owner to clear.
+
+        A DataFrame that was read from an earlier version may lose its files.
+        """
+        return [path for path in self.unused_paths() if not Location(self.spark, path).remove_if_own()]
+
+    def _scan(self, stored: StructType, paths: Collection[str]) -> DataFrame:
+        schema = StructType(list(stored.fields)).add("write", "string")
+        if paths:
+            reader = self.spark.read.schema(schema).option("basePath", self.path)
+            rows = reader.parquet(*(f"{self.path}/{path}" for path in paths))
+        else:
+            nulls = (F.lit(None).cast(each.dataType).alias(each.name, metadata=each.metadata) for each in schema)
+            rows = self.spark.range(0).select(*nulls)
+        origin = {SLICE: F.col("write"), FILE: F.col("_metadata.file_name") if paths else F.lit("")}
+        if self.partition_by:
+            # Spark files an empty string under the partition that it reads back as null.
+            origin[self.partition_by] = F.coalesce(self.partition_by, F.lit(""))
+            origin[SLICE] = F.concat_ws("/", "write", origin[self.partition_by])
+        rows = rows.withColumns(origin).selectExpr(*(f"`{name}`" for name in stored.names), SLICE, FILE)
+        return rows.withMetadata(self.partition_by, stored[self.partition_by].metadata) if self.partition_by else rows
+
+    def _files_of(self, version: _Version, id_: str) -> dict[str, int]:
+        sizes = self._at(version.folders[id_]).sizes()
+        return {name: sizes[name] for name in version.files.get(id_, sizes)}
+
+    def _without(self, version: _Version, slices: Collection[str], files: Iterable[tuple[str, str]]) -> _Version:
+        gone, left = defaultdict(set), dict(version.files)
+        for id_, name in files:
+            gone[id_].add(name)
+        current = {id_: self._files_of(version, id_).keys() for id_ in gone.keys() & version.folders.keys()}
+        if not version.folders.keys() >= {*slices, *gone} or any(gone[id_] - current[id_] for id_ in gone):
+            raise RuntimeError(f"another writer has changed {self.path}")
+        left |= {id_: sorted(current[id_] - gone[id_]) for id_ in gone} | dict.fromkeys(slices, [])
+        return replace(version, folders={i: f for i, f in version.folders.items() if left.get(i) != []}, files=left)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        write = uuid.uuid4().hex
         partitions = [self.partition_by] if self.partition_by else []
         if self.cluster_by:
             order = [*partitions, *self.cluster_by]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        rows.write.options(**PARQUET_OPTIONS).partitionBy(*partitions).parquet(f"{self.path}/write={write}")
-        return self._slices_of(write)
+            rows = (rows if self.presorted else rows.repartitionByRange(*order)).sortWithinPartitions(*order)
+        folder = NewFolder(self.spark, self.path, "write=")
+        rows.write.options(**PARQUET_OPTIONS).partitionBy(*partitions).parquet(folder.path)
+        if not (slices := self._slices_of(folder.name)):
+            folder.remove_if_own()
+        return slices
 
-    def _slices_of(self, write: str) -> dict[str, str]:
-        folder = f"write={write}"
+    def _slices_of(self, folder: str) -> dict[str, str]:
+        write = folder.removeprefix("write=")
         if not self.partition_by:
             return {write: folder}
         slices = {}
@@ -141,15 +247,42 @@ class Table:
             slices[f"{write}/{'' if value == _EMPTY_PARTITION else unquote(value)}"] = f"{folder}/{name}"
         return slices
 
+    def _measure(self, schema: StructType, added: Mapping[str, str]) -> dict[str, dict[str, list]]:
+        if not (self.tracked and added):
+            return {}
+        instants = {column.name for column in schema if column.dataType == TimestampType()}
+        values = {name: f"unix_micros({name})" if name in instants else name for name in self.tracked}
+        extremes = (F.expr(f"array(min({value}), max({value})) AS {name}") for name, value in values.items())
+        measured = self._scan(schema, added.values()).groupBy(SLICE).agg(*extremes).collect()
+        return {row[SLICE]: {name: row[name] for name in self.tracked} for row in measured}
+
+    def _commit(self, kept: _Version, added: Mapping[str, str]) -> None:
+        def described(column: StructField) -> StructField:
+            comment = self.description.columns.get(column.name)
+            metadata = {"comment": comment} if comment else column.metadata
+            return StructField(column.name, column.dataType, metadata=metadata)
+
+        folders = kept.folders | added
+        ranges = {id_: kept.ranges[id_] for id_ in folders if id_ in kept.ranges} | self._measure(kept.schema, added)
+        files = {id_: kept.files[id_] for id_ in folders if id_ in kept.files}
+        schema, about = StructType(list(map(described, kept.schema))), self.description.table or kept.description
+        self._publish(_Version(kept.number + 1, schema, about, folders, ranges, files))
+
     def _latest(self) -> _Version:
         newest = self._at(_VERSIONS).last_match()
         if newest is None:
             return _Version()
         stored = json.loads(newest.read_text())
-        return _Version(stored["number"], StructType.fromJson(stored["schema"]), stored["folders"])
+        return _Version(**stored | {"schema": StructType.fromJson(stored["schema"])})
+
+    def _written(self) -> _Version:
+        version = self._latest()
+        if version.schema is None:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        return version
 
     def _publish(self, version: _Version) -> None:
-        stored = {"number": version.number, "schema": version.schema.jsonValue(), "folders": version.folders}
+        stored = asdict(replace(version, schema=version.schema.jsonValue()))
         self._at(f"_versions/{version.number:010d}.json").publish(json.dumps(stored).encode())
 
     def _at(self, relative: str) -> Location:
