@@ -70,6 +70,14 @@ def landed(spark, *rows):
     return small_frame(spark, [tuple(map(row.get, names)) for row in values], LANDED_SCHEMA)
 
 
+def test_a_stream_keeps_its_settings_to_itself_and_its_state_on_disk(spark, tmp_path):
+    settings = spark.conf.getAll
+    own = Feed(str(tmp_path), str(tmp_path), partitions=3).read(spark, LANDED_SCHEMA).sparkSession.conf
+    assert own.get("spark.sql.shuffle.partitions") == "3"
+    assert "RocksDB" in own.get("spark.sql.streaming.stateStore.providerClass")
+    assert spark.conf.getAll == settings
+
+
 def test_bronze_gets_each_position_once(spark, lake, deliver_with_a_crash):
     first, second = landed(spark, (1, 7, None), (3, 7, None), (3, 7, None)), landed(spark, (2, 8, None), (3, 8, None))
     deliver_with_a_crash(partial(layers.stream_into_bronze, lake), first, second)

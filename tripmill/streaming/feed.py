@@ -6,7 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+from tripmill.session import side_session
+
+# No count is ever given up, so state grows with the calendar and must not live on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -25,9 +33,14 @@ class Feed:
     partitions: int | None = None
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The rows of all files in the inbox and its subfolders, under a declared schema."""
+        """The rows of all files in the inbox and its subfolders, under a declared schema.
+
+        The stream gets a session of its own, so that its settings do not touch the caller's.
+        """
+        width = {"spark.sql.shuffle.partitions": str(self.partitions)} if self.partitions else {}
+        session = side_session(spark, _STATE_ON_DISK | width)
         # By default Spark would ignore a file that is a week older than the newest it has seen.
-        reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+        reader = session.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.inbox)
@@ -36,11 +49,4 @@ class Feed:
         """Start or resume the job, passing each batch's new or changed rows to `store`."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", self.progress).trigger(**trigger)
-        # A starting stream copies the session's settings, so they can be put back at once.
-        settings = stream.sparkSession.conf
-        usual = settings.get(_PARTITIONS)
-        settings.set(_PARTITIONS, self.partitions or usual)
-        try:
-            return writer.foreachBatch(lambda batch, _number: store(batch)).start()
-        finally:
-            settings.set(_PARTITIONS, usual)
+        return writer.foreachBatch(lambda batch, _number: store(batch)).start()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripmill.functions.numbers import total
 from tripmill.lake import Lake
 from tripmill.model.dictionaries import Codes
 from tripmill.model.fields import BRONZE_SCHEMA, LANDED_SCHEMA, LOAD_ORDER, POSITION
@@ -23,7 +24,6 @@ from tripmill.operators.incremental import (
     at_or_after,
     hours_of,
     in_hours,
-    in_partitions,
     instant_of,
     merge_upsert,
     rows_by_partition,
@@ -57,13 +57,13 @@ def stream_into_silver(lake: Lake, feed: Feed) -> StreamingQuery:
 
     def store(batch: DataFrame) -> None:
         with materialized(batch) as staged:
-            months = in_partitions(trips, rows_by_partition(trips, staged))
+            months = rows_by_partition(trips, staged)
             hours = in_hours(_PICKUP, hours_of(valid_rows(staged), _PICKUP))
             loads = at_or_after(instant_of(staged, F.min("loaded_at")))
             run_together(
                 lake.spark,
-                partial(merge_upsert, trips, clean_trips(staged), months & hours, first_by=LOAD_ORDER),
-                partial(append_new_rows, rejected, quarantine_rows(staged).distinct(), months & loads),
+                partial(merge_upsert, trips.within(months), clean_trips(staged), hours, first_by=LOAD_ORDER),
+                partial(append_new_rows, rejected.within(months), quarantine_rows(staged).distinct(), loads),
             )
 
     return feed.start(stage(feed.read(lake.spark, BRONZE_SCHEMA)), store)
@@ -72,19 +72,25 @@ def stream_into_silver(lake: Lake, feed: Feed) -> StreamingQuery:
 def stream_into_gold(lake: Lake, feed: Feed, codes: Codes) -> StreamingQuery:
     """Keep the fact and the `daily_revenue` summary current from arriving Bronze records.
 
-    The summary's days are recounted from the fact and never incremented, so that neither a
-    repeated batch nor a stop between the two writes can count a trip twice.
+    The hours that a batch touches are recounted from the fact, and their days from the hours.
+    Nothing is incremented, so neither a repeated batch nor a stop between the writes can count
+    a trip twice.
     """
-    fact, summary = lake.table("fact_trips"), lake.table("daily_revenue")
+    fact, hourly, summary = map(lake.table, ("fact_trips", "hourly_revenue", "daily_revenue"))
     names = codes["payment_types"].select("payment_type_id", "payment_type_name")
 
     def store(staged: DataFrame) -> None:
         with materialized(trip_facts(clean_trips(staged), codes)) as facts:
             hours = hours_of(facts, _PICKUP)
-            months = in_partitions(fact, {month_label(hour) for hour in hours})
-            merge_upsert(fact, facts, months & in_hours(_PICKUP, hours), first_by=("loaded_at", "source_file"))
+            months, touched = {month_label(hour) for hour in hours}, in_hours(_PICKUP, hours)
+            merge_upsert(fact.within(months), facts, touched, first_by=("loaded_at", "source_file"))
+        # Trips that were stored before the first hours were counted belong in their days too.
+        trips = fact.within(months).read().where(touched) if hourly.exists() else fact.read()
+        by_hour = trips.withColumn("pickup_hour", F.hour(_PICKUP)).groupBy("source_month", *hourly.key)
+        merge_upsert(hourly.within(months), by_hour.agg(*trips_and_revenue()))
         days = F.col("pickup_date_key").isin(list({int(f"{hour:%Y%m%d}") for hour in hours}))
-        recounted = fact.read().where(months & days).groupBy(*summary.key).agg(*trips_and_revenue())
+        by_day = hourly.within(months).read().where(days).groupBy(*summary.key)
+        recounted = by_day.agg(F.sum("trips").alias("trips"), total("revenue").alias("revenue"))
         named = recounted.join(names, "payment_type_id", "left")
         merge_upsert(summary, named.select(*summary.key, "payment_type_name", "trips", "revenue"))
 

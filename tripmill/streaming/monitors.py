@@ -13,7 +13,7 @@ from tripmill.functions.times import floor_time, year_month
 from tripmill.lake import Lake
 from tripmill.model.fields import BRONZE_SCHEMA, LANDED_SCHEMA
 from tripmill.model.staging import ZONE_RANGE, stage
-from tripmill.operators.incremental import in_partitions, merge_upsert, rows_by_partition
+from tripmill.operators.incremental import merge_upsert, rows_by_partition
 from tripmill.operators.rules import ISSUE
 from tripmill.sources.scratch import materialized
 from tripmill.streaming.feed import Feed
@@ -55,7 +55,7 @@ def count_zone_pickups(lake: Lake, feed: Feed) -> StreamingQuery:
 
     def store(batch: DataFrame) -> None:
         with materialized(batch) as changed:
-            merge_upsert(table, changed, in_partitions(table, rows_by_partition(table, changed)))
+            merge_upsert(table.within(rows_by_partition(table, changed)), changed)
 
     return feed.start(quarters.agg(F.count("*").alias("pickups")), store)
 
