@@ -48,18 +48,26 @@ def test_two_deliveries_from_files_to_answers(run, lake, landing, tmp_path):
     assert f"{lake.root}/gold/dim_zone/write=" in output
 
 
+def test_what_did_arrive_can_be_built_and_corrected_after_a_missing_month(run, lake, landing):
+    assert run("ingest", lake.root, landing, "--start", "2024-12", "--end", "2025-01")[0] == cli.REFUSED
+    assert run("build", lake.root, "--dictionaries", landing) == (0, "57 of 57 checks passed\n")
+    write_month(landing, "2025-01", [trip(total_amount=5.0)])
+    assert run("restate", lake.root, landing) == (0, "restated 2025-01\n57 of 57 checks passed\n")
+    assert [row.total_amount for row in lake["fact_trips"].collect()] == [5]
+
+
 @pytest.mark.parametrize(
-    ("months", "message"),
+    ("months", "message", "stored"),
     [
-        (["--start", "2025-02", "--end", "2025-01"], "before it starts"),
-        (["--start", "2026-07"], "no file was delivered"),
+        (["--start", "2025-02", "--end", "2025-01"], "before it starts", []),
+        (["--start", "2026-07"], "no file was delivered", ["zone_lookup"]),
     ],
 )
-def test_unusable_ranges_are_refused(run, lake, landing, months, message):
+def test_unusable_ranges_are_refused(run, lake, landing, months, message, stored):
     status, output = run("ingest", lake.root, landing, *months)
     assert status == cli.REFUSED
     assert message in output
-    assert not list(lake)
+    assert list(lake) == stored
 
 
 def test_a_faulty_statement_is_refused_in_one_line(run, empty_lake):

@@ -57,6 +57,13 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_records.key_usage(open_tables(spark, data_dir)["bronze_trips"])
 
 
+def raw_fields_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue by booking channel and meter build, which SQL takes straight from the raw records."""
+    tables = open_tables(spark, data_dir)
+    register_layers({name: tables[name] for name in ("bronze_records", "silver_trips")})
+    return raw_records.unlisted_field_usage(spark)
+
+
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of each numeric field in each month, before cleaning."""
     return raw_records.number_profile(open_tables(spark, data_dir)["bronze_trips"])

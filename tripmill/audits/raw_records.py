@@ -1,6 +1,6 @@
 """Audits of raw records, before any cleaning."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import CENTS, WHOLE, ratio, sum_if
@@ -8,13 +8,53 @@ from tripmill.functions.records import all_values, value_kind
 from tripmill.model.fields import KNOWN_RAW_KEYS, NUMBER_FIELDS
 from tripmill.model.staging import type_fields
 
+_UNLISTED_FIELDS = """
+WITH fields AS (
+    SELECT
+        source_month,
+        source_file,
+        file_row_number,
+        try_variant_get(record, '$.booking_channel') AS channel,
+        try_variant_get(record, '$.meter.build') AS build,
+        try_variant_get(record, '$.driver_note') AS note
+    FROM bronze_records
+),
+strings AS (
+    SELECT
+        source_month,
+        source_file,
+        file_row_number,
+        if(schema_of_variant(channel) = 'STRING', CAST(channel AS STRING), 'Unknown') AS booking_channel,
+        if(schema_of_variant(build) = 'STRING', CAST(build AS STRING), 'Unknown') AS meter_build,
+        if(schema_of_variant(note) = 'STRING', char_length(CAST(note AS STRING)), NULL) AS note_length
+    FROM fields
+)
+SELECT
+    strings.source_month,
+    booking_channel,
+    meter_build,
+    count(*) AS records,
+    count(note_length) AS noted_records,
+    max(note_length) AS longest_note,
+    count(silver_trips.file_row_number) AS trips,
+    CAST(coalesce(sum(total_amount), 0) AS DECIMAL(22, 2)) AS revenue
+FROM strings
+LEFT JOIN silver_trips USING (source_file, file_row_number)
+GROUP BY ALL
+"""
+
+
+def unlisted_field_usage(spark: SparkSession) -> DataFrame:
+    """Records, notes, trips and revenue by fields that staging ignores, from the layers registered for SQL."""
+    return spark.sql(_UNLISTED_FIELDS)
+
 
 def key_usage(bronze: DataFrame) -> DataFrame:
     """How many of each file's records use each top-level key with each kind of JSON value."""
-    entries = bronze.select("source_file", F.explode_outer(all_values(F.col("raw_record"))).alias("raw_key", "value"))
-    usage = entries.groupBy("source_file", "raw_key", value_kind(F.col("value")).alias("value_kind")).agg(
-        F.count("*").alias("records")
-    )
+    entries = F.map_entries(all_values(F.col("raw_record")))
+    kinds = F.transform(entries, lambda entry: F.struct(entry["key"], value_kind(entry["value"])))
+    used = bronze.select("source_file", F.inline_outer(F.array_distinct(kinds)).alias("raw_key", "value_kind"))
+    usage = used.groupBy(*used.columns).agg(F.count("*").alias("records"))
     sizes = bronze.groupBy("source_file").agg(F.count("*").alias("file_records"))
     return (
         usage.where(F.isnotnull("raw_key"))

@@ -4,7 +4,6 @@ import argparse
 import inspect
 import logging
 import sys
-from collections import ChainMap
 from collections.abc import Callable, Sequence
 from datetime import date
 from types import ModuleType
@@ -20,8 +19,9 @@ from tripmill.model import queries as model
 from tripmill.model.dictionaries import Codes, read_dictionary_files
 from tripmill.plans import ingest
 from tripmill.plans import queries as trials
-from tripmill.plans.build import build, check_lake
-from tripmill.plans.delivery import process_delivery
+from tripmill.plans.build import TRIP_TABLES, build, check_lake
+from tripmill.plans.delivery import ingest_range, process_delivery
+from tripmill.plans.maintenance import compact_tables, restate_files
 from tripmill.reports import queries as reports
 from tripmill.session import build_session
 from tripmill.streaming import layers, monitors
@@ -66,10 +66,10 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load a range of monthly files and the zone list into Bronze."""
+    """Load the zone list and a range of monthly files into Bronze."""
     lake = Lake(spark, options.lake)
-    report = ingest.ingest_months(lake, ingest.monthly_files(spark, options.landing), options.start, options.end)
-    ingest.ingest_zones(lake, options.landing)
+    trips = ingest.monthly_files(lake, options.landing)
+    report = ingest_range(lake, trips, options.landing, options.start, options.end)
     print(f"added {report.rows_added} of {report.rows_read} rows")
 
 
@@ -84,14 +84,15 @@ def _build_options(options: argparse.Namespace) -> dict[str, object]:
 def _build(spark: SparkSession, options: argparse.Namespace) -> int:
     """Bring Silver and Gold up to date and check them."""
     lake = Lake(spark, options.lake)
-    return _verdict(build(lake, ChainMap(_new_codes(spark, options), lake), **_build_options(options)).checks)
+    return _verdict(build(lake, _new_codes(spark, options), **_build_options(options)).checks)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Ingest, then build."""
+    lake = Lake(spark, options.lake)
     report = process_delivery(
-        Lake(spark, options.lake),
-        ingest.monthly_files(spark, options.landing),
+        lake,
+        ingest.monthly_files(lake, options.landing),
         _new_codes(spark, options),
         zone_landing=options.landing,
         months=(options.start, options.end),
@@ -100,6 +101,14 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     return _verdict(report.checks)
 
 
+def _restate(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Replace the loaded files that have been republished with corrections, in all layers."""
+    lake = Lake(spark, options.lake)
+    report = restate_files(lake, ingest.monthly_files(lake, options.landing))
+    print(f"restated {', '.join(report.months) or 'no month'}")
+    return _verdict(report.checks)
+
+
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run all checks on the stored tables."""
     return _verdict(check_lake(Lake(spark, options.lake)))
@@ -123,10 +132,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite a table's scattered partitions, and list the folders it no longer uses."""
-    table = Lake(spark, options.lake).table(options.table)
-    table.compact()
-    print(*table.unused_folders(), sep="\n")
+    """Merge the small files of some tables, and list the paths that they no longer use."""
+    print(*compact_tables(Lake(spark, options.lake), [options.table] if options.table else TRIP_TABLES), sep="\n")
 
 
 def _month(text: str) -> date:
@@ -145,8 +152,9 @@ def _parser() -> argparse.ArgumentParser:
 
     ingesting, building, running, _ = map(command, (_ingest, _build, _run, _check))
     querying, by_sql, streaming, compacting = map(command, (_query, _sql, _stream, _compact))
-    for sub in (ingesting, running):
+    for sub in (ingesting, running, command(_restate)):
         sub.add_argument("landing", help="the folder of delivered files")
+    for sub in (ingesting, running):
         sub.add_argument("--start", type=_month, default=ingest.DEFAULT_START, help="first month, YYYY-MM")
         sub.add_argument("--end", type=_month, default=ingest.DEFAULT_END, help="last month, YYYY-MM")
     for sub in (building, running):
@@ -165,7 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--files-per-batch", type=int)
     streaming.add_argument("--partitions", type=int, help="shuffle partitions; a monitor needs only a few")
     streaming.add_argument("--interval", help="keep running, e.g. '1 minute'; default: stop when caught up")
-    compacting.add_argument("table", choices=LAYER_OF, metavar="table")
+    compacting.add_argument("table", nargs="?", choices=LAYER_OF, metavar="table", help="default: the trip tables")
     return parser
 
 

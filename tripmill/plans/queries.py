@@ -7,15 +7,15 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.lake import Export, Lake, register_layers
+from tripmill.lake import Export, Lake, open_tables, register_layers
 from tripmill.model.fields import POSITION
 from tripmill.model.staging import with_raw_total
 from tripmill.operators.incremental import high_water_mark, merge_upsert
-from tripmill.plans import figures, ingest, replay
-from tripmill.plans.build import build, publish_zones
+from tripmill.plans import catalog, figures, ingest, maintenance, replay
+from tripmill.plans.build import TRIP_TABLES, build, build_trip_tables, publish_zones
 from tripmill.plans.delivery import process_delivery
 from tripmill.session import run_together
-from tripmill.sources.scratch import materialized
+from tripmill.sources.scratch import materialize, materialized
 
 # Trial loads carry a fixed time, and replays stop every four months, so that results repeat.
 TRIAL_LOAD_TIME = datetime(2026, 10, 6, 8, tzinfo=timezone.utc)
@@ -115,17 +115,50 @@ def silver_trips_upsert(spark: SparkSession, data_dir: str, cutoffs: tuple[datet
     )
 
 
-def monthly_delivery_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the lake, process the landed trips a day after its last load, and compare by month."""
-    export, lake = Export(spark, data_dir), Lake.temporary(spark)
+def _whole_lake(export: Export) -> Lake:
+    lake = Lake.temporary(export.spark)
     run_together(
-        spark,
+        export.spark,
         lambda: lake.table("bronze_trips").replace(export.scan("bronze_trips")),
         lambda: lake.table("zone_lookup").replace(export.scan("zone_lookup")),
         lambda: build(lake, export, full_refresh=True),
     )
+    return lake
+
+
+def _day_after_last_load(lake: Lake) -> datetime:
+    return (high_water_mark(lake.table("bronze_trips")) or TRIAL_LOAD_TIME) + timedelta(days=1)
+
+
+def monthly_delivery_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the lake, process the landed trips a day after its last load, and compare by month."""
+    export = Export(spark, data_dir)
+    lake, landed = _whole_lake(export), ingest.landed_rows(export.scan("landed_trips"))
     before = lake.snapshot(["bronze_trips", "rejected_trips", "fact_trips"])
-    last_load = high_water_mark(lake.table("bronze_trips")) or TRIAL_LOAD_TIME
-    landed = ingest.landed_rows(export.scan("landed_trips"))
-    process_delivery(lake, landed, export, loaded_at=last_load + timedelta(days=1))
+    process_delivery(lake, landed, export, loaded_at=_day_after_last_load(lake))
     return figures.delivery_effect(before, lake)
+
+
+def restate_republished_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the lake, replace the files that the landed trips correct, and compare each trip table by month."""
+    export = Export(spark, data_dir)
+    lake, landed = _whole_lake(export), ingest.landed_rows(export.scan("landed_trips"))
+    before = lake.snapshot(TRIP_TABLES)
+    maintenance.restate_files(lake, landed, _day_after_last_load(lake))
+    return figures.restatement_effect(before, lake)
+
+
+def compact_trip_tables(spark: SparkSession, data_dir: str, cutoffs: tuple[datetime, ...] = CUTOFFS) -> DataFrame:
+    """Grow the trip tables over five builds, compact them, and report each month's rows and files."""
+    export, lake = Export(spark, data_dir), Lake.temporary(spark)
+    for cutoff in (*cutoffs, None, None):
+        build_trip_tables(lake, replay.as_of(export["bronze_trips"], cutoff), export)
+    before = materialize(figures.storage_figures(lake))
+    maintenance.compact_tables(lake)
+    return figures.compaction_effect(before, lake)
+
+
+def data_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every stored column with its type, role, completeness and description. A lake is listed as it is."""
+    tables = open_tables(spark, data_dir)
+    return catalog.list_columns(tables if isinstance(tables, Lake) else _whole_lake(tables))
