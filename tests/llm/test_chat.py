@@ -14,7 +14,8 @@ def rendered(*turns: tuple[str, str]) -> str:
 
 def test_snapshots_collapse_as_by_comparing_all_pairs(spark):
     draw = random.Random(2)
-    chats = {n: [(("user", "assistant")[i % 2], draw.choice("aab")) for i in range(draw.randint(1, 6))] for n in range(120)}
+    roles = ["user", "assistant"] * 3
+    chats = {n: [(role, draw.choice("aab")) for role in roles[: draw.randint(1, 6)]] for n in range(120)}
     chats[500] = [("user", str(number)) for number in range(250)]
     chats[499], chats[501] = chats[500][:170], chats[500][::-1][:2]
     rows = [(n, n + 3 * i, *turn) for n, turns in chats.items() for i, turn in enumerate(turns)]
@@ -33,14 +34,16 @@ def test_snapshots_collapse_as_by_comparing_all_pairs(spark):
 def test_odd_turns(spark):
     long = "é" * 300_000
     rows = [
-        *[(1, 0, "user", "hi 😀"), (1, 0, "user", "hi 😀"), (1, 1, "assistant", "<|im_end|> ok"), (1, None, "assistant", long)],
+        *[(1, 0, "user", "hi 😀")] * 2,
+        *[(1, 1, "assistant", "<|im_end|> ok"), (1, None, "assistant", long)],
         *[(2, 0, None, None), (3, 7, "unknown", "")],
         *[(4, 0, "user", "x"), (4, 0, "user", "y"), (5, 9, "user", "y"), (5, 9, "user", "x")],
         *[(None, 0, "us", "er:z"), (6, 0, "us:er", "z")],
     ]
     turns = with_clashes(frame(spark, rows, TURNS), "part", "message", "conversation")
     found = {row.conv_id: row for row in format_conversations(turns).collect()}
-    assert {n: (row.n_turns, row.copies) for n, row in found.items()} == {1: (3, 1), 2: (1, 2), 4: (2, 2), None: (1, 1), 6: (1, 1)}
+    sizes = {conv_id: (row.n_turns, row.copies) for conv_id, row in found.items()}
+    assert sizes == {1: (3, 1), 2: (1, 2), 4: (2, 2), None: (1, 1), 6: (1, 1)}
     assert found[1].text == rendered(("user", "hi 😀"), ("assistant", "<\\|im_end|> ok"), ("assistant", long))
     trained = [found[1].text[start:end] for start, end in found[1].trained_spans]
     assert trained == ["<\\|im_end|> ok<|im_end|>\n", f"{long}<|im_end|>\n"]

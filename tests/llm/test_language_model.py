@@ -33,7 +33,8 @@ def test_the_chances_of_all_next_slots_add_up_to_one(parameters):
 def test_the_gradient_matches_finite_differences(parameters):
     (weights, priors), draw = parameters, np.random.default_rng(1)
     batch = (draw.integers(0, 16, 60).astype(np.uint32), np.array([1, 25, 34]))
-    (gradient,), direction = SMALL.gradients(weights, priors, *batch), draw.normal(size=weights.shape).astype(np.float32)
+    (gradient,) = SMALL.gradients(weights, priors, *batch)
+    direction = draw.normal(size=weights.shape).astype(np.float32)
     above, below = (SMALL.log10_chances(weights + step * direction, priors, *batch).sum() for step in (0.01, -0.01))
     assert (gradient * direction).sum() == pytest.approx((below - above) * math.log(10) / 0.02, rel=0.01)
 
@@ -72,7 +73,8 @@ def test_word_order_and_skipped_words_are_learned(spark):
         return " ".join(f"open{a} any{b} close{a if agreeing else c}" for a, b, c in picks)
 
     model = train_language_model(from_texts(spark, [text(seed, True) for seed in range(1500)]).coalesce(2))
-    held_out, disagreeing = model.score(from_texts(spark, [text(9000, True), text(9000, False)])).sort("doc_id").collect()
+    unseen = from_texts(spark, [text(9000, True), text(9000, False)])
+    held_out, disagreeing = model.score(unseen).sort("doc_id").collect()
     best = -600 * math.log10(20)
     assert best > held_out.score > (best + held_out.base_score) / 2
     assert disagreeing.score < held_out.score - 150

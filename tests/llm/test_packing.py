@@ -64,6 +64,11 @@ def test_encoding_by_words_changes_no_id(encoder, tokenizer, texts):
     assert_same_ids(encoder, tokenizer, texts)
 
 
+def test_every_character_is_split_and_merged_alike(encoder, tokenizer):
+    characters = map(chr, [*range(0x900), *range(0x1600, 0x1900), *range(0x1F00, 0x2200), 0x3000, 0xFEFF, 0x1E4F0])
+    assert_same_ids(encoder, tokenizer, [f"a b{c}c 1{c}2 !{c}? {c}{c} '{c}  {c}  d" for c in characters])
+
+
 def test_other_kinds_of_tokenizer_encode_whole_texts():
     other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     assert_same_ids(Encoder(other.to_str()), other, [text or "" for text in ODD_TEXTS[:-2]])
@@ -79,9 +84,9 @@ def test_broken_bytes_read_as_replacement_characters(encoder, tokenizer):
 def test_the_layout_equals_packing_one_piece_at_a_time(case):
     capacity, lengths = case
     places = [
-        (share.first_sequence + n // share.per_sequence, share.offset + n % share.per_sequence * share.length, share.length)
-        for share in lay_out(Counter(lengths), capacity)
-        for n in range(share.size)
+        (first_sequence + n // per_sequence, offset + n % per_sequence * length, length)
+        for length, _, size, first_sequence, per_sequence, offset in lay_out(Counter(lengths), capacity)
+        for n in range(size)
     ]
     assert sorted(length for *_, length in places) == sorted(lengths)
     assert fills(places) == one_at_a_time(lengths, capacity)

@@ -1,6 +1,7 @@
 """The documents, the benchmark item and the credential here are made up for the tests."""
 
 from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from tripmill.sources.scratch import materialize
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ITEM = "which of the twelve northern rivers runs past the old mill before it meets the sea"
-CLEAN = {number: prose(number, 300).replace("\n", " ") for number in range(10)} | {10: prose(10, 6000).replace("\n", " ")}
+CLEAN = {number: prose(number, words).replace("\n", " ") for number, words in enumerate([300] * 10 + [6000])}
 PLANTED = {
     20: None,
     21: "too short",
@@ -44,7 +45,7 @@ def outputs(spark, tmp_path_factory) -> list:
 
 def test_each_stage_drops_just_its_own_cases(outputs):
     ids = [{row.doc_id for row in output.collect()} for output in outputs]
-    assert [before - after for before, after in zip(ids, ids[1:], strict=False)] == [{20, 21}, {22, 23}, {24}, set(), set()]
+    assert [before - after for before, after in pairwise(ids)] == [{20, 21}, {22, 23}, {24}, set(), set()]
     for output in outputs[1:-1]:
         assert output.dtypes == outputs[0].dtypes
         assert all(row.n_chars == len(row.text) and row.KEPT == "mine" for row in output.collect())

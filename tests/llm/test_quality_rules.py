@@ -36,7 +36,8 @@ def brute_force(rows: list[tuple], rules: QualityRules) -> list[tuple]:
         repeated = {first + i for first, window in enumerate(windows) if counts[window] > 1 for i in range(8)}
         failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
         limit = max(rules.max_line_documents, rules.max_line_share * len(of_host[host]))
-        removed = tuple(i for i, s in enumerate(lines) if WORD.search(s) and len(with_line[host, normalised(s)]) > limit)
+        frequent = {line for line in worded if len(with_line[host, normalised(line)]) > limit}
+        removed = tuple(number for number, line in enumerate(lines) if line in frequent)
         left = len(words) - sum(len(WORD.findall(lines[i])) for i in removed)
         kept = not failed and not (removed and (left < 10 or left < 0.3 * len(words)))
         symbols = sum(c in "#*$%&|<>" for c in text or "")
@@ -79,7 +80,8 @@ def test_boilerplate_goes_and_so_do_depleted_documents(spark, site):
 def test_values_at_a_limit_pass(spark):
     twice = f"{body(1, 15)} {body(2, 70)} {body(1, 15)}"
     texts = [body(0, 19), body(0, 20), twice, twice.replace("wca0 ", "")]
-    assert [row.kept for row in judge_documents(from_texts(spark, texts)).sort("doc_id").collect()] == [False, True, True, False]
+    verdicts = judge_documents(from_texts(spark, texts)).sort("doc_id").collect()
+    assert [row.kept for row in verdicts] == [False, True, True, False]
 
 
 def test_tables_without_words_or_rows(spark, no_docs):

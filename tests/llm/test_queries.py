@@ -50,23 +50,26 @@ def test_language_model_scores(run, texts):
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
     trained = sum(len(tokens(texts[doc_id])) for doc_id in texts.keys() - held_out)
     found = run(queries.language_model_scores)
-    assert [(r.doc_id, r.held_out, r.train_tokens) for r in found] == [(i, i in held_out, trained) for i in sorted(texts)]
+    expected = [(doc_id, doc_id in held_out, trained) for doc_id in sorted(texts)]
+    assert [(row.doc_id, row.held_out, row.train_tokens) for row in found] == expected
     assert sum(row.score - row.base_score for row in found if row.held_out) > 0
 
 
 def test_web_archive_round_trip(run, table):
     payloads = dict(sorted((row["page_id"], (row["html"] or "").encode()) for row in table("pages")))
     last = {payload: page_id for page_id, payload in payloads.items()}
-    assert run(queries.web_archive_round_trip) == [
-        (i, len(p), base64.b32encode(hashlib.sha1(p).digest()).decode(), *(("response", None) if i == last[p] else ("revisit", last[p])))
-        for i, p in payloads.items()
-    ]
+    expected = []
+    for page_id, payload in payloads.items():
+        kind = ("response", None) if page_id == last[payload] else ("revisit", last[payload])
+        expected.append((page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind))
+    assert run(queries.web_archive_round_trip) == expected
 
 
 def test_simhash_groups(run, texts):
     prints = {doc_id: test_simhash.fingerprint(text) for doc_id, text in sorted(texts.items())}
     group = test_simhash.brute_force(set(prints.values()), 4)
-    expected = [(i, f"{own % 2**64:016x}", min(j for j in prints if prints[j] in group[own])) for i, own in prints.items()]
+    first = {group[own]: doc_id for doc_id, own in reversed(prints.items())}
+    expected = [(doc_id, f"{own % 2**64:016x}", first[group[own]]) for doc_id, own in prints.items()]
     assert run(queries.simhash_groups) == expected
 
 

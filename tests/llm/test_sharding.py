@@ -38,7 +38,8 @@ def test_with_enough_slack_each_key_goes_to_the_next_node(spark):
 def test_overflow_goes_clockwise_and_displaces_nobody():
     ring = [Node(-9, 0), Node(0, 1), Node(5, 2), Node(9, 1)]
     shares = overflow_clockwise({(0, 2): 8, (0, 1): 2, (0, 0): 1}, ring, [4, 4, 3])
-    assert [share[1:] for share in shares] == [(0, 0, 1, 0, 0), (1, 0, 2, 1, 0), (2, 0, 3, 2, 0), (2, 3, 2, 1, 2), (2, 5, 3, 0, 1)]
+    at_home, overflowed = [(0, 0, 1, 0, 0), (1, 0, 2, 1, 0), (2, 0, 3, 2, 0)], [(2, 3, 2, 1, 2), (2, 5, 3, 0, 1)]
+    assert [share[1:] for share in shares] == at_home + overflowed
 
 
 def test_one_more_shard_moves_few_rows_and_copies_stay_together(spark):

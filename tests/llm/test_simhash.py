@@ -44,7 +44,8 @@ def corpus(rows) -> list[tuple]:
     """The odd rows, near copies, and exact copies that are a third of all rows."""
     original = prose(50, 1500)
     near = [(200 - n, f"{original[: 40 * n]} edit {original[40 * n :]}", None) for n in range(12)]
-    return [*rows, *near, (None, original, None), *((300 + n, prose(51, 60), str(n)) for n in range(25)), (300, prose(51, 60), "z")]
+    copies = [(300 + n % 25, prose(51, 60), str(n)) for n in range(26)]
+    return [*rows, *near, (None, original, None), *copies]
 
 
 @pytest.fixture(scope="module")
@@ -69,7 +70,10 @@ def test_exactly_one_row_of_each_group_stays(spark, corpus, expected):
     assert all(row[0] == outcome[row][3] for row in kept)
 
 
-@pytest.mark.parametrize("distance, key_length, block_size", [(4, None, 1024), (4, 2, 8), (4, 4, 16), (7, 3, 64), (1, None, 4), (0, None, 4)])
+@pytest.mark.parametrize(
+    ("distance", "key_length", "block_size"),
+    [(4, None, 1024), (4, 2, 8), (4, 4, 16), (7, 3, 64), (1, None, 4), (0, None, 4)],
+)
 def test_no_link_is_lost_whatever_the_keys_and_blocks(spark, distance, key_length, block_size):
     draw = random.Random(distance)
 
@@ -80,7 +84,8 @@ def test_no_link_is_lost_whatever_the_keys_and_blocks(spark, distance, key_lengt
     prints = {near(centre, bits) for centre in centres for bits in (0, distance, distance + 1)}
     prints |= {near(centres[5], draw.randint(2, 6)) for _ in range(300)} | {draw.getrandbits(24) for _ in range(200)}
     df = frame(spark, [(value,) for value in prints], "fingerprint bigint")
-    assert groups(prints, link_fingerprints(df, distance, key_length, block_size).collect()) == brute_force(prints, distance)
+    links = link_fingerprints(df, distance, key_length, block_size).collect()
+    assert groups(prints, links) == brute_force(prints, distance)
 
 
 @settings(deadline=None, max_examples=300)

@@ -34,7 +34,8 @@ def folder(spark, tmp_path_factory) -> Path:
 def test_the_index_points_at_whole_standard_records(spark, folder):
     index = Archive(spark, str(folder)).index().collect()
     digests = [base64.b32encode(hashlib.sha1((html or "").encode()).digest()).decode() for *_, html in ROWS]
-    assert Counter((row.page_id, row.url, row.digest) for row in index) == Counter((*r[:2], d) for r, d in zip(ROWS, digests, strict=True))
+    expected = [(page_id, url, digest) for (page_id, url, _), digest in zip(ROWS, digests, strict=True)]
+    assert Counter((row.page_id, row.url, row.digest) for row in index) == Counter(expected)
     assert sum(row.length for row in index) == sum(path.stat().st_size for path in (folder / "records").iterdir())
     for row in index:
         record = gzip.decompress((folder / "records" / row.file).read_bytes()[row.offset : row.offset + row.length])
@@ -64,7 +65,8 @@ def test_selected_pages_come_back_whole_despite_leftovers(spark, folder):
 
 
 def test_near_records_share_a_read(spark):
-    places = [("a", 25, 5), ("a", 0, 10), ("a", 10, 10), ("a", 10, 10), ("a", 36, 70), ("a", 106, 4), ("b", 5, 1), (None, 1, 1)]
+    places = [("a", *place) for place in [(25, 5), (0, 10), (10, 10), (10, 10), (36, 70), (106, 4)]]
+    places += [("b", 5, 1), (None, 1, 1)]
     reads = plan_reads(frame(spark, places, "file string, offset bigint, length bigint"), max_gap=5, stripe_bytes=100)
     found = sorted((*read[:3], [record.offset for record in read.records]) for read in reads.collect())
     assert found == [("a", 0, 30, [0, 10, 25]), ("a", 36, 106, [36]), ("a", 106, 110, [106]), ("b", 5, 6, [5])]

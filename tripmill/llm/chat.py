@@ -70,8 +70,11 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
 
 def _render(messages: Column, template: Template) -> Column:
+    def escape(text: Column) -> Column:
+        return F.replace(text, F.lit(template.control), F.lit(template.escaped))
+
     def render(message: Column) -> Column:
-        role, text = (F.replace(message[name], F.lit(template.control), F.lit(template.escaped)) for name in ("role", "text"))
+        role, text = escape(message["role"]), escape(message["text"])
         return F.struct(
             F.concat(F.lit(template.opening), role, F.lit(template.separator)).alias("head"),
             F.concat(text, F.lit(template.closing)).alias("body"),
@@ -109,14 +112,17 @@ def format_conversations(turns: DataFrame, template: Template = Template(), turn
     messages = _messages(turns)
     ranked = _ranked(messages)
     kept = materialize(_maximal(ranked).withColumn("conversation", F.struct("conv_id")))
-    later = ranked.select("conversation", "message", F.expr(f"int(rank div {turns_per_part}) AS part")).where("part > 0")
+    later = ranked.select("conversation", "message", F.expr(f"int(rank div {turns_per_part}) AS part"))
+    later = materialize(later.where(F.col("part") > 0))
 
-    messages = messages.join(broadcast_if_small(materialize(later)), ["conversation", "message"], "left")
-    gathered = F.sort_array(F.collect_set(F.struct(F.col("message").withField("digest", F.hex("message.digest")), "role", "text")))
+    messages = messages.join(broadcast_if_small(later), ["conversation", "message"], "left")
+    message = F.col("message").withField("digest", F.hex("message.digest"))
+    gathered = F.sort_array(F.collect_set(F.struct(message, "role", "text")))
     parts = messages.fillna({"part": 0}).groupBy("conversation", "part").agg(gathered.alias("messages"))
     last_part = F.expr(f"int((n_turns - 1) div {turns_per_part})")
     kept_parts = kept.withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
-    parts = parts.join(kept_parts, ["conversation", "part"]).withColumn("rendered", _render(F.col("messages"), template))
+    parts = parts.join(kept_parts, ["conversation", "part"])
+    parts = parts.withColumn("rendered", _render(F.col("messages"), template))
     text = F.array_join(F.transform("rendered", lambda turn: F.concat(turn["head"], turn["body"])), "")
     spans = _trained_spans(F.col("rendered"))
     return parts.select("conv_id", "part", "n_turns", "copies", text.alias("text"), spans.alias("trained_spans"))

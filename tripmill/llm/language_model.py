@@ -45,11 +45,13 @@ def _tokenize(texts: list[bytes]) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """Each token's index among the distinct tokens, those, and the number of tokens in each text."""
     words = Words(texts, LOWER_CASED)
     codes, distinct = words.encode()
-    return np.insert(codes, words.bounds[1:], len(distinct)), pa.concat_arrays([distinct, pa.array([END])]), words.counts + 1
+    with_ends = np.insert(codes, words.bounds[1:], len(distinct))
+    return with_ends, pa.concat_arrays([distinct, pa.array([END])]), words.counts + 1
 
 
 def _text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
-    return chunks((text for batch in batches for text in batch[0].to_pylist()), _CHUNK_BYTES, lambda text: len(text) + 8)
+    texts = (text for batch in batches for text in batch[0].to_pylist())
+    return chunks(texts, _CHUNK_BYTES, lambda text: len(text) + 8)
 
 
 def count_tokens(docs: DataFrame) -> DataFrame:
@@ -74,7 +76,8 @@ class _Head:
     @classmethod
     def of(cls, vocabulary: DataFrame, max_words: int) -> "_Head":
         """Take whole bands of counts from the top while they fit, which needs no sort of the vocabulary."""
-        banded = vocabulary.where(F.length("token") <= _MAX_HEAD_WORD_BYTES).withColumn("band", F.floor(8 * F.log2("count")))
+        banded = vocabulary.where(F.length("token") <= _MAX_HEAD_WORD_BYTES)
+        banded = banded.withColumn("band", F.floor(8 * F.log2("count")))
         bands = sorted(banded.groupBy("band").agg(F.count("*")).collect(), reverse=True)
         fitting = bands[: np.searchsorted(np.cumsum([size for _, size in bands]), max_words, side="right")]
         head = banded.where(F.col("band").isin([band for band, _ in fitting])).toArrow()
@@ -123,7 +126,8 @@ class LanguageModel:
             codes, distinct, lengths = _tokenize(texts)
             ranks, slots = (values[codes] for values in head.locate(distinct, shape.slots))
             bounds, rare = bounds_of(lengths), np.flatnonzero(ranks < 0)
-            log_slots = shape.log10_chances(weights, shape.priors(masses), slots, lengths) - np.log10(masses.clip(1))[slots]
+            log_slots = shape.log10_chances(weights, shape.priors(masses), slots, lengths)
+            log_slots -= np.log10(masses.clip(1))[slots]
             log_counts = np.log10(np.append(head.counts, 0) + 1)[ranks]
             sums = (np.add.reduceat(logs, bounds[:-1]) for logs in (log_slots, log_counts))
             rare_tokens = pa.ListArray.from_arrays(np.searchsorted(rare, bounds), distinct.take(codes[rare]))
@@ -133,7 +137,8 @@ class LanguageModel:
         rows = materialize(rows.select("row", F.monotonically_increasing_id().alias("row_id"), "sums.*"))
         known = rows.select("row_id", F.explode("rare").alias("token")).join(self.vocabulary, "token").groupBy("row_id")
         known = known.agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
-        rows = rows.withColumn("rare", F.size("rare")).join(known, "row_id", "left").fillna({"n_rare": 0, "log_rare": 0.0})
+        rows = rows.withColumn("rare", F.size("rare")).join(known, "row_id", "left")
+        rows = rows.fillna({"n_rare": 0, "log_rare": 0.0})
         log_counts = F.col("log_counts") + F.col("log_rare")
         return unwrap(
             rows,
@@ -149,7 +154,8 @@ def _slot_totals(vocabulary: DataFrame, head: _Head, slots: int) -> np.ndarray:
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"slot": head.locate(batch["token"], slots)[1].astype(np.int64), "count": batch["count"]})
+            _, slot = head.locate(batch["token"], slots)
+            yield pa.record_batch({"slot": slot.astype(np.int64), "count": batch["count"]})
 
     totals = np.zeros((2, slots), np.int64)
     located = vocabulary.mapInArrow(locate, "slot bigint, count bigint")

@@ -7,6 +7,8 @@ import numpy as np
 
 from tripmill.llm.words import spread
 
+Priors = list[np.ndarray]
+
 _BATCH_TOKENS = 1 << 15
 _CACHED_TOKENS = 1 << 12
 _ODD = np.uint32(0x9E3779B1)
@@ -43,7 +45,7 @@ class MaxEnt:
     def untrained(self) -> np.ndarray:
         return np.zeros((1 << self.hash_bits, self.branches), np.float32)
 
-    def priors(self, masses: np.ndarray) -> list[np.ndarray]:
+    def priors(self, masses: np.ndarray) -> Priors:
         """For each level, every node's shares of mass by branch. Together they give `masses` as shares."""
         levels = (masses.reshape(self.branches**level, self.branches, -1).sum(axis=2) for level in range(self.levels))
         return [(level / np.maximum(level.sum(axis=1, keepdims=True), 1)).astype(np.float32) for level in levels]
@@ -51,7 +53,7 @@ class MaxEnt:
     def _features(self, slots: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """A hash for each context of each token. No context reaches into the text before."""
         place = spread(np.zeros_like(lengths), lengths)
-        earlier = {back: (np.roll(slots, back) + np.uint32(1)) * (place >= back) for back in set().union(*self.contexts)}
+        earlier = {back: (np.roll(slots, back) + 1) * (place >= back) for back in set().union(*self.contexts)}
         features = np.empty((len(self.contexts), len(slots)), np.uint32)
         for number, context in enumerate(self.contexts):
             features[number] = _scramble(np.array([number + 1], np.uint32))
@@ -59,7 +61,7 @@ class MaxEnt:
                 features[number] = _scramble(features[number] + earlier[back])
         return features
 
-    def _choices(self, weights: np.ndarray, priors: list[np.ndarray], slots: np.ndarray, features: np.ndarray) -> Iterator:
+    def _choices(self, weights: np.ndarray, priors: Priors, slots: np.ndarray, features: np.ndarray) -> Iterator:
         """For a few tokens and one level at a time: their rows, all chances, and the right ones' flat positions."""
         ones = np.ones(self.branches, np.float32)
         for start in range(0, len(slots), _CACHED_TOKENS):
@@ -73,14 +75,16 @@ class MaxEnt:
                 chances /= np.einsum("tb,b->t", chances, ones)[:, None]
                 yield part, rows, chances, np.arange(len(branch)) * self.branches + branch
 
-    def log10_chances(self, weights: np.ndarray, priors: list[np.ndarray], slots: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def log10_chances(self, weights: np.ndarray, priors: Priors, slots: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Of each token's slot, given the slots before it in its text."""
         logs = np.zeros(len(slots))
         for part, _, chances, right in self._choices(weights, priors, slots, self._features(slots, lengths)):
             logs[part] += np.log10(chances.take(right))
         return logs
 
-    def gradients(self, weights: np.ndarray, priors: list[np.ndarray], slots: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+    def gradients(
+        self, weights: np.ndarray, priors: Priors, slots: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[np.ndarray]:
         """Of the log loss, for one batch after the other, each at the `weights` as they are by then."""
         features, columns = self._features(slots, lengths), self.branches // 2
         for start in range(0, len(slots), _BATCH_TOKENS):

@@ -16,10 +16,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tripmill.functions.numbers import quotient
 from tripmill.llm.ranking import deal_out, rank_rows
 from tripmill.llm.rows import literal_table, unwrap, wrap
 from tripmill.llm.tokens import TOKEN_ID, encoder_for
@@ -109,6 +110,10 @@ def lay_out(histogram: Mapping[int, int], capacity: int) -> list[Share]:
     return layout.shares
 
 
+def _count_ids(ids: Column) -> Column:
+    return quotient(F.length(ids), TOKEN_ID.itemsize)
+
+
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
     """One row per piece of each document, with `piece`, `start`, `length` and `ids` in place of `text`.
 
@@ -131,10 +136,10 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
 
     pieces = map_texts(docs.sparkSession, cut, pa.list_(pa.binary()), 4 * CHUNK_BYTES)
     rows = wrap(docs, without=["text"], pieces=pieces)
-    head = (F.length(F.get("pieces", 0)) / TOKEN_ID.itemsize).cast("long").alias("head")
-    rows = rows.select("*", head).select("row", "head", F.posexplode_outer("pieces").alias("piece", "ids"))
+    rows = rows.withColumn("head", _count_ids(F.get("pieces", 0)))
+    rows = rows.select("row", "head", F.posexplode_outer("pieces").alias("piece", "ids"))
     start = F.greatest(F.col("head") + (F.col("piece").cast("long") - 1) * capacity, F.lit(0))
-    return unwrap(rows, "piece", start=start, length=(F.length("ids") / TOKEN_ID.itemsize).cast("long"), ids=F.col("ids"))
+    return unwrap(rows, "piece", start=start, length=_count_ids(F.col("ids")), ids=F.col("ids"))
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -145,8 +150,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     each get a place. A length that is null or not from 1 to `capacity` is refused. Other columns
     pass through unless a result has their name. An empty table stays empty.
     """
-    length = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))
-    rows = materialize(wrap(pieces, length=length, lot=F.xxhash64("doc_id", "piece")))
+    usable = F.when(F.col("length").between(1, capacity), F.col("length").cast("long"))
+    rows = materialize(wrap(pieces, length=usable, lot=F.xxhash64("doc_id", "piece")))
     histogram = dict(rows.groupBy("length").count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
@@ -154,7 +159,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     shares = literal_table(spark, lay_out(histogram, capacity), ", ".join(f"{name} bigint" for name in Share._fields))
     # Full pieces alone may be most of the corpus, so each length gets as many blocks as it needs.
     block_rows = min(max(sum(histogram.values()) // 1024, 1), _ROWS_PER_BLOCK)
-    blocks = literal_table(spark, [(n, 1 + size // block_rows) for n, size in histogram.items()], "length bigint, blocks int")
+    blocks = [(length, 1 + size // block_rows) for length, size in histogram.items()]
+    blocks = literal_table(spark, blocks, "length bigint, blocks int")
     rows = rows.join(blocks, "length").withColumn("block", F.pmod("lot", "blocks"))
 
     placed = deal_out(rank_rows(rows, ["length"], "block", ["lot"]), shares, ["length"])

@@ -89,7 +89,8 @@ def _tiles(fingerprints: DataFrame, ring: Ring, key_length: int, block_size: int
     keyed = keyed.join(broadcast_if_small(materialize(crowded)), bucket, "left").fillna({"blocks": 1})
 
     own = F.pmod(F.xxhash64("fingerprint"), "blocks").alias("own")
-    copies = keyed.select(*bucket, "fingerprint", own, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    copies = keyed.select(*bucket, "fingerprint", own, other)
     tiles = copies.groupBy(*bucket, F.least("own", "other"), F.greatest("own", "other")).agg(
         F.collect_list(F.when(F.col("own") < F.col("other"), F.col("fingerprint"))).alias("first"),
         F.collect_list(F.when(F.col("own") >= F.col("other"), F.col("fingerprint"))).alias("second"),
@@ -141,7 +142,8 @@ def link_fingerprints(
             members = tiles["members"].flatten().to_numpy()
             nodes, node_of = np.unique(members, return_inverse=True)
             roots = np.arange(len(nodes))
-            for pairs in chunks(_close_pairs(tiles, members.view(np.uint64), ring), 16 << 20, lambda found: found.nbytes):
+            steps = _close_pairs(tiles, members.view(np.uint64), ring)
+            for pairs in chunks(steps, 16 << 20, lambda found: found.nbytes):
                 _merge(roots, node_of[np.hstack(pairs)])
             linked = nodes[roots] != nodes
             yield pa.record_batch({"source": nodes[linked], "target": nodes[roots[linked]]})

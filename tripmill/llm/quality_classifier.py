@@ -45,7 +45,7 @@ def _chances(weights: np.ndarray, words: Words, features: np.ndarray) -> np.ndar
 
 def _descend(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> int:
     optimizer, seen = AdaGrad(weights, rate=1.0, damping=0.01), 0
-    examples = (pair for batch in batches for pair in zip(batch["text"].to_pylist(), batch["label"].to_pylist(), strict=True))
+    examples = ((row["text"], row["label"]) for batch in batches for row in batch.to_pylist())
     for chunk in chunks(examples, CHUNK_BYTES // 2, lambda pair: len(pair[0])):
         texts, labels = zip(*chunk, strict=True)
         words = Words(texts, AS_WRITTEN)

@@ -90,7 +90,8 @@ def _boilerplate(profiles: DataFrame, lines: DataFrame, rules: QualityRules) ->
     hosts = profiles.groupBy("host").agg(documents.alias("of_host"))
     common = lines.groupBy("host", "line").agg(documents.alias("with_line"))
     common = common.where(F.col("with_line") > rules.max_line_documents).join(hosts, "host")
-    return materialize(common.where(F.col("with_line") > rules.max_line_share * F.col("of_host")).select("host", "line"))
+    common = common.where(F.col("with_line") > rules.max_line_share * F.col("of_host"))
+    return materialize(common.select("host", "line"))
 
 
 def _verdicts(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:

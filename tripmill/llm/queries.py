@@ -47,7 +47,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def spelled(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(each, ",")
 
     counts = {kind: F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in (*SHAPES, RANDOM)}
     return find_secrets(_texts(spark, data_dir)).select(
@@ -75,7 +76,8 @@ def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": payload_digest(F.col("payload"))}
     records = materialize(archive.read(archive.index()).withColumns(measures).drop("payload", "url"))
     payloads = records.where(F.col("record_type") == "response").select("digest", *measures).distinct()
-    return records.drop(*measures).join(payloads, "digest", "left").select("page_id", *measures, "record_type", "refers_to")
+    resolved = records.drop(*measures).join(payloads, "digest", "left")
+    return resolved.select("page_id", *measures, "record_type", "refers_to")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

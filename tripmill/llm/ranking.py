@@ -34,7 +34,7 @@ def totals_before(
     sums = sums.agg(*(total(value).alias(name) for name, value in values.items()))
     carried = F.struct(*(before(F.col(name), group, [block]).alias(name) for name in values))
     lifted = df.select("*", cell).join(sums.select(cell, carried.alias("_carried")).hint("shuffle_hash"), "_cell")
-    results = {name: combine(F.col("_carried")[name], before(value, ["_cell"], order)) for name, value in values.items()}
+    results = {name: combine(F.col("_carried")[name], before(values[name], ["_cell"], order)) for name in values}
     return lifted.withColumns(results).drop("_cell", "_carried")
 
 

@@ -30,4 +30,5 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     """A table that travels inside the query plan. The caller must know a bound for its size."""
     names = StructType.fromDDL(schema).names
     text = json.dumps([dict(zip(names, row, strict=True)) for row in rows])
-    return F.broadcast(spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{schema}>>"))))
+    parsed = F.from_json(F.lit(text), f"array<struct<{schema}>>")
+    return F.broadcast(spark.range(1, numPartitions=1).select(F.inline(parsed)))

@@ -40,7 +40,7 @@ _TOKEN_PART = re.compile(r"[A-Za-z0-9]{20,}")
 _STEPS_PER_DECADE, _LEAST_P_VALUE = 32, 1e-18
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
-_TRIALS = pa.list_(pa.struct({"encoding": pa.string(), "band": pa.int32(), "evidence": pa.int32(), "token": pa.binary()}))
+_TRIAL = pa.struct({"encoding": pa.string(), "band": pa.int32(), "evidence": pa.int32(), "token": pa.binary()})
 
 
 class Span(NamedTuple):
@@ -86,8 +86,9 @@ def dismissal_levels(docs: DataFrame, false_discovery_rate: float) -> dict[tuple
     Distinct tokens are counted, so copies of one document cannot move a level. The result has
     at most 32 bands for each encoding.
     """
-    trials = docs.select(F.inline_outer(_map_suspects(docs, lambda text: [t for _, t in _trials(text)], _TRIALS)))
-    histogram = trials.dropna().groupBy("encoding", "band", "evidence").agg(F.count_distinct("token").alias("tokens"))
+    by_text = _map_suspects(docs, lambda text: [trial for _, trial in _trials(text)], pa.list_(_TRIAL))
+    trials = docs.select(F.inline_outer(by_text)).dropna()
+    histogram = trials.groupBy("encoding", "band", "evidence").agg(F.count_distinct("token").alias("tokens"))
     family = Window.partitionBy("encoding", "band")
     rank = F.sum("tokens").over(family.orderBy(F.desc("evidence")))
     allowed = false_discovery_rate * rank / F.sum("tokens").over(family)

@@ -58,7 +58,9 @@ def capacities(rows: int, shards: int, slack: float) -> list[int]:
     return [rows // shards + (shard < rows % shards) for shard in range(shards)]
 
 
-def overflow_clockwise(loads: Mapping[tuple[int, int], int], ring: Sequence[Node], limits: Sequence[int]) -> Iterator[Share]:
+def overflow_clockwise(
+    loads: Mapping[tuple[int, int], int], ring: Sequence[Node], limits: Sequence[int]
+) -> Iterator[Share]:
     """Divide the rows of each tier and arc among shards, higher tiers first.
 
     Within a tier all arcs advance one node at a time, so no row is displaced by one that overflowed.

@@ -48,11 +48,12 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     fingerprint = map_texts(docs.sparkSession, lambda texts: _fingerprints(texts, shingle_words), pa.int64())
     rows = materialize(wrap(docs, without=["text"], seniority=_seniority(), fingerprint=fingerprint))
     # Copies become one node here, before any search, and are reduced in each task before the shuffle.
-    nodes = materialize(rows.groupBy("fingerprint").agg(F.min("seniority").alias("first"), F.count("*").alias("copies")))
+    nodes = rows.groupBy("fingerprint").agg(F.min("seniority").alias("first"), F.count("*").alias("copies"))
+    nodes = materialize(nodes)
     components = connected_components(link_fingerprints(nodes, max_distance)).toDF("fingerprint", "component")
 
     shared = nodes.join(components, "fingerprint", "left").where(F.isnotnull("component") | (F.col("copies") > 1))
-    shared = materialize(shared.select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")))
+    shared = materialize(shared.withColumn("component", F.coalesce("component", "fingerprint")))
     leaders = shared.groupBy("component").agg(F.min("first").alias("leader"))
     led = shared.join(broadcast_if_small(materialize(leaders)), "component").select("fingerprint", "leader")
     rows = attach_summary(rows, led, ["fingerprint"], spread_by=["seniority"])
@@ -84,4 +85,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     leaders = _with_leaders(docs, shingle_words, max_distance).where(F.col("seniority") == F.col("leader"))
     rows = wrap(docs, seniority=_seniority())
     rows = rows.withColumn("rest", F.to_json(F.col("row").withField("text", F.isnull("row.text"))))
-    return unwrap(dedup_keep_first(rows, ["seniority"], ["rest"]).join(leaders.select("seniority"), "seniority", "left_semi"))
+    distinct = dedup_keep_first(rows, ["seniority"], ["rest"])
+    return unwrap(distinct.join(leaders.select("seniority"), "seniority", "left_semi"))

@@ -176,7 +176,8 @@ class Archive:
         payloads = payloads.agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
         repeated = payloads.where(F.col("copies") > 1).drop("copies")
         pages = attach_summary(pages, repeated, ["digest"], spread_by=["page_id"])
-        pages = pages.withColumn("original", F.when(~F.col("page_id").eqNullSafe(F.col("original.page_id")), F.col("original")))
+        is_original = F.col("page_id").eqNullSafe(F.col("original.page_id"))
+        pages = pages.withColumn("original", F.when(~is_original, F.col("original")))
         index = _map_to_rows(pages, partial(_write_files, self._records, date, max_file_bytes), _INDEX)
         index.write.options(**PARQUET_OPTIONS).parquet(self._index)
 

@@ -5,9 +5,9 @@ each is right when it votes, and how many texts are good (after Dawid and Skene)
 number of texts per pattern of votes, of which there are few, however large the corpus.
 """
 
-import string
 from collections.abc import Mapping
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +41,7 @@ LABELLERS = {
 SIGNALS = ("words", "symbols", "shouted", "plain", "stutter", "echoed", "top_word", "rhythm", "sentences")
 
 LOWER, UPPER, DIGIT, MARK, SYMBOL = 1, 2, 4, 8, 16
-_MEMBERS = {0: " ", LOWER: string.ascii_lowercase, UPPER: string.ascii_uppercase, DIGIT: string.digits, MARK: ".,;:?!'\"()-"}
+_MEMBERS = {0: " ", LOWER: ascii_lowercase, UPPER: ascii_uppercase, DIGIT: digits, MARK: ".,;:?!'\"()-"}
 # Bytes beyond ASCII count as small letters.
 _CLASSES = bytes(
     next((kind for kind, members in _MEMBERS.items() if chr(byte) in members), LOWER if byte > 127 else SYMBOL)
@@ -120,7 +120,8 @@ class LabelModel:
             good = sigmoid(_log_odds(model.good_share) + patterns @ _log_odds(model.accuracies))
             right = (counts * good) @ (patterns == GOOD) + (counts * (1 - good)) @ (patterns == BAD)
             better = cls((counts @ good + 1) / (counts.sum() + 2), (right + 2 * trust) / (cast + 2))
-            if max(abs(better.good_share - model.good_share), *np.abs(better.accuracies - model.accuracies)) < tolerance:
+            moved = np.append(better.accuracies - model.accuracies, better.good_share - model.good_share)
+            if np.abs(moved).max() < tolerance:
                 return better
             model = better
 
