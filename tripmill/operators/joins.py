@@ -16,13 +16,16 @@ MAX_BROADCAST_HASHES = 4_000_000
 _SALTS = 1 << 16
 
 
+def _stored_bytes(df: DataFrame) -> int:
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Hint a broadcast if the files behind `df` are small. This runs no job.
 
     A larger side gets a shuffle join, in which adaptive execution splits skewed partitions.
     """
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(df) if size <= max_bytes else df
+    return F.broadcast(df) if _stored_bytes(df) <= max_bytes else df
 
 
 def resolve_dimension_key(df: DataFrame, dimension: DataFrame, key: str, unknown: int = -1) -> DataFrame:
@@ -85,13 +88,13 @@ def attach_summary(
     """Left-join a narrow `summary`, unique on `keys`, to rows that may mostly share one key.
 
     This is a window aggregate without the one task that would hold a whole group. The summary
-    is computed and counted first, and broadcast if it is small. Otherwise rows are salted by a
+    is computed and measured first, and broadcast if it is small. Otherwise rows are salted by a
     hash of `spread_by`, which should tell the rows of one key apart, and each summary row is
     copied to just the salts that its key has: a hot key spreads over all tasks, and an ordinary
     key is not multiplied. Null matches null. `rows` may be read twice.
     """
     summary = materialize(summary)
-    if summary.count() <= max_broadcast_rows:
+    if _stored_bytes(summary) <= MAX_BROADCAST_BYTES and summary.count() <= max_broadcast_rows:
         return _join_null_safe(rows, F.broadcast(summary), keys, "left")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)))
     copies = _join_null_safe(salted.select(*keys, "_salt").distinct(), summary, keys, "inner")
