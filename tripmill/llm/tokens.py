@@ -1,23 +1,37 @@
-"""Token ids for many texts at once, with each distinct word encoded only once.
+"""Token ids for many texts at once, exactly as a `tokenizers` file gives them, but several times faster.
 
 A byte-level BPE tokenizer never joins a visible character with a space after it. Texts can thus
-be cut at such spaces and the parts encoded separately, with exactly the same result. Most parts
-have been seen before, which makes this several times faster than encoding whole texts.
+be cut at such spaces, and each distinct word encoded only once. Ordinary words go to `tiktoken`,
+loaded with the same vocabulary, if that is certain to merge bytes in the same way.
 """
 
+import json
 import os
+import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tripmill.llm.words import SPACE, bounds_of, slices
-from tripmill.llm.workers import chunks
 
 TOKEN_ID = np.dtype("<u4")
-_MAX_REMEMBERED_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 120
+
+# How byte-level tokenizers split a text before they merge its bytes.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Their vocabularies write these bytes as themselves, and the others as the characters from U+0100 on.
+_PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+
+# Words that fall apart again when they are put in a row.
+_JOINABLE = r"(?s)^ .*[^\x00-\x20\x{85}\pZ]$"
+# Libraries may know different versions of Unicode, but agree on the old alphabets and punctuation.
+_UNSETTLED = r"[^\x00-\x{52F}\x{2000}-\x{205F}]"
+# Merging by ranks takes quadratic time in the length of a word.
+_MAX_ORDINARY_BYTES = 256
 
 
 def _is_cut_at_spaces(tokenizer: Tokenizer) -> bool:
@@ -30,12 +44,29 @@ def _is_cut_at_spaces(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and isinstance(model, models.BPE)
-        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and not (model.dropout or model.ignore_merges or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
         and all(t.content.isascii() and " " not in t.content and not (t.lstrip or t.rstrip) for t in added)
     )
 
 
+def _as_ranks(tokenizer: Tokenizer) -> tiktoken.Encoding | None:
+    """The same encoding by ranks instead of listed merges, or None if the two could differ.
+
+    They cannot if ids rise with the merges and each token's own bytes merge into it: then the only
+    neighbours that ever spell a token are its listed pair.
+    """
+    merged = [left + right for left, right in json.loads(tokenizer.to_str())["model"]["merges"]]
+    model, ids = tokenizer.model, tokenizer.get_vocab()
+    if merged != sorted(set(merged), key=ids.get) or any(len(model.tokenize(token)) > 1 for token in merged):
+        return None
+    others = sorted(set(range(256)) - set(_PRINTABLE))
+    to_bytes = dict(enumerate(others, start=0x100))
+    tokens = (*pre_tokenizers.ByteLevel.alphabet(), *merged)
+    ranks = {token.translate(to_bytes).encode("latin-1"): ids[token] for token in tokens}
+    return tiktoken.Encoding("ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def _cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """The ends of the texts, and the spaces that surely follow a visible character.
 
@@ -49,60 +80,60 @@ def _cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-def _is_joinable(word: bytes) -> bool:
-    return word[0] == SPACE and not word.decode()[-1].isspace()
+def _contents(values: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
+    """The bytes and bounds behind a fresh array of large strings or binaries."""
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(values) + 1)
+    return data[: bounds[-1]], bounds
 
 
 class Encoder:
-    """A tokenizer without truncation or padding, and a bounded memory of the words it has encoded."""
+    """A tokenizer, given as JSON, that neither truncates nor pads nor adds special tokens."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _is_cut_at_spaces(self._tokenizer)
+        ranks = _as_ranks(self._tokenizer) if self._by_word else None
+        self._ordinary_ids = ranks.encode_to_numpy if ranks else self._ids
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._unusual = "|".join([_UNSETTLED, *(re.escape(token.content) for token in added)])
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-
-    def _ids(self, text: bytes) -> np.ndarray:
-        encoded = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
-        return np.array(encoded[0].ids, TOKEN_ID)
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode words as one text, which must fall apart just between them."""
-        ids = self._ids(b"".join(words))
-        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(list(map(len, words))))
-        self._known.update(zip(words, slices(ids, bounds * TOKEN_ID.itemsize).to_pylist(), strict=True))
-        self._known_bytes += ids.nbytes + sum(map(len, words)) + _BYTES_PER_ENTRY * len(words)
-
-    def _look_up(self, words: list[bytes]) -> pa.Array:
-        if self._known_bytes > _MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found = list(map(self._known.get, words))
-        unseen = {place: words[place] for place, ids in enumerate(found) if ids is None}
-        for joinable in chunks(filter(_is_joinable, unseen.values()), 1 << 13):
-            self._learn(joinable)
-        for place, word in unseen.items():
-            if word not in self._known:
-                self._learn([word])
-            found[place] = self._known[word]
-        return pa.array(found, pa.large_binary())
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN_ID)
+
+    def _encode_joined(self, words: pa.Array, encode: Callable[[str], np.ndarray]) -> pa.Array:
+        text, word_bounds = _contents(words)
+        ids = encode(text.to_pybytes().decode())
+        return slices(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds) * TOKEN_ID.itemsize)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, as bytes."""
+        joinable, unusual = (np.asarray(pc.match_substring_regex(words, p)) for p in (_JOINABLE, self._unusual))
+        unusual = unusual | (pc.binary_length(words).to_numpy() > _MAX_ORDINARY_BYTES)
+        ordinary, rare, loose = map(np.flatnonzero, (joinable & ~unusual, joinable & unusual, ~joinable))
+        encoded = [
+            self._encode_joined(words.take(ordinary), self._ordinary_ids),
+            self._encode_joined(words.take(rare), self._ids),
+            pa.array([self._ids(word).tobytes() for word in words.take(loose).to_pylist()], pa.large_binary()),
+        ]
+        return pa.concat_arrays(encoded).take(np.argsort(np.concatenate([ordinary, rare, loose]), kind="stable"))
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds between the texts. Broken UTF-8 reads as U+FFFD."""
+        texts = [text if text.isascii() else text.decode(errors="replace").encode() for text in texts]
         if not self._by_word or not any(texts):
-            encoded = list(map(self._ids, texts))
+            encoded = [self._ids(text.decode()) for text in texts]
             return np.concatenate(encoded), bounds_of(list(map(len, encoded)))
-        texts = [text if text.isascii() else text.decode(errors="replace").encode() for text in texts]
         data, text_bounds = np.frombuffer(b"".join(texts), np.uint8), bounds_of(list(map(len, texts)))
         cuts = _cuts(data, text_bounds)
         words = slices(data, cuts).dictionary_encode()
-        _, offsets, ids = self._look_up(words.dictionary.to_pylist()).take(words.indices).buffers()
-        bounds = np.frombuffer(offsets, np.int64, len(cuts))[np.searchsorted(cuts, text_bounds)] // TOKEN_ID.itemsize
-        return np.frombuffer(ids, TOKEN_ID, bounds[-1]), bounds
+        ids, word_bounds = _contents(self._encode_words(words.dictionary.view(pa.large_string())).take(words.indices))
+        return np.frombuffer(ids, TOKEN_ID), word_bounds[np.searchsorted(cuts, text_bounds)] // TOKEN_ID.itemsize
 
 
 @lru_cache(maxsize=1)
