@@ -18,3 +18,15 @@ def docs(spark, rows):
 @pytest.fixture(scope="session")
 def no_docs(spark):
     return made_up.frame(spark, [])
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def any_join_plan(request, spark, monkeypatch):
+    """Runs a test a second time with the salted and shuffled joins that large inputs get."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(setting)
+    if request.param == "shuffled":
+        monkeypatch.setattr("tripmill.operators.joins._stored_bytes", lambda df: 1 << 50)
+        spark.conf.set(setting, "-1")
+    yield
+    spark.conf.set(setting, usual)

@@ -35,8 +35,9 @@ def brute_force(rows: list[tuple], rules: QualityRules) -> list[tuple]:
         counts = Counter(windows)
         repeated = {first + i for first, window in enumerate(windows) if counts[window] > 1 for i in range(8)}
         failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
-        limit = max(rules.max_line_documents, rules.max_line_share * len(of_host[host]))
-        frequent = {line for line in worded if len(with_line[host, normalised(line)]) > limit}
+        hosts = {other for _, same, other in rows if same == text}
+        limits = {each: max(rules.max_line_documents, rules.max_line_share * len(of_host[each])) for each in hosts}
+        frequent = {line for line in worded for each in hosts if len(with_line[each, normalised(line)]) > limits[each]}
         removed = tuple(number for number, line in enumerate(lines) if line in frequent)
         left = len(words) - sum(len(WORD.findall(lines[i])) for i in removed)
         kept = not failed and not (removed and (left < 10 or left < 0.3 * len(words)))
@@ -54,7 +55,7 @@ def site(rows) -> list[tuple]:
     pages = [(100 + n, f"{body(n, 30)}\n\n{spellings[n % 4]}\n{body(n + 50, 3)}", h) for n, h in enumerate(hosts)]
     thin = [(200, f"{body(30, 9)}\n{FOOTER}", "shop"), (201, f"{FOOTER}\n{body(31, 10)}", "shop")]
     copies = [(300 + number, prose(40, 90), "shop") for number in range(30)]
-    return [*rows, *pages, pages[0], *thin, *copies]
+    return [*rows, *pages, pages[0], (150, pages[0][1], "mirror"), *thin, *copies]
 
 
 @pytest.mark.parametrize("rules", [RULES, replace(RULES, count_copies=True, max_line_share=0.25)])
@@ -64,6 +65,7 @@ def test_verdicts_match_brute_force(spark, site, rules):
     assert Counter(as_tuples) == Counter(brute_force(site, rules))
 
 
+@pytest.mark.usefixtures("any_join_plan")
 def test_boilerplate_goes_and_so_do_depleted_documents(spark, site):
     found = without_clashes(apply_quality_rules(with_clashes(frame(spark, site)), RULES))
     expected = [
@@ -73,7 +75,7 @@ def test_boilerplate_goes_and_so_do_depleted_documents(spark, site):
     ]
     assert Counter(tuple(row.values()) for row in found) == Counter(expected)
     texts = {row["doc_id"]: row["text"] for row in found}
-    assert texts[100] == f"{body(0, 30)}\n\n{body(50, 3)}" and FOOTER in texts[112]
+    assert texts[100] == texts[150] == f"{body(0, 30)}\n\n{body(50, 3)}" and FOOTER in texts[112]
     assert 200 not in texts and texts[201] == body(31, 10) and texts[329] == prose(40, 90)
 
 

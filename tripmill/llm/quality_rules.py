@@ -15,7 +15,7 @@ from xxhash import xxh3_64_intdigest
 from tripmill.llm.rows import unwrap, utf8, wrap
 from tripmill.llm.words import AS_WRITTEN, LOWER_CASED, SPACE, Words, bounds_of, slices, starts_character
 from tripmill.llm.workers import map_texts
-from tripmill.operators.joins import broadcast_if_small
+from tripmill.operators.joins import attach_summary, broadcast_if_small
 from tripmill.sources.scratch import materialize
 
 SYMBOLS = b"#*$%&|<>"
@@ -39,6 +39,8 @@ class QualityRules:
 
     Documents are distinct by their text. Otherwise a page that was fetched often would wipe
     itself out, where deduplication should keep one copy; `count_copies` asks for that anyway.
+    For the same reason a text that several hosts have loses the boilerplate of each of them
+    everywhere, so that its copies remain copies.
     """
 
     min_words: int = 20
@@ -76,9 +78,9 @@ def _profile(texts: list[bytes], repeat_window: int) -> pa.Array:
     return pa.StructArray.from_arrays([*measures, grouped], type=_PROFILE)
 
 
-def _identity(host: str) -> Column:
-    """Tells documents apart even if their ids are null or repeated."""
-    return F.struct("doc_id", F.xxhash64(host, utf8()).alias("content"))
+def _content() -> Column:
+    """Stands for a text, whatever its id."""
+    return F.struct(F.xxhash64(utf8()).alias("hash"), F.crc32(utf8()).alias("checksum"))
 
 
 def _boilerplate(profiles: DataFrame, lines: DataFrame, rules: QualityRules) -> DataFrame:
@@ -86,7 +88,7 @@ def _boilerplate(profiles: DataFrame, lines: DataFrame, rules: QualityRules) ->
 
     A distinct count shuffles by the counted value too, which spreads a large host or a common line.
     """
-    documents = F.count_distinct("document" if rules.count_copies else "document.content")
+    documents = F.count_distinct("document")
     hosts = profiles.groupBy("host").agg(documents.alias("of_host"))
     common = lines.groupBy("host", "line").agg(documents.alias("with_line"))
     common = common.where(F.col("with_line") > rules.max_line_documents).join(hosts, "host")
@@ -96,14 +98,15 @@ def _boilerplate(profiles: DataFrame, lines: DataFrame, rules: QualityRules) ->
 
 def _verdicts(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
     profile = map_texts(docs.sparkSession, lambda texts: _profile(texts, rules.repeat_window), _PROFILE)
-    profiles = wrap(docs, without=["text"], document=_identity(host), host=F.xxhash64(host), profile=profile)
-    row_id = F.monotonically_increasing_id().alias("row_id")
-    profiles = materialize(profiles.select("row", row_id, "document", "host", "profile.*"))
+    profiles = wrap(docs, without=["text"], content=_content(), host=F.xxhash64(host), profile=profile)
+    document = F.xxhash64("content", "row.doc_id") if rules.count_copies else F.col("content.hash")
+    profiles = materialize(profiles.select("row", "content", document.alias("document"), "host", "profile.*"))
 
-    lines = profiles.select("row_id", "document", "host", F.posexplode("lines").alias("number", "hashed"))
+    lines = profiles.select("content", "document", "host", F.posexplode("lines").alias("number", "hashed"))
     lines = lines.select("*", "hashed.*").where(F.col("words") > 0)
     removed = lines.join(broadcast_if_small(_boilerplate(profiles, lines, rules)), ["host", "line"], "left_semi")
-    losses = removed.groupBy("row_id").agg(F.collect_list("number").alias("numbers"), F.sum("words").alias("lost"))
+    by_text = removed.select("content", "number", "words").distinct().groupBy("content")
+    losses = by_text.agg(F.collect_list("number").alias("numbers"), F.sum("words").alias("lost"))
 
     words, left = F.col("n_words"), F.col("n_words") - F.coalesce("lost", F.lit(0))
     base_failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
@@ -114,7 +117,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
         "words_left": left,
         "kept": ~base_failed & ~depleted,
     }
-    return profiles.join(losses, "row_id", "left").withColumns(verdict)
+    return attach_summary(profiles, losses, ["content"], spread_by=["row.doc_id"]).withColumns(verdict)
 
 
 def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
@@ -137,8 +140,8 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules(), host:
 def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
     """The rows that `judge_documents` keeps, with the same columns and without boilerplate lines."""
     affected = _verdicts(docs, rules, host).where(~F.col("kept") | (F.size("removed_lines") > 0))
-    affected = materialize(affected.select("document", "kept", "removed_lines").distinct())
-    rows = wrap(docs, document=_identity(host)).join(broadcast_if_small(affected), "document", "left")
+    affected = affected.select("content", "kept", "removed_lines").distinct()
+    rows = attach_summary(wrap(docs, content=_content()), affected, ["content"], spread_by=["row.doc_id"])
     rows = rows.where(F.coalesce("kept", F.lit(True)))
     rows = rows.withColumn("lines", F.when(F.col("kept"), F.split("row.text", "\n")))
     numbers_left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
