@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from tests.llm.made_up import frame, with_clashes
 from tripmill.llm.chat import format_conversations, maximal_conversations
 
@@ -12,6 +14,7 @@ def rendered(*turns: tuple[str, str]) -> str:
     return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
 
 
+@pytest.mark.usefixtures("any_join_plan")
 def test_snapshots_collapse_as_by_comparing_all_pairs(spark):
     draw = random.Random(2)
     roles = ["user", "assistant"] * 3

@@ -23,6 +23,8 @@ from tripmill.operators.joins import broadcast_if_small
 from tripmill.sources.files import PARQUET_OPTIONS
 from tripmill.sources.scratch import materialize
 
+# The ring bounds all that is collected or broadcast: a few counts and shares for each of its arcs.
+MAX_NODES = 1 << 18
 # From this tier on, the rows of one key are ranked in several blocks.
 _HOT_TIER = 7
 _ROWS_PER_BLOCK = 50_000
@@ -104,8 +106,8 @@ def assign_shards(
     of one key are ordered by a hash of `doc_id`, which may be null, and repeated rows each get a
     slot. Other columns pass through unless a result has their name. An empty table stays empty.
     """
-    if shards < 1 or virtual_nodes < 1 or slack < 0:
-        raise ValueError("shards and virtual_nodes must be positive, and slack must not be negative")
+    if min(shards, virtual_nodes) < 1 or shards * virtual_nodes > MAX_NODES or slack < 0:
+        raise ValueError(f"a ring needs from 1 to {MAX_NODES} nodes in all, and slack must not be negative")
     spark = docs.sparkSession
     ring = build_ring(spark, shards, virtual_nodes)
     rows = wrap(docs, point=F.xxhash64(key), lot=F.xxhash64("doc_id"))
