@@ -1,5 +1,7 @@
 """The command line, from made-up files to answers."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -44,8 +46,10 @@ def test_two_deliveries_from_files_to_answers(run, lake, landing, tmp_path):
     assert run("query", lake.root, "check_relationships", "--output", tmp_path / "orphans")[0] == 0
     assert pq.read_table(tmp_path / "orphans")["missing_key"].to_pylist() == [5]
 
-    _, output = run("compact", lake.root, "dim_zone")
-    assert f"{lake.root}/gold/dim_zone/write=" in output
+    from_an_earlier_run = Path(lake.root, "gold/dim_zone/write=earlier")
+    from_an_earlier_run.mkdir()
+    assert run("compact", lake.root, "dim_zone") == (0, f"{from_an_earlier_run}\n")
+    assert lake.table("dim_zone").read_storage().count() == 2
 
 
 def test_what_did_arrive_can_be_built_and_corrected_after_a_missing_month(run, lake, landing):

@@ -20,7 +20,8 @@ _ANY_SIZE = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(
 # A name that no record can know, and so cannot imitate.
 _SEAL = f"seal_{uuid.uuid4().hex[:12]}"
 # Variants are built by recursion, which deeper values would take past the end of the stack.
-_VARIANT_DEPTH = 256
+# A short record cannot, so its brackets need no counting.
+_VARIANT_DEPTH, _SHORT_RECORD = 256, 1000
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _MAY_HOLD_INEXACT_NUMBER = r"\d(?:[eE]|[\d.]{37})"
@@ -72,7 +73,7 @@ def _parse_as(raw: Column, data_type: str, depth: int, seal_of: Callable[[Column
         brackets = sum(F.octet_length(text) - F.octet_length(F.replace(text, F.lit(bracket))) for bracket in "[{")
         shallow = F.concat(opening, text, F.lit(closing + "}"))
         deep = F.concat(opening, _cut_to_depth(text, depth), F.lit(closing + ',"whole":'), text, F.lit("}"))
-        return F.when(brackets <= _VARIANT_DEPTH, shallow).otherwise(deep)
+        return F.when((F.octet_length(text) > _SHORT_RECORD) & (brackets > _VARIANT_DEPTH), deep).otherwise(shallow)
 
     def is_sound(found: Column) -> Column:
         return found["damaged"].isNull() & (F.size(found[_SEAL]) == 2) & seal_of(F.get(found[_SEAL], 1)).isNotNull()

@@ -37,6 +37,11 @@ class Field:
         return f"{self.name}_failed"
 
 
+@built_once
+def _values(raw: str, *fields: Field) -> Column:
+    return pick_values(F.col(raw), [key for field in fields for key in field.raw_keys])
+
+
 @built_once
 def _tokens(raw: str, *fields: Field) -> dict[str, Column]:
     positions = count()
@@ -52,8 +57,7 @@ def extract_fields(df: DataFrame, raw: str, fields: Sequence[Field]) -> DataFram
     The first spelling that is present wins even if its value will not convert, so a bad value
     cannot hide behind an older key. Unlisted keys are ignored.
     """
-    values = pick_values(F.col(raw), [key for field in fields for key in field.raw_keys])
-    return df.withColumn(raw, values).withColumns(_tokens(raw, *fields)).drop(raw)
+    return df.withColumn(raw, _values(raw, *fields)).withColumns(_tokens(raw, *fields)).drop(raw)
 
 
 @built_once

@@ -67,7 +67,7 @@ def append_new_rows(table: Table, batch: DataFrame, scope: Column | None = None)
     if table.exists():
         stored = table.read()
         batch = unseen_rows(batch, stored if scope is None else stored.where(scope), table.key)
-    return table.read_slices(table.append(batch)).count()
+    return table.count(table.append(batch))
 
 
 def _unseen_positions(batch: DataFrame, stored: DataFrame, extents: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -178,7 +178,7 @@ Merge = Callable[[Table, DataFrame], int]
 def replace_rows(table: Table, batch: DataFrame) -> int:
     """The merge of a full refresh: whatever was stored, in any partition, is discarded."""
     table.replace(batch)
-    return table.read().count()
+    return table.count(table.slices())
 
 
 def load_increment(

@@ -18,7 +18,7 @@ from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
@@ -41,7 +41,7 @@ class Description:
 
 @dataclass(frozen=True)
 class _Version:
-    """By slice: its folder, the `ranges` of its tracked columns, and its `files` if some have been retired."""
+    """By slice: its folder, its `rows` and tracked `ranges` as written, and its `files` if some are retired."""
 
     number: int = 0
     schema: StructType | None = None
@@ -49,6 +49,7 @@ class _Version:
     folders: dict[str, str] = field(default_factory=dict)
     ranges: dict[str, dict[str, list]] = field(default_factory=dict)
     files: dict[str, list[str]] = field(default_factory=dict)
+    rows: dict[str, int] = field(default_factory=dict)
 
 
 def _partition_of(slice_id: str) -> str:
@@ -96,6 +97,13 @@ class Table:
         paths = [f"{version.folders[id_]}/{file}" for id_ in ids for file in version.files.get(id_, [""])]
         return self._scan(version.schema, paths)
 
+    def count(self, slices: Collection[str]) -> int:
+        """The number of rows in some slices, from the version file if it knows them."""
+        version = self._latest()
+        if all(id_ in version.rows and id_ not in version.files for id_ in slices):
+            return sum(version.rows[id_] for id_ in slices)
+        return self.read_slices(slices).count()
+
     def read_storage(self) -> DataFrame:
         """Every data file in the table's folder, used or not, with Spark's `_metadata` column."""
         return self.spark.read.schema(self._written().schema.add("write", "string")).parquet(self.path)
@@ -247,14 +255,13 @@ class Table:
             slices[f"{write}/{'' if value == _EMPTY_PARTITION else unquote(value)}"] = f"{folder}/{name}"
         return slices
 
-    def _measure(self, schema: StructType, added: Mapping[str, str]) -> dict[str, dict[str, list]]:
+    def _measure(self, schema: StructType, added: Mapping[str, str]) -> list[Row]:
         if not (self.tracked and added):
-            return {}
+            return []
         instants = {column.name for column in schema if column.dataType == TimestampType()}
         values = {name: f"unix_micros({name})" if name in instants else name for name in self.tracked}
         extremes = (F.expr(f"array(min({value}), max({value})) AS {name}") for name, value in values.items())
-        measured = self._scan(schema, added.values()).groupBy(SLICE).agg(*extremes).collect()
-        return {row[SLICE]: {name: row[name] for name in self.tracked} for row in measured}
+        return self._scan(schema, added.values()).groupBy(SLICE).agg(F.count("*"), *extremes).collect()
 
     def _commit(self, kept: _Version, added: Mapping[str, str]) -> None:
         def described(column: StructField) -> StructField:
@@ -262,11 +269,14 @@ class Table:
             metadata = {"comment": comment} if comment else column.metadata
             return StructField(column.name, column.dataType, metadata=metadata)
 
-        folders = kept.folders | added
-        ranges = {id_: kept.ranges[id_] for id_ in folders if id_ in kept.ranges} | self._measure(kept.schema, added)
-        files = {id_: kept.files[id_] for id_ in folders if id_ in kept.files}
+        def still_used(by_slice: dict) -> dict:
+            return {id_: value for id_, value in by_slice.items() if id_ in kept.folders}
+
+        ranges, files, rows = map(still_used, (kept.ranges, kept.files, kept.rows))
+        for id_, count, *extremes in self._measure(kept.schema, added):
+            rows[id_], ranges[id_] = count, dict(zip(self.tracked, extremes, strict=True))
         schema, about = StructType(list(map(described, kept.schema))), self.description.table or kept.description
-        self._publish(_Version(kept.number + 1, schema, about, folders, ranges, files))
+        self._publish(_Version(kept.number + 1, schema, about, kept.folders | added, ranges, files, rows))
 
     def _latest(self) -> _Version:
         newest = self._at(_VERSIONS).last_match()
