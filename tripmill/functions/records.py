@@ -17,6 +17,8 @@ NUMBER_MARK = "\ufdd0"
 _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 _ANY_SIZE = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
+# The one limit of the parser that no option lifts.
+_LONGEST_KEY = 50_000
 # A name that no record can know, and so cannot imitate.
 _SEAL = f"seal_{uuid.uuid4().hex[:12]}"
 # Variants are built by recursion, which deeper values would take past the end of the stack.
@@ -48,6 +50,14 @@ def _with_exact_numbers(raw: Column) -> Column:
     return F.when(raw.rlike(_MAY_HOLD_INEXACT_NUMBER), marked).otherwise(raw)
 
 
+def _with_readable_keys(raw: Column) -> Column:
+    """Shorten the keys that would make the parser give up the whole record. A character may count twice there."""
+    character, length = r'(?:[^"\\]|\\u\w{4}|\\.)', _LONGEST_KEY // 2
+    up_to_the_next = rf'\G((?:[^"]++|(?!"{character}{{{length},}}+"\s*+:){_STRING})*+"{character}{{{length}}}+)'
+    shortened = F.regexp_replace(raw, f'{up_to_the_next}{character}*+"', '$1"')
+    return F.when(F.octet_length(raw) > _LONGEST_KEY, shortened).otherwise(raw)
+
+
 def _cut_to_depth(raw: Column, depth: int) -> Column:
     """The same JSON text, with arrays and objects emptied that lie inside `depth` others."""
 
@@ -80,7 +90,8 @@ def _parse_as(raw: Column, data_type: str, depth: int, seal_of: Callable[[Column
 
     schema = f"{_SEAL} array<{data_type}>, damaged string"
     # Lists of one item let each step use the result of the one before without computing it again.
-    parsed = F.transform(F.array(raw), lambda text: F.from_json(envelope(text), schema, _STRICT_JSON | _ANY_SIZE))
+    texts = F.transform(F.array(raw), _with_readable_keys)
+    parsed = F.transform(texts, lambda text: F.from_json(envelope(text), schema, _STRICT_JSON | _ANY_SIZE))
     return F.get(F.filter(parsed, is_sound), 0)[_SEAL][0]
 
 
