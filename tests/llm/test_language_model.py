@@ -82,7 +82,7 @@ def test_word_order_and_skipped_words_are_learned(spark):
 
 def test_empty_tables(spark, no_docs):
     model = train_language_model(no_docs)
-    (scored,) = model.score(from_texts(spark, ["never seen"])).collect()
-    assert (scored.n_tokens, scored.n_known, scored.base_score) == (3, 0, 0)
+    (scored,) = model.score(from_texts(spark, ["never seen"]).select("text")).collect()
+    assert scored[:3] == (3, 0, 0)
     assert scored.score == pytest.approx(-3 * math.log10(2048))
     assert model.score(no_docs).collect() == []

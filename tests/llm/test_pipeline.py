@@ -1,10 +1,11 @@
 """The documents, the benchmark item and the credential here are made up for the tests."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -60,5 +61,16 @@ def test_the_sequences_hold_the_cleaned_texts(outputs):
     assert {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()} == expected
 
 
+@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
+def test_each_stage_takes_odd_rows_by_itself(spark, rows, tmp_path, stage):
+    folder = write_folder(spark, tmp_path, [row[:2] for row in rows])
+    odd_columns = {"source": F.lit(None).cast("string"), "tags": F.expr("map(1, 2)")}
+    docs = read_table(spark, folder, "documents").withColumns(odd_columns)
+    kept = Counter(row.doc_id for row in stage(spark, docs, folder).collect())
+    null_text, ordinary, repeated = kept[0], kept[19], kept[20]
+    assert null_text == (0 if stage is corpus_pipeline.quality_rules else 1)
+    assert (ordinary, repeated) == (1, 1 if stage is corpus_pipeline.near_duplicates else 2)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [])).collect() == []

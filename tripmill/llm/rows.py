@@ -1,23 +1,29 @@
 """Carrying a caller's columns through an operator, whatever they are called."""
 
 import json
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Parquet cannot store a struct without fields.
+_NO_COLUMN = f"none_{uuid.uuid4().hex}"
+
 
 def wrap(df: DataFrame, /, *, without: Sequence[str] = (), **working: Column) -> DataFrame:
     """Fold the columns of `df` into one struct, `row`, and put the `working` columns beside it."""
-    carried = ("`" + name.replace("`", "``") + "`" for name in df.drop(*without).columns)
-    return df.select(F.struct(*carried).alias("row"), *(column.alias(name) for name, column in working.items()))
+    carried = ["`" + name.replace("`", "``") + "`" for name in df.drop(*without).columns]
+    row = F.struct(*carried or [F.lit(True).alias(_NO_COLUMN)])
+    return df.select(row.alias("row"), *(column.alias(name) for name, column in working.items()))
 
 
 def unwrap(df: DataFrame, /, *kept: str, **computed: Column) -> DataFrame:
     """Undo `wrap` and append result columns, which replace any carried ones of the same name."""
     results = {name: F.col(name) for name in kept} | computed
-    carried = {name: F.col("row")[name] for name in df.schema["row"].dataType.names if name.lower() not in results}
+    names = df.schema["row"].dataType.names
+    carried = {name: F.col("row")[name] for name in names if name.lower() not in (*results, _NO_COLUMN)}
     return df.select(*(column.alias(name) for name, column in (carried | results).items()))
 
 
