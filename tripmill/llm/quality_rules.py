@@ -117,7 +117,8 @@ def _verdicts(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
         "words_left": left,
         "kept": ~base_failed & ~depleted,
     }
-    return attach_summary(profiles, losses, ["content"], spread_by=["row.doc_id"]).withColumns(verdict)
+    # The losses grow with the corpus, so they are joined with a salt and never broadcast.
+    return attach_summary(profiles, losses, ["content"], ["row.doc_id"], max_broadcast_rows=0).withColumns(verdict)
 
 
 def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
@@ -140,8 +141,10 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules(), host:
 def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
     """The rows that `judge_documents` keeps, with the same columns and without boilerplate lines."""
     affected = _verdicts(docs, rules, host).where(~F.col("kept") | (F.size("removed_lines") > 0))
-    affected = affected.select("content", "kept", "removed_lines").distinct()
-    rows = attach_summary(wrap(docs, content=_content()), affected, ["content"], spread_by=["row.doc_id"])
+    # The id is part of the key, so that the copies of a text spread over all tasks.
+    key = F.struct("row.doc_id", "content").alias("key")
+    affected = materialize(affected.select(key, "kept", "removed_lines").distinct())
+    rows = wrap(docs, content=_content()).select("row", key).join(affected, "key", "left")
     rows = rows.where(F.coalesce("kept", F.lit(True)))
     rows = rows.withColumn("lines", F.when(F.col("kept"), F.split("row.text", "\n")))
     numbers_left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed_lines")
