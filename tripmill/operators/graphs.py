@@ -84,10 +84,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
             stepped = F.broadcast(stepped) if few_nodes else stepped
             flows = walk.join(stepped, F.col("source").eqNullSafe(F.col("node")))
             stepped = flows.groupBy(F.col("target").alias("node")).agg(F.expr("sum(score * chance) AS score"))
-        stepped = passes.store(stepped)
-        compared = stepped.join(scores.toDF("node", "earlier"), "node")
-        moved, mass = compared.agg(F.expr("sum(abs(score - earlier))"), F.sum("score")).fillna(0.0).first()
-        scores = stepped
+        compared = passes.store(stepped.join(scores.toDF("node", "earlier"), "node", "left"))
+        sums = compared.where(F.isnotnull("node")).agg(F.expr("sum(abs(score - earlier))"), F.sum("score"))
+        moved, mass = sums.fillna(0.0).first()
+        scores = compared.drop("earlier")
     return scores.where(F.isnotnull("node")).select("node", F.try_divide("score", F.lit(mass)).alias("score"))
 
 
