@@ -96,15 +96,22 @@ def _parse_as(raw: Column, data_type: str, depth: int, seal_of: Callable[[Column
 
 
 def pick_values(raw: Column, keys: Sequence[str]) -> Column:
-    """Parse a record once into a struct of variants whose field `_i` holds `keys[i]`.
+    """Parse a record into a struct of variants whose field `_i` holds `keys[i]`.
 
     Keys match case-sensitively. Fields are numbered because Spark could not tell apart two
-    names that differ only in case. Text that is no JSON object gives null.
+    names that differ only in case. Text that is no JSON object gives null. Only a record of
+    which a value came back as a double is parsed a second time, with its numbers marked.
     """
     by_key = ", ".join(f"`{key.replace('`', '``')}` variant" for key in (*keys, _SEAL))
-    by_position = ", ".join(f"_{position} variant" for position in range(len(keys) + 1))
-    values = _parse_as(_with_exact_numbers(raw), f"struct<{by_key}>", 1, lambda item: item[_SEAL])
-    return values.cast(f"struct<{by_position}>")
+    by_position = "struct<" + ", ".join(f"_{position} variant" for position in range(len(keys) + 1)) + ">"
+
+    def attempt(values: Column, is_first: Column) -> Column:
+        types = F.array(*(F.schema_of_variant(values[f"_{position}"]) for position in range(len(keys))))
+        text = F.when(is_first, raw).otherwise(_with_exact_numbers(raw))
+        parsed = _parse_as(text, f"struct<{by_key}>", 1, lambda item: item[_SEAL]).cast(by_position)
+        return F.when(is_first | F.array_contains(types, "DOUBLE"), parsed).otherwise(values)
+
+    return F.aggregate(F.lit([True, False]), F.lit(None).cast(by_position), attempt)
 
 
 def all_values(raw: Column) -> Column:
