@@ -73,13 +73,13 @@ class Expectation:
 
 
 def _offences(tables: Mapping[str, DataFrame], name: str, suite: Sequence[Expectation]) -> Iterator[DataFrame]:
-    """One row per failure in a table, with the table, the column and the kind of check."""
+    """The table, column, kind of check and count 1 of each failure that needs no counting of keys."""
     rows, own = tables[name], [expected for expected in suite if expected.table == name]
 
     def labelled(found: DataFrame, kind: str, column: str | None = None) -> DataFrame:
-        return found.select(F.lit(name), F.lit(column) if column else "column_name", F.lit(kind))
+        return found.select(F.lit(name), F.lit(column) if column else "column_name", F.lit(kind), F.lit(1))
 
-    if required := [expected.column for expected in own if expected.not_null]:
+    if required := [expected.column for expected in own if expected.not_null and not expected.unique]:
         incomplete = rows.where(" OR ".join(f"`{column}` IS NULL" for column in required))
         yield labelled(check_not_null(incomplete, required), "not_null")
     if parents := {each.column: tables[each.parent[0]].select(each.parent[1]) for each in own if each.parent}:
@@ -90,16 +90,18 @@ def _offences(tables: Mapping[str, DataFrame], name: str, suite: Sequence[Expect
             yield labelled(unlisted.distinct(), "accepted_values", expected.column)
 
 
-def _repeated_keys(tables: Mapping[str, DataFrame], suite: Sequence[Expectation]) -> Iterator[DataFrame]:
-    """One row per value that repeats in a unique column. All such columns share one shuffle."""
+def _key_offences(tables: Mapping[str, DataFrame], suite: Sequence[Expectation]) -> Iterator[DataFrame]:
+    """Like `_offences` for the nulls and repeated values of unique columns, which all share one shuffle."""
     keys = [
-        tables[each.table].select(*map(F.lit, (each.table, each.column, "unique")), F.col(each.column).cast("string"))
+        tables[each.table].select(F.lit(each.table), F.lit(each.column), F.col(each.column).cast("string"))
         for each in suite
         if each.unique
     ]
     if keys:
-        counted = reduce(DataFrame.union, keys).toDF(*_CHECK, "value").groupBy(*_CHECK, "value").count()
-        yield counted.where("count > 1 AND value IS NOT NULL").select(*_CHECK)
+        values = reduce(DataFrame.union, keys).toDF("table_name", "column_name", "value")
+        offending = values.groupBy(values.columns).count().where("count > 1 OR value IS NULL")
+        verdict = ("if(value IS NULL, 'not_null', 'unique')", "if(value IS NULL, count, 1)")
+        yield offending.selectExpr("table_name", "column_name", *verdict)
 
 
 def run_checks(tables: Mapping[str, DataFrame], suite: Sequence[Expectation]) -> DataFrame:
@@ -111,7 +113,9 @@ def run_checks(tables: Mapping[str, DataFrame], suite: Sequence[Expectation]) ->
     """
     rows = [(expected.table, expected.column, kind, 0) for expected in suite for kind in expected.kinds()]
     found = [part for name in dict.fromkeys(row[0] for row in rows) for part in _offences(tables, name, suite)]
-    found = reduce(DataFrame.union, [*found, *_repeated_keys(tables, suite)]).select("*", F.lit(1))
-    declared = small_frame(found.sparkSession, rows, "table_name string, column_name string, kind string, one int")
-    failures = F.sum("one")
-    return declared.union(found).groupBy(*_CHECK).agg(failures.alias("failures"), (failures == 0).alias("passed"))
+    found += _key_offences(tables, suite)
+    declared = small_frame(found[0].sparkSession, rows, "table_name string, column_name string, kind string, n bigint")
+    checks = reduce(DataFrame.union, found, declared).groupBy(*_CHECK)
+    # Only a declared check has a row that counts nothing.
+    counted = checks.agg(F.sum("n").alias("failures"), F.min("n").alias("least")).where("least = 0")
+    return counted.select(*_CHECK, "failures", (F.col("failures") == 0).alias("passed"))
