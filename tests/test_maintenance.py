@@ -1,19 +1,36 @@
 """Restating, compacting and describing a built lake. All trips are made up."""
 
+from collections import defaultdict
+from datetime import timedelta
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import pytest
 
-from tests.comparing import assert_same_table, records_of, rows_of
-from tests.made_up import T2, T3, bronze, in_month, load, lookups, record, trip, write_month
-from tripmill.audits.queries import raw_fields_by_sql
+from tests.comparing import SqlAnswers, assert_same_table, records_of, rows_of
+from tests.made_up import (
+    T2,
+    T3,
+    as_bronze_row,
+    bronze,
+    in_month,
+    load,
+    lookups,
+    read_rows,
+    record,
+    trip,
+    write_export,
+    write_month,
+)
+from tripmill.audits.queries import raw_fields_by_sql, republished_row_changes
 from tripmill.lake import Lake, register_layers
+from tripmill.model.suite import PRIMARY_KEYS
 from tripmill.plans import figures
 from tripmill.plans.build import TRIP_TABLES, build, build_trip_tables
 from tripmill.plans.ingest import monthly_files
 from tripmill.plans.maintenance import compact_tables, restate_files
-from tripmill.plans.queries import data_catalog
+from tripmill.plans.queries import data_catalog, restate_republished_files
 from tripmill.sources.scratch import materialize
 from tripmill.sources.table import Table
 
@@ -66,8 +83,27 @@ def test_restating_ends_like_a_full_refresh_even_after_a_stop(spark, lake, tmp_p
     assert versions(lake) == stored
 
 
+def test_restating_an_export_matches_sql_over_the_corrected_records(spark, awkward_export, answers, tmp_path):
+    files = {row.source_file for row in republished_row_changes(spark, awkward_export).collect()}
+    stored, landed = read_rows(awkward_export, "bronze_trips"), read_rows(awkward_export, "landed_trips")
+    loaded_at = max(row["loaded_at"] for row in stored) + timedelta(days=1)
+    records = [row for row in stored if row["source_file"] not in files]
+    records += [as_bronze_row(row, loaded_at) for row in landed if row["source_file"] in files]
+    sides = (answers, SqlAnswers(write_export(awkward_export, tmp_path, bronze_trips=records)))
+    by_month, expected = defaultdict(lambda: ({}, {})), []
+    for name, side in product(TRIP_TABLES, (0, 1)):
+        for row in records_of(sides[side][name]):
+            by_month[name, row["source_month"]][side][row[PRIMARY_KEYS[name]]] = row
+    for group, (old, new) in sorted(by_month.items()):
+        counts = (len(old), len(new), len(old.keys() - new), len(new.keys() - old))
+        totals = (sum(row["total_amount"] or 0 for row in rows.values()) for rows in (old, new))
+        expected.append((*group, *counts, *totals, max((row["loaded_at"] for row in new.values()), default=None)))
+    assert rows_of(restate_republished_files(spark, awkward_export)) == expected
+
+
 def test_compacting_leaves_one_file_a_month_and_the_same_rows(spark, lake):
-    loads = [JANUARY + MARCH, load([record(tip_amount=1), record(fare_amount=-2)], at=T2, first_row=9)]
+    later = load([record(tip_amount=1), record(fare_amount=-2)], at=T2, first_row=9)
+    loads = [JANUARY + MARCH + load([record()], month=""), later]
     for count in (1, 2):
         build_trip_tables(lake, bronze(spark, *loads[:count]), lookups(spark))
     rows, before = {name: lake[name].toArrow() for name in TRIP_TABLES}, materialize(figures.storage_figures(lake))
@@ -76,7 +112,7 @@ def test_compacting_leaves_one_file_a_month_and_the_same_rows(spark, lake):
         assert_same_table(lake[name], rows[name])
     shown = ("source_month", "files_before", "files_after", "rows_in_files")
     effect = figures.compaction_effect(before, lake).select(*shown)
-    assert rows_of(effect) == [("2025-01", 2, 1, 2)] * 3 + [("2025-03", 1, 1, 1)] * 2
+    assert rows_of(effect) == [("", 1, 1, 1)] + [("2025-01", 2, 1, 2)] * 3 + [("2025-03", 1, 1, 1)] * 2
 
     stored = versions(lake)
     compact_tables(lake)

@@ -84,7 +84,7 @@ def storage_figures(lake: Lake) -> DataFrame:
     """Per trip table and source month: the data `files` in storage, used or not, their `bytes` and `rows`."""
     file = ("_metadata.file_path", "_metadata.file_size")
     stored = (lake.table(name).read_storage().withColumn("table_name", F.lit(name)) for name in TRIP_TABLES)
-    files = _stack([rows.select(*_TABLE_MONTH, *file) for rows in stored])
+    files = _stack([rows.select(*_TABLE_MONTH, *file) for rows in stored]).fillna({"source_month": ""})
     files = files.groupBy(files.columns).count()
     sizes = (F.count("*").alias("files"), F.sum("file_size").alias("bytes"), F.sum("count").alias("rows"))
     return files.groupBy(_TABLE_MONTH).agg(*sizes)
