@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from collections.abc import Iterable
 from itertools import combinations
@@ -64,8 +65,12 @@ def test_groups_match_brute_force(spark, corpus, expected):
 
 
 @pytest.mark.usefixtures("any_join_plan")
-def test_exactly_one_row_of_each_group_stays(spark, corpus, expected):
-    kept = [tuple(row.values()) for row in without_clashes(drop_near_duplicates(with_clashes(frame(spark, corpus))))]
+def test_exactly_one_row_of_each_group_stays(spark, corpus, expected, capsys):
+    survivors = drop_near_duplicates(with_clashes(frame(spark, corpus)))
+    survivors.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("row#" in columns for columns in shuffled) == 1
+    kept = [tuple(row.values()) for row in without_clashes(survivors)]
     outcome = dict(zip(corpus, expected, strict=True))
     assert Counter(outcome[row][4] for row in kept) == Counter({row[4] for row in expected})
     assert all(row[0] == outcome[row][3] for row in kept)

@@ -83,7 +83,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     Null ids come last. Rows that tie are ordered by their content, so the choice is repeatable.
     """
     leaders = _with_leaders(docs, shingle_words, max_distance).where(F.col("seniority") == F.col("leader"))
-    rows = wrap(docs, seniority=_seniority())
-    rows = rows.withColumn("rest", F.to_json(F.col("row").withField("text", F.isnull("row.text"))))
-    distinct = dedup_keep_first(rows, ["seniority"], ["rest"])
-    return unwrap(distinct.join(leaders.select("seniority"), "seniority", "left_semi"))
+    # With plain keys that are never null, one shuffle of the texts serves both the tie-break and the join.
+    key = {"name": F.xxhash64("seniority.doc_id"), "content": F.col("seniority.content")}
+    rest = F.to_json(F.col("row").withField("text", F.isnull("row.text")))
+    rows = dedup_keep_first(wrap(docs, seniority=_seniority()).withColumns(key | {"rest": rest}), list(key), ["rest"])
+    return unwrap(rows.join(leaders.withColumns(key).select(*key).distinct(), list(key)))
