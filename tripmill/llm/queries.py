@@ -20,6 +20,7 @@ from tripmill.llm.secret_scan import RANDOM, SHAPES, find_secrets
 from tripmill.llm.sharding import assign_shards, write_shards
 from tripmill.llm.simhash import near_duplicate_groups
 from tripmill.llm.warc import Archive, payload_digest
+from tripmill.operators.joins import attach_summary
 from tripmill.sources.scratch import materialize, scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -76,7 +77,7 @@ def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": payload_digest(F.col("payload"))}
     records = materialize(archive.read(archive.index()).withColumns(measures).drop("payload", "url"))
     payloads = records.where(F.col("record_type") == "response").select("digest", *measures).distinct()
-    resolved = records.drop(*measures).join(payloads, "digest", "left")
+    resolved = attach_summary(records.drop(*measures), payloads, ["digest"], spread_by=["page_id"])
     return resolved.select("page_id", *measures, "record_type", "refers_to")
 
 

@@ -194,9 +194,16 @@ class Archive:
         return _map_to_rows(plan_reads(selected, max_gap, stripe_bytes), partial(_read_ranges, self._records), _RECORDS)
 
     def read_pages(self, selected: DataFrame) -> DataFrame:
-        """The `page_id`, `url` and `html` for some rows of the index. Each payload is read only once."""
+        """The `page_id`, `url` and `html` for some rows of the index.
+
+        Each payload is read only once, and the pages that share it are spread over the tasks.
+        Repeated rows each get their page. A digest that is null or not stored selects nothing.
+        """
         responses = self.index().where(F.col("record_type") == "response")
         places = responses.groupBy("digest").agg(F.min(F.struct("file", "offset", "length")).alias("place"))
         needed = places.join(selected.select("digest").distinct(), "digest").select("place.*")
         payloads = self.read(needed).select("digest", F.col("payload").cast("string").alias("html"))
-        return selected.select("page_id", "url", "digest").join(payloads, "digest").drop("digest")
+        # The stored size of HTML says little about its size in memory, so it is never broadcast.
+        pages = selected.select("page_id", "url", "digest")
+        pages = attach_summary(pages, payloads, ["digest"], spread_by=["page_id", "url"], max_broadcast_rows=0)
+        return pages.where(F.isnotnull("html")).drop("digest")
