@@ -14,7 +14,7 @@ from tripmill.llm.words import LOWER_CASED, Words, bounds_of, spread
 from tripmill.llm.workers import map_texts
 from tripmill.operators.dedup import dedup_keep_first
 from tripmill.operators.graphs import connected_components
-from tripmill.operators.joins import attach_summary, broadcast_if_small
+from tripmill.operators.joins import attach_summary
 from tripmill.sources.scratch import materialize
 
 SEED = 42
@@ -55,7 +55,8 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     shared = nodes.join(components, "fingerprint", "left").where(F.isnotnull("component") | (F.col("copies") > 1))
     shared = materialize(shared.withColumn("component", F.coalesce("component", "fingerprint")))
     leaders = shared.groupBy("component").agg(F.min("first").alias("leader"))
-    led = shared.join(broadcast_if_small(materialize(leaders)), "component").select("fingerprint", "leader")
+    # One group of near copies may hold most fingerprints, and one fingerprint most rows.
+    led = attach_summary(shared, leaders, ["component"], spread_by=["fingerprint"]).select("fingerprint", "leader")
     rows = attach_summary(rows, led, ["fingerprint"], spread_by=["seniority"])
     return rows.withColumn("leader", F.coalesce("leader", "seniority"))
 
