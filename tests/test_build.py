@@ -10,7 +10,7 @@ from tests.comparing import assert_same_table, rows_of
 from tests.made_up import T1, T2, T3, between, bronze, in_month, load, lookups, record
 from tripmill.lake import Lake
 from tripmill.model.staging import stage
-from tripmill.plans.build import TRIP_TABLES, build, build_fact, build_trip_tables
+from tripmill.plans.build import TRIP_TABLES, build, build_fact, build_silver, build_trip_tables
 from tripmill.plans.replay import replay_fact
 from tripmill.sources.scratch import materialized
 from tripmill.sources.table import Table
@@ -81,6 +81,35 @@ def test_an_empty_quarantine_sends_no_old_trip_to_scratch(lake, monkeypatch):
     assert rows_of(staged[0].select("loaded_at")) == [(T2,), (T3,)]
 
 
+def build_own(lake, monkeypatch, *loads, **options):
+    """Add loads to the lake's Bronze and build. Returns the load times parsed, and the quarantine's increment."""
+    for rows in loads:
+        lake.table("bronze_trips").append(bronze(lake.spark, rows))
+    parsed = []
+    monkeypatch.setattr("tripmill.plans.build.stage", lambda rows: parsed.append(rows) or stage(rows))
+    step = build_silver(lake, None, **options)["rejected_trips"]
+    return [at for (at,) in rows_of(parsed[0].select("loaded_at"))], (step.mark, step.batch_rows, step.rows_inserted)
+
+
+def test_an_empty_quarantine_has_no_old_record_parsed_again(lake, monkeypatch):
+    loads = [load([record(tip_amount=row)], at=at, first_row=row) for row, at in enumerate((T1, T2, T3))]
+    build_own(lake, monkeypatch, *loads[:2])
+    assert build_own(lake, monkeypatch, loads[2]) == ([T2, T3], (None, 0, 0))
+    assert build_own(lake, monkeypatch, full_refresh=True) == ([T1, T2, T3], (None, 0, 0))
+
+
+def test_a_lagging_quarantine_skips_clean_loads_but_not_a_late_one(lake, monkeypatch):
+    clean = [load([record(tip_amount=row)], at=at, first_row=row) for row, at in enumerate((T2, T3), start=2)]
+    build_own(lake, monkeypatch, load([BAD], at=T1), *clean)
+    assert build_own(lake, monkeypatch, load([BAD], at=T2, first_row=9)) == ([T1, T2, T3], (T1, 2, 1))
+    assert rows_of(lake["rejected_trips"].select("loaded_at")) == [(T1,), (T2,)]
+
+    quarantine = lake.table("rejected_trips")
+    assert quarantine.consumed() == set(lake.table("bronze_trips").slices())
+    quarantine.replace(quarantine.read().limit(0))
+    assert quarantine.consumed() == set()
+
+
 def test_the_fact_is_rebuilt_without_shuffling_a_trip(lake, monkeypatch):
     build_from(lake, FIRST_LOAD)
     monkeypatch.setattr(type(lake["fact_trips"]), "repartitionByRange", None)

@@ -28,6 +28,10 @@ def _from_micros(micros: int | None) -> datetime | None:
     return None if micros is None else _EPOCH + timedelta(microseconds=micros)
 
 
+def _to_micros(instant: datetime | None) -> int | None:
+    return None if instant is None else (instant - _EPOCH) // timedelta(microseconds=1)
+
+
 def instant_of(df: DataFrame, aggregate: Column) -> datetime | None:
     """Compute an aggregate of instants. Going through the epoch keeps this machine's zone out of it."""
     return _from_micros(df.agg(F.unix_micros(aggregate)).first()[0])
@@ -45,7 +49,18 @@ def high_water_mark(table: Table, column: str = "loaded_at") -> datetime | None:
 
 def since(table: Table, mark: datetime | None, column: str = "loaded_at") -> DataFrame:
     """The rows of the slices that reach up to `mark`. Older slices are not even listed."""
-    return table.within(**{column: (mark and (mark - _EPOCH) // timedelta(microseconds=1), None)}).read()
+    return table.within(**{column: (_to_micros(mark), None)}).read()
+
+
+def pending_slices(source: Table, target: Table, mark: datetime | None, column: str = "loaded_at") -> set[str]:
+    """The slices of `source` that can hold rows of the target's next batch, given the target's mark.
+
+    A target that takes few rows has an old mark, or none. A slice that it has consumed holds
+    nothing for it after that mark, or the mark would have moved, so it counts only for the mark itself.
+    """
+    micros = _to_micros(mark)
+    unseen = set(source.within(**{column: (micros, None)}).slices()) - target.consumed()
+    return unseen if mark is None else unseen | set(source.within(**{column: (micros, micros)}).slices())
 
 
 def at_or_after(mark: datetime | None, column: str = "loaded_at") -> Column:

@@ -28,13 +28,14 @@ from tripmill.operators.incremental import (
     high_water_mark,
     load_increment,
     merge_upsert,
+    pending_slices,
     replace_rows,
     since,
 )
 from tripmill.operators.rules import ISSUE, quarantine_rows, valid_rows
 from tripmill.session import run_together
 from tripmill.sources.scratch import materialized
-from tripmill.sources.table import Table
+from tripmill.sources.table import FILE, SLICE, Table
 
 log = logging.getLogger(__name__)
 
@@ -87,14 +88,15 @@ def build_silver(lake: Lake, bronze: DataFrame | None, full_refresh: bool = Fals
     """Bring Silver trips and the quarantine up to date, or rebuild them from nothing.
 
     Trips are only ever inserted, so that a first load wins across builds as it does within one.
-    Without `bronze` the lake's own is read, and only those slices of it that reach a mark.
+    Without `bronze` the lake's own is read, and only those slices of it that a batch can come from.
     """
+    if bronze is None:
+        return _build_silver_from_own_bronze(lake, full_refresh)
     trips, rejected = lake.table("silver_trips"), lake.table("rejected_trips")
     insert, upsert = (replace_rows, replace_rows) if full_refresh else (append_new_rows, merge_upsert)
     marks = [_mark(table, full_refresh) for table in (trips, rejected)]
     # Parsing is the dearest step, so the records that either table needs are staged just once.
     oldest = None if None in marks else min(marks)
-    bronze = since(lake.table("bronze_trips"), oldest) if bronze is None else bronze
     needed = stage(bronze.where(at_or_after(oldest)))
     if marks[0] != marks[1]:
         needed = needed.where(F.when(F.isnull(ISSUE), at_or_after(marks[0])).otherwise(at_or_after(marks[1])))
@@ -107,6 +109,18 @@ def build_silver(lake: Lake, bronze: DataFrame | None, full_refresh: bool = Fals
     return dict(zip(("silver_trips", "rejected_trips"), increments, strict=True))
 
 
+def _build_silver_from_own_bronze(lake: Lake, full_refresh: bool) -> dict[str, Increment]:
+    """Clean loads do not move the quarantine's mark, so it remembers them and they are not parsed again."""
+    bronze, trips, rejected = map(lake.table, ("bronze_trips", "silver_trips", "rejected_trips"))
+    needed = visible = set(bronze.slices())
+    if not full_refresh:
+        pending = (pending_slices(bronze, table, high_water_mark(table)) for table in (trips, rejected))
+        needed = visible & set().union(*pending)
+    increments = build_silver(lake, bronze.read_slices(needed).drop(SLICE, FILE), full_refresh)
+    rejected.record_consumed(visible)
+    return increments
+
+
 def build_fact(lake: Lake, codes: Codes, full_refresh: bool = False) -> Increment:
     """Bring the fact up to date with the stored Silver trips, or rebuild it from nothing.
 

@@ -50,6 +50,7 @@ class _Version:
     ranges: dict[str, dict[str, list]] = field(default_factory=dict)
     files: dict[str, list[str]] = field(default_factory=dict)
     rows: dict[str, int] = field(default_factory=dict)
+    consumed: list[str] = field(default_factory=list)
 
 
 def _partition_of(slice_id: str) -> str:
@@ -136,6 +137,16 @@ class Table:
         known = [ranges.get(id_, {}).get(column) for id_ in self.slices()]
         return None if None in known else [greatest for _, greatest in known if greatest is not None]
 
+    def consumed(self) -> set[str]:
+        """The slices of its source that the table is known to be up to date with. `replace` forgets them."""
+        return set(self._latest().consumed)
+
+    def record_consumed(self, slices: Collection[str]) -> None:
+        """Set what `consumed` returns. The table gets no new version if that stays the same."""
+        version = self._written()
+        if sorted(slices) != version.consumed:
+            self._publish(replace(version, number=version.number + 1, consumed=sorted(slices)))
+
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table, whatever rows and columns it held."""
         self._commit(_Version(self._latest().number, rows.schema), self._write(rows))
@@ -276,7 +287,8 @@ class Table:
         for id_, count, *extremes in self._measure(kept.schema, added):
             rows[id_], ranges[id_] = count, dict(zip(self.tracked, extremes, strict=True))
         schema, about = StructType(list(map(described, kept.schema))), self.description.table or kept.description
-        self._publish(_Version(kept.number + 1, schema, about, kept.folders | added, ranges, files, rows))
+        folders = kept.folders | added
+        self._publish(_Version(kept.number + 1, schema, about, folders, ranges, files, rows, kept.consumed))
 
     def _latest(self) -> _Version:
         newest = self._at(_VERSIONS).last_match()
