@@ -77,7 +77,8 @@ def web_archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": payload_digest(F.col("payload"))}
     records = materialize(archive.read(archive.index()).withColumns(measures).drop("payload", "url"))
     payloads = records.where(F.col("record_type") == "response").select("digest", *measures).distinct()
-    resolved = attach_summary(records.drop(*measures), payloads, ["digest"], spread_by=["page_id"])
+    # The payloads grow with the archive, so they are joined with a salt and never broadcast.
+    resolved = attach_summary(records.drop(*measures), payloads, ["digest"], spread_by=["page_id"], max_broadcast_rows=0)
     return resolved.select("page_id", *measures, "record_type", "refers_to")
 
 
