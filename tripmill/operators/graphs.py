@@ -1,7 +1,7 @@
 """Graph algorithms over edge lists with the columns `source` and `target`."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from itertools import count
 
@@ -10,17 +10,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
+from tripmill.operators.joins import MAX_BROADCAST_ROWS, join_skewed
 from tripmill.sources.scratch import Passes, materialize, materialized
 
 # At this many nodes the cost matrix that `cheapest_paths` broadcasts takes 32 MB.
 MAX_PATH_NODES = 2048
 
 
-def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their labels, keeping those that have none."""
-    labelled = df.join(broadcast_if_small(labels.toDF(column, "_label")), column, "left")
-    return labelled.withColumn(column, F.coalesce("_label", column)).select(*df.columns)
+def _relabel(df: DataFrame, columns: Sequence[str], labels: DataFrame) -> DataFrame:
+    """Replace the nodes in `columns` by their labels, keeping those that have none. One may be in most rows."""
+    labelled = df
+    for column in columns:
+        labelled = join_skewed(labelled, labels.toDF(column, "_label"), [column], df.columns, "left", outline=df)
+        labelled = labelled.withColumn(column, F.coalesce("_label", column)).select(*df.columns)
+    return labelled
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -42,10 +45,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
             offers = edges.select(F.explode(F.array(edges.columns)).alias("node"), F.least(*ranked).alias("offer"))
             labels = offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
             passes.append(stored.enter_context(materialized(labels)))
-            edges = _relabel(_relabel(edges, "source", passes[-1]), "target", passes[-1])
+            edges = _relabel(edges, edges.columns, passes[-1])
         components = passes.pop() if passes else edges.toDF("node", "component")
         for labels in reversed(passes):
-            components = _relabel(labels, "component", components)
+            components = _relabel(labels, ["component"], components)
         return contracted.store(components)
 
 

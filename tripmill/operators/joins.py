@@ -8,12 +8,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.session import shuffle_width
 from tripmill.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 8 << 20
 MAX_BROADCAST_ROWS = 250_000
 MAX_BROADCAST_HASHES = 4_000_000
 _SALTS = 1 << 16
+_MAX_SHARES, _BUCKETS_PER_SHARE = 1 << 14, 16
+_ONE_SIDED_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
 def _stored_bytes(df: DataFrame) -> int:
@@ -28,6 +31,44 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> D
     return F.broadcast(df) if _stored_bytes(df) <= max_bytes else df
 
 
+def join_skewed(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    outline: DataFrame | None = None,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """`rows.join(lookup, keys, how)` for a stored `lookup` and rows that may mostly share one key.
+
+    A small lookup is broadcast. Otherwise rows are counted by hash buckets of their keys, in a
+    second read of `rows` or in an `outline`: the same rows, with the keys alone. A bucket that
+    holds several shares of a task gets as many salts, chosen by a hash of `spread_by`, and only
+    its lookup rows are copied. That adds about a sixteenth to the lookup at most, and fewer
+    buckets are crowded than there are shares, which bounds their broadcast.
+    """
+    if how not in _ONE_SIDED_JOINS:
+        raise ValueError(f"a salted join is one of {', '.join(_ONE_SIDED_JOINS)}, not {how}")
+    if _stored_bytes(lookup) <= max_broadcast_bytes:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    shares = min(4 * shuffle_width(rows.sparkSession), _MAX_SHARES)
+    # Equal numbers of different types have different hashes.
+    hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    bucket = F.pmod(hashed, F.lit(shares * _BUCKETS_PER_SHARE))
+    loads = materialize((rows if outline is None else outline).groupBy(bucket.alias("_bucket")).count())
+    share = 1 + (loads.agg(F.sum("count")).first()[0] or 0) // shares
+    crowded = loads.where(F.col("count") > share).select("_bucket", F.ceil(F.col("count") / share).alias("_salts"))
+
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
+        sized = df.join(F.broadcast(crowded), bucket == F.col("_bucket"), "left")
+        return sized.withColumn("_salt", salt).drop("_bucket", "_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted(rows, F.pmod(F.xxhash64(*spread_by), salts)).join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def resolve_dimension_key(df: DataFrame, dimension: DataFrame, key: str, unknown: int = -1) -> DataFrame:
     """Keep the codes that the dimension lists, and point null or unlisted ones to `unknown`."""
     # Distinct members cannot repeat a row, so Spark also drops the join if nobody reads the key.

@@ -21,6 +21,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with, before adaptive execution merges any."""
+    return int(spark.conf.get(_INITIAL_WIDTH, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Make the two changes that the library needs in a session that somebody else created.
 
