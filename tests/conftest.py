@@ -18,7 +18,8 @@ def spark():
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # Jobs this small end before the optimizing compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
