@@ -1,8 +1,11 @@
-"""One group that holds most of a table must not end up in one task. All pages here are made up."""
+"""One group that holds most of a table must not end up in one task. All pages and texts here are made up."""
+
+import math
 
 import pytest
 from pyspark.sql import functions as F
 
+from tripmill.llm.language_model import train_language_model
 from tripmill.llm.queries import web_archive_round_trip
 from tripmill.llm.warc import Archive
 from tripmill.session import side_session
@@ -45,3 +48,12 @@ def test_the_revisits_of_one_page_are_resolved_by_many_tasks(shuffling, pages, t
     resolved = web_archive_round_trip(shuffling, str(tmp_path)).where(F.col("payload_bytes") > 0)
     sizes = rows_by_task(resolved)
     assert sum(sizes) == PAGES and max(sizes) < COPIES / 3
+
+
+def test_a_word_in_every_text_that_the_head_lacks_is_counted_in_each(shuffling):
+    docs = shuffling.range(PAGES).selectExpr("id AS doc_id", "concat(repeat('w', 100), ' own', id) AS text")
+    scores = train_language_model(docs, head_words=1).score(docs).collect()
+    tokens, distinct = 3 * PAGES, PAGES + 2
+    expected = math.log10((PAGES + 1) ** 2 * 2 / (tokens + distinct + 1) ** 3)
+    assert sorted(row.doc_id for row in scores) == list(range(PAGES))
+    assert all(row.n_known == 3 and row.base_score == pytest.approx(expected) for row in scores)

@@ -23,6 +23,7 @@ from tripmill.llm.mixing import AdaGrad, mix_updates
 from tripmill.llm.rows import unwrap, utf8, wrap
 from tripmill.llm.words import LOWER_CASED, Words, bounds_of
 from tripmill.llm.workers import CHUNK_BYTES, chunks, map_texts, prepare_workers
+from tripmill.operators.joins import join_skewed
 from tripmill.sources.scratch import materialize
 
 # No word is empty, so the empty one can stand for the end of a text.
@@ -135,7 +136,9 @@ class LanguageModel:
 
         rows = wrap(docs, without=["text"], sums=map_texts(spark, add_up, _SUMS, _CHUNK_BYTES))
         rows = materialize(rows.select("row", F.monotonically_increasing_id().alias("row_id"), "sums.*"))
-        known = rows.select("row_id", F.explode("rare").alias("token")).join(self.vocabulary, "token").groupBy("row_id")
+        # A word that is too long for the head, or that training has hardly seen, may still be in most texts.
+        rare = rows.select("row_id", F.explode("rare").alias("token"))
+        known = join_skewed(rare, self.vocabulary, ["token"], spread_by=["row_id"]).groupBy("row_id")
         known = known.agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
         rows = rows.withColumn("rare", F.size("rare")).join(known, "row_id", "left")
         rows = rows.fillna({"n_rare": 0, "log_rare": 0.0})

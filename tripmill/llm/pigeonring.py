@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tripmill.llm.words import bounds_of, spread
 from tripmill.llm.workers import chunks, prepare_workers
-from tripmill.operators.joins import broadcast_if_small
+from tripmill.operators.joins import join_skewed
 from tripmill.sources.scratch import materialize
 
 BITS = 64
@@ -86,7 +86,7 @@ def _tiles(fingerprints: DataFrame, ring: Ring, key_length: int, block_size: int
     keyed = fingerprints.select("fingerprint", F.inline(F.array(*masks)))
     keyed = keyed.withColumn("key", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))))
     crowded = keyed.groupBy(bucket).agg(F.ceil(F.count("*") / block_size).alias("blocks")).where(F.col("blocks") > 1)
-    keyed = keyed.join(broadcast_if_small(materialize(crowded)), bucket, "left").fillna({"blocks": 1})
+    keyed = join_skewed(keyed, materialize(crowded), bucket, ["fingerprint"], "left").fillna({"blocks": 1})
 
     own = F.pmod(F.xxhash64("fingerprint"), "blocks").alias("own")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")

@@ -15,7 +15,7 @@ from xxhash import xxh3_64_intdigest
 from tripmill.llm.rows import unwrap, utf8, wrap
 from tripmill.llm.words import AS_WRITTEN, LOWER_CASED, SPACE, Words, bounds_of, slices, starts_character
 from tripmill.llm.workers import map_texts
-from tripmill.operators.joins import attach_summary, broadcast_if_small
+from tripmill.operators.joins import attach_summary, join_skewed
 from tripmill.sources.scratch import materialize
 
 SYMBOLS = b"#*$%&|<>"
@@ -89,9 +89,9 @@ def _boilerplate(profiles: DataFrame, lines: DataFrame, rules: QualityRules) ->
     A distinct count shuffles by the counted value too, which spreads a large host or a common line.
     """
     documents = F.count_distinct("document")
-    hosts = profiles.groupBy("host").agg(documents.alias("of_host"))
+    hosts = materialize(profiles.groupBy("host").agg(documents.alias("of_host")))
     common = lines.groupBy("host", "line").agg(documents.alias("with_line"))
-    common = common.where(F.col("with_line") > rules.max_line_documents).join(hosts, "host")
+    common = join_skewed(common.where(F.col("with_line") > rules.max_line_documents), hosts, ["host"], ["line"])
     common = common.where(F.col("with_line") > rules.max_line_share * F.col("of_host"))
     return materialize(common.select("host", "line"))
 
@@ -102,9 +102,10 @@ def _verdicts(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
     document = F.xxhash64("content", "row.doc_id") if rules.count_copies else F.col("content.hash")
     profiles = materialize(profiles.select("row", "content", document.alias("document"), "host", "profile.*"))
 
-    lines = profiles.select("content", "document", "host", F.posexplode("lines").alias("number", "hashed"))
+    lines = profiles.select("row.doc_id", "content", "document", "host", F.posexplode("lines").alias("number", "hashed"))
     lines = lines.select("*", "hashed.*").where(F.col("words") > 0)
-    removed = lines.join(broadcast_if_small(_boilerplate(profiles, lines, rules)), ["host", "line"], "left_semi")
+    boilerplate = _boilerplate(profiles, lines, rules)
+    removed = join_skewed(lines, boilerplate, ["host", "line"], ["doc_id", "content", "number"], "left_semi")
     by_text = removed.select("content", "number", "words").distinct().groupBy("content")
     losses = by_text.agg(F.collect_list("number").alias("numbers"), F.sum("words").alias("lost"))
 

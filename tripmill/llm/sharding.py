@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tripmill.llm.ranking import deal_out, rank_rows
 from tripmill.llm.rows import literal_table, unwrap, wrap
-from tripmill.operators.joins import broadcast_if_small
+from tripmill.operators.joins import join_skewed
 from tripmill.sources.files import PARQUET_OPTIONS
 from tripmill.sources.scratch import materialize
 
@@ -116,7 +116,7 @@ def assign_shards(
     groups = materialize(hashes.groupBy("point").agg(F.count("*").alias("copies")).where(F.col("copies") > 1))
 
     def locate(df: DataFrame) -> DataFrame:
-        df = _with_arcs(df, ring).join(broadcast_if_small(groups), "point", "left")
+        df = join_skewed(_with_arcs(df, ring), groups, ["point"], ["lot"], "left", outline=hashes)
         tier = F.coalesce(F.length(F.bin("copies")) - 1, F.lit(0)).cast("long")
         stretch = F.array(F.shiftright("point", 63 - (total // _ROWS_PER_BLOCK).bit_length()))
         salted = F.array("point", F.pmod("lot", F.ceil(F.sqrt("copies"))))

@@ -24,6 +24,7 @@ from tripmill.llm.rows import utf8
 from tripmill.llm.warc_records import REVISIT_PROFILE, Record, as_target, decode_record, encode_record
 from tripmill.llm.workers import CHUNK_BYTES, chunks, prepare_workers
 from tripmill.operators.joins import attach_summary
+from tripmill.session import shuffle_width
 from tripmill.sources.files import PARQUET_OPTIONS, Location
 
 MAX_FILE_BYTES = 1 << 30
@@ -132,8 +133,7 @@ def plan_reads(selected: DataFrame, max_gap: int = MAX_GAP_BYTES, stripe_bytes:
     stripe, end = ["file", "stripe"], F.col("offset") + F.col("length")
     places = selected.select("file", "offset", "length").dropna().distinct()
     # Index rows are tiny beside what they stand for, so adaptive execution must not merge their tasks.
-    tasks = int(selected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(tasks, 2 * selected.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(shuffle_width(selected.sparkSession), 2 * selected.sparkSession.sparkContext.defaultParallelism)
     places = places.withColumn("stripe", F.expr(f"offset div {stripe_bytes}")).repartition(tasks, *stripe)
     along = Window.partitionBy(*stripe).orderBy("offset")
     places = places.withColumn("jump", F.col("offset") - F.lag(end).over(along) > max_gap)
