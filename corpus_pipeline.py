@@ -15,7 +15,7 @@ from tripmill.llm.quality_rules import apply_quality_rules
 from tripmill.llm.queries import END_ID, read_table, tokenizer_file
 from tripmill.llm.secret_scan import redact_secrets
 from tripmill.llm.simhash import drop_near_duplicates
-from tripmill.sources.scratch import materialize
+from tripmill.sources.scratch import Passes
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -60,8 +60,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` in a folder, storing each result as Parquet for the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the `documents` in a folder, storing each result as Parquet for the next.
+
+    A stage's result is freed once the next is stored, so only two of them take space at a time.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), Passes()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = results.store(stage(spark, docs, sf_dir))
     return docs
