@@ -138,7 +138,8 @@ class LanguageModel:
         rows = materialize(rows.select("row", F.monotonically_increasing_id().alias("row_id"), "sums.*"))
         # A word that is too long for the head, or that training has hardly seen, may still be in most texts.
         rare = rows.select("row_id", F.explode("rare").alias("token"))
-        known = join_skewed(rare, self.vocabulary, ["token"], spread_by=["row_id"]).groupBy("row_id")
+        # The vocabulary grows with the corpus and is far larger in memory than stored, so it is not broadcast.
+        known = join_skewed(rare, self.vocabulary, ["token"], ["row_id"], max_broadcast_bytes=0).groupBy("row_id")
         known = known.agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
         rows = rows.withColumn("rare", F.size("rare")).join(known, "row_id", "left")
         rows = rows.fillna({"n_rare": 0, "log_rare": 0.0})
