@@ -21,10 +21,9 @@ def normalised(line: str) -> str:
 
 
 def brute_force(rows: list[tuple], rules: QualityRules) -> list[tuple]:
-    of_host, with_line = defaultdict(set), defaultdict(set)
+    with_line, limit = defaultdict(set), rules.max_line_documents
     for doc_id, text, host in rows:
         document = (doc_id if rules.count_copies else None, text or "")
-        of_host[host].add(document)
         for line in (text or "").split("\n"):
             with_line[host, normalised(line)].add(document)
     verdicts = []
@@ -36,8 +35,7 @@ def brute_force(rows: list[tuple], rules: QualityRules) -> list[tuple]:
         repeated = {first + i for first, window in enumerate(windows) if counts[window] > 1 for i in range(8)}
         failed = len(words) < 20 or 100 * len(repeated) > 30 * len(words)
         hosts = {other for _, same, other in rows if same == text}
-        limits = {each: max(rules.max_line_documents, rules.max_line_share * len(of_host[each])) for each in hosts}
-        frequent = {line for line in worded for each in hosts if len(with_line[each, normalised(line)]) > limits[each]}
+        frequent = {line for line in worded for each in hosts if len(with_line[each, normalised(line)]) > limit}
         removed = tuple(number for number, line in enumerate(lines) if line in frequent)
         left = len(words) - sum(len(WORD.findall(lines[i])) for i in removed)
         kept = not failed and not (removed and (left < 10 or left < 0.3 * len(words)))
@@ -58,7 +56,7 @@ def site(rows) -> list[tuple]:
     return [*rows, *pages, pages[0], (150, pages[0][1], "mirror"), *thin, *copies]
 
 
-@pytest.mark.parametrize("rules", [RULES, replace(RULES, count_copies=True, max_line_share=0.25)])
+@pytest.mark.parametrize("rules", [RULES, replace(RULES, count_copies=True)])
 def test_verdicts_match_brute_force(spark, site, rules):
     found = without_clashes(judge_documents(with_clashes(frame(spark, site), "kept", "n_words"), rules))
     as_tuples = (tuple((row | {"removed_lines": tuple(row["removed_lines"])}).values()) for row in found)
@@ -79,6 +77,21 @@ def test_boilerplate_goes_and_so_do_depleted_documents(spark, site):
     assert 200 not in texts and texts[201] == body(31, 10) and texts[329] == prose(40, 90)
 
 
+@pytest.mark.usefixtures("any_join_plan")
+def test_a_repeated_passage_gets_the_same_verdict_on_a_small_and_a_large_host(spark):
+    # Made-up pages: on each host, six share one passage and five, which is the limit, another.
+    pages = []
+    for seed, (host, size) in enumerate({"small": 20, "large": 4000}.items()):
+        passages = [body(2, 40)] * 6 + [body(3, 40)] * 5 + [""] * (size - 11)
+        for number, passage in enumerate(passages):
+            name = "".join(string.ascii_lowercase[int(digit)] for digit in str(number))
+            pages.append((number, f"{passage}\n{name} {body(seed, 3)}", host))
+    docs = frame(spark, pages)
+    planted = judge_documents(docs).where("doc_id < 11").sort("source", "doc_id").collect()
+    assert [(row.removed_lines, row.kept) for row in planted] == ([([0], False)] * 6 + [([], True)] * 5) * 2
+    assert Counter(row.doc_id for row in apply_quality_rules(docs).collect()) == dict.fromkeys(range(6, 11), 2)
+
+
 def test_values_at_a_limit_pass(spark):
     twice = f"{body(1, 15)} {body(2, 70)} {body(1, 15)}"
     texts = [body(0, 19), body(0, 20), twice, twice.replace("wca0 ", "")]

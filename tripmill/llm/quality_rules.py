@@ -33,7 +33,7 @@ class QualityRules:
 
     By itself it needs `min_words`, of which at most `max_repeat_percent` may lie in runs of
     `repeat_window` words that it has twice. A line is boilerplate if it is in more than
-    `max_line_documents` of a host's documents and also in more than `max_line_share` of them.
+    `max_line_documents` of a host's documents, however many documents the host has.
     A document is depleted if losing such lines leaves it fewer than `min_words_left` words or
     less than `min_share_left` of its words.
 
@@ -47,7 +47,6 @@ class QualityRules:
     repeat_window: int = 8
     max_repeat_percent: int = 30
     max_line_documents: int = 5
-    max_line_share: float = 0.002
     min_words_left: int = 10
     min_share_left: float = 0.3
     count_copies: bool = False
@@ -83,17 +82,13 @@ def _content() -> Column:
     return F.struct(F.xxhash64(utf8()).alias("hash"), F.crc32(utf8()).alias("checksum"))
 
 
-def _boilerplate(profiles: DataFrame, lines: DataFrame, rules: QualityRules) -> DataFrame:
-    """The `host` and `line` hashes above both limits.
+def _boilerplate(lines: DataFrame, rules: QualityRules) -> DataFrame:
+    """The `host` and `line` hashes that are in more than `max_line_documents` documents.
 
     A distinct count shuffles by the counted value too, which spreads a large host or a common line.
     """
-    documents = F.count_distinct("document")
-    hosts = materialize(profiles.groupBy("host").agg(documents.alias("of_host")))
-    common = lines.groupBy("host", "line").agg(documents.alias("with_line"))
-    common = join_skewed(common.where(F.col("with_line") > rules.max_line_documents), hosts, ["host"], ["line"])
-    common = common.where(F.col("with_line") > rules.max_line_share * F.col("of_host"))
-    return materialize(common.select("host", "line"))
+    counted = lines.groupBy("host", "line").agg(F.count_distinct("document").alias("with_line"))
+    return materialize(counted.where(F.col("with_line") > rules.max_line_documents).select("host", "line"))
 
 
 def _verdicts(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
@@ -104,7 +99,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules, host: str) -> DataFrame:
 
     lines = profiles.select("row.doc_id", "content", "document", "host", F.posexplode("lines").alias("number", "hashed"))
     lines = lines.select("*", "hashed.*").where(F.col("words") > 0)
-    boilerplate = _boilerplate(profiles, lines, rules)
+    boilerplate = _boilerplate(lines, rules)
     removed = join_skewed(lines, boilerplate, ["host", "line"], ["doc_id", "content", "number"], "left_semi")
     by_text = removed.select("content", "number", "words").distinct().groupBy("content")
     losses = by_text.agg(F.collect_list("number").alias("numbers"), F.sum("words").alias("lost"))
