@@ -57,6 +57,20 @@ def test_keys_are_found_and_long_words_left_alone(spark):
     assert found <= set(keys) and len(found) >= 0.97 * len(keys)
 
 
+def test_short_keys_are_found_and_words_of_their_length_left_alone(spark):
+    keys = [key(seed, 14 + seed % 6, alphabet) for seed in range(120) for alphabet in (BASE62, BASE62 + "+/")]
+    words = [key(seed, 14 + seed % 6, "etaoinshr") for seed in range(600)]
+    found = random_tokens(find_secrets(from_texts(spark, [*keys, *words, *map(str.title, words)])))
+    assert found <= set(keys) and len(found) >= 0.97 * len(keys)
+
+
+def test_capacity_decides_which_short_tokens_are_redacted(spark):
+    too_few_bits = [key(1, 13), HEX[:19], key(2, 19, string.digits)]
+    texts = [f"use {key(5, 14)} here", f"org/web_hooks/{key(5, 14)}/send_message_to_everyone", *too_few_bits]
+    redacted = [row.text for row in redact_secrets(from_texts(spark, texts)).sort("doc_id").collect()]
+    assert redacted == ["use [REDACTED] here", "org/web_hooks/[REDACTED]/send_message_to_everyone", *too_few_bits]
+
+
 def test_a_key_is_found_inside_a_path(spark):
     assert random_tokens(find_secrets(from_texts(spark, [f"org/web_hooks/{key(5, 32)}/send"]))) == {key(5, 32)}
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from tripmill.llm.randomness import battery, capacity_bits, infer_encoding
+from tripmill.llm.randomness import ENCODINGS, battery, capacity_bits, infer_encoding
 from tripmill.llm.workers import map_texts
 
 _SECRET_NAME = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=]"""
@@ -34,8 +34,10 @@ SHAPES = {
 RANDOM = "random"
 MIN_BITS = 80
 
-_TOKEN = re.compile(r"[A-Za-z0-9+/_-]{20,}")
-_TOKEN_PART = re.compile(r"[A-Za-z0-9]{20,}")
+# No shorter token can hold `MIN_BITS`, even in the largest alphabet.
+_MIN_LENGTH = math.ceil(MIN_BITS / max(capacity_bits("0", encoding) for encoding in ENCODINGS))
+_TOKEN = re.compile(rf"[A-Za-z0-9+/_-]{{{_MIN_LENGTH},}}")
+_TOKEN_PART = re.compile(rf"[A-Za-z0-9]{{{_MIN_LENGTH},}}")
 # P-values are counted on a logarithmic grid, rounded up, which keeps the procedure valid.
 _STEPS_PER_DECADE, _LEAST_P_VALUE = 32, 1e-18
 
