@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.made_up import WORD, frame, from_texts, lower, with_clashes, without_clashes
@@ -80,6 +81,29 @@ def test_word_order_and_skipped_words_are_learned(spark):
     assert disagreeing.score < held_out.score - 150
 
 
+@pytest.mark.parametrize("head_words", [1 << 18, 40])
+def test_pairs_of_rare_words_with_one_ending_are_learned(spark, head_words):
+    def pairs(swapped: bool) -> list[str]:
+        return [f"first{number}ing second{number ^ swapped}ing" for number in range(50)]
+
+    frequent = " ".join(f"common{number}" for number in range(2100))
+    model = train_language_model(from_texts(spark, [frequent, frequent, *pairs(False)] * 60), head_words=head_words)
+    scored = model.score(from_texts(spark, pairs(False) + pairs(True))).sort("doc_id").collect()
+    # Two texts trade their second words, so together they have the same words as before.
+    seen, swapped = np.reshape([row.score for row in scored], (2, 25, 2)).sum(axis=2)
+    assert (seen > swapped + 0.2).all()
+
+
+@pytest.mark.parametrize("head_words", [1 << 18, 40, 0])
+def test_the_model_grows_with_the_vocabulary_and_each_slot_has_its_words_mass(docs, rows, head_words):
+    counts = Counter(token.encode() for _, text, _ in rows for token in tokens(text))
+    model, words = train_language_model(docs, SMALL, head_words=head_words), pa.array(list(counts))
+    assert model.shape.slots >= len(model.masses) >= len(counts) and model.weights.size > len(counts) / 2
+    slots, _ = model.layout.locate(words, model.head.ranks(words))
+    known = np.bincount(slots, np.array(list(counts.values())) + 1, len(model.masses))
+    assert (model.masses == known + (np.arange(len(known)) >= len(model.head.tokens))).all()
+
+
 def test_empty_tables(spark, no_docs):
     model = train_language_model(no_docs)
     (scored,) = model.score(from_texts(spark, ["never seen"]).select("text")).collect()

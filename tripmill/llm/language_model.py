@@ -1,10 +1,10 @@
 """Scoring texts with a hashed maximum-entropy language model learned from a corpus.
 
-Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text. The
-most frequent have a slot each; the others share slots by their last three bytes. A class-factored
-softmax predicts the slot from n-gram and skip features, and within a shared slot a word's chance
-follows its count. The vocabulary is counted exactly and stays a table: only its head, of bounded
-size, goes to the tasks, and rarer words are looked up by a join.
+Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text. A
+class-factored softmax predicts a token's slot from n-gram and skip features of the words before it.
+There are as many slots as the vocabulary has words. It is counted exactly and stays a table: tasks
+get its head, of bounded size, and a number per slot. Rarer words find their slot by a hash and their
+count by a join, and where several meet in a slot, each one's chance follows its count.
 """
 
 import math
@@ -30,6 +30,7 @@ from tripmill.sources.scratch import materialize
 END = b""
 HEAD_WORDS = 1 << 18
 _MAX_HEAD_WORD_BYTES = 64
+_FREQUENT_WORDS = _ENDINGS = 1 << 11
 _CHUNK_BYTES = 4 * CHUNK_BYTES
 
 _SUMS = pa.struct(
@@ -85,16 +86,66 @@ class _Head:
         head = head.sort_by([("count", "descending"), ("token", "ascending")])
         return cls(head["token"].combine_chunks(), head["count"].to_numpy())
 
-    def top(self, size: int) -> "_Head":
-        counts = self.counts[:size]
-        return _Head(self.tokens.take(np.arange(len(counts))), counts)
+    def ranks(self, tokens: pa.Array) -> np.ndarray:
+        """Each token's rank, or -1."""
+        return pc.index_in(tokens, self.tokens).fill_null(-1).to_numpy()
 
-    def locate(self, tokens: pa.Array, slots: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's rank in the head, or -1, and its slot."""
-        ranks, own = pc.index_in(tokens, self.tokens).fill_null(-1).to_numpy(), slots // 2
-        endings = pc.binary_slice(tokens, -3).dictionary_encode()
-        hashes = np.fromiter(map(zlib.crc32, endings.dictionary.to_pylist()), np.int64)[endings.indices.to_numpy()]
-        return ranks, np.where((ranks >= 0) & (ranks < own), ranks, own + hashes % own).astype(np.uint32)
+    def others(self, vocabulary: DataFrame) -> DataFrame:
+        """The rest of the vocabulary."""
+        if not len(self.counts):
+            return vocabulary
+        return vocabulary.where((F.length("token") > _MAX_HEAD_WORD_BYTES) | (F.col("count") < int(self.counts[-1])))
+
+
+def _hashes(tokens: pa.Array) -> np.ndarray:
+    """The same as Spark's `crc32`."""
+    return np.fromiter(map(zlib.crc32, tokens.to_numpy(zero_copy_only=False)), np.uint32)
+
+
+def _endings(tokens: pa.Array) -> np.ndarray:
+    endings = pc.binary_slice(tokens, -3).dictionary_encode()
+    return _hashes(endings.dictionary)[endings.indices.to_numpy()] % _ENDINGS
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """The words' slots. Those of one ending are neighbours, so they share what their classes learn.
+
+    Each word of the head has its `own`, the most frequent first. The others are hashed into the
+    slots between their ending's `bounds`, which are as many as it has such words.
+    """
+
+    own: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def with_masses(cls, vocabulary: DataFrame, head: _Head) -> tuple["_Layout", np.ndarray]:
+        """The layout for a vocabulary, and the mass of each slot."""
+        classes = np.where(np.arange(len(head.counts)) < _FREQUENT_WORDS, 0, 1 + _endings(head.tokens))
+        own = np.argsort(np.argsort(classes, kind="stable")).astype(np.uint32)
+
+        others = head.others(vocabulary).withColumn("ending", F.crc32(F.substring("token", -3, 3)) % _ENDINGS)
+        widths = np.ones(_ENDINGS, np.int64)
+        for ending, words in others.groupBy("ending").agg(F.count("*")).collect():
+            widths[ending] = words
+        bounds = len(own) + bounds_of(widths)
+
+        ranges = pa.table({"ending": np.arange(_ENDINGS), "first": bounds[:-1], "width": widths})
+        others = others.join(F.broadcast(vocabulary.sparkSession.createDataFrame(ranges)), "ending")
+        slot = (F.col("first") + F.crc32("token") % F.col("width")).cast("int").alias("slot")
+        filled = others.groupBy(slot).agg(F.sum(F.col("count") + 1).cast("float").alias("mass")).toArrow()
+        masses = np.ones(bounds[-1], np.float32)
+        masses[own] += head.counts
+        for batch in filled.to_batches():
+            masses[batch["slot"].to_numpy()] += batch["mass"].to_numpy()
+        return cls(own, bounds), masses
+
+    def locate(self, tokens: pa.Array, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's slot, and its hash and kind. A frequent word is its own kind; others go by their ending."""
+        hashes, endings = _hashes(tokens), _endings(tokens)
+        slots = (self.bounds[endings] + hashes % np.diff(self.bounds)[endings]).astype(np.uint32)
+        slots[ranks >= 0] = self.own[ranks[ranks >= 0]]
+        return slots, np.stack([hashes, np.where((ranks >= 0) & (ranks < _FREQUENT_WORDS), hashes, endings)])
 
 
 @dataclass(frozen=True)
@@ -104,6 +155,7 @@ class LanguageModel:
     shape: MaxEnt
     vocabulary: DataFrame
     head: _Head
+    layout: _Layout
     masses: np.ndarray
     weights: np.ndarray
     train_tokens: int
@@ -120,15 +172,16 @@ class LanguageModel:
         null or not, pass through unless a result has their name. An empty table stays empty.
         """
         spark, shape = docs.sparkSession, self.shape
-        shared = spark.sparkContext.broadcast((self.head, self.masses, self.weights))
+        parts = (self.head, self.layout, self.masses, shape.priors(self.masses), self.weights)
+        shared = spark.sparkContext.broadcast(parts)
 
         def add_up(texts: list[bytes]) -> pa.Array:
-            head, masses, weights = shared.value
+            head, layout, masses, priors, weights = shared.value
             codes, distinct, lengths = _tokenize(texts)
-            ranks, slots = (values[codes] for values in head.locate(distinct, shape.slots))
+            ranks = head.ranks(distinct)
+            ranks, slots, words = (values[..., codes] for values in (ranks, *layout.locate(distinct, ranks)))
             bounds, rare = bounds_of(lengths), np.flatnonzero(ranks < 0)
-            log_slots = shape.log10_chances(weights, shape.priors(masses), slots, lengths)
-            log_slots -= np.log10(masses.clip(1))[slots]
+            log_slots = shape.log10_chances(weights, priors, slots, lengths, words) - np.log10(masses[slots])
             log_counts = np.log10(np.append(head.counts, 0) + 1)[ranks]
             sums = (np.add.reduceat(logs, bounds[:-1]) for logs in (log_slots, log_counts))
             rare_tokens = pa.ListArray.from_arrays(np.searchsorted(rare, bounds), distinct.take(codes[rare]))
@@ -153,39 +206,29 @@ class LanguageModel:
         )
 
 
-def _slot_totals(vocabulary: DataFrame, head: _Head, slots: int) -> np.ndarray:
-    """The number of tokens, and of distinct ones, in each slot."""
-
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, slot = head.locate(batch["token"], slots)
-            yield pa.record_batch({"slot": slot.astype(np.int64), "count": batch["count"]})
-
-    totals = np.zeros((2, slots), np.int64)
-    located = vocabulary.mapInArrow(locate, "slot bigint, count bigint")
-    for slot, *sums in located.groupBy("slot").agg(F.sum("count"), F.count("*")).collect():
-        totals[:, slot] = sums
-    return totals
-
-
 def train_language_model(
     docs: DataFrame, shape: MaxEnt = MaxEnt(), passes: int = 2, rate: float = 0.2, head_words: int = HEAD_WORDS
 ) -> LanguageModel:
     """Learn from every token of every `text`, once: each of the `passes` takes its share of the texts.
 
+    `shape` is the least that the model has: its levels and weights grow with the vocabulary.
+
     Null and empty texts teach only the end, and repeated rows count each time. Without any rows,
     all unknown words are equally likely. The weights depend a little on how `docs` is partitioned.
     """
     vocabulary = materialize(count_tokens(docs))
     head = _Head.of(vocabulary, head_words)
-    own = head.top(shape.slots)
-    tokens, distinct = _slot_totals(vocabulary, own, shape.slots)
-    masses = tokens + distinct + (np.arange(shape.slots) >= shape.slots // 2)
+    layout, masses = _Layout.with_masses(vocabulary, head)
+    shape = shape.grown_to(len(masses))
+    tokens, distinct = vocabulary.agg(F.sum("count"), F.count("*")).first()
+    shared = docs.sparkSession.sparkContext.broadcast((head, layout, shape.priors(masses)))
 
     def descend(weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> int:
-        optimizer, priors, seen = AdaGrad(weights, rate, damping=10.0), shape.priors(masses), 0
-        for codes, words, lengths in map(_tokenize, _text_chunks(batches)):
-            for gradient in shape.gradients(weights, priors, own.locate(words, shape.slots)[1][codes], lengths):
+        head, layout, priors = shared.value
+        optimizer, seen = AdaGrad(weights, rate, damping=10.0), 0
+        for codes, distinct, lengths in map(_tokenize, _text_chunks(batches)):
+            slots, words = (values[..., codes] for values in layout.locate(distinct, head.ranks(distinct)))
+            for gradient in shape.gradients(weights, priors, slots, lengths, words):
                 optimizer.step(gradient)
             seen += len(codes)
         return seen
@@ -193,4 +236,5 @@ def train_language_model(
     weights, turn = shape.untrained(), F.pmod(F.xxhash64(utf8()), F.lit(passes))
     for number in range(passes):
         weights = mix_updates(docs.where(turn == number).select(utf8()), weights, descend)
-    return LanguageModel(shape, vocabulary, head, masses, weights, int(tokens.sum()), int(distinct.sum()))
+    shared.unpersist()
+    return LanguageModel(shape, vocabulary, head, layout, masses, weights, tokens or 0, distinct)

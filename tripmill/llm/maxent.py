@@ -1,13 +1,15 @@
 """The arithmetic of a hashed maximum-entropy model over word slots, for one batch of tokens."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
+from tripmill.llm.mixing import MAX_WEIGHTS
 from tripmill.llm.words import spread
 
 Priors = list[np.ndarray]
+Hashes = np.ndarray | None
 
 _BATCH_TOKENS = 1 << 15
 _CACHED_TOKENS = 1 << 12
@@ -21,17 +23,21 @@ def _scramble(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """A softmax over `branches ** levels` slots, factored into a class, a subclass and so on.
+    """A softmax over up to `branches ** levels` slots, factored into a class, a subclass and so on.
 
     Each of the `levels` choices is a small softmax among `branches`. Its logits start from the
     branches' log frequencies. For each of the `contexts`, given as distances back, they add one of
     `2 ** hash_bits` rows of weights, found by hashing those tokens and the choices so far. The
     default contexts are the bigram, the trigram, and skips over one and two tokens.
+
+    `words` has two rows: each token's 32-bit hash, by which contexts know it, and its coarser kind.
+    The last token's kind is a feature too, as it says something even after an unknown word.
+    Without `words`, the slot stands for both.
     """
 
     branches: int = 16
     levels: int = 3
-    hash_bits: int = 16
+    hash_bits: int = 18
     contexts: tuple[tuple[int, ...], ...] = ((1,), (1, 2), (2,), (3,))
 
     def __post_init__(self):
@@ -42,23 +48,41 @@ class MaxEnt:
     def slots(self) -> int:
         return self.branches**self.levels
 
+    def grown_to(self, slots: int) -> "MaxEnt":
+        """With the levels for so many slots, and about a row of weights for each node if tasks can take them."""
+        levels = self.levels
+        while self.branches**levels < slots:
+            levels += 1
+        rows = min(slots, MAX_WEIGHTS) // self.branches
+        return replace(self, levels=levels, hash_bits=max(self.hash_bits, rows.bit_length() - 1))
+
     def untrained(self) -> np.ndarray:
         return np.zeros((1 << self.hash_bits, self.branches), np.float32)
 
     def priors(self, masses: np.ndarray) -> Priors:
         """For each level, every node's shares of mass by branch. Together they give `masses` as shares."""
-        levels = (masses.reshape(self.branches**level, self.branches, -1).sum(axis=2) for level in range(self.levels))
-        return [(level / np.maximum(level.sum(axis=1, keepdims=True), 1)).astype(np.float32) for level in levels]
-
-    def _features(self, slots: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """A hash for each context of each token. No context reaches into the text before."""
+        priors = []
+        for _ in range(self.levels):
+            nodes = np.pad(masses, (0, -len(masses) % self.branches)).reshape(-1, self.branches)
+            masses = nodes.sum(axis=1)
+            priors.append((nodes / np.maximum(masses, 1)[:, None]).astype(np.float32, copy=False))
+        return priors[::-1]
+
+    def _features(self, slots: np.ndarray, lengths: np.ndarray, words: Hashes) -> np.ndarray:
+        """A hash for each context of each token, and for the kind before it. None reaches into the text before."""
         place = spread(np.zeros_like(lengths), lengths)
-        earlier = {back: (np.roll(slots, back) + 1) * (place >= back) for back in set().union(*self.contexts)}
-        features = np.empty((len(self.contexts), len(slots)), np.uint32)
-        for number, context in enumerate(self.contexts):
+
+        def before(values: np.ndarray, back: int) -> np.ndarray:
+            return (np.roll(values, back) + 1) * (place >= back)
+
+        hashes, kinds = (slots, slots) if words is None else words
+        earlier = {back: before(hashes, back) for back in set().union(*self.contexts)}
+        contexts = [*([earlier[back] for back in context] for context in self.contexts), [before(kinds, 1)]]
+        features = np.empty((len(contexts), len(slots)), np.uint32)
+        for number, context in enumerate(contexts):
             features[number] = _scramble(np.array([number + 1], np.uint32))
-            for back in context:
-                features[number] = _scramble(features[number] + earlier[back])
+            for values in context:
+                features[number] = _scramble(features[number] + values)
         return features
 
     def _choices(self, weights: np.ndarray, priors: Priors, slots: np.ndarray, features: np.ndarray) -> Iterator:
@@ -75,18 +99,20 @@ class MaxEnt:
                 chances /= np.einsum("tb,b->t", chances, ones)[:, None]
                 yield part, rows, chances, np.arange(len(branch)) * self.branches + branch
 
-    def log10_chances(self, weights: np.ndarray, priors: Priors, slots: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Of each token's slot, given the slots before it in its text."""
-        logs = np.zeros(len(slots))
-        for part, _, chances, right in self._choices(weights, priors, slots, self._features(slots, lengths)):
+    def log10_chances(
+        self, weights: np.ndarray, priors: Priors, slots: np.ndarray, lengths: np.ndarray, words: Hashes = None
+    ) -> np.ndarray:
+        """Of each token's slot, given the tokens before it in its text."""
+        features, logs = self._features(slots, lengths, words), np.zeros(len(slots))
+        for part, _, chances, right in self._choices(weights, priors, slots, features):
             logs[part] += np.log10(chances.take(right))
         return logs
 
     def gradients(
-        self, weights: np.ndarray, priors: Priors, slots: np.ndarray, lengths: np.ndarray
+        self, weights: np.ndarray, priors: Priors, slots: np.ndarray, lengths: np.ndarray, words: Hashes = None
     ) -> Iterator[np.ndarray]:
         """Of the log loss, for one batch after the other, each at the `weights` as they are by then."""
-        features, columns = self._features(slots, lengths), self.branches // 2
+        features, columns = self._features(slots, lengths, words), self.branches // 2
         for start in range(0, len(slots), _BATCH_TOKENS):
             batch, gradient = slice(start, start + _BATCH_TOKENS), np.zeros_like(weights)
             # Seen as complex numbers, two weights are updated for the price of one.
