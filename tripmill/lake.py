@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.model import calendar, gold, silver
 from tripmill.model.descriptions import DESCRIPTIONS
 from tripmill.model.dictionaries import DICTIONARIES
-from tripmill.model.fields import POSITION
-from tripmill.model.staging import open_records, stage
+from tripmill.model.fields import LOAD_ORDER, POSITION
+from tripmill.model.staging import open_records, record_id, stage
 from tripmill.model.suite import PRIMARY_KEYS
 from tripmill.operators.rules import ISSUE, quarantine_rows
 from tripmill.session import configure, run_together
@@ -60,6 +60,11 @@ _TRACKED = {
     "bronze_trips": ("loaded_at", "source_file"),
     **dict.fromkeys(("silver_trips", "rejected_trips", "fact_trips"), ("loaded_at",)),
 }
+# A trip's id determines its pickup time, and so its place in these tables.
+_MERGED_IN_RANGES = {
+    "silver_trips": {"keep_first": LOAD_ORDER, "digests": ("trip_id",), "derived": record_id},
+    "fact_trips": {"keep_first": ("loaded_at", "source_file"), "digests": ("trip_id",)},
+}
 _BRONZE_VIEWS = {"bronze_records": open_records, "stage_trips": stage}
 
 # If a session sets this, an export's trip records are dealt out to so many tasks before they are parsed.
@@ -88,6 +93,7 @@ class Lake(Tables):
             cluster_by=_CLUSTERING.get(name, ()),
             tracked=_TRACKED.get(name, ()),
             description=DESCRIPTIONS.get(name, Description()),
+            **_MERGED_IN_RANGES.get(name, {}),
         )
 
     def scan(self, name: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.records import as_variant
+from tripmill.functions.text import digest
 from tripmill.functions.times import duration_minutes, year_month
 from tripmill.model.fields import (
     DEFAULTS,
@@ -26,9 +27,10 @@ ZONE_RANGE = (1, 265)
 MAX_MINUTES = 1440
 MAX_MILES = 500
 
+RECORD_ID = "source_record_id"
 STAGED_COLUMNS = (
     "trip_id",
-    "source_record_id",
+    RECORD_ID,
     *TRIP_COLUMNS,
     "trip_duration_minutes",
     "has_invalid_numeric",
@@ -92,6 +94,12 @@ def with_duration(typed: DataFrame) -> DataFrame:
     return typed.withColumn("trip_duration_minutes", minutes)
 
 
+@built_once
+def record_id() -> dict[str, Column]:
+    """`source_record_id` from the position. It is cheaper to compute again than to shuffle or to keep in scratch."""
+    return {RECORD_ID: digest([F.col(name).cast("string") for name in POSITION])}
+
+
 def standardize(bronze: DataFrame) -> DataFrame:
     """Type the records, settle placeholders and defaults, and add both keys.
 
@@ -102,9 +110,14 @@ def standardize(bronze: DataFrame) -> DataFrame:
     typed = conform.evaluate_once(typed, stored=[name for name in bronze.columns if name != "raw_record"])
     trips = conform.fill_defaults(conform.sentinel_to_null(typed, SENTINELS), DEFAULTS)
     trips = conform.content_key(trips, TRIP_KEY, "trip_id")
-    return conform.content_key(trips, POSITION, "source_record_id")
+    return trips.withColumns(record_id())
 
 
 def stage(bronze: DataFrame) -> DataFrame:
     """Standardize every record and name the first rule it breaks in `dq_issue`."""
     return classify_rows(standardize(bronze), quality_rules()).select(*STAGED_COLUMNS)
+
+
+def with_record_id(staged: DataFrame) -> DataFrame:
+    """Complete staged rows from which `source_record_id` was dropped."""
+    return staged.withColumns(record_id()).select(*STAGED_COLUMNS)

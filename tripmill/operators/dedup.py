@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_SAMPLED_SHARE = 0.001
+_CROWD, _MAX_CROWDS = 50_000, 1000
+
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], n: int, rank: str) -> DataFrame:
     """The first `n` rows of each group, numbered from 1 in the column `rank`."""
@@ -24,3 +27,20 @@ def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[Colu
 def dedup_keep_latest(df: DataFrame, keys: Sequence[str], time: str, tie_break: Sequence[str] = ()) -> DataFrame:
     """One whole row per key: the latest by `time`, ties going to the smallest `tie_break`."""
     return dedup_keep_first(df, keys, [F.desc(time), *tie_break])
+
+
+def thin_crowds(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]) -> tuple[DataFrame, int]:
+    """Reduce the keys with very many copies to their first row, and estimate how many rows are left.
+
+    This keeps a hot key out of a shuffle by ranges, before which Spark trims no group. A sample
+    only chooses the keys; all rows of the others stay. `df` is read up to three times.
+    """
+    hashed = F.xxhash64(*keys)
+    sampled = df.select(hashed.alias("hash")).sample(_SAMPLED_SHARE, 0).rollup("hash").count()
+    largest = sampled.where(F.col("count") >= _CROWD * _SAMPLED_SHARE).orderBy(F.desc("count")).limit(_MAX_CROWDS)
+    crowds = dict(largest.collect())
+    left = int((crowds.pop(None, 0) - sum(crowds.values())) / _SAMPLED_SHARE)
+    if not crowds:
+        return df, left
+    crowded = hashed.isin(list(crowds))
+    return df.where(~crowded).union(dedup_keep_first(df.where(crowded), keys, order_by)), left

@@ -1,27 +1,33 @@
 """Incremental loading: high-water marks and merges by key.
 
-A batch must hold each key once. `scope` is a filter that keeps every stored row the batch could
-match. Together with `Table.within` it lets a merge read a few files instead of the table. Merges
-return the number of keys they inserted.
+A batch must hold each key once, unless the table has a `keep_first` and is not `presorted`. It
+may be read several times. `scope` is a filter that keeps every stored row the batch could match.
+Together with `Table.within` it lets a merge read a few files instead of the table. Merges return
+the number of keys they inserted.
 """
 
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta, timezone
+from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.times import floor_time
+from tripmill.operators.dedup import dedup_keep_first, thin_crowds
 from tripmill.operators.joins import broadcast_if_small
+from tripmill.session import shuffle_width
 from tripmill.sources.scratch import materialized
 from tripmill.sources.table import FILE, SLICE, Table
 
 log = logging.getLogger(__name__)
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+_ROWS_PER_RANGE = 750_000
+_MAX_BROADCAST_KEYS = 500_000
 
 
 def _from_micros(micros: int | None) -> datetime | None:
@@ -77,11 +83,30 @@ def unseen_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
     return batch.join(stored.select(*keys), list(keys), "left_anti").select(*batch.columns)
 
 
+def _in_ranges(table: Table, rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Rows in ranges of the layout that a task can sort in memory, and the columns that group a key's rows there."""
+    rows, count = thin_crowds(rows, [*table.key, "_stored"], table.keep_first)
+    ranges = count // _ROWS_PER_RANGE + 1
+    ranged, added = table.in_ranges(rows, ranges if ranges > shuffle_width(rows.sparkSession) else None)
+    return ranged, [*table.order, *added]
+
+
+def unseen_in_ranges(table: Table, batch: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The first copy of each key that is not stored, laid out for the table. Stored keys share the one shuffle."""
+    rows = batch.withColumn("_stored", F.lit(False))
+    if stored is not None:
+        rows = rows.unionByName(stored.select(*table.order, F.lit(True).alias("_stored")), allowMissingColumns=True)
+    ranged, keys = _in_ranges(table, rows)
+    return dedup_keep_first(ranged, keys, [F.desc("_stored"), *table.keep_first]).where("NOT _stored")[batch.columns]
+
+
 def append_new_rows(table: Table, batch: DataFrame, scope: Column | None = None) -> int:
     """Insert the rows whose key is new. Stored rows never change, and only their keys are read."""
-    if table.exists():
-        stored = table.read()
-        batch = unseen_rows(batch, stored if scope is None else stored.where(scope), table.key)
+    stored = table.read().where(F.lit(True) if scope is None else scope) if table.exists() else None
+    if table.keep_first and not table.presorted:
+        table, batch = replace(table, presorted=True), unseen_in_ranges(table, batch, stored)
+    elif stored is not None:
+        batch = unseen_rows(batch, stored, table.key)
     return table.count(table.append(batch))
 
 
@@ -117,35 +142,66 @@ def append_new_positions(table: Table, batch: DataFrame, scope: Column) -> int:
     return sum(sizes.values())
 
 
-def merge_upsert(table: Table, batch: DataFrame, scope: Column | None = None, first_by: Sequence[str] = ()) -> int:
+def _paired(table: Table, batch: DataFrame, stored: DataFrame, compared: Column) -> DataFrame:
+    """One batch row per key, with the slice and file of its stored row and that row's `compared` as `_old`."""
+    if not table.keep_first:
+        return batch.join(stored.select(*table.key, SLICE, FILE, compared.alias("_old")), list(table.key), "left")
+    stored = stored.select(*table.order, SLICE, FILE, compared.alias("_old"), F.lit(True).alias("_stored"))
+    rows = batch.withColumn("_stored", F.lit(False)).unionByName(stored, allowMissingColumns=True)
+    ranged, keys = _in_ranges(table, rows)
+    copies = Window.partitionBy(*keys).orderBy(F.desc("_stored"), *table.keep_first)
+    is_first = ~F.col("_stored") & F.lag("_stored", 1, True).over(copies)
+    matches = {name: F.lag(name).over(copies) for name in (SLICE, FILE, "_old")}
+    return ranged.withColumns(matches | {"_is_first": is_first}).where("_is_first")
+
+
+def _neighbours(table: Table, overwritten: DataFrame, rows_by_file: dict[tuple[str, str], int]) -> DataFrame:
+    """The other rows of the files in which some are overwritten. Those of a few are not shuffled."""
+    slices, names = map(set, zip(*rows_by_file, strict=True))
+    # The first filter spares the scan all other files. One name may occur in several slices.
+    rows = table.read_slices(slices).where(F.col(FILE).isin(names))
+    rows = rows.where(F.concat_ws("/", SLICE, FILE).isin(list(map("/".join, rows_by_file)))).drop(SLICE, FILE)
+    if not table.keep_first:
+        return unseen_rows(rows, overwritten, table.key)
+    if sum(rows_by_file.values()) <= _MAX_BROADCAST_KEYS:
+        return unseen_rows(rows, F.broadcast(overwritten), table.key)
+    return unseen_in_ranges(table, rows, overwritten)
+
+
+def merge_upsert(
+    table: Table,
+    batch: DataFrame,
+    scope: Column | None = None,
+    first_by: Sequence[str] = (),
+    changed_by: Sequence[str] = (),
+) -> int:
     """Insert new keys and overwrite every column of matched ones. Nothing is deleted.
 
     With `first_by`, a batch row overwrites only a stored row that sorts after it by those
-    columns, so the outcome does not depend on the order in which batches arrive.
+    columns, so the outcome does not depend on the order in which batches arrive. `changed_by`
+    names columns that differ whenever a row does, which spares reading the other stored ones.
 
     Only files in which a row really changes are rewritten. Repeating a batch writes nothing,
     and a batch of new keys is a plain append.
     """
     if not table.exists():
         return append_new_rows(table, batch)
-    keys, compared = list(table.key), list(first_by or batch.columns)
     stored = table.read_slices()
     stored = stored if scope is None else stored.where(scope)
-    new, old = F.struct(*compared), F.col("_old")
-    overwrites = new < old if first_by else new != old
-    paired = batch.join(stored.select(*keys, SLICE, FILE, new.alias("_old")), keys, "left")
-    with materialized(paired.where(F.isnull(SLICE) | overwrites).select(*batch.columns, SLICE, FILE)) as changes:
-        rows_by_file = {(id_, name): rows for id_, name, rows in changes.groupBy(SLICE, FILE).count().collect()}
-        rows = changes
-        if stale := rows_by_file.keys() - {(None, None)}:
-            slices, names = map(set, zip(*stale, strict=True))
-            # The first filter spares the scan all other files. One name may occur in several slices.
-            neighbours = table.read_slices(slices).where(F.col(FILE).isin(names))
-            neighbours = neighbours.where(F.concat_ws("/", SLICE, FILE).isin(list(map("/".join, stale))))
-            rows = changes.unionByName(unseen_rows(neighbours, changes, keys))
-        if rows_by_file:
-            replace(table, presorted=False).append(rows.drop(SLICE, FILE), retire_files=stale)
-    return rows_by_file.get((None, None), 0)
+    parts, inserted = [], 0
+    new, old, derived = F.struct(*(first_by or changed_by or batch.columns)), F.col("_old"), table.derived()
+    changed = _paired(table, batch, stored, new).where(F.isnull(SLICE) | (new < old if first_by else new != old))
+    with materialized(changed.select(*batch.columns, SLICE, FILE).drop(*derived)) as changes:
+        stale = {(id_, name): rows for id_, name, rows in changes.groupBy(SLICE, FILE).count().collect()}
+        if stale:
+            parts.append(changes.withColumns(derived).select(*batch.columns))
+        inserted += stale.pop((None, None), 0)
+        if stale:
+            parts.append(_neighbours(table, changes.where(F.isnotnull(SLICE)), stale))
+        if parts:
+            rows = reduce(DataFrame.unionByName, parts)
+            replace(table, presorted=bool(table.keep_first)).append(rows, retire_files=stale)
+    return inserted
 
 
 def rows_by_partition(table: Table, batch: DataFrame) -> dict[str, int]:
@@ -192,6 +248,8 @@ Merge = Callable[[Table, DataFrame], int]
 
 def replace_rows(table: Table, batch: DataFrame) -> int:
     """The merge of a full refresh: whatever was stored, in any partition, is discarded."""
+    if table.keep_first and not table.presorted:
+        table, batch = replace(table, presorted=True), unseen_in_ranges(table, batch)
     table.replace(batch)
     return table.count(table.slices())
 

@@ -14,11 +14,11 @@ Nothing is changed in place, so writes never disturb readers. One writer at a ti
 import json
 import math
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
@@ -67,6 +67,11 @@ class Table:
     value that holds much of the table span many files. With `presorted`, rows are taken to come
     in such ranges and are not shuffled. Each slice's least and greatest value of the `tracked`
     columns is kept in the version file, instants as microseconds.
+
+    A table whose key determines a row's partition and place may name in `keep_first` the order
+    among copies of a key. Merges then take batches with copies, in a single shuffle. To keep
+    shuffles narrow, `digests` names cluster columns of lower-case hex, which travel as bytes, and
+    `derived` gives the columns that follow from others, which do not travel at all.
     """
 
     spark: SparkSession
@@ -78,6 +83,25 @@ class Table:
     description: Description = Description()
     presorted: bool = False
     hidden: frozenset[str] = frozenset()
+    keep_first: tuple[str, ...] = ()
+    digests: tuple[str, ...] = ()
+    derived: Callable[[], dict[str, Column]] = dict
+
+    @property
+    def order(self) -> list[str]:
+        """The columns by which rows are laid out."""
+        return [*filter(None, [self.partition_by]), *self.cluster_by]
+
+    def in_ranges(self, rows: DataFrame, count: int | None = None) -> tuple[DataFrame, list[str]]:
+        """Shuffle rows into ranges of the layout. Also returns the columns that were added for it.
+
+        A window over `order` and those needs no further shuffle.
+        """
+        packed, derived = {name: f"_packed_{name}" for name in self.digests}, self.derived()
+        narrow = rows.withColumns({packed[name]: F.unhex(name) for name in packed}).drop(*packed, *derived)
+        ranged = narrow.repartitionByRange(*filter(None, [count]), *(packed.get(name, name) for name in self.order))
+        whole = ranged.withColumns({name: F.lower(F.hex(packed[name])) for name in packed}).withColumns(derived)
+        return whole.select(*rows.columns, *packed.values()), list(packed.values())
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -248,8 +272,8 @@ class Table:
     def _write(self, rows: DataFrame) -> dict[str, str]:
         partitions = [self.partition_by] if self.partition_by else []
         if self.cluster_by:
-            order = [*partitions, *self.cluster_by]
-            rows = (rows if self.presorted else rows.repartitionByRange(*order)).sortWithinPartitions(*order)
+            rows = rows if self.presorted else rows.repartitionByRange(*self.order)
+            rows = rows.sortWithinPartitions(*self.order)
         folder = NewFolder(self.spark, self.path, "write=")
         rows.write.options(**PARQUET_OPTIONS).partitionBy(*partitions).parquet(folder.path)
         if not (slices := self._slices_of(folder.name)):

@@ -18,7 +18,7 @@ from tripmill.model.fields import BRONZE_SCHEMA, LANDED_SCHEMA, LOAD_ORDER, POSI
 from tripmill.model.gold import trip_facts
 from tripmill.model.measures import trips_and_revenue
 from tripmill.model.silver import clean_trips
-from tripmill.model.staging import stage
+from tripmill.model.staging import RECORD_ID, stage, with_record_id
 from tripmill.operators.incremental import (
     append_new_rows,
     at_or_after,
@@ -56,13 +56,14 @@ def stream_into_silver(lake: Lake, feed: Feed) -> StreamingQuery:
     trips, rejected = lake.table("silver_trips"), lake.table("rejected_trips")
 
     def store(batch: DataFrame) -> None:
-        with materialized(batch) as staged:
+        with materialized(batch.drop(RECORD_ID)) as parsed:
+            staged = with_record_id(parsed)
             months = rows_by_partition(trips, staged)
             hours = in_hours(_PICKUP, hours_of(valid_rows(staged), _PICKUP))
             loads = at_or_after(instant_of(staged, F.min("loaded_at")))
             run_together(
                 lake.spark,
-                partial(merge_upsert, trips.within(months), clean_trips(staged), hours, first_by=LOAD_ORDER),
+                partial(merge_upsert, trips.within(months), valid_rows(staged), hours, first_by=LOAD_ORDER),
                 partial(append_new_rows, rejected.within(months), quarantine_rows(staged).distinct(), loads),
             )
 
