@@ -76,3 +76,16 @@ def test_a_crowded_key_is_cut_to_its_first_row_and_all_others_stay(spark):
     rows = spark.range(200_000).selectExpr("id", "least(id div 2, 2) AS key")
     thinned, _ = dedup.thin_crowds(rows, ["key"], ["id"])
     assert rows_of(thinned) == [(0, 0), (1, 0), (2, 1), (3, 1), (4, 2)]
+
+
+def test_a_month_that_fits_one_file_is_compacted_without_a_shuffle(spark, lake, written_plans):
+    table = lake.table("silver_trips")
+    for rows in (EARLY[:1], LATE):
+        table.append(first_copies(spark, rows))
+    written_plans()
+    table.compact()
+    assert (trip_shuffles(written_plans()), len(table.read().inputFiles())) == ([], 1)
+    table.append(first_copies(spark, load([record(tip_amount=9)], first_row=20)))
+    table.compact(file_bytes=6000)
+    expected = first_copies(spark, EARLY[:1], LATE, load([record(tip_amount=9)], first_row=20))
+    assert_same_table(table.read(), expected)

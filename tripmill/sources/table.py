@@ -13,20 +13,23 @@ Nothing is changed in place, so writes never disturb readers. One writer at a ti
 
 import json
 import math
-from collections import defaultdict
+from collections import ChainMap, defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
+from tripmill.session import run_together
 from tripmill.sources.files import PARQUET_OPTIONS, Location, NewFolder
 
 # A slice is what one write put into one partition.
 SLICE, FILE = "_slice", "_file"
 COMPACTED_FILE_BYTES = 256 << 20
+_MERGED_AT_ONCE = 32
 _VERSIONS = "_versions/[0-9]*.json"
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -199,7 +202,8 @@ class Table:
     def compact(self, file_bytes: int = COMPACTED_FILE_BYTES) -> None:
         """Rewrite the partitions that are scattered over slices or small files, in files of about `file_bytes`.
 
-        Those that fit one file are rewritten together, and each larger one in a step of its own.
+        Those that fit one file are merged without a shuffle, several at a time, and each larger one
+        is rewritten in a step of its own.
         """
         version, slices, single = self._latest(), defaultdict(list), []
         for id_ in self.slices():
@@ -211,14 +215,19 @@ class Table:
             if len(ids) == 1 and len(sizes) <= files:
                 continue
             if files == 1:
-                single += ids
+                single.append(ids)
             else:
                 rows = self.read_slices(ids).drop(SLICE, FILE)
-                rows = rows.repartitionByRange(files, *self.cluster_by) if self.cluster_by else rows.coalesce(files)
+                rows = self.in_ranges(rows, files)[0][rows.columns] if self.cluster_by else rows.coalesce(files)
                 laid_out.append(rows, retire=ids)
-        if single:
-            rows = self.read_slices(single).drop(SLICE, FILE)
-            laid_out.append(rows.repartition(self.partition_by or 1), retire=single)
+
+        def merge(ids: list[str]) -> dict[str, str]:
+            return laid_out._write(self.read_slices(ids).drop(SLICE, FILE).coalesce(1))
+
+        for start in range(0, len(single), _MERGED_AT_ONCE):
+            group = single[start : start + _MERGED_AT_ONCE]
+            kept = self._without(self._latest(), [id_ for ids in group for id_ in ids], ())
+            self._commit(kept, dict(ChainMap(*run_together(self.spark, *(partial(merge, ids) for ids in group)))))
 
     def unused_paths(self) -> list[str]:
         """Folders and files left by replaced or failed writes."""
