@@ -89,3 +89,17 @@ def test_a_month_that_fits_one_file_is_compacted_without_a_shuffle(spark, lake,
     table.compact(file_bytes=6000)
     expected = first_copies(spark, EARLY[:1], LATE, load([record(tip_amount=9)], first_row=20))
     assert_same_table(table.read(), expected)
+
+
+def test_only_well_formed_plain_records_are_read_without_the_parser(spark):
+    plain = {
+        '{"a":-1.50,"b":"x, y"}': ["-1.50", '"x, y"', "}"],
+        '{"c": {"a": 1}, "b": 1, "b": null, "A": 2}': ["", "null", "}"],
+        "{}": ["", "", "}"],
+    }
+    # Most of these are damaged on purpose.
+    others = ['{"a":1,}', '{"a":01}', '{"a":1}x', '{"a":1"b":2}', "\t\t}"]
+    others += ['{"a":1e2}', '{"a":{"b":1}}', '{"\\u0061":1}']
+    raw = spark.range(1).select(F.explode(F.lit([*plain, *others])).alias("raw"))
+    found = raw.select("raw", records.plain_texts(F.col("raw"), ["a", "b"])).collect()
+    assert {text: values for text, values in found if values[2]} == plain

@@ -8,6 +8,7 @@ from tripmill.functions.times import utc_date, year_month
 from tripmill.model.fields import POSITION, TRIP_COLUMNS
 from tripmill.model.staging import standardize
 from tripmill.operators.sequences import find_gaps
+from tripmill.operators.joins import broadcast_if_small
 from tripmill.sources.landing import Delivery
 from tripmill.sources.scratch import materialize
 
@@ -92,14 +93,17 @@ def changed_rows(bronze: DataFrame, delivery: Delivery) -> DataFrame:
     """The delivered rows that differ from what Bronze holds at the same position.
 
     An ingest would skip them. Both sides are standardized first, so a mere respelling is no change.
+    Files that Bronze has never seen are not parsed.
     """
 
     def side(records: DataFrame, name: str) -> DataFrame:
         return standardize(records).select(*POSITION, F.struct("trip_id", *TRIP_COLUMNS).alias(name))
 
     months = delivery.months()
-    stored = side(bronze.where(delivery.footprint(months)), "old")
-    pairs = stored.join(side(delivery.records(months), "new"), list(POSITION))
+    stored = bronze.where(delivery.footprint(months))
+    files = broadcast_if_small(materialize(stored.select("source_file").distinct()))
+    again = delivery.records(months).join(files, "source_file", "left_semi")
+    pairs = side(stored, "old").join(side(again, "new"), list(POSITION))
     old, new = F.col("old"), F.col("new")
     differing = (F.when(~old[name].eqNullSafe(new[name]), name) for name in sorted(TRIP_COLUMNS))
     return pairs.where(old.trip_id != new.trip_id).select(

@@ -4,6 +4,7 @@ Values are read out as *tokens*, that is as their own JSON text. A token keeps t
 of a number and tells the number 12 from the string "12", which the converters depend on.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -30,6 +31,10 @@ _MAY_HOLD_INEXACT_NUMBER = r"\d(?:[eE]|[\d.]{37})"
 _INEXACT_NUMBER = (
     r"(?<![\w.+-])(?=-?(?:[\d.]{38}|[\d.]++[eE]))-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?=\s*+[,\]}])"
 )
+# Values whose text can serve as their token: short numbers without an exponent, and ASCII without escapes.
+_PLAIN_VALUE = r'-?+(?:0|[1-9]\d{0,18}+)(?:\.\d{1,17}+|)|"[ !#-\[\]-~]*+"|null|true|false'
+_PLAIN_KEY = r'\w{1,99}+": ?+'
+_AFTER_MEMBER = r'(?:, ?+(?=")|(?=\}))'
 
 
 def wrap_raw_record(*columns: Column | str) -> Column:
@@ -114,6 +119,33 @@ def pick_values(raw: Column, keys: Sequence[str]) -> Column:
     return F.aggregate(F.lit([True, False]), F.lit(None).cast(by_position), attempt)
 
 
+def plain_texts(raw: Column, keys: Sequence[str]) -> Column:
+    """The JSON text under each key, empty if it is missing, and then "}" if the record is plain.
+
+    A plain record is a well-formed object of plain values, in which an unlisted key may also hold
+    one more such object. One match reads it. Of any other record the texts mean nothing.
+    """
+    names = [re.escape(key) for key in keys]
+    listed = "|".join(rf'{name}": ?+({_PLAIN_VALUE})' for name in names)
+    nested = rf'\{{(?:"{_PLAIN_KEY}(?:{_PLAIN_VALUE}){_AFTER_MEMBER})*+\}}'
+    unlisted = rf'(?!(?:{"|".join(names)})"){_PLAIN_KEY}(?:{_PLAIN_VALUE}|{nested})'
+    record = rf'\A(?:\{{(?:"(?:{listed}|{unlisted}){_AFTER_MEMBER})*+(\}})\z|(?s:.*+))'
+    return F.split(F.regexp_replace(raw, record, "\t".join(f"${group + 1}" for group in range(len(keys) + 1))), "\t")
+
+
+def pick_tokens(raw: Column, plain: Column, keys: Sequence[str]) -> Column:
+    """A struct whose field `_i` is the token of `keys[i]`, given `plain_texts`. Only other records are parsed."""
+
+    def numbered(token: Callable[[int], Column]) -> Column:
+        return F.struct(*(token(position).alias(f"_{position}") for position in range(len(keys))))
+
+    parsed = F.transform(F.array(pick_values(raw, keys)), lambda values: numbered(lambda i: to_token(values[f"_{i}"])))
+    if not all(re.fullmatch(r"\w+", key) for key in keys):
+        return parsed[0]
+    matched = numbered(lambda i: F.when((plain[i] != "") & (plain[i] != "null"), plain[i]))
+    return F.when(plain[len(keys)] == "}", matched).otherwise(parsed[0])
+
+
 def all_values(raw: Column) -> Column:
     """Map every top-level key of a record to its variant; null if the text is no JSON object."""
     return _parse_as(_with_exact_numbers(raw), "map<string, variant>", 1, lambda item: item[_SEAL])

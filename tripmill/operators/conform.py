@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DecimalType, TimestampNTZType
 
 from tripmill.functions.numbers import WHOLE, safe_decimal, token_to_decimal
-from tripmill.functions.records import pick_values, to_token, unquote
+from tripmill.functions.records import pick_tokens, plain_texts, unquote
 from tripmill.functions.text import digest, flag_to_boolean, normalize_label
 from tripmill.functions.times import parse_timestamp, timestamp_text, token_to_epoch
 from tripmill.session import built_once
@@ -38,15 +38,16 @@ class Field:
 
 
 @built_once
-def _values(raw: str, *fields: Field) -> Column:
-    return pick_values(F.col(raw), [key for field in fields for key in field.raw_keys])
+def _texts(raw: str, *fields: Field) -> tuple[Column, Column]:
+    keys = [key for field in fields for key in field.raw_keys]
+    return plain_texts(F.col(raw), keys), pick_tokens(F.col(raw), F.col("_plain"), keys)
 
 
 @built_once
 def _tokens(raw: str, *fields: Field) -> dict[str, Column]:
     positions = count()
     return {
-        field.token: F.coalesce(*(to_token(F.col(f"{raw}._{next(positions)}")) for _ in field.raw_keys))
+        field.token: F.coalesce(*(F.col(f"{raw}._{next(positions)}") for _ in field.raw_keys))
         for field in fields
     }
 
@@ -57,7 +58,9 @@ def extract_fields(df: DataFrame, raw: str, fields: Sequence[Field]) -> DataFram
     The first spelling that is present wins even if its value will not convert, so a bad value
     cannot hide behind an older key. Unlisted keys are ignored.
     """
-    return df.withColumn(raw, _values(raw, *fields)).withColumns(_tokens(raw, *fields)).drop(raw)
+    plain, texts = _texts(raw, *fields)
+    picked = df.withColumn("_plain", plain).withColumn(raw, texts)
+    return picked.withColumns(_tokens(raw, *fields)).drop(raw, "_plain")
 
 
 @built_once

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.numbers import CENTS_TOTAL, total
@@ -17,6 +17,7 @@ from tripmill.model.staging import with_raw_total
 from tripmill.model.suite import PRIMARY_KEYS
 from tripmill.operators.rules import ISSUE
 from tripmill.plans.build import TRIP_TABLES, BuildReport
+from tripmill.sources.scratch import materialize
 from tripmill.sources.table import FILE, SLICE
 
 BUILT_TABLES = ("silver_trips", "rejected_trips", "silver_zones", *LAYERS["gold"])
@@ -44,10 +45,10 @@ def table_figures(tables: Tables, report: BuildReport) -> DataFrame:
     return _stack([figures(name) for name in BUILT_TABLES])
 
 
-def _keyed_trips(tables: Tables) -> DataFrame:
+def _keyed_trips(tables: Tables, *more: Column) -> DataFrame:
     def keyed(name: str) -> DataFrame:
         labels = (F.lit(name).alias("table_name"), F.col(PRIMARY_KEYS[name]).alias("key"))
-        return tables[name].select(*labels, "source_month", "total_amount", "loaded_at")
+        return tables[name].select(*labels, "source_month", "total_amount", "loaded_at", *more)
 
     return _stack([keyed(name) for name in TRIP_TABLES])
 
@@ -63,18 +64,27 @@ def monthly_figures(tables: Tables) -> DataFrame:
 
 
 def restatement_effect(before: Tables, after: Tables) -> DataFrame:
-    """Per trip table and source month: rows and revenue before and after, and the keys that went and came."""
-    sides = {"before": before, "after": after}
-    rows = _stack([_keyed_trips(tables).withColumn("side", F.lit(side)) for side, tables in sides.items()])
-    keys = rows.groupBy(*_TABLE_MONTH, "key").agg(
-        *(F.count_if(F.col("side") == side).alias(side) for side in sides),
+    """Per stored trip table and source month: rows and revenue before and after, and the keys that went and came.
+
+    Stored files never change, so keys are compared only in the months whose files differ.
+    """
+    sides, file = {"before": before, "after": after}, F.input_file_name().alias("file")
+    rows = _stack([_keyed_trips(tables, F.lit(side).alias("side"), file) for side, tables in sides.items()])
+    counts = [F.count_if(F.col("side") == side).alias(side) for side in sides]
+    files = rows.groupBy(*_TABLE_MONTH, "file").agg(
+        *counts,
         *(total(F.when(F.col("side") == side, F.col("total_amount"))).alias(f"total_{side}") for side in sides),
         F.max(F.when(F.col("side") == "after", F.col("loaded_at"))).alias("loaded_at"),
     )
-    return keys.groupBy(_TABLE_MONTH).agg(
+    files = materialize(files)
+    rewritten = files.where("before != after OR file = ''").select("source_month").distinct().collect()
+    keys = _stack([_keyed_trips(tables, F.lit(side).alias("side")) for side, tables in sides.items()])
+    keys = keys.where(F.col("source_month").isin([month for (month,) in rewritten])).groupBy(*_TABLE_MONTH, "key")
+    keys = keys.agg(*counts).selectExpr(*_TABLE_MONTH, "after = 0 AS removed", "before = 0 AS added")
+    return _stack([files, keys]).groupBy(_TABLE_MONTH).agg(
         *(F.sum(side).alias(f"rows_{side}") for side in sides),
-        F.count_if(F.col("after") == 0).alias("keys_removed"),
-        F.count_if(F.col("before") == 0).alias("keys_added"),
+        F.count_if("removed").alias("keys_removed"),
+        F.count_if("added").alias("keys_added"),
         *(total(f"total_{side}").alias(f"total_{side}") for side in sides),
         F.max("loaded_at").alias("last_loaded_at"),
     )

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tripmill.audits.loads import changed_rows
 from tripmill.lake import Lake
-from tripmill.model import gold, silver
-from tripmill.model.staging import stage
-from tripmill.operators.incremental import rows_by_partition
+from tripmill.model import gold
+from tripmill.model.staging import RECORD_ID, stage, with_record_id
+from tripmill.operators.incremental import rows_by_partition, unseen_in_ranges
 from tripmill.operators.joins import broadcast_if_small
-from tripmill.operators.rules import quarantine_rows
+from tripmill.operators.rules import quarantine_rows, valid_rows
 from tripmill.plans.build import TRIP_TABLES, build_trip_tables, check_lake
 from tripmill.session import run_together
 from tripmill.sources.landing import Delivery
@@ -39,10 +39,12 @@ def _replace_months(lake: Lake, months: Sequence[str], records: DataFrame) -> No
         table = replace(lake.table(name).within(months), presorted=presorted)
         table.append(rows, retire=table.slices())
 
-    with materialized(stage(records)) as staged:
+    with materialized(stage(records).drop(RECORD_ID)) as parsed:
+        staged = with_record_id(parsed)
+        trips = unseen_in_ranges(lake.table("silver_trips"), valid_rows(staged))
         run_together(
             lake.spark,
-            partial(store, "silver_trips", silver.clean_trips(staged)),
+            partial(store, "silver_trips", trips, presorted=True),
             partial(store, "rejected_trips", quarantine_rows(staged)),
         )
     store("fact_trips", gold.trip_facts(lake.table("silver_trips").within(months).read(), lake), presorted=True)
