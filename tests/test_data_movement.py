@@ -103,3 +103,13 @@ def test_only_well_formed_plain_records_are_read_without_the_parser(spark):
     raw = spark.range(1).select(F.explode(F.lit([*plain, *others])).alias("raw"))
     found = raw.select("raw", records.plain_texts(F.col("raw"), ["a", "b"])).collect()
     assert {text: values for text, values in found if values[2]} == plain
+
+
+def test_new_loads_reach_the_fact_without_passing_through_scratch(spark, lake, monkeypatch):
+    build_silver(lake, bronze(spark, EARLY))
+    build_fact(lake, lookups(spark))
+    build_silver(lake, bronze(spark, EARLY, LATE))
+    counts = []
+    monkeypatch.setattr(incremental, "materialized", lambda rows: counts.append(rows.count()) or materialized(rows))
+    assert (build_fact(lake, lookups(spark)).rows_inserted, counts) == (2, [0])
+    assert_same_table(lake["fact_trips"], trip_facts(first_copies(spark, EARLY, LATE), lookups(spark)))

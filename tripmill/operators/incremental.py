@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _ROWS_PER_RANGE = 750_000
 _MAX_BROADCAST_KEYS = 500_000
+_LOAD_BUCKETS = 4096
 
 
 def _from_micros(micros: int | None) -> datetime | None:
@@ -142,6 +143,15 @@ def append_new_positions(table: Table, batch: DataFrame, scope: Column) -> int:
     return sum(sizes.values())
 
 
+def _meeting_loads(table: Table, batch: DataFrame, stored: DataFrame) -> tuple[Column, Column]:
+    """Filters for the batch's and the stored loads that may share a key. Only hashes are shuffled."""
+    load = F.pmod(F.xxhash64(table.partition_by, *table.tracked), F.lit(_LOAD_BUCKETS))
+    new, old = (rows.select(F.xxhash64(*table.key), load) for rows in (batch, stored))
+    met = new.toDF("hash", "new").join(old.toDF("hash", "old"), "hash")
+    new_loads, old_loads = met.agg(F.collect_set("new"), F.collect_set("old")).first()
+    return load.isin(new_loads), load.isin(old_loads)
+
+
 def _paired(table: Table, batch: DataFrame, stored: DataFrame, compared: Column) -> DataFrame:
     """One batch row per key, with the slice and file of its stored row and that row's `compared` as `_old`."""
     if not table.keep_first:
@@ -189,6 +199,12 @@ def merge_upsert(
     stored = table.read_slices()
     stored = stored if scope is None else stored.where(scope)
     parts, inserted = [], 0
+    if table.keep_first and table.presorted:
+        # Loads that hold no stored key are written as they come.
+        in_batch, in_table = _meeting_loads(table, batch, stored)
+        fresh, batch, stored = batch.where(~in_batch), batch.where(in_batch), stored.where(in_table)
+        if inserted := fresh.count():
+            parts.append(fresh)
     new, old, derived = F.struct(*(first_by or changed_by or batch.columns)), F.col("_old"), table.derived()
     changed = _paired(table, batch, stored, new).where(F.isnull(SLICE) | (new < old if first_by else new != old))
     with materialized(changed.select(*batch.columns, SLICE, FILE).drop(*derived)) as changes:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tripmill.lake import Lake, Tables
 from tripmill.model import calendar, gold, silver
 from tripmill.model.dictionaries import DICTIONARIES, Codes
-from tripmill.model.staging import stage
+from tripmill.model.staging import RECORD_ID, stage, with_record_id
 from tripmill.model.suite import SUITE
 from tripmill.operators.checks import run_checks
 from tripmill.operators.incremental import (
@@ -100,10 +100,11 @@ def build_silver(lake: Lake, bronze: DataFrame | None, full_refresh: bool = Fals
     needed = stage(bronze.where(at_or_after(oldest)))
     if marks[0] != marks[1]:
         needed = needed.where(F.when(F.isnull(ISSUE), at_or_after(marks[0])).otherwise(at_or_after(marks[1])))
-    with materialized(needed) as staged:
+    with materialized(needed.drop(RECORD_ID)) as parsed:
+        staged = with_record_id(parsed)
         increments = run_together(
             lake.spark,
-            partial(load_increment, trips, valid_rows(staged), marks[0], insert, silver.clean_trips),
+            partial(load_increment, trips, valid_rows(staged), marks[0], insert),
             partial(load_increment, rejected, quarantine_rows(staged), marks[1], upsert),
         )
     return dict(zip(("silver_trips", "rejected_trips"), increments, strict=True))
