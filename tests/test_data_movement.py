@@ -113,3 +113,11 @@ def test_new_loads_reach_the_fact_without_passing_through_scratch(spark, lake, m
     monkeypatch.setattr(incremental, "materialized", lambda rows: counts.append(rows.count()) or materialized(rows))
     assert (build_fact(lake, lookups(spark)).rows_inserted, counts) == (2, [0])
     assert_same_table(lake["fact_trips"], trip_facts(first_copies(spark, EARLY, LATE), lookups(spark)))
+
+
+def test_a_later_delivery_is_shuffled_once_on_its_way_to_silver(spark, lake, written_plans):
+    for rows in (EARLY, LATE):
+        lake.table("bronze_trips").append(bronze(spark, rows))
+        build_silver(lake, None)
+        assert len(trip_shuffles(written_plans())) == 1
+    assert_same_table(lake["silver_trips"], first_copies(spark, EARLY, LATE))
