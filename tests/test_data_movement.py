@@ -121,3 +121,12 @@ def test_a_later_delivery_is_shuffled_once_on_its_way_to_silver(spark, lake, wri
         build_silver(lake, None)
         assert len(trip_shuffles(written_plans())) == 1
     assert_same_table(lake["silver_trips"], first_copies(spark, EARLY, LATE))
+
+
+def test_a_replayed_upsert_shuffles_each_batch_once_and_shows_its_drift(spark, lake, written_plans):
+    upsert = partial(incremental.merge_upsert, changed_by=["build_number"])
+    upserted = replay.replay_silver(lake, [bronze(spark, EARLY), bronze(spark, LATE)], upsert)
+    assert len(trip_shuffles(written_plans())) == 2
+    marked = replay.mark_drift(upserted, first_copies(spark, EARLY, LATE))
+    shown = marked.select("file_row_number", "build_number", "differs_from_full")
+    assert rows_of(shown) == [(1, 1, False), (10, 2, True), (11, 2, False), (13, 2, False)]

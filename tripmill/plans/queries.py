@@ -3,6 +3,7 @@ returns what was stored there. The export is never changed.
 """
 
 from datetime import datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,7 +104,8 @@ def silver_trips_upsert(spark: SparkSession, data_dir: str, cutoffs: tuple[datet
     """Show why Silver only inserts: if batches overwrote, these trips' lineage would drift."""
     export = Export(spark, data_dir)
     snapshots = [replay.as_of(export["bronze_trips"], cutoff) for cutoff in (*cutoffs, None)]
-    upserted = replay.replay_silver(Lake.temporary(spark), snapshots, merge_upsert)
+    upsert = partial(merge_upsert, changed_by=["build_number"])
+    upserted = replay.replay_silver(Lake.temporary(spark), snapshots, upsert)
     return replay.mark_drift(upserted, export["silver_trips"]).select(
         "trip_id",
         F.col("build_number").alias("last_build"),

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from tripmill.lake import Lake, Tables
 from tripmill.model.dictionaries import Codes
+from tripmill.model.fields import POSITION
 from tripmill.model.gold import trip_facts
-from tripmill.model.silver import clean_trips
-from tripmill.model.staging import stage
-from tripmill.operators.incremental import Merge, Shape, high_water_mark, load_increment, merge_upsert
+from tripmill.model.staging import RECORD_ID, record_id, stage, with_record_id
+from tripmill.operators.incremental import Merge, Shape, at_or_after, high_water_mark, load_increment, merge_upsert
+from tripmill.operators.rules import valid_rows
 from tripmill.plans.build import build
 from tripmill.session import small_frame
+from tripmill.sources.scratch import materialized
 from tripmill.sources.table import Table
 
 # What reports show as the mark of an empty table.
@@ -56,7 +58,8 @@ def replay_silver(lake: Lake, snapshots: Iterable[DataFrame], merge: Merge) -> D
     """Merge successive snapshots of Bronze into Silver trips, and return that table."""
     table = lake.table("silver_trips")
     for number, bronze in enumerate(snapshots, start=1):
-        _load_numbered(table, number, bronze, lambda batch: clean_trips(stage(batch)), merge)
+        with materialized(stage(bronze.where(at_or_after(high_water_mark(table)))).drop(RECORD_ID)) as parsed:
+            _load_numbered(table, number, with_record_id(parsed), valid_rows, merge)
     return table.read()
 
 
@@ -70,6 +73,7 @@ def replay_fact(lake: Lake, snapshots: Iterable[tuple[DataFrame, Codes]]) -> Dat
 
 def mark_drift(replayed: DataFrame, refreshed: DataFrame) -> DataFrame:
     """Add `differs_from_full`: whether a full refresh keeps another copy of the trip."""
-    kept = refreshed.select("trip_id", F.col("source_record_id").alias("_kept"))
-    differs = ~F.col("source_record_id").eqNullSafe(F.col("_kept"))
-    return replayed.join(kept, "trip_id", "left").withColumn("differs_from_full", differs).drop("_kept")
+    kept = refreshed.select("trip_id", F.struct(*POSITION).alias("_kept"))
+    paired = replayed.drop(RECORD_ID).join(kept, "trip_id", "left").withColumns(record_id())
+    differs = ~F.struct(*POSITION).eqNullSafe(F.col("_kept"))
+    return paired.select(*replayed.columns, differs.alias("differs_from_full"))
