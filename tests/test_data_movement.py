@@ -130,3 +130,11 @@ def test_a_replayed_upsert_shuffles_each_batch_once_and_shows_its_drift(spark, l
     marked = replay.mark_drift(upserted, first_copies(spark, EARLY, LATE))
     shown = marked.select("file_row_number", "build_number", "differs_from_full")
     assert rows_of(shown) == [(1, 1, False), (10, 2, True), (11, 2, False), (13, 2, False)]
+
+
+def test_only_values_that_may_repeat_are_kept_for_counting(spark):
+    rows = spark.range(10).selectExpr("id", "if(id < 4, id div 2, id) AS key")
+    assert [rows.where(checks.may_repeat(rows, ["key"], limit)).count() for limit in (2, 1)] == [4, 10]
+    with materialized(stage(bronze(spark, EARLY, LATE))) as staged:
+        counted = figures.monthly_figures(dict.fromkeys(TRIP_TABLES, staged))
+        assert rows_of(counted.select("row_count", "distinct_keys")) == [(7, 4), (7, 4), (7, 7)]

@@ -11,6 +11,7 @@ from tripmill.operators.joins import broadcast_if_small
 from tripmill.session import small_frame
 
 _CHECK = ("table_name", "column_name", "kind")
+_MAX_REPEATED_HASHES = 1000
 
 
 def check_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -25,6 +26,17 @@ def check_unique(df: DataFrame, column: str, *details: Column) -> DataFrame:
     return counted.where((F.col("occurrences") > 1) & F.isnotnull(column))
 
 
+def may_repeat(df: DataFrame, columns: Sequence[str], max_hashes: int = _MAX_REPEATED_HASHES) -> Column:
+    """A filter that keeps every row whose values in `columns` occur again, and hardly any other.
+
+    Finding it runs a job that shuffles only hashes. If too many of those repeat, it keeps all rows.
+    """
+    hashed = F.xxhash64(*columns)
+    repeated = df.groupBy(hashed.alias("hash")).count().where("count > 1").orderBy("hash").limit(max_hashes + 1)
+    hashes = [row.hash for row in repeated.collect()]
+    return hashed.isin(hashes) if len(hashes) <= max_hashes else F.lit(True)
+
+
 def check_relationships(df: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Each row once per non-null foreign key without a parent, as `column_name` and `missing_key`.
 

@@ -15,6 +15,7 @@ from tripmill.model.gold import with_borough
 from tripmill.model.measures import pickup_month, trips_and_revenue
 from tripmill.model.staging import with_raw_total
 from tripmill.model.suite import PRIMARY_KEYS
+from tripmill.operators.checks import may_repeat
 from tripmill.operators.rules import ISSUE
 from tripmill.plans.build import TRIP_TABLES, BuildReport
 from tripmill.sources.scratch import materialize
@@ -28,6 +29,12 @@ def _stack(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
+def _distinct_keys(rows: DataFrame, key: str, *within: str) -> Column:
+    """An exact `count_distinct` for `rows` grouped by at least `within`. Only keys that may repeat are shuffled."""
+    again = may_repeat(rows, [key, *within])
+    return F.count(F.when(~again, F.col(key))) + F.count_distinct(F.when(again, F.col(key)))
+
+
 def table_figures(tables: Tables, report: BuildReport) -> DataFrame:
     """Per built table: its rows, different keys, revenue if it holds trips, and failing checks."""
 
@@ -55,9 +62,10 @@ def _keyed_trips(tables: Tables, *more: Column) -> DataFrame:
 
 def monthly_figures(tables: Tables) -> DataFrame:
     """Per trip table and source month: rows, different keys, revenue and the latest load."""
-    return _keyed_trips(tables).groupBy(_TABLE_MONTH).agg(
+    rows = _keyed_trips(tables)
+    return rows.groupBy(_TABLE_MONTH).agg(
         F.count("*").alias("row_count"),
-        F.count_distinct("key").alias("distinct_keys"),
+        _distinct_keys(rows, "key", "table_name").alias("distinct_keys"),
         total("total_amount").alias("total_amount"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
