@@ -138,3 +138,9 @@ def test_only_values_that_may_repeat_are_kept_for_counting(spark):
     with materialized(stage(bronze(spark, EARLY, LATE))) as staged:
         counted = figures.monthly_figures(dict.fromkeys(TRIP_TABLES, staged))
         assert rows_of(counted.select("row_count", "distinct_keys")) == [(7, 4), (7, 4), (7, 7)]
+
+
+def test_a_gold_stream_shuffles_each_batch_once_and_no_stored_trip(spark, lake, tmp_path, written_plans):
+    stream(spark, tmp_path, partial(layers.stream_into_gold, lake, codes=lookups(spark)), LATE, EARLY)
+    assert len(trip_shuffles(written_plans())) == 2
+    assert_same_table(lake["fact_trips"], trip_facts(first_copies(spark, EARLY, LATE), lookups(spark)))

@@ -17,7 +17,6 @@ from tripmill.model.dictionaries import Codes
 from tripmill.model.fields import BRONZE_SCHEMA, LANDED_SCHEMA, LOAD_ORDER, POSITION
 from tripmill.model.gold import trip_facts
 from tripmill.model.measures import trips_and_revenue
-from tripmill.model.silver import clean_trips
 from tripmill.model.staging import RECORD_ID, stage, with_record_id
 from tripmill.operators.incremental import (
     append_new_rows,
@@ -81,7 +80,7 @@ def stream_into_gold(lake: Lake, feed: Feed, codes: Codes) -> StreamingQuery:
     names = codes["payment_types"].select("payment_type_id", "payment_type_name")
 
     def store(staged: DataFrame) -> None:
-        with materialized(trip_facts(clean_trips(staged), codes)) as facts:
+        with materialized(trip_facts(valid_rows(staged), codes)) as facts:
             hours = hours_of(facts, _PICKUP)
             months, touched = {month_label(hour) for hour in hours}, in_hours(_PICKUP, hours)
             merge_upsert(fact.within(months), facts, touched, first_by=("loaded_at", "source_file"))
