@@ -144,3 +144,10 @@ def test_a_gold_stream_shuffles_each_batch_once_and_no_stored_trip(spark, lake,
     stream(spark, tmp_path, partial(layers.stream_into_gold, lake, codes=lookups(spark)), LATE, EARLY)
     assert len(trip_shuffles(written_plans())) == 2
     assert_same_table(lake["fact_trips"], trip_facts(first_copies(spark, EARLY, LATE), lookups(spark)))
+
+
+def test_a_full_refresh_shuffles_trips_once_and_without_hex_keys(spark, lake, written_plans):
+    build_silver(lake, bronze(spark, EARLY, LATE), full_refresh=True)
+    (columns,) = trip_shuffles(written_plans())
+    assert not re.search(r"\btrip_id|source_record_id", columns)
+    assert_same_table(lake["silver_trips"], first_copies(spark, EARLY, LATE))

@@ -40,11 +40,12 @@ def table_figures(tables: Tables, report: BuildReport) -> DataFrame:
 
     def figures(name: str) -> DataFrame:
         amount = total("total_amount") if name in TRIP_TABLES else F.lit(None).cast(CENTS_TOTAL)
-        return tables[name].agg(
+        rows, key = tables[name], PRIMARY_KEYS[name]
+        return rows.agg(
             F.lit(name).alias("table_name"),
             F.lit(LAYER_OF[name]).alias("layer"),
             F.count("*").alias("row_count"),
-            F.count_distinct(PRIMARY_KEYS[name]).alias("distinct_keys"),
+            (_distinct_keys(rows, key) if name in TRIP_TABLES else F.count_distinct(key)).alias("distinct_keys"),
             amount.alias("total_amount"),
             F.lit(sum(check.table_name == name for check in report.failed_checks)).alias("failed_checks"),
         )
