@@ -151,3 +151,10 @@ def test_a_full_refresh_shuffles_trips_once_and_without_hex_keys(spark, lake, wr
     (columns,) = trip_shuffles(written_plans())
     assert not re.search(r"\btrip_id|source_record_id", columns)
     assert_same_table(lake["silver_trips"], first_copies(spark, EARLY, LATE))
+
+
+def test_splits_are_small_enough_to_sort_unless_the_caller_sized_them(spark):
+    session, setting = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    assert configure(session).conf.get(setting) == str(32 << 20)
+    session.conf.set(setting, "1g")
+    assert configure(session).conf.get(setting) == "1g"

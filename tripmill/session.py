@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 _INITIAL_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -27,11 +28,15 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Make the two changes that the library needs in a session that somebody else created.
+    """Make the few changes that the library needs in a session that somebody else created.
 
     Spark's default encoding of instants has no statistics, so a mark could skip no file. And a
-    key that is repeated inside one value would make the whole record unreadable.
+    key that is repeated inside one value would make the whole record unreadable. Trips take
+    over ten times their stored size in the sort before a write, which would spill at Spark's
+    default split size. A size that the caller has chosen stays.
     """
+    if spark.conf.get(_SPLIT_BYTES, None) is None:
+        spark.conf.set(_SPLIT_BYTES, 32 << 20)
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
