@@ -158,3 +158,8 @@ def test_splits_are_small_enough_to_sort_unless_the_caller_sized_them(spark):
     assert configure(session).conf.get(setting) == str(32 << 20)
     session.conf.set(setting, "1g")
     assert configure(session).conf.get(setting) == "1g"
+
+
+def test_reconciling_an_export_shuffles_trips_once(spark, awkward_export, written_plans):
+    assert all(month.balanced for month in layer_reconciliation(spark, awkward_export).collect())
+    assert len(trip_shuffles(written_plans())) == 1
