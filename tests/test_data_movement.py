@@ -163,3 +163,10 @@ def test_splits_are_small_enough_to_sort_unless_the_caller_sized_them(spark):
 def test_reconciling_an_export_shuffles_trips_once(spark, awkward_export, written_plans):
     assert all(month.balanced for month in layer_reconciliation(spark, awkward_export).collect())
     assert len(trip_shuffles(written_plans())) == 1
+
+
+def test_a_first_delivery_of_files_shuffles_trips_once(spark, lake, tmp_path, written_plans):
+    write_month(tmp_path / "landing", "2025-01", [trip(), trip(), trip(total_amount=1.0)])
+    lake.table("zone_lookup").replace(lookups(spark)["zone_lookup"])
+    process_delivery(lake, monthly_files(lake, str(tmp_path / "landing")), lookups(spark), loaded_at=T3)
+    assert (len(trip_shuffles(written_plans())), lake["fact_trips"].count()) == (1, 2)
