@@ -170,3 +170,11 @@ def test_a_first_delivery_of_files_shuffles_trips_once(spark, lake, tmp_path, wr
     lake.table("zone_lookup").replace(lookups(spark)["zone_lookup"])
     process_delivery(lake, monthly_files(lake, str(tmp_path / "landing")), lookups(spark), loaded_at=T3)
     assert (len(trip_shuffles(written_plans())), lake["fact_trips"].count()) == (1, 2)
+
+
+def test_a_unique_check_groups_only_nulls_and_values_that_may_repeat(spark, capsys):
+    rows = spark.range(10).selectExpr("nullif(if(id < 4, id div 2, id), 0) AS key")
+    outcome = checks.run_checks({"rows": rows}, [checks.Expectation("rows", "key", unique=True)])
+    outcome.explain()
+    assert re.search("Filter.*xxhash64", capsys.readouterr().out)
+    assert rows_of(outcome.select("kind", "failures")) == [("not_null", 2), ("unique", 1)]

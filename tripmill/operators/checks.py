@@ -111,7 +111,8 @@ def _key_offences(tables: Mapping[str, DataFrame], suite: Sequence[Expectation])
     ]
     if keys:
         values = reduce(DataFrame.union, keys).toDF("table_name", "column_name", "value")
-        offending = values.groupBy(values.columns).count().where("count > 1 OR value IS NULL")
+        suspects = values.where(F.isnull("value") | may_repeat(values, values.columns))
+        offending = suspects.groupBy(values.columns).count().where("count > 1 OR value IS NULL")
         verdict = ("if(value IS NULL, 'not_null', 'unique')", "if(value IS NULL, count, 1)")
         yield offending.selectExpr("table_name", "column_name", *verdict)
 
@@ -120,8 +121,9 @@ def run_checks(tables: Mapping[str, DataFrame], suite: Sequence[Expectation]) ->
     """One row per declared check, with its number of failures. No check stops another.
 
     Failures are null rows, values that repeat, rows without a parent, or different unlisted
-    values. Only unique columns are shuffled. Of the other checks just the offending rows leave
-    the scan, and Parquet's null counts let it skip complete files.
+    values. Hashes of the unique columns are shuffled at once, and values only where those repeat.
+    Of the other checks just the offending rows leave the scan, and Parquet's null counts let it
+    skip complete files.
     """
     rows = [(expected.table, expected.column, kind, 0) for expected in suite for kind in expected.kinds()]
     found = [part for name in dict.fromkeys(row[0] for row in rows) for part in _offences(tables, name, suite)]
