@@ -178,3 +178,10 @@ def test_a_unique_check_groups_only_nulls_and_values_that_may_repeat(spark, caps
     outcome.explain()
     assert re.search("Filter.*xxhash64", capsys.readouterr().out)
     assert rows_of(outcome.select("kind", "failures")) == [("not_null", 2), ("unique", 1)]
+
+
+def test_a_replay_parses_no_record_again_to_sample_its_ranges(spark, lake, written_plans):
+    snapshots = [materialize(bronze(spark, rows)) for rows in (EARLY, EARLY + LATE)]
+    stored = replay.replay_silver(lake, snapshots, incremental.append_new_rows)
+    assert ["Exchange" in plan for plan in written_plans() if "from_json" in plan] == [False, False]
+    assert_same_table(stored.drop("build_number"), first_copies(spark, EARLY, LATE))
