@@ -185,3 +185,11 @@ def test_a_replay_parses_no_record_again_to_sample_its_ranges(spark, lake, writt
     stored = replay.replay_silver(lake, snapshots, incremental.append_new_rows)
     assert ["Exchange" in plan for plan in written_plans() if "from_json" in plan] == [False, False]
     assert_same_table(stored.drop("build_number"), first_copies(spark, EARLY, LATE))
+
+
+def test_a_fact_replay_shuffles_each_batch_once_and_cleaning_moves_no_record_id(spark, lake, written_plans):
+    trips, codes = materialize(first_copies(spark, EARLY, LATE)), lookups(spark)
+    assert ["source_record_id" in columns for columns in trip_shuffles(written_plans())] == [False]
+    fact = replay.replay_fact(lake, [(replay.as_of(trips, T2), codes), (trips, codes)])
+    assert len(trip_shuffles(written_plans())) == 2
+    assert_same_table(fact.drop("build_number"), trip_facts(trips, codes))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tripmill.model.fields import LOAD_ORDER
+from tripmill.model.staging import RECORD_ID, record_id
 from tripmill.operators.conform import normalize_labels, parse_key_or_drop
 from tripmill.operators.dedup import dedup_keep_first, dedup_keep_latest
 from tripmill.operators.rules import valid_rows
@@ -17,7 +18,8 @@ UNKNOWN_LABEL = "Unknown"
 
 def clean_trips(staged: DataFrame) -> DataFrame:
     """The valid trips, each as its first loaded copy. A rejected copy never displaces a valid one."""
-    return dedup_keep_first(valid_rows(staged), ["trip_id"], LOAD_ORDER)
+    firsts = dedup_keep_first(valid_rows(staged).drop(RECORD_ID), ["trip_id"], LOAD_ORDER)
+    return firsts.withColumns(record_id()).select(*staged.columns)
 
 
 def clean_zones(raw_zones: DataFrame) -> DataFrame:
