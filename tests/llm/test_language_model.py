@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from tests.llm.made_up import WORD, frame, from_texts, lower, with_clashes, without_clashes
 from tripmill.llm.language_model import train_language_model
 from tripmill.llm.maxent import MaxEnt
-from tripmill.llm.mixing import mix_updates
+from tripmill.llm.mixing import AdaGrad, mix_updates
 
 SMALL = MaxEnt(branches=4, levels=2, hash_bits=6)
 
@@ -40,6 +41,17 @@ def test_the_gradient_matches_finite_differences(parameters):
     assert (gradient * direction).sum() == pytest.approx((below - above) * math.log(10) / 0.02, rel=0.01)
 
 
+def test_a_step_updates_every_weight_without_copying_them_all():
+    gradient = np.random.default_rng(2).normal(size=(100_001, 16)).astype(np.float32)
+    optimizer = AdaGrad(np.zeros_like(gradient), rate=0.5, damping=10.0)
+    tracemalloc.start()
+    optimizer.step(gradient)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < gradient.nbytes / 4
+    assert (optimizer.weights == -0.5 * gradient / np.sqrt(10 + gradient * gradient)).all()
+
+
 def test_tasks_count_by_their_examples(spark):
     def descend(weights, batches) -> int:
         ids = [number for batch in batches for number in batch["id"].to_pylist()]

@@ -86,40 +86,56 @@ class MaxEnt:
         return features
 
     def _choices(self, weights: np.ndarray, priors: Priors, slots: np.ndarray, features: np.ndarray) -> Iterator:
-        """For a few tokens and one level at a time: their rows, all chances, and the right ones' flat positions."""
-        ones = np.ones(self.branches, np.float32)
+        """For a few tokens and one level at a time: rows, all odds, their sums and the right ones' positions."""
         for start in range(0, len(slots), _CACHED_TOKENS):
             part = slice(start, start + _CACHED_TOKENS)
+            node = np.zeros_like(slots[part])
+            firsts = np.arange(len(node)) * self.branches
+            taken = np.empty((len(node), self.branches), np.float32)
             for level, prior in enumerate(priors):
-                node, branch = np.divmod(slots[part] // self.branches ** (self.levels - level - 1), self.branches)
+                child = slots[part] // self.branches ** (self.levels - level - 1)
                 salt = _scramble(node + np.uint32(self.branches**level))
                 rows = (((features[:, part] ^ salt) * _ODD) >> np.uint32(32 - self.hash_bits)).astype(np.intp)
-                chances = np.exp(weights.take(rows, axis=0).sum(axis=0).clip(-30, 30))
-                chances *= prior.take(node, axis=0)
-                chances /= np.einsum("tb,b->t", chances, ones)[:, None]
-                yield part, rows, chances, np.arange(len(branch)) * self.branches + branch
+                odds = weights.take(rows[0], axis=0)
+                # No row is out of range. In its default mode `take` would fill a copy of `taken` first.
+                for row in rows[1:]:
+                    odds += weights.take(row, axis=0, out=taken, mode="clip")
+                np.exp(odds.clip(-30, 30, out=odds), out=odds)
+                odds *= prior.take(node, axis=0, out=taken, mode="clip")
+                yield part, rows, odds, np.einsum("tb->t", odds), firsts + (child - node * self.branches)
+                node = child
 
     def log10_chances(
         self, weights: np.ndarray, priors: Priors, slots: np.ndarray, lengths: np.ndarray, words: Hashes = None
     ) -> np.ndarray:
         """Of each token's slot, given the tokens before it in its text."""
         features, logs = self._features(slots, lengths, words), np.zeros(len(slots))
-        for part, _, chances, right in self._choices(weights, priors, slots, features):
-            logs[part] += np.log10(chances.take(right))
+        for part, _, odds, sums, right in self._choices(weights, priors, slots, features):
+            logs[part] += np.log10(odds.take(right) / sums)
         return logs
 
     def gradients(
         self, weights: np.ndarray, priors: Priors, slots: np.ndarray, lengths: np.ndarray, words: Hashes = None
     ) -> Iterator[np.ndarray]:
-        """Of the log loss, for one batch after the other, each at the `weights` as they are by then."""
+        """Of the log loss, for one batch after the other, each at the `weights` as they are by then.
+
+        All are returned in the same array, so each must be used before the next is asked for.
+        """
         features, columns = self._features(slots, lengths, words), self.branches // 2
+        choices = self.levels * min(len(slots), _BATCH_TOKENS)
+        # Seen as complex numbers, two weights are updated for the price of one. One column of those fits the cache.
+        all_rows, all_errors = np.empty((len(features), choices), np.intp), np.empty((columns, choices), np.complex64)
+        gradient, paired = np.empty_like(weights), np.empty((columns, len(weights)), np.complex64)
         for start in range(0, len(slots), _BATCH_TOKENS):
-            batch, gradient = slice(start, start + _BATCH_TOKENS), np.zeros_like(weights)
-            # Seen as complex numbers, two weights are updated for the price of one.
-            paired = gradient.view(np.complex64).reshape(-1)
-            for _, rows, errors, right in self._choices(weights, priors, slots[batch], features[:, batch]):
+            batch, filled = slice(start, start + _BATCH_TOKENS), 0
+            for _, rows, errors, sums, right in self._choices(weights, priors, slots[batch], features[:, batch]):
+                errors /= sums[:, None]
                 errors.reshape(-1)[right] -= 1
-                within = np.tile(np.arange(columns), len(right))
-                for row in rows:
-                    np.add.at(paired, np.repeat(row * columns, columns) + within, errors.view(np.complex64).reshape(-1))
+                place, filled = slice(filled, filled + len(right)), filled + len(right)
+                all_rows[:, place], all_errors[:, place] = rows, errors.view(np.complex64).T
+            for column, errors in zip(paired, all_errors[:, :filled], strict=True):
+                column.fill(0)
+                for rows in all_rows[:, :filled]:
+                    np.add.at(column, rows, errors)
+            gradient.view(np.complex64)[:] = paired.T
             yield gradient

@@ -15,6 +15,7 @@ from tripmill.llm.workers import prepare_workers
 
 MAX_WEIGHTS = 1 << 26
 _BLOCKS = 64
+_CACHED_WEIGHTS = 1 << 15
 _CHANGES = "block bigint, examples bigint, change binary"
 
 
@@ -26,8 +27,12 @@ class AdaGrad:
         self._squares = np.full_like(weights, damping)
 
     def step(self, gradient: np.ndarray) -> None:
-        self._squares += gradient * gradient
-        self.weights -= self._rate * gradient / np.sqrt(self._squares)
+        """Update the weights in place, a few at a time so that intermediate values stay in the cache."""
+        rows = max(1, _CACHED_WEIGHTS // gradient[0].size)
+        for start in range(0, len(gradient), rows):
+            part = slice(start, start + rows)
+            self._squares[part] += gradient[part] * gradient[part]
+            self.weights[part] -= self._rate * gradient[part] / np.sqrt(self._squares[part])
 
 
 def _change_row(block: int, examples: int, change: np.ndarray) -> pa.RecordBatch:
