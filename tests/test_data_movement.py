@@ -11,6 +11,7 @@ from tests.comparing import assert_same_table, rows_of
 from tests.made_up import T1, T2, T3, bronze, load, lookups, record, trip, write_month
 from tripmill.audits.queries import layer_reconciliation
 from tripmill.functions import records
+from tripmill.lake import Lake
 from tripmill.model.fields import LOAD_ORDER
 from tripmill.model.gold import trip_facts
 from tripmill.model.silver import clean_trips
@@ -20,7 +21,7 @@ from tripmill.plans import figures, replay
 from tripmill.plans.build import TRIP_TABLES, build_fact, build_silver
 from tripmill.plans.delivery import process_delivery
 from tripmill.plans.ingest import monthly_files
-from tripmill.session import configure
+from tripmill.session import configure, side_session
 from tripmill.sources.scratch import materialize, materialized
 from tripmill.streaming import layers
 from tripmill.streaming.feed import Feed
@@ -193,3 +194,29 @@ def test_a_fact_replay_shuffles_each_batch_once_and_cleaning_moves_no_record_id(
     fact = replay.replay_fact(lake, [(replay.as_of(trips, T2), codes), (trips, codes)])
     assert len(trip_shuffles(written_plans())) == 2
     assert_same_table(fact.drop("build_number"), trip_facts(trips, codes))
+
+
+def test_only_unclustered_tables_are_written_without_a_sort_by_month(spark, lake, monkeypatch):
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *to: seen.append(spark.conf.get(setting)) or write(*to))
+    months = [load([record()], f"{year}-{month:02d}") for year in (2025, 2024) for month in range(1, 13)]
+    lake.table("bronze_trips").replace(bronze(spark, *months, LATE).coalesce(1))
+    lake.table("silver_trips").replace(first_copies(spark, EARLY))
+    assert ([int(writers) > 1 for writers in seen], spark.conf.get(setting, None)) == ([True, False], None)
+    assert_same_table(lake["bronze_trips"], bronze(spark, *months, LATE))
+
+
+@pytest.mark.parametrize("max_broadcast", [100, 0])
+def test_gaps_are_filled_without_shuffling_records_while_masks_are_few(
+    spark, tmp_path, monkeypatch, written_plans, max_broadcast
+):
+    monkeypatch.setattr(incremental, "_MAX_BROADCAST_KEYS", max_broadcast)
+    session = side_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table, delivered = Lake(session, str(tmp_path)).table("bronze_trips"), load([record()] * 400, first_row=-70)
+    gaps = {-65, -64, -1, 0, 31, 63, 64, *range(120, 260)}
+    table.append(bronze(session, [row for row in delivered if row[3] not in gaps]))
+    batch = materialize(bronze(session, delivered))
+    assert incremental.append_new_positions(table, batch, F.lit(True)) == len(gaps)
+    shuffled = re.search(r"\) Exchange\nInput .*raw_record", "".join(written_plans()))
+    assert bool(shuffled) == (max_broadcast == 0)
+    assert_same_table(table.read(), batch)

@@ -7,7 +7,8 @@ the number of keys they inserted.
 """
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta, timezone
 from functools import reduce
@@ -111,24 +112,45 @@ def append_new_rows(table: Table, batch: DataFrame, scope: Column | None = None)
     return table.count(table.append(batch))
 
 
-def _unseen_positions(batch: DataFrame, stored: DataFrame, extents: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Like `unseen_rows` for a key of file and position, given each stored file's extent."""
+def _block_and_bit(position: str) -> tuple[Column, Column]:
+    """Which block of 64 positions one lies in, and its bit in the block's mask."""
+    return F.shiftright(position, 6), F.expr(f"shiftleft(1L, int(`{position}` & 63))")
+
+
+@contextmanager
+def _position_masks(stored: DataFrame, files: DataFrame, key: Sequence[str]) -> Iterator[DataFrame | None]:
+    """The stored positions of some files, as a `_mask` per file and `_block`; None if there is no such file."""
+    if files.isEmpty():
+        yield None
+        return
+    file, position = key
+    block, bit = _block_and_bit(position)
+    blocks = stored.join(broadcast_if_small(files), file, "left_semi").groupBy(file, block.alias("_block"))
+    with materialized(blocks.agg(F.bit_or(bit).alias("_mask"))) as masks:
+        yield F.broadcast(masks) if masks.count() <= _MAX_BROADCAST_KEYS else masks.hint("shuffle_hash")
+
+
+def _unseen_positions(batch: DataFrame, extents: DataFrame, masks: DataFrame | None, key: Sequence[str]) -> DataFrame:
+    """Like `unseen_rows` for a key of file and position, given each stored file's extent and masks for its gaps."""
     file, position = key
     located = batch.join(broadcast_if_small(extents), file, "left")
     inside = F.coalesce(F.col(position).between(F.col("_first"), F.col("_last")), F.lit(False))
-    unseen, with_gaps = located.where(~inside), extents.where("_has_gaps")
-    if not with_gaps.isEmpty():
-        stored = stored.join(broadcast_if_small(with_gaps), file, "left_semi")
-        unseen = unseen.union(unseen_rows(located.where(inside & F.col("_has_gaps")), stored, key))
-    return unseen.select(*batch.columns)
+    unseen = located.where(~inside).select(*batch.columns)
+    if masks is None:
+        return unseen
+    block, bit = _block_and_bit(position)
+    doubtful = located.where(inside & F.col("_has_gaps")).withColumn("_block", block)
+    in_gap = F.coalesce("_mask", F.lit(0)).bitwiseAND(bit) == 0
+    return unseen.union(doubtful.join(masks, [file, "_block"], "left").where(in_gap).select(*batch.columns))
 
 
 def append_new_positions(table: Table, batch: DataFrame, scope: Column) -> int:
     """`append_new_rows` for a partitioned table keyed by file and position, mostly without a shuffle.
 
     A stored file is reduced to its first and last position. Rows outside that extent are new,
-    and rows inside it are known unless the file has gaps. Only then are positions joined. A
-    first pass over the keys alone finds the partitions with new rows; no others are read in full.
+    and rows inside it are known unless the file has gaps. Only then are positions looked up,
+    in masks of one bit each. A first pass over the keys alone finds the partitions with new rows;
+    no others are read in full.
     """
     if not table.exists():
         return append_new_rows(table, batch)
@@ -136,8 +158,11 @@ def append_new_positions(table: Table, batch: DataFrame, scope: Column) -> int:
     first, last = F.min(position), F.max(position)
     stored = table.read().where(scope)
     summary = (first.alias("_first"), last.alias("_last"), (first + (F.count("*") - 1) < last).alias("_has_gaps"))
-    with materialized(stored.groupBy(file).agg(*summary)) as extents:
-        unseen = _unseen_positions(batch, stored, extents, table.key)
+    with (
+        materialized(stored.groupBy(file).agg(*summary)) as extents,
+        _position_masks(stored, extents.where("_has_gaps"), table.key) as masks,
+    ):
+        unseen = _unseen_positions(batch, extents, masks, table.key)
         if sizes := rows_by_partition(table, unseen):
             table.append(unseen.where(in_partitions(table, sizes)))
     return sum(sizes.values())

@@ -1,7 +1,8 @@
 """Spark sessions, and small helpers for working with them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import lru_cache, wraps
 from typing import TypeVar
 
@@ -42,6 +43,22 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def tuned(spark: SparkSession, settings: dict[str, int]) -> Iterator[None]:
+    """Apply, for one block, the settings that the session has no value for.
+
+    Jobs that start in other threads meanwhile see them too, so they must not affect any result.
+    """
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
 def side_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     """A session on the same cluster with the same settings but for a few, leaving `spark` as it is."""
     side = spark.newSession()

@@ -23,13 +23,15 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
-from tripmill.session import run_together
+from tripmill.session import run_together, tuned
 from tripmill.sources.files import PARQUET_OPTIONS, Location, NewFolder
 
 # A slice is what one write put into one partition.
 SLICE, FILE = "_slice", "_file"
 COMPACTED_FILE_BYTES = 256 << 20
 _MERGED_AT_ONCE = 32
+# Without this Spark sorts a task's rows by partition before it writes any, and wide rows spill.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": 16}
 _VERSIONS = "_versions/[0-9]*.json"
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -284,7 +286,8 @@ class Table:
             rows = rows if self.presorted else rows.repartitionByRange(*self.order)
             rows = rows.sortWithinPartitions(*self.order)
         folder = NewFolder(self.spark, self.path, "write=")
-        rows.write.options(**PARQUET_OPTIONS).partitionBy(*partitions).parquet(folder.path)
+        with tuned(rows.sparkSession, _WRITE_UNSORTED if partitions and not self.cluster_by else {}):
+            rows.write.options(**PARQUET_OPTIONS).partitionBy(*partitions).parquet(folder.path)
         if not (slices := self._slices_of(folder.name)):
             folder.remove_if_own()
         return slices
