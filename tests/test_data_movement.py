@@ -220,3 +220,9 @@ def test_gaps_are_filled_without_shuffling_records_while_masks_are_few(
     shuffled = re.search(r"\) Exchange\nInput .*raw_record", "".join(written_plans()))
     assert bool(shuffled) == (max_broadcast == 0)
     assert_same_table(table.read(), batch)
+
+
+def test_reconciling_an_export_parses_each_record_once(spark, awkward_export, written_plans):
+    months = materialize(layer_reconciliation(spark, awkward_export)).collect()
+    assert all(month.balanced for month in months) and any(month.duplicate_rows for month in months)
+    assert sum("from_json" in plan for plan in written_plans()) == 1

@@ -6,9 +6,11 @@ from tripmill.audits import constraints, duplicates, loads, near_duplicates, pla
 from tripmill.audits.zones import compare_editions
 from tripmill.lake import Export, Lake, open_tables, register_layers
 from tripmill.model.silver import ZONE_FILE_COLUMNS
-from tripmill.plans.build import build_trip_tables
+from tripmill.model.staging import RECORD_ID, with_record_id
+from tripmill.plans.build import TRIP_TABLES, build_trip_tables
 from tripmill.plans.ingest import landed_rows
 from tripmill.sources.csv_files import parse_lookup_lines
+from tripmill.sources.scratch import materialize
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,11 +32,13 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether Bronze, Silver and Gold agree on each month's records and revenue.
 
     An export is first built into a temporary lake, so that each figure comes from its own layer.
+    Its staging layer is stored too, as both the build and the audit read all of it.
     """
     tables = built = open_tables(spark, data_dir)
     if isinstance(tables, Export):
-        built = Lake.temporary(spark)
-        build_trip_tables(built, tables["bronze_trips"], tables, full_refresh=True)
+        lake, staged = Lake.temporary(spark), with_record_id(materialize(tables["stage_trips"].drop(RECORD_ID)))
+        build_trip_tables(lake, tables["bronze_trips"], tables, full_refresh=True, staged=staged)
+        built = {"stage_trips": staged, **lake.snapshot(TRIP_TABLES)}
     register_layers({name: (built if name in built else tables)[name] for name in loads.RECONCILED_LAYERS})
     return loads.reconcile_layers(spark)
 

@@ -8,6 +8,7 @@ are not revisited: after a change to a key, a rule or a dictionary, run a full r
 import logging
 from collections import ChainMap
 from collections.abc import Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
@@ -84,11 +85,14 @@ def _mark(table: Table, full_refresh: bool) -> datetime | None:
     return None if full_refresh else high_water_mark(table)
 
 
-def build_silver(lake: Lake, bronze: DataFrame | None, full_refresh: bool = False) -> dict[str, Increment]:
+def build_silver(
+    lake: Lake, bronze: DataFrame | None, full_refresh: bool = False, staged: DataFrame | None = None
+) -> dict[str, Increment]:
     """Bring Silver trips and the quarantine up to date, or rebuild them from nothing.
 
     Trips are only ever inserted, so that a first load wins across builds as it does within one.
     Without `bronze` the lake's own is read, and only those slices of it that a batch can come from.
+    A caller that has stored `stage(bronze)` passes it as `staged`, and no record is parsed again.
     """
     if bronze is None:
         return _build_silver_from_own_bronze(lake, full_refresh)
@@ -100,7 +104,7 @@ def build_silver(lake: Lake, bronze: DataFrame | None, full_refresh: bool = Fals
     needed = stage(bronze.where(at_or_after(oldest)))
     if marks[0] != marks[1]:
         needed = needed.where(F.when(F.isnull(ISSUE), at_or_after(marks[0])).otherwise(at_or_after(marks[1])))
-    with materialized(needed.drop(RECORD_ID)) as parsed:
+    with materialized(needed.drop(RECORD_ID)) if staged is None else nullcontext(staged) as parsed:
         staged = with_record_id(parsed)
         increments = run_together(
             lake.spark,
@@ -133,10 +137,10 @@ def build_fact(lake: Lake, codes: Codes, full_refresh: bool = False) -> Incremen
 
 
 def build_trip_tables(
-    lake: Lake, bronze: DataFrame | None, codes: Codes, full_refresh: bool = False
+    lake: Lake, bronze: DataFrame | None, codes: Codes, full_refresh: bool = False, staged: DataFrame | None = None
 ) -> dict[str, Increment]:
     """Build the three trip tables alone, without dimensions or checks."""
-    return build_silver(lake, bronze, full_refresh) | {"fact_trips": build_fact(lake, codes, full_refresh)}
+    return build_silver(lake, bronze, full_refresh, staged) | {"fact_trips": build_fact(lake, codes, full_refresh)}
 
 
 def check_lake(lake: Lake) -> list[Row]:
