@@ -18,7 +18,7 @@ from tripmill.model.silver import clean_trips
 from tripmill.model.staging import stage
 from tripmill.operators import checks, dedup, incremental
 from tripmill.plans import figures, replay
-from tripmill.plans.build import TRIP_TABLES, build_fact, build_silver
+from tripmill.plans.build import TRIP_TABLES, build_fact, build_silver, build_trip_tables
 from tripmill.plans.delivery import process_delivery
 from tripmill.plans.ingest import monthly_files
 from tripmill.session import configure, side_session
@@ -226,3 +226,25 @@ def test_reconciling_an_export_parses_each_record_once(spark, awkward_export, wr
     months = materialize(layer_reconciliation(spark, awkward_export)).collect()
     assert all(month.balanced for month in months) and any(month.duplicate_rows for month in months)
     assert sum("from_json" in plan for plan in written_plans()) == 1
+
+
+def test_a_repeated_build_parses_and_shuffles_no_trip_but_takes_up_new_codes(spark, lake, monkeypatch):
+    codes = lookups(spark)
+    older = codes | {"vendor_codes": codes["vendor_codes"].where("vendor_id != 2")}
+    lake.table("bronze_trips").append(bronze(spark, EARLY))
+    build_trip_tables(lake, None, older)
+    parsed, shuffled, in_ranges = [], [], incremental._in_ranges
+    monkeypatch.setattr("tripmill.plans.build.stage", lambda rows: parsed.append(rows.count()) or stage(rows))
+    monkeypatch.setattr(incremental, "_in_ranges", lambda *to: shuffled.append(to[1].count()) or in_ranges(*to))
+    build_trip_tables(lake, None, older)
+    assert (parsed, shuffled) == ([0], [0, 0])
+    build_trip_tables(lake, None, codes)
+    assert_same_table(lake["fact_trips"], trip_facts(first_copies(spark, EARLY), codes))
+
+
+def test_an_emptied_silver_is_filled_again_from_an_unchanged_bronze(spark, lake):
+    lake.table("bronze_trips").append(bronze(spark, EARLY))
+    build_silver(lake, None)
+    lake.table("silver_trips").replace(lake["silver_trips"].limit(0))
+    build_silver(lake, None)
+    assert_same_table(lake["silver_trips"], first_copies(spark, EARLY))

@@ -177,6 +177,12 @@ def _meeting_loads(table: Table, batch: DataFrame, stored: DataFrame) -> tuple[C
     return load.isin(new_loads), load.isin(old_loads)
 
 
+def _only_repeats(batch: DataFrame, stored: DataFrame, key: Sequence[str], columns: Sequence[str]) -> bool:
+    """Whether every key of the batch is stored with the same values in `columns`. Null equals null there."""
+    new, old = (rows.select(*key, F.struct(*columns).alias("_values")) for rows in (batch, stored))
+    return new.join(old.hint("merge"), new.columns, "left_anti").count() == 0
+
+
 def _paired(table: Table, batch: DataFrame, stored: DataFrame, compared: Column) -> DataFrame:
     """One batch row per key, with the slice and file of its stored row and that row's `compared` as `_old`."""
     if not table.keep_first:
@@ -230,6 +236,9 @@ def merge_upsert(
         fresh, batch, stored = batch.where(~in_batch), batch.where(in_batch), stored.where(in_table)
         if inserted := fresh.count():
             parts.append(fresh)
+        # If the others only repeat stored rows, a few columns prove it and no whole row is shuffled.
+        if changed_by and _only_repeats(batch, stored, table.key, changed_by):
+            batch, stored = batch.limit(0), stored.limit(0)
     new, old, derived = F.struct(*(first_by or changed_by or batch.columns)), F.col("_old"), table.derived()
     changed = _paired(table, batch, stored, new).where(F.isnull(SLICE) | (new < old if first_by else new != old))
     with materialized(changed.select(*batch.columns, SLICE, FILE).drop(*derived)) as changes:

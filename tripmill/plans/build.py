@@ -41,6 +41,8 @@ from tripmill.sources.table import FILE, SLICE, Table
 log = logging.getLogger(__name__)
 
 TRIP_TABLES = ("silver_trips", "rejected_trips", "fact_trips")
+# All other columns of a fact row follow from its `trip_id`.
+_VARYING_FACTS = (*(entry.key for entry in DICTIONARIES), "source_month", "source_file", "loaded_at")
 
 
 @dataclass(frozen=True)
@@ -115,14 +117,18 @@ def build_silver(
 
 
 def _build_silver_from_own_bronze(lake: Lake, full_refresh: bool) -> dict[str, Increment]:
-    """Clean loads do not move the quarantine's mark, so it remembers them and they are not parsed again."""
+    """Clean loads do not move the quarantine's mark, so it remembers them and they are not parsed again.
+
+    Slices never change. If both tables have seen them all, no row can have joined those at a mark either.
+    """
     bronze, trips, rejected = map(lake.table, ("bronze_trips", "silver_trips", "rejected_trips"))
     needed = visible = set(bronze.slices())
     if not full_refresh:
         pending = (pending_slices(bronze, table, high_water_mark(table)) for table in (trips, rejected))
-        needed = visible & set().union(*pending)
+        needed = set() if visible <= trips.consumed() & rejected.consumed() else visible & set().union(*pending)
     increments = build_silver(lake, bronze.read_slices(needed).drop(SLICE, FILE), full_refresh)
-    rejected.record_consumed(visible)
+    for table in (trips, rejected):
+        table.record_consumed(visible)
     return increments
 
 
@@ -131,7 +137,8 @@ def build_fact(lake: Lake, codes: Codes, full_refresh: bool = False) -> Incremen
 
     Silver's files are already ranges of pickup times, so a rebuild shuffles no trip.
     """
-    fact, upsert = replace(lake.table("fact_trips"), presorted=True), replace_rows if full_refresh else merge_upsert
+    fact = replace(lake.table("fact_trips"), presorted=True)
+    upsert = replace_rows if full_refresh else partial(merge_upsert, changed_by=_VARYING_FACTS)
     mark, shape = _mark(fact, full_refresh), partial(gold.trip_facts, codes=codes)
     return load_increment(fact, since(lake.table("silver_trips"), mark), mark, upsert, shape)
 
