@@ -3,6 +3,7 @@
 import re
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from tripmill.plans.build import TRIP_TABLES, build_fact, build_silver, build_tr
 from tripmill.plans.delivery import process_delivery
 from tripmill.plans.ingest import monthly_files
 from tripmill.session import configure, side_session
+from tripmill.sources import scratch
 from tripmill.sources.scratch import materialize, materialized
 from tripmill.streaming import layers
 from tripmill.streaming.feed import Feed
@@ -248,3 +250,17 @@ def test_an_emptied_silver_is_filled_again_from_an_unchanged_bronze(spark, lake)
     lake.table("silver_trips").replace(lake["silver_trips"].limit(0))
     build_silver(lake, None)
     assert_same_table(lake["silver_trips"], first_copies(spark, EARLY))
+
+
+@pytest.mark.parametrize(
+    "job", [build_silver, lambda lake, rows: replay.replay_silver(lake, [rows], incremental.append_new_rows)]
+)
+def test_a_batch_from_a_small_part_of_bronze_is_parsed_on_every_core(spark, tmp_path, monkeypatch, job):
+    session = side_session(spark, {"spark.sql.files.openCostInBytes": "1"})
+    cores, path = spark.sparkContext.defaultParallelism, str(tmp_path / "bronze.parquet")
+    rows = bronze(spark, load([record()] * 2 * cores), load([record()] * 14 * cores, at=T2, first_row=1000))
+    pq.write_table(rows.toArrow(), path, row_group_size=1)
+    stored, store = [], scratch._write_and_read
+    monkeypatch.setattr(scratch, "_write_and_read", lambda *step: stored.append(store(*step)) or stored[-1])
+    job(Lake(session, str(tmp_path / "lake")), replay.as_of(session.read.parquet(path), T2))
+    assert len(stored[0].inputFiles()) >= cores

@@ -9,6 +9,7 @@ from tripmill.model.silver import ZONE_FILE_COLUMNS
 from tripmill.model.staging import RECORD_ID, with_record_id
 from tripmill.plans.build import TRIP_TABLES, build_trip_tables
 from tripmill.plans.ingest import landed_rows
+from tripmill.session import fine_splits
 from tripmill.sources.csv_files import parse_lookup_lines
 from tripmill.sources.scratch import materialize
 
@@ -36,7 +37,9 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = built = open_tables(spark, data_dir)
     if isinstance(tables, Export):
-        lake, staged = Lake.temporary(spark), with_record_id(materialize(tables["stage_trips"].drop(RECORD_ID)))
+        lake = Lake.temporary(spark)
+        with fine_splits(spark):
+            staged = with_record_id(materialize(tables["stage_trips"].drop(RECORD_ID)))
         build_trip_tables(lake, tables["bronze_trips"], tables, full_refresh=True, staged=staged)
         built = {"stage_trips": staged, **lake.snapshot(TRIP_TABLES)}
     register_layers({name: (built if name in built else tables)[name] for name in loads.RECONCILED_LAYERS})

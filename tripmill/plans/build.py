@@ -8,7 +8,7 @@ are not revisited: after a change to a key, a rule or a dictionary, run a full r
 import logging
 from collections import ChainMap
 from collections.abc import Mapping
-from contextlib import nullcontext
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
@@ -34,7 +34,7 @@ from tripmill.operators.incremental import (
     since,
 )
 from tripmill.operators.rules import ISSUE, quarantine_rows, valid_rows
-from tripmill.session import run_together
+from tripmill.session import fine_splits, run_together
 from tripmill.sources.scratch import materialized
 from tripmill.sources.table import FILE, SLICE, Table
 
@@ -106,8 +106,10 @@ def build_silver(
     needed = stage(bronze.where(at_or_after(oldest)))
     if marks[0] != marks[1]:
         needed = needed.where(F.when(F.isnull(ISSUE), at_or_after(marks[0])).otherwise(at_or_after(marks[1])))
-    with materialized(needed.drop(RECORD_ID)) if staged is None else nullcontext(staged) as parsed:
-        staged = with_record_id(parsed)
+    with ExitStack() as scratch:
+        if staged is None:
+            with fine_splits(bronze.sparkSession):
+                staged = with_record_id(scratch.enter_context(materialized(needed.drop(RECORD_ID))))
         increments = run_together(
             lake.spark,
             partial(load_increment, trips, valid_rows(staged), marks[0], insert),

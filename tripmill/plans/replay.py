@@ -5,6 +5,7 @@ The single-table replays add the column `build_number`: the build that last wrot
 
 from collections import ChainMap
 from collections.abc import Iterable, Sequence
+from contextlib import ExitStack
 from datetime import datetime, timezone
 from functools import partial
 
@@ -19,7 +20,7 @@ from tripmill.model.staging import RECORD_ID, record_id, stage, with_record_id
 from tripmill.operators.incremental import Merge, Shape, at_or_after, high_water_mark, load_increment, merge_upsert
 from tripmill.operators.rules import valid_rows
 from tripmill.plans.build import build
-from tripmill.session import small_frame
+from tripmill.session import fine_splits, small_frame
 from tripmill.sources.scratch import materialized
 from tripmill.sources.table import Table
 
@@ -58,7 +59,10 @@ def replay_silver(lake: Lake, snapshots: Iterable[DataFrame], merge: Merge) -> D
     """Merge successive snapshots of Bronze into Silver trips, and return that table."""
     table = lake.table("silver_trips")
     for number, bronze in enumerate(snapshots, start=1):
-        with materialized(stage(bronze.where(at_or_after(high_water_mark(table)))).drop(RECORD_ID)) as parsed:
+        batch = stage(bronze.where(at_or_after(high_water_mark(table))))
+        with ExitStack() as scratch:
+            with fine_splits(bronze.sparkSession):
+                parsed = scratch.enter_context(materialized(batch.drop(RECORD_ID)))
             _load_numbered(table, number, with_record_id(parsed), valid_rows, merge)
     return table.read()
 

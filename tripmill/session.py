@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import lru_cache, wraps
 from typing import TypeVar
 
@@ -16,6 +16,7 @@ T = TypeVar("T")
 
 _INITIAL_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+_LEAST_SPLITS, _SPLITS_PER_CORE = "spark.sql.files.minPartitionNum", 16
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -59,6 +60,14 @@ def tuned(spark: SparkSession, settings: dict[str, int]) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def fine_splits(spark: SparkSession) -> AbstractContextManager:
+    """For one block, read files in several splits per core instead of one.
+
+    This is for rows that are dear to process. A filter may leave most splits empty, and with them most cores.
+    """
+    return tuned(spark, {_LEAST_SPLITS: _SPLITS_PER_CORE * spark.sparkContext.defaultParallelism})
+
+
 def side_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     """A session on the same cluster with the same settings but for a few, leaving `spark` as it is."""
     side = spark.newSession()
