@@ -1,3 +1,4 @@
+import copy
 import math
 import random
 import tracemalloc
@@ -122,3 +123,22 @@ def test_empty_tables(spark, no_docs):
     assert scored[:3] == (3, 0, 0)
     assert scored.score == pytest.approx(-3 * math.log10(2048))
     assert model.score(no_docs).collect() == []
+
+
+def test_final_weights_score_alike_without_an_exponential_per_choice(parameters, monkeypatch):
+    weights, priors = parameters
+    batch = (np.random.default_rng(3).integers(0, 16, 5000).astype(np.uint32), np.array([1, 4999]))
+    expected, factors = SMALL.log10_chances(weights, priors, *batch), copy.deepcopy(SMALL.for_scoring(weights))
+    assert np.isfinite(SMALL.log10_chances(SMALL.for_scoring(100 * weights), priors, *batch)).all()
+    monkeypatch.setattr(np, "exp", None)
+    assert SMALL.log10_chances(factors, priors, *batch) == pytest.approx(expected, abs=1e-5)
+    assert factors.values.ctypes.data % 64 == 0
+
+
+def test_the_gradient_is_whole_when_the_root_has_empty_branches(parameters):
+    (weights, _), draw = parameters, np.random.default_rng(4)
+    priors, batch = SMALL.priors(draw.integers(1, 50, 7)), (draw.integers(0, 7, 60).astype(np.uint32), np.array([60]))
+    (gradient,) = SMALL.gradients(weights, priors, *batch)
+    direction = draw.normal(size=weights.shape).astype(np.float32)
+    above, below = (SMALL.log10_chances(weights + step * direction, priors, *batch).sum() for step in (0.01, -0.01))
+    assert (gradient * direction).sum() == pytest.approx((below - above) * math.log(10) / 0.02, rel=0.01)

@@ -172,7 +172,7 @@ class LanguageModel:
         null or not, pass through unless a result has their name. An empty table stays empty.
         """
         spark, shape = docs.sparkSession, self.shape
-        parts = (self.head, self.layout, self.masses, shape.priors(self.masses), self.weights)
+        parts = (self.head, self.layout, self.masses, shape.priors(self.masses), shape.for_scoring(self.weights))
         shared = spark.sparkContext.broadcast(parts)
 
         def add_up(texts: list[bytes]) -> pa.Array:

@@ -1,11 +1,12 @@
 """The arithmetic of a hashed maximum-entropy model over word slots, for one batch of tokens."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 
-from tripmill.llm.mixing import MAX_WEIGHTS
+from tripmill.llm.mixing import MAX_WEIGHTS, aligned
 from tripmill.llm.words import spread
 
 Priors = list[np.ndarray]
@@ -13,6 +14,7 @@ Hashes = np.ndarray | None
 
 _BATCH_TOKENS = 1 << 15
 _CACHED_TOKENS = 1 << 12
+_MAX_LOGIT = 30
 _ODD = np.uint32(0x9E3779B1)
 
 
@@ -21,6 +23,28 @@ def _scramble(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint32(15))) * np.uint32(0x85EBCA77)
 
 
+def _take_rows(table: np.ndarray, rows: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    # Whole rows wait for memory one after the other. Reading one value of each first fetches many at once.
+    table.reshape(-1).take(rows * table.shape[1], mode="clip")
+    # No row is out of range. In its default mode `take` would fill a copy of `out` first.
+    return table.take(rows, axis=0, out=out, mode="clip")
+
+
+def _columns(count: int, length: int) -> np.ndarray:
+    """Room for columns of pairs. If they lay a power of two apart, they would evict each other from the cache."""
+    return np.empty((count, length + 72), np.complex64)[:, :length]
+
+
+class Factors:
+    """The exponentials of weights. Multiplying them spares an exponential for every branch of every choice."""
+
+    def __init__(self, values: np.ndarray):
+        self.values = aligned(values)
+
+    def __reduce__(self) -> tuple:
+        return Factors, (self.values,)
+
+
 @dataclass(frozen=True)
 class MaxEnt:
     """A softmax over up to `branches ** levels` slots, factored into a class, a subclass and so on.
@@ -85,34 +109,56 @@ class MaxEnt:
                 features[number] = _scramble(features[number] + values)
         return features
 
-    def _choices(self, weights: np.ndarray, priors: Priors, slots: np.ndarray, features: np.ndarray) -> Iterator:
-        """For a few tokens and one level at a time: rows, all odds, their sums and the right ones' positions."""
-        for start in range(0, len(slots), _CACHED_TOKENS):
-            part = slice(start, start + _CACHED_TOKENS)
-            node = np.zeros_like(slots[part])
-            firsts = np.arange(len(node)) * self.branches
-            taken = np.empty((len(node), self.branches), np.float32)
-            for level, prior in enumerate(priors):
+    def _choices(
+        self, weights: np.ndarray | Factors, priors: Priors, slots: np.ndarray, features: np.ndarray
+    ) -> Iterator:
+        """For one level and a few tokens at a time: rows, all odds, their sums and the right ones' positions.
+
+        The root's odds end with its last pair of branches that has any mass.
+        """
+        table, combine = (weights.values, np.multiply) if isinstance(weights, Factors) else (weights, np.add)
+        taken = np.empty((_CACHED_TOKENS, self.branches), np.float32)
+        for level, prior in enumerate(priors):
+            width = self.branches if level else self._root_width(priors)
+            for start in range(0, len(slots), _CACHED_TOKENS):
+                part = slice(start, start + _CACHED_TOKENS)
                 child = slots[part] // self.branches ** (self.levels - level - 1)
+                node, spare = child // self.branches, taken[: len(child)]
                 salt = _scramble(node + np.uint32(self.branches**level))
                 rows = (((features[:, part] ^ salt) * _ODD) >> np.uint32(32 - self.hash_bits)).astype(np.intp)
-                odds = weights.take(rows[0], axis=0)
-                # No row is out of range. In its default mode `take` would fill a copy of `taken` first.
+                odds = _take_rows(table, rows[0])
                 for row in rows[1:]:
-                    odds += weights.take(row, axis=0, out=taken, mode="clip")
-                np.exp(odds.clip(-30, 30, out=odds), out=odds)
-                odds *= prior.take(node, axis=0, out=taken, mode="clip")
-                yield part, rows, odds, np.einsum("tb->t", odds), firsts + (child - node * self.branches)
-                node = child
+                    combine(odds, _take_rows(table, row, spare), out=odds)
+                odds = np.ascontiguousarray(odds[:, :width])
+                if combine is np.add:
+                    np.exp(odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds), out=odds)
+                else:
+                    odds.clip(math.exp(-_MAX_LOGIT), math.exp(_MAX_LOGIT), out=odds)
+                odds *= prior.take(node, axis=0, out=spare, mode="clip") if level else prior[:, :width].take(node, 0)
+                right = np.arange(0, odds.size, width) + (child - node * self.branches)
+                yield part, rows, odds, np.einsum("tb->t", odds), right
+
+    def _root_width(self, priors: Priors) -> int:
+        return int(np.flatnonzero(priors[0]).max(initial=0)) // 2 * 2 + 2
+
+    def for_scoring(self, weights: np.ndarray) -> np.ndarray | Factors:
+        """Final weights as `Factors`, unless they are so large that a product of those could overflow."""
+        largest = max(weights.max(), -weights.min()) * (len(self.contexts) + 1)
+        return Factors(np.exp(weights)) if largest < -np.log(np.finfo(np.float32).tiny) else weights
 
     def log10_chances(
-        self, weights: np.ndarray, priors: Priors, slots: np.ndarray, lengths: np.ndarray, words: Hashes = None
+        self,
+        weights: np.ndarray | Factors,
+        priors: Priors,
+        slots: np.ndarray,
+        lengths: np.ndarray,
+        words: Hashes = None,
     ) -> np.ndarray:
         """Of each token's slot, given the tokens before it in its text."""
-        features, logs = self._features(slots, lengths, words), np.zeros(len(slots))
+        features, chances = self._features(slots, lengths, words), np.ones(len(slots))
         for part, _, odds, sums, right in self._choices(weights, priors, slots, features):
-            logs[part] += np.log10(odds.take(right) / sums)
-        return logs
+            chances[part] *= odds.take(right) / sums
+        return np.log10(chances)
 
     def gradients(
         self, weights: np.ndarray, priors: Priors, slots: np.ndarray, lengths: np.ndarray, words: Hashes = None
@@ -122,20 +168,24 @@ class MaxEnt:
         All are returned in the same array, so each must be used before the next is asked for.
         """
         features, columns = self._features(slots, lengths, words), self.branches // 2
-        choices = self.levels * min(len(slots), _BATCH_TOKENS)
+        choices, root_columns = self.levels * min(len(slots), _BATCH_TOKENS), self._root_width(priors) // 2
         # Seen as complex numbers, two weights are updated for the price of one. One column of those fits the cache.
-        all_rows, all_errors = np.empty((len(features), choices), np.intp), np.empty((columns, choices), np.complex64)
-        gradient, paired = np.empty_like(weights), np.empty((columns, len(weights)), np.complex64)
+        all_rows, all_errors = np.empty((len(features), choices), np.intp), _columns(columns, choices)
+        gradient, paired = np.empty_like(weights), _columns(columns, len(weights))
+        column = np.zeros(len(weights), np.complex64)
         for start in range(0, len(slots), _BATCH_TOKENS):
             batch, filled = slice(start, start + _BATCH_TOKENS), 0
             for _, rows, errors, sums, right in self._choices(weights, priors, slots[batch], features[:, batch]):
-                errors /= sums[:, None]
+                errors *= (1 / sums)[:, None]
                 errors.reshape(-1)[right] -= 1
                 place, filled = slice(filled, filled + len(right)), filled + len(right)
-                all_rows[:, place], all_errors[:, place] = rows, errors.view(np.complex64).T
-            for column, errors in zip(paired, all_errors[:, :filled], strict=True):
-                column.fill(0)
-                for rows in all_rows[:, :filled]:
-                    np.add.at(column, rows, errors)
+                all_rows[:, place], all_errors[: errors.shape[1] // 2, place] = rows, errors.view(np.complex64).T
+            for number, errors in enumerate(all_errors):
+                # The choices at the root come first, and have no errors beyond its width.
+                used = slice(0 if number < root_columns else len(slots[batch]), filled)
+                for rows in all_rows:
+                    np.add.at(column, rows[used], errors[used])
+                paired[number] = column
+                column -= column
             gradient.view(np.complex64)[:] = paired.T
             yield gradient

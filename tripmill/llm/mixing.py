@@ -16,9 +16,18 @@ from tripmill.llm.workers import prepare_workers
 MAX_WEIGHTS = 1 << 26
 _BLOCKS = 64
 _CACHED_WEIGHTS = 1 << 15
+_CACHE_LINE = 64
 _CHANGES = "block bigint, examples bigint, change binary"
 
 
+def aligned(values: np.ndarray) -> np.ndarray:
+    """A copy that starts at a cache line, so that no row of 16 weights lies in two."""
+    room = np.empty(values.nbytes + _CACHE_LINE, np.uint8)
+    copy = room[-room.ctypes.data % _CACHE_LINE :][: values.nbytes].view(values.dtype).reshape(values.shape)
+    copy[...] = values
+    return copy
+
+
 class AdaGrad:
     """Steps that shrink for each weight as its gradients add up. `damping` holds back rare features."""
 
@@ -64,7 +73,7 @@ def mix_updates(
     shared = rows.sparkSession.sparkContext.broadcast(weights)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value.copy()
+        own = aligned(shared.value)
         if examples := descend(own, batches):
             for block, change in enumerate(np.array_split((own - shared.value).ravel(), _BLOCKS)):
                 yield _change_row(block, examples, change)
