@@ -2,14 +2,17 @@ import copy
 import math
 import random
 import tracemalloc
+import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from tests.llm.made_up import WORD, frame, from_texts, lower, with_clashes, without_clashes
-from tripmill.llm.language_model import train_language_model
+from tripmill.llm import maxent
+from tripmill.llm.language_model import _Head, count_tokens, train_language_model
 from tripmill.llm.maxent import MaxEnt
 from tripmill.llm.mixing import AdaGrad, mix_updates
 
@@ -142,3 +145,38 @@ def test_the_gradient_is_whole_when_the_root_has_empty_branches(parameters):
     direction = draw.normal(size=weights.shape).astype(np.float32)
     above, below = (SMALL.log10_chances(weights + step * direction, priors, *batch).sum() for step in (0.01, -0.01))
     assert (gradient * direction).sum() == pytest.approx((below - above) * math.log(10) / 0.02, rel=0.01)
+
+
+@pytest.mark.parametrize("contexts", [MaxEnt().contexts, ((2,), (1, 3)), ((1,),)])
+@pytest.mark.parametrize("slot_count", [300, 1300, 4096])
+def test_tokens_after_one_word_share_its_weights_and_score_alike(contexts, slot_count, monkeypatch):
+    shape, draw = MaxEnt(hash_bits=10, contexts=contexts), np.random.default_rng(5)
+    weights = draw.normal(size=shape.untrained().shape).astype(np.float32)
+    slots = (draw.zipf(1.5, 40_000) % slot_count).astype(np.uint32)
+    words = np.stack([slots * np.uint32(0xDEADBEEF), slots % 7])
+    batch = (shape.priors(draw.integers(1, 50, slot_count)), slots, np.array([1, 29_999, 10_000]), words)
+    expected, take_rows, read = shape.log10_chances(weights, *batch), maxent._take_rows, []
+
+    def counting(table, rows, out=None):
+        read.append(len(rows))
+        return take_rows(table, rows, out)
+
+    monkeypatch.setattr(maxent, "_take_rows", counting)
+    assert np.abs(shape.log10_chances(shape.for_scoring(weights), *batch) - expected).max() < 1e-5
+    assert sum(read) < len(slots) * shape.levels * (len(set(contexts) - {(1,)}) + 0.5)
+
+
+def test_the_head_is_not_indexed_anew_for_each_lookup_and_tells_equal_hashes_apart(monkeypatch):
+    assert zlib.crc32(b"plumless") == zlib.crc32(b"buckeroo") and zlib.crc32(b"codding") == zlib.crc32(b"gnu")
+    words = [b"plumless", b"", b"buckeroo", b"gnu", *(b"word%d" % number for number in range(1000))]
+    head, index_in, indexed = _Head(pa.array(words), np.ones(len(words), int)), pc.index_in, []
+
+    def counting(values, value_set):
+        indexed.append(len(value_set))
+        return index_in(values, value_set)
+
+    monkeypatch.setattr(pc, "index_in", counting)
+    asked = pa.array([b"buckeroo", b"codding", b"word7", b"", b"unknown", b"gnu", b"plumless"])
+    for _ in range(3):
+        assert head.ranks(asked).tolist() == [2, -1, 11, 1, -1, 3, 0]
+    assert sum(indexed) <= len(words)

@@ -11,8 +11,10 @@ import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -86,9 +88,22 @@ class _Head:
         head = head.sort_by([("count", "descending"), ("token", "ascending")])
         return cls(head["token"].combine_chunks(), head["count"].to_numpy())
 
-    def ranks(self, tokens: pa.Array) -> np.ndarray:
-        """Each token's rank, or -1."""
-        return pc.index_in(tokens, self.tokens).fill_null(-1).to_numpy()
+    @cached_property
+    def _by_hash(self) -> tuple[pd.Index, np.ndarray, np.ndarray]:
+        """The tokens' distinct hashes, the rank of the first token with each, and the ranks of the few others."""
+        hashes, firsts = np.unique(_hashes(self.tokens), return_index=True)
+        return pd.Index(hashes), firsts, np.delete(np.arange(len(self.tokens)), firsts)
+
+    def ranks(self, tokens: pa.Array, hashes: np.ndarray | None = None) -> np.ndarray:
+        """Each token's rank, or -1. Its hash finds a candidate in an index that is built once, and its bytes decide."""
+        index, firsts, clashing = self._by_hash
+        ranks = np.append(clashing, -1)[pc.index_in(tokens, self.tokens.take(clashing)).fill_null(-1).to_numpy()]
+        places = index.get_indexer(_hashes(tokens) if hashes is None else hashes)
+        found = np.flatnonzero(places >= 0)
+        candidates = firsts[places[found]]
+        equal = pc.equal(tokens.take(found), self.tokens.take(candidates)).to_numpy(zero_copy_only=False)
+        ranks[found[equal]] = candidates[equal]
+        return ranks
 
     def others(self, vocabulary: DataFrame) -> DataFrame:
         """The rest of the vocabulary."""
@@ -140,14 +155,23 @@ class _Layout:
             masses[batch["slot"].to_numpy()] += batch["mass"].to_numpy()
         return cls(own, bounds), masses
 
-    def locate(self, tokens: pa.Array, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def locate(
+        self, tokens: pa.Array, ranks: np.ndarray, hashes: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Each token's slot, and its hash and kind. A frequent word is its own kind; others go by their ending."""
-        hashes, endings = _hashes(tokens), _endings(tokens)
+        hashes, endings = _hashes(tokens) if hashes is None else hashes, _endings(tokens)
         slots = (self.bounds[endings] + hashes % np.diff(self.bounds)[endings]).astype(np.uint32)
         slots[ranks >= 0] = self.own[ranks[ranks >= 0]]
         return slots, np.stack([hashes, np.where((ranks >= 0) & (ranks < _FREQUENT_WORDS), hashes, endings)])
 
 
+def _look_up(tokens: pa.Array, head: _Head, layout: _Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's rank, its slot, and its hash and kind."""
+    hashes = _hashes(tokens)
+    ranks = head.ranks(tokens, hashes)
+    return ranks, *layout.locate(tokens, ranks, hashes)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A trained model. `masses` adds up the counts in each slot, plus one per token and one for unknown words."""
@@ -178,11 +202,11 @@ class LanguageModel:
         def add_up(texts: list[bytes]) -> pa.Array:
             head, layout, masses, priors, weights = shared.value
             codes, distinct, lengths = _tokenize(texts)
-            ranks = head.ranks(distinct)
-            ranks, slots, words = (values[..., codes] for values in (ranks, *layout.locate(distinct, ranks)))
-            bounds, rare = bounds_of(lengths), np.flatnonzero(ranks < 0)
-            log_slots = shape.log10_chances(weights, priors, slots, lengths, words) - np.log10(masses[slots])
-            log_counts = np.log10(np.append(head.counts, 0) + 1)[ranks]
+            ranks, slots, words = _look_up(distinct, head, layout)
+            bounds, rare = bounds_of(lengths), np.flatnonzero((ranks < 0).take(codes))
+            log_slots = shape.log10_chances(weights, priors, slots.take(codes), lengths, words.take(codes, axis=1))
+            log_slots -= np.log10(masses[slots]).take(codes)
+            log_counts = np.log10(np.append(head.counts, 0)[ranks] + 1).take(codes)
             sums = (np.add.reduceat(logs, bounds[:-1]) for logs in (log_slots, log_counts))
             rare_tokens = pa.ListArray.from_arrays(np.searchsorted(rare, bounds), distinct.take(codes[rare]))
             return pa.StructArray.from_arrays([lengths, *sums, rare_tokens], type=_SUMS)
@@ -227,8 +251,8 @@ def train_language_model(
         head, layout, priors = shared.value
         optimizer, seen = AdaGrad(weights, rate, damping=10.0), 0
         for codes, distinct, lengths in map(_tokenize, _text_chunks(batches)):
-            slots, words = (values[..., codes] for values in layout.locate(distinct, head.ranks(distinct)))
-            for gradient in shape.gradients(weights, priors, slots, lengths, words):
+            _, slots, words = _look_up(distinct, head, layout)
+            for gradient in shape.gradients(weights, priors, slots.take(codes), lengths, words.take(codes, axis=1)):
                 optimizer.step(gradient)
             seen += len(codes)
         return seen

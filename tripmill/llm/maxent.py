@@ -1,6 +1,5 @@
 """The arithmetic of a hashed maximum-entropy model over word slots, for one batch of tokens."""
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -13,21 +12,37 @@ Priors = list[np.ndarray]
 Hashes = np.ndarray | None
 
 _BATCH_TOKENS = 1 << 15
-_CACHED_TOKENS = 1 << 12
+_CACHED_TOKENS = 1 << 14
+_SHORT_ROW = 8
 _MAX_LOGIT = 30
 _ODD = np.uint32(0x9E3779B1)
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:
     values = values * _ODD
-    return (values ^ (values >> np.uint32(15))) * np.uint32(0x85EBCA77)
+    values ^= values >> np.uint32(15)
+    values *= np.uint32(0x85EBCA77)
+    return values
 
 
 def _take_rows(table: np.ndarray, rows: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
-    # Whole rows wait for memory one after the other. Reading one value of each first fetches many at once.
-    table.reshape(-1).take(rows * table.shape[1], mode="clip")
+    if table.shape[1] > _SHORT_ROW:
+        # Long rows wait for memory one after the other. Reading one value of each first fetches many at once.
+        table.reshape(-1).take(rows * table.shape[1], mode="wrap")
     # No row is out of range. In its default mode `take` would fill a copy of `out` first.
-    return table.take(rows, axis=0, out=out, mode="clip")
+    return table.take(rows, axis=0, out=out, mode="wrap")
+
+
+def _grouping_order(hashes: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Positions by hash, then by node. One packed number sorts fastest; it keeps as much of the hash as fits."""
+    bits = len(nodes).bit_length()
+    keys = (hashes.astype(np.int64) << int(nodes.max(initial=0)).bit_length() | nodes) << bits | np.arange(len(nodes))
+    keys.sort()
+    return keys & ((1 << bits) - 1)
+
+
+def _starts_run(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([[True], values[1:] != values[:-1]])
 
 
 def _columns(count: int, length: int) -> np.ndarray:
@@ -40,10 +55,17 @@ class Factors:
 
     def __init__(self, values: np.ndarray):
         self.values = aligned(values)
+        self._by_width = {values.shape[1]: self.values}
 
     def __reduce__(self) -> tuple:
         return Factors, (self.values,)
 
+    def of_first(self, width: int) -> np.ndarray:
+        """Those of the first branches as a table of their own, of which more fits the cache."""
+        if width not in self._by_width:
+            self._by_width[width] = aligned(self.values[:, :width])
+        return self._by_width[width]
+
 
 @dataclass(frozen=True)
 class MaxEnt:
@@ -109,42 +131,79 @@ class MaxEnt:
                 features[number] = _scramble(features[number] + values)
         return features
 
-    def _choices(
-        self, weights: np.ndarray | Factors, priors: Priors, slots: np.ndarray, features: np.ndarray
-    ) -> Iterator:
+    def _parts(self, slots: np.ndarray, level: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """A few tokens at a time, with the node at which each one chooses and the branch that it takes."""
+        for start in range(0, len(slots), _CACHED_TOKENS):
+            part = slice(start, start + _CACHED_TOKENS)
+            child = slots[part] // self.branches ** (self.levels - level - 1)
+            node = child // self.branches
+            yield part, node, child - node * self.branches
+
+    def _rows(self, features: np.ndarray, node: np.ndarray, level: int) -> np.ndarray:
+        rows = features ^ _scramble(node + np.uint32(self.branches**level))
+        rows *= _ODD
+        rows >>= np.uint32(32 - self.hash_bits)
+        return rows.astype(np.intp)
+
+    def _choices(self, weights: np.ndarray, priors: Priors, slots: np.ndarray, features: np.ndarray) -> Iterator:
         """For one level and a few tokens at a time: rows, all odds, their sums and the right ones' positions.
 
         The root's odds end with its last pair of branches that has any mass.
         """
-        table, combine = (weights.values, np.multiply) if isinstance(weights, Factors) else (weights, np.add)
-        taken = np.empty((_CACHED_TOKENS, self.branches), np.float32)
         for level, prior in enumerate(priors):
             width = self.branches if level else self._root_width(priors)
-            for start in range(0, len(slots), _CACHED_TOKENS):
-                part = slice(start, start + _CACHED_TOKENS)
-                child = slots[part] // self.branches ** (self.levels - level - 1)
-                node, spare = child // self.branches, taken[: len(child)]
-                salt = _scramble(node + np.uint32(self.branches**level))
-                rows = (((features[:, part] ^ salt) * _ODD) >> np.uint32(32 - self.hash_bits)).astype(np.intp)
-                odds = _take_rows(table, rows[0])
-                for row in rows[1:]:
-                    combine(odds, _take_rows(table, row, spare), out=odds)
+            table, prior = weights.reshape(-1, self._read_width(width)), prior[:, :width]
+            taken, pieces = np.empty((_CACHED_TOKENS, table.shape[1]), np.float32), self.branches // table.shape[1]
+            for part, node, branch in self._parts(slots, level):
+                rows = self._rows(features[:, part], node, level)
+                first, *others = rows * pieces if pieces > 1 else rows
+                odds = _take_rows(table, first)
+                for row in others:
+                    odds += _take_rows(table, row, taken[: len(node)])
                 odds = np.ascontiguousarray(odds[:, :width])
-                if combine is np.add:
-                    np.exp(odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds), out=odds)
-                else:
-                    odds.clip(math.exp(-_MAX_LOGIT), math.exp(_MAX_LOGIT), out=odds)
-                odds *= prior.take(node, axis=0, out=spare, mode="clip") if level else prior[:, :width].take(node, 0)
-                right = np.arange(0, odds.size, width) + (child - node * self.branches)
-                yield part, rows, odds, np.einsum("tb->t", odds), right
+                np.exp(odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds), out=odds)
+                odds *= prior.take(node, axis=0, out=taken[: len(node)] if level else None, mode="clip")
+                yield part, rows, odds, np.einsum("tb->t", odds), np.arange(0, odds.size, width) + branch
 
     def _root_width(self, priors: Priors) -> int:
         return int(np.flatnonzero(priors[0]).max(initial=0)) // 2 * 2 + 2
 
+    def _read_width(self, width: int) -> int:
+        """The least width from `width` on that cuts a row of weights into equal pieces."""
+        return next(each for each in range(width, self.branches + 1) if self.branches % each == 0)
+
     def for_scoring(self, weights: np.ndarray) -> np.ndarray | Factors:
-        """Final weights as `Factors`, unless they are so large that a product of those could overflow."""
+        """Final weights as `Factors`, unless they are so large that a logit may have to be clipped."""
         largest = max(weights.max(), -weights.min()) * (len(self.contexts) + 1)
-        return Factors(np.exp(weights)) if largest < -np.log(np.finfo(np.float32).tiny) else weights
+        return Factors(np.exp(weights)) if largest <= _MAX_LOGIT else weights
+
+    def _chances(self, factors: Factors, priors: Priors, slots: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """Tokens that follow the same word and choose at the same node share that word's factors and the prior.
+
+        Sorting by that word and the slot puts them side by side at every level, so those are multiplied once.
+        """
+        of_last = np.array([*(context == (1,) for context in self.contexts), True])
+        order = _grouping_order(features[of_last.argmax()], slots // self.branches)
+        slots, features, chances = slots.take(order), features.take(order, axis=1), np.ones(len(slots))
+        shared, features = features[of_last], features[~of_last]
+        new_word = np.any([_starts_run(feature) for feature in shared], axis=0)
+        for level, prior in enumerate(priors):
+            width = self.branches if level else self._read_width(self._root_width(priors))
+            table, prior = factors.of_first(width), prior[:, :width]
+            taken = np.empty((_CACHED_TOKENS, width), np.float32)
+            for part, node, branch in self._parts(slots, level):
+                firsts = np.flatnonzero(new_word[part] | _starts_run(node))
+                nodes = node.take(firsts)
+                odds = prior.take(nodes, axis=0, mode="clip")
+                for row in self._rows(shared[:, part].take(firsts, axis=1), nodes, level):
+                    odds *= _take_rows(table, row, taken[: len(row)])
+                odds = odds.repeat(np.diff(firsts, append=len(node)), axis=0)
+                for row in self._rows(features[:, part], node, level):
+                    odds *= _take_rows(table, row, taken[: len(row)])
+                chances[part] *= odds.take(np.arange(0, odds.size, width) + branch) / np.einsum("tb->t", odds)
+        unsorted = np.empty_like(chances)
+        unsorted[order] = chances
+        return unsorted
 
     def log10_chances(
         self,
@@ -155,7 +214,10 @@ class MaxEnt:
         words: Hashes = None,
     ) -> np.ndarray:
         """Of each token's slot, given the tokens before it in its text."""
-        features, chances = self._features(slots, lengths, words), np.ones(len(slots))
+        features = self._features(slots, lengths, words)
+        if isinstance(weights, Factors):
+            return np.log10(self._chances(weights, priors, slots, features))
+        chances = np.ones(len(slots))
         for part, _, odds, sums, right in self._choices(weights, priors, slots, features):
             chances[part] *= odds.take(right) / sums
         return np.log10(chances)
@@ -172,20 +234,20 @@ class MaxEnt:
         # Seen as complex numbers, two weights are updated for the price of one. One column of those fits the cache.
         all_rows, all_errors = np.empty((len(features), choices), np.intp), _columns(columns, choices)
         gradient, paired = np.empty_like(weights), _columns(columns, len(weights))
-        column = np.zeros(len(weights), np.complex64)
+        column = np.empty(len(weights), np.complex64)
         for start in range(0, len(slots), _BATCH_TOKENS):
             batch, filled = slice(start, start + _BATCH_TOKENS), 0
             for _, rows, errors, sums, right in self._choices(weights, priors, slots[batch], features[:, batch]):
                 errors *= (1 / sums)[:, None]
-                errors.reshape(-1)[right] -= 1
+                np.subtract.at(errors.reshape(-1), right, np.float32(1))
                 place, filled = slice(filled, filled + len(right)), filled + len(right)
                 all_rows[:, place], all_errors[: errors.shape[1] // 2, place] = rows, errors.view(np.complex64).T
             for number, errors in enumerate(all_errors):
                 # The choices at the root come first, and have no errors beyond its width.
                 used = slice(0 if number < root_columns else len(slots[batch]), filled)
+                column.view(np.uint8).fill(0)
                 for rows in all_rows:
                     np.add.at(column, rows[used], errors[used])
                 paired[number] = column
-                column -= column
             gradient.view(np.complex64)[:] = paired.T
             yield gradient

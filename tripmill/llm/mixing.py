@@ -15,7 +15,7 @@ from tripmill.llm.workers import prepare_workers
 
 MAX_WEIGHTS = 1 << 26
 _BLOCKS = 64
-_CACHED_WEIGHTS = 1 << 15
+_CACHED_WEIGHTS = 1 << 16
 _CACHE_LINE = 64
 _CHANGES = "block bigint, examples bigint, change binary"
 
@@ -40,8 +40,12 @@ class AdaGrad:
         rows = max(1, _CACHED_WEIGHTS // gradient[0].size)
         for start in range(0, len(gradient), rows):
             part = slice(start, start + rows)
-            self._squares[part] += gradient[part] * gradient[part]
-            self.weights[part] -= self._rate * gradient[part] / np.sqrt(self._squares[part])
+            slope, squares, weights = gradient[part], self._squares[part], self.weights[part]
+            change = slope * slope
+            squares += change
+            np.multiply(self._rate, slope, out=change)
+            change /= np.sqrt(squares)
+            weights -= change
 
 
 def _change_row(block: int, examples: int, change: np.ndarray) -> pa.RecordBatch:
